@@ -25,7 +25,7 @@ CASES = [
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf, job, sql):
-    folder = sf_dir(sf) if sf != "odd" else sf_dir("sf0.001").replace("sf0.001", "odd")
+    folder = sf_dir(sf)
     assert_same(job(spark, folder), duck_views(folder), sql)
 
 
