@@ -93,3 +93,23 @@ def read_snapshot(spark: SparkSession, folder: str, name: str) -> DataFrame:
     spec = SPECS.get(name)
     reader = spark.read if spec is None else spark.read.schema(spec.schema)
     return reader.parquet(path)
+
+
+def table_inventory(spark: SparkSession, source: str, names: list[str]) -> DataFrame:
+    """Per table: stored column order, row count, empty flag and key column (the first column).
+
+    Row counts come from Parquet footers; each table contributes one aggregate row.
+    """
+    from pyspark.sql import functions as F
+    parts = []
+    for name in names:
+        stored = spark.read.parquet(table_path(source, name))
+        cols = stored.columns
+        parts.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), F.array(*[F.lit(c) for c in cols]).alias("columns"), "row_count",
+            (F.col("row_count") == 0).alias("is_empty"), F.lit(cols[0] if cols else None).cast("string")
+            .alias("key_column")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
