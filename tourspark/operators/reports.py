@@ -90,7 +90,7 @@ REVENUE_ROLES = ("Admin", "Accounting")
 
 
 def dashboard_kpis(bookings: DataFrame, customers: DataFrame, schedules: DataFrame, payments: DataFrame,
-                   packages: DataFrame | None = None, role: str = "Admin") -> DataFrame:
+                   packages: DataFrame | None = None, role: str = "Admin", revenue: DataFrame | None = None) -> DataFrame:
     """The KPI row: bookings, customers, schedules, revenue (truncated per package) and pending payments.
 
     Each figure is a one-row aggregate; they are stacked with ``unionByName`` and
@@ -105,9 +105,9 @@ def dashboard_kpis(bookings: DataFrame, customers: DataFrame, schedules: DataFra
              metric(payments, "pending_payments",
                     F.sum(F.when(status_in("status", "Pending"), 1).otherwise(0)))]
     if role in REVENUE_ROLES:
-        if packages is None:
-            raise ValueError("packages are needed for the revenue figure")
-        rev = package_revenue(bookings, schedules, packages)
+        if revenue is None and packages is None:
+            raise ValueError("packages (or a package revenue table) are needed for the revenue figure")
+        rev = revenue if revenue is not None else package_revenue(bookings, schedules, packages)
         parts.append(metric(rev, "revenue", F.sum(F.col("revenue").cast("long"))))
     stacked = parts[0]
     for p in parts[1:]:

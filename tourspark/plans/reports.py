@@ -65,3 +65,29 @@ def overbooked_schedules(spark: SparkSession, source: str) -> DataFrame:
 def booking_options(spark: SparkSession, source: str) -> DataFrame:
     t = Tables(spark, source)
     return r.booking_options(t.customers, t.schedules, t.packages, t.bookings)
+
+
+def dashboard_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Rebuild the staff dashboard for the Admin role.
+
+    Writes the package revenue table, the ten highest-id bookings, the five newest
+    audit rows, the PendingReview approval queue and the booking summary as one
+    new snapshot, and returns the KPI row.
+    """
+    from tourspark.operators.audit import recent_audit
+    from tourspark.session import run_dir
+    from tourspark.sources.tables import write_snapshot
+    t = Tables(spark, source)
+    target = target or run_dir(spark, "dashboard_refresh")
+    revenue = r.package_revenue(t.bookings, t.schedules, t.packages)
+    folder = write_snapshot(revenue, target, "package_revenue")
+    sid = folder.rsplit("snapshot-", 1)[1]
+    write_snapshot(r.recent_bookings(t.bookings, t.customers, t.schedules, t.packages), target, "recent_bookings", sid)
+    write_snapshot(recent_audit(t.audit_logs, t.employees), target, "recent_audit", sid)
+    write_snapshot(r.pending_approvals(t.bookings, t.customers, t.schedules, t.packages), target, "pending_approvals",
+                   sid)
+    write_snapshot(r.booking_summary(t.bookings), target, "booking_summary", sid)
+    kpis = r.dashboard_kpis(t.bookings, t.customers, t.schedules, t.payments, t.packages, role="Admin",
+                            revenue=spark.read.parquet(f"{folder}/package_revenue.parquet"))
+    write_snapshot(kpis, target, "kpis", sid)
+    return spark.read.parquet(f"{folder}/kpis.parquet")
