@@ -56,19 +56,28 @@ def member_booking_intake(spark: SparkSession, source: str, now: datetime = NOW,
         handled = read_snapshot(spark, resume_from, "intake_outcomes")
         requests = requests.join(handled.select("seq"), "seq", "left_anti")
     admitted = ik.admit_bookings(requests, bookings, t.schedules, t.customers, width=width)
-    new = ik.new_bookings_from(admitted, requests, _max_id(bookings, "booking_id"), now)
-    outcomes = (admitted.join(new.select("seq", "booking_id"), "seq", "left")
-                .select("seq", "outcome", "booking_id"))
+    decided = ik.new_bookings_from(admitted, requests, _max_id(bookings, "booking_id"), now)
+    staged = admitted.join(decided.select("seq", "booking_id"), "seq", "left").join(
+        requests.select("seq", "num_adults", "num_children"), "seq", "left")
+    # The decisions are written once; every output below is derived from that copy,
+    # so the fold never runs twice and a lost executor does not re-run it.
+    target = target or run_dir(spark, "member_booking_intake")
+    folder = write_snapshot(staged, target, "_decisions")
+    sid = folder.rsplit("snapshot-", 1)[1]
+    done = spark.read.parquet(f"{folder}/_decisions.parquet")
+    new = done.where(F.col("outcome") == "accepted").select(
+        "seq", "booking_id", "customer_id", "schedule_id", "num_adults",
+        F.coalesce(F.col("num_children"), F.lit(0)).alias("num_children"),
+        F.lit(now).cast("timestamp_ntz").alias("booking_date"), F.lit("Pending").alias("status"))
+    outcomes = done.select("seq", "outcome", "booking_id")
     if handled is not None:
         outcomes = handled.unionByName(outcomes)
     audit = audit_rows(new, _max_id(audit_logs, "log_id"), F.lit("Bookings"), F.lit("INSERT"),
                        F.concat(F.lit("BookingID="), F.col("booking_id").cast("string")), F.col("customer_id"),
                        F.lit("customer"), F.lit(now).cast("timestamp_ntz"))
-    folder = _write_all({
-        "bookings": bookings.unionByName(new.drop("seq")),
-        "audit_logs": audit_logs.unionByName(audit.drop("seq")),
-        "intake_outcomes": outcomes,
-    }, target or run_dir(spark, "member_booking_intake"))
+    write_snapshot(bookings.unionByName(new.drop("seq")), target, "bookings", sid)
+    write_snapshot(audit_logs.unionByName(audit.drop("seq")), target, "audit_logs", sid)
+    write_snapshot(outcomes, target, "intake_outcomes", sid)
     return read_snapshot(spark, folder, "intake_outcomes")
 
 
@@ -110,39 +119,43 @@ def guest_checkout_intake(spark: SparkSession, source: str, now: datetime = NOW,
                           target: str | None = None) -> DataFrame:
     """Guest forms to customers, schedules, Pending bookings, open payments and extras; one outcome per form."""
     t = Tables(spark, source)
+    target = target or run_dir(spark, "guest_checkout_intake")
     forms = ik.checkout_forms(t.guest_requests, t.packages)
     accepted = forms.where(F.col("outcome") == "accepted")
     sched = ik.ensure_schedules(accepted, t.schedules)
     customers = ik.upsert_customers(accepted, t.customers)
-    emails = (customers.withColumn("email_norm", norm_email("email"))
+    # Customers and schedules after the upsert are written first; the bookings,
+    # payments and outcomes are then resolved against the written copies.
+    folder = write_snapshot(customers.drop("is_new"), target, "customers")
+    sid = folder.rsplit("snapshot-", 1)[1]
+    write_snapshot(sched, target, "_schedule_choices", sid)
+    sched = spark.read.parquet(f"{folder}/_schedule_choices.parquet")
+    all_schedules = t.schedules.unionByName(
+        sched.where("created").select("schedule_id", "package_id", "departure_date", "return_date", "total_seats",
+                                      F.lit(None).cast("long").alias("guide_id")))
+    write_snapshot(all_schedules, target, "schedules", sid)
+    emails = (read_snapshot(spark, folder, "customers").withColumn("email_norm", norm_email("email"))
               .groupBy("email_norm").agg(F.min("customer_id").alias("customer_id")))
     resolved = (accepted.join(emails, "email_norm", "left")
                 .join(sched.select("package_id", F.col("departure_date").alias("travel"), "schedule_id"),
                       ["package_id", "travel"], "left"))
-    last_booking = _max_id(t.bookings, "booking_id")
-    new_bookings = ik.assign_ids(resolved, last_booking, name="booking_id").select(
-        "seq", "booking_id", "customer_id", "schedule_id", "num_adults", "num_children",
-        F.lit(now).cast("timestamp_ntz").alias("booking_date"), F.lit("Pending").alias("status"))
-    all_bookings = t.bookings.unionByName(new_bookings.drop("seq"))
-    all_schedules = t.schedules.unionByName(
-        sched.where("created").select("schedule_id", "package_id", "departure_date", "return_date", "total_seats",
-                                      F.lit(None).cast("long").alias("guide_id")))
-    payments = ik.open_payments(new_bookings.drop("seq"), t.payments.limit(0), all_schedules, t.packages, now)
+    staged = ik.assign_ids(resolved, _max_id(t.bookings, "booking_id"), name="booking_id")
+    write_snapshot(staged, target, "_accepted", sid)
+    done = spark.read.parquet(f"{folder}/_accepted.parquet")
+    new_bookings = done.select("booking_id", "customer_id", "schedule_id", "num_adults", "num_children",
+                               F.lit(now).cast("timestamp_ntz").alias("booking_date"), F.lit("Pending").alias("status"))
+    write_snapshot(t.bookings.unionByName(new_bookings), target, "bookings", sid)
+    payments = ik.open_payments(new_bookings, t.payments.limit(0), read_snapshot(spark, folder, "schedules"),
+                                t.packages, now)
     payments = payments.withColumn("payment_id", F.col("payment_id") + F.lit(_max_id(t.payments, "payment_id")))
-    extras = (resolved.join(new_bookings.select("seq", "booking_id"), "seq")
-              .select("booking_id", "time_slot", "accommodation", "guide_name"))
-    outcomes = (forms.join(resolved.select("seq", "customer_id", "schedule_id"), "seq", "left")
+    write_snapshot(t.payments.unionByName(payments), target, "payments", sid)
+    extras = done.select(*[f.name for f in BOOKING_EXTRAS_SCHEMA.fields])
+    write_snapshot(extras, target, "booking_extras", sid)
+    outcomes = (forms.join(done.select("seq", "customer_id", "schedule_id"), "seq", "left")
                 .select("seq", "outcome", "reason", "customer_id", "schedule_id",
                         F.when(F.col("outcome") == "accepted", F.col("num_adults")).alias("num_adults"),
                         F.when(F.col("outcome") == "accepted", F.col("num_children")).alias("num_children")))
-    folder = _write_all({
-        "customers": customers.drop("is_new"),
-        "schedules": all_schedules,
-        "bookings": all_bookings,
-        "payments": t.payments.unionByName(payments),
-        "booking_extras": extras.select(*[f.name for f in BOOKING_EXTRAS_SCHEMA.fields]),
-        "checkout_outcomes": outcomes,
-    }, target or run_dir(spark, "guest_checkout_intake"))
+    write_snapshot(outcomes, target, "checkout_outcomes", sid)
     return read_snapshot(spark, folder, "checkout_outcomes")
 
 
