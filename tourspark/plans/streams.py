@@ -111,19 +111,17 @@ def stream_booking_lifecycle(spark: SparkSession, source: str, run: str | None =
     cmds = stream_table(spark, source, "commands", max_files_per_trigger)
     events = (cmds.withColumn("command", norm_command("command")).join(book, "booking_id", "left")
               .select("seq", "booking_id", "command", is_owner().alias("owner"), is_staff().alias("staff"),
-                      is_guest().alias("guest"), "state0", "stored_status",
-                      F.col("customer_id").isNotNull().alias("known")))
+                      is_guest().alias("guest"), "state0", F.col("customer_id").isNotNull().alias("known")))
     outcomes = events.groupBy("booking_id").applyInPandasWithState(
         st.lifecycle_state, st.LIFECYCLE_OUT, st.LIFECYCLE_STATE, "append", "NoTimeout")
     run_append(outcomes, f"{run}/sink", f"{run}/checkpoint", f"lifecycle_{abs(hash(run))}")
     out = spark.read.schema(outcomes.schema).parquet(f"{run}/sink")
-    handled = out.where(F.col("known") & (F.col("outcome") != "stale"))
+    handled = out.where(~F.col("outcome").isin("stale", "unknown_booking"))
     return (handled.groupBy("booking_id")
-            .agg(F.max_by(F.struct("status_code", "stored_status"), "seq").alias("_last"), F.max("seq").alias("last_seq"),
+            .agg(F.max_by("status_code", "seq").alias("_code"), F.max("seq").alias("last_seq"),
                  F.sum(F.when(F.col("outcome") == "applied", 1).otherwise(0)).cast("long").alias("applied"))
-            .select("booking_id", F.col("_last.status_code").alias("_code"), F.col("_last.stored_status").alias("_stored"),
-                    "last_seq", "applied")
-            .select("booking_id", status_name("_code", "_stored").alias("status"), "last_seq", "applied"))
+            .join(book.select("booking_id", "stored_status"), "booking_id")
+            .select("booking_id", status_name("_code", "stored_status").alias("status"), "last_seq", "applied"))
 
 
 def stream_booking_admission(spark: SparkSession, source: str, run: str | None = None,

@@ -18,34 +18,47 @@ from tourspark.operators.intake import admission_step
 from tourspark.operators.lifecycle import lifecycle_step
 
 LIFECYCLE_STATE = "state long, last_seq long, applied long"
-LIFECYCLE_OUT = ("seq long, booking_id long, command string, outcome string, status_code long, "
-                 "stored_status string, known boolean")
+# Outcome rows carry only what changes per command; the booking's stored status is joined back later.
+LIFECYCLE_OUT = "seq long, booking_id long, outcome string, status_code long"
+
+
+def _rows(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    """A key's rows of this micro-batch in seq order (most keys arrive as one small batch)."""
+    parts = list(batches)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    if len(pdf) > 1:
+        pdf = pdf.sort_values("seq", kind="stable")
+    return pdf
 
 
 def lifecycle_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Apply a booking's commands; a seq at or below the last handled one is stale and changes nothing."""
-    pdf = pd.concat(list(batches)).sort_values("seq", kind="stable")
-    first = pdf.iloc[0]
-    known = bool(first["known"])
+    pdf = _rows(batches)
+    seqs = pdf["seq"].tolist()
+    commands = pdf["command"].tolist()
+    owners, staffs, guests = pdf["owner"].tolist(), pdf["staff"].tolist(), pdf["guest"].tolist()
+    known = bool(pdf["known"].iat[0])
     if state.exists:
         code, last_seq, applied = state.get
     else:
-        code, last_seq, applied = (int(first["state0"]) if known else -1), -1, 0
-    rows = []
-    for r in pdf.itertuples(index=False):
+        code, last_seq, applied = (int(pdf["state0"].iat[0]) if known else -1), -1, 0
+    outcomes, codes = [], []
+    for seq, command, owner, staff, guest in zip(seqs, commands, owners, staffs, guests):
         if not known:
-            rows.append((r.seq, r.booking_id, r.command, "unknown_booking", None, None, False))
-            continue
-        if r.seq <= last_seq:
-            rows.append((r.seq, r.booking_id, r.command, "stale", int(code), r.stored_status, True))
-            continue
-        code, (outcome, _) = lifecycle_step(int(code), {"command": r.command, "owner": bool(r.owner),
-                                                        "staff": bool(r.staff), "guest": bool(r.guest)}, {})
-        last_seq = int(r.seq)
-        applied += int(outcome == "applied")
-        rows.append((r.seq, r.booking_id, r.command, outcome, int(code), r.stored_status, True))
+            outcomes.append("unknown_booking")
+            codes.append(-1)
+        elif seq <= last_seq:
+            outcomes.append("stale")
+            codes.append(code)
+        else:
+            code, (outcome, _) = lifecycle_step(code, {"command": command, "owner": owner, "staff": staff,
+                                                       "guest": guest}, {})
+            last_seq = seq
+            applied += outcome == "applied"
+            outcomes.append(outcome)
+            codes.append(code)
     state.update((int(code), int(last_seq), int(applied)))
-    yield pd.DataFrame(rows, columns=["seq", "booking_id", "command", "outcome", "status_code", "stored_status", "known"])
+    yield pd.DataFrame({"seq": seqs, "booking_id": [key[0]] * len(seqs), "outcome": outcomes, "status_code": codes})
 
 
 ADMISSION_STATE = "free long"
@@ -54,21 +67,25 @@ ADMISSION_OUT = "seq long, schedule_id long, customer_id long, party int, free_b
 
 def admission_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Admit a schedule's requests against free seats kept in state; unknown schedules keep no state."""
-    pdf = pd.concat(list(batches)).sort_values("seq", kind="stable")
-    x0 = pdf["state0"].iloc[0]
+    pdf = _rows(batches)
+    x0 = pdf["state0"].iat[0]
     known_schedule = not pd.isna(x0)
     free = state.get[0] if state.exists else (int(x0) if known_schedule else None)
-    rows = []
-    for r in pdf.itertuples(index=False):
-        party = None if pd.isna(r.party) else int(r.party)
+    parties = [None if pd.isna(p) else int(p) for p in pdf["party"].tolist()]
+    outcomes, before = [], []
+    for party, known_customer in zip(parties, pdf["known_customer"].tolist()):
         if not known_schedule:
-            rows.append((r.seq, r.schedule_id, r.customer_id, party, None, "unknown_schedule"))
+            outcomes.append("unknown_schedule")
+            before.append(None)
             continue
-        free, (outcome, before) = admission_step(free, {"party": party, "known_customer": bool(r.known_customer)}, {})
-        rows.append((r.seq, r.schedule_id, r.customer_id, party, before, outcome))
+        free, (outcome, b) = admission_step(free, {"party": party, "known_customer": known_customer}, {})
+        outcomes.append(outcome)
+        before.append(b)
     if known_schedule:
         state.update((int(free),))
-    yield pd.DataFrame(rows, columns=["seq", "schedule_id", "customer_id", "party", "free_before", "outcome"])
+    yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "schedule_id": pdf["schedule_id"].to_numpy(),
+                        "customer_id": pdf["customer_id"].to_numpy(), "party": pd.array(parties, dtype="Int32"),
+                        "free_before": pd.array(before, dtype="Int64"), "outcome": outcomes})
 
 
 REGISTRATION_STATE = "seen boolean"
@@ -77,14 +94,11 @@ REGISTRATION_OUT = "seq long, email_norm string, outcome string"
 
 def registration_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Register the first sign-up of an email not held by a customer; later ones are duplicates."""
-    pdf = pd.concat(list(batches)).sort_values("seq", kind="stable")
+    pdf = _rows(batches)
     seen = state.get[0] if state.exists else False
-    rows = []
-    for r in pdf.itertuples(index=False):
-        if seen or bool(r.held):
-            rows.append((r.seq, r.email_norm, "duplicate_email"))
-        else:
-            rows.append((r.seq, r.email_norm, "registered"))
+    outcomes = []
+    for held in pdf["held"].tolist():
+        outcomes.append("duplicate_email" if seen or held else "registered")
         seen = True
     state.update((True,))
-    yield pd.DataFrame(rows, columns=["seq", "email_norm", "outcome"])
+    yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "email_norm": pdf["email_norm"].to_numpy(), "outcome": outcomes})
