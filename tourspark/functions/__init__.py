@@ -1,3 +1,5 @@
 """Column expressions shared by the operators (all built-in Spark functions)."""
 
-from tourspark.functions.columns import *  # noqa
+from tourspark.functions import columns
+
+__all__ = ["columns"]
