@@ -152,9 +152,7 @@ def guest_checkout_intake(spark: SparkSession, source: str, now: datetime = NOW,
     extras = done.select(*[f.name for f in BOOKING_EXTRAS_SCHEMA.fields])
     write_snapshot(extras, target, "booking_extras", sid)
     outcomes = (forms.join(done.select("seq", "customer_id", "schedule_id"), "seq", "left")
-                .select("seq", "outcome", "reason", "customer_id", "schedule_id",
-                        F.when(F.col("outcome") == "accepted", F.col("num_adults")).alias("num_adults"),
-                        F.when(F.col("outcome") == "accepted", F.col("num_children")).alias("num_children")))
+                .select("seq", "outcome", "reason", "customer_id", "schedule_id", "num_adults", "num_children"))
     write_snapshot(outcomes, target, "checkout_outcomes", sid)
     return read_snapshot(spark, folder, "checkout_outcomes")
 
