@@ -99,3 +99,18 @@ CASES = [
 def test_matches_reference_sql(spark, sf, job, sql):
     folder = sf_dir(sf)
     assert_same(job(spark, folder), duck_views(folder), sql)
+
+
+def test_vector_step_agrees_with_scalar_step():
+    import numpy as np
+    from hypothesis import given, strategies as st
+
+    @given(st.lists(st.tuples(st.integers(-3, 12), st.booleans()), max_size=30), st.integers(-5, 20))
+    def check(events, x0):
+        states = np.arange(min(x0, 0), max(x0, 0) + 40, dtype=np.int64)
+        for party, known in events:
+            e = {"party": party, "known_customer": known}
+            want = np.array([ik.admission_step(int(s), e, {})[0] for s in states])
+            states = ik.admission_step_many(states, e, {})
+            assert (states == want).all()
+    check()

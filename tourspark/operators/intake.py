@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +33,14 @@ def admission_step(free: int, e: dict, ctx: dict):
     return free - party, ("accepted", free)
 
 
+def admission_step_many(free, e: dict, ctx: dict):
+    """``admission_step`` over an array of candidate free-seat values at once."""
+    party = e["party"]
+    if party is None or not e["known_customer"]:
+        return free
+    return np.where(party <= free, free - party, free)
+
+
 def admit_bookings(requests: DataFrame, bookings: DataFrame, schedules: DataFrame, customers: DataFrame,
                    width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
     """Admission outcome per request: seq, schedule_id, customer_id, party, free_before, outcome.
@@ -61,7 +70,7 @@ def admit_bookings(requests: DataFrame, bookings: DataFrame, schedules: DataFram
     folded = chunked_fold(events, init, "schedule_id", "seq", ["customer_id", "party", "known_customer"],
                           admission_step, lambda ctx: state_range(ctx["lo"], ctx["hi"]),
                           [T.StructField("outcome", T.StringType()), T.StructField("free_before", T.LongType())],
-                          init_cols=["lo", "hi"], width=width)
+                          init_cols=["lo", "hi"], width=width, step_many=admission_step_many)
     known = folded.select("seq", "schedule_id", "customer_id", "party", "free_before", "outcome")
     unknown = (req.join(sched.select("schedule_id"), "schedule_id", "left_anti")
                .select("seq", "schedule_id", "customer_id", "party", F.lit(None).cast("long").alias("free_before"),
