@@ -91,3 +91,22 @@ def test_golden_sequence(spark):
     got = [(r.seq, r.outcome, r.status_after) for r in lc.replay_commands(cmds, bookings).orderBy("seq").collect()]
     assert got == [(1, "applied", "PayLater"), (2, "rejected", "PayLater"), (3, "applied", "PendingReview"),
                    (4, "applied", "Confirmed"), (5, "unknown_command", "Confirmed"), (6, "unknown_booking", None)]
+
+
+SQL_CASES = [
+    ("replay_commands", lc.REPLAY_COMMANDS_SQL),
+    ("pay_later", lc.PAY_LATER_SQL),
+    ("cancel_bookings", lc.CANCEL_BOOKINGS_SQL),
+    ("submit_payments", lc.SUBMIT_PAYMENTS_SQL),
+    ("approve_bookings", lc.APPROVE_BOOKINGS_SQL),
+    ("verify_payments", lc.VERIFY_PAYMENTS_SQL),
+]
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql", SQL_CASES, ids=[x[0] for x in SQL_CASES])
+def test_matches_reference_sql(spark, sf, name, sql):
+    from tests.conftest import assert_same, duck_views
+    from tourspark.plans import lifecycle as jobs
+    folder = sf_dir(sf)
+    assert_same(getattr(jobs, name)(spark, folder), duck_views(folder), sql)

@@ -292,3 +292,29 @@ SELECT seq, email_norm, full_name, document, outcome,
             + row_number() OVER (PARTITION BY outcome = 'registered' ORDER BY seq) END AS customer_id
 FROM j
 """
+
+ADMIT_BOOKINGS_SQL = """
+WITH RECURSIVE req AS (
+  SELECT seq, customer_id, schedule_id, CAST(num_adults + coalesce(num_children, 0) AS INTEGER) AS party FROM booking_requests),
+x0 AS (
+  SELECT s.schedule_id, CAST(s.total_seats - coalesce(b.seats, 0) AS BIGINT) AS free FROM schedules s
+  LEFT JOIN (SELECT schedule_id, sum(num_adults + num_children) AS seats FROM bookings
+             WHERE lower(rtrim(status)) <> 'cancelled' GROUP BY schedule_id) b ON b.schedule_id = s.schedule_id),
+k AS (
+  SELECT req.*, row_number() OVER (PARTITION BY req.schedule_id ORDER BY seq) AS n,
+         coalesce(req.customer_id IN (SELECT customer_id FROM customers), false) AS known
+  FROM req WHERE schedule_id IN (SELECT schedule_id FROM schedules)),
+r(schedule_id, n, seq, party, free_before, outcome, free) AS (
+  SELECT schedule_id, 0, CAST(NULL AS BIGINT), CAST(NULL AS INTEGER), CAST(NULL AS BIGINT), CAST(NULL AS VARCHAR), free
+  FROM x0 WHERE schedule_id IN (SELECT schedule_id FROM k)
+  UNION ALL
+  SELECT schedule_id, n, seq, party, free, outcome, CASE WHEN outcome = 'accepted' THEN free - party ELSE free END
+  FROM (SELECT k.schedule_id, k.n, k.seq, k.party, r.free,
+               CASE WHEN k.party IS NULL OR k.party > r.free THEN 'no_seats' WHEN NOT k.known THEN 'unknown_customer'
+                    ELSE 'accepted' END AS outcome
+        FROM r JOIN k ON k.schedule_id = r.schedule_id AND k.n = r.n + 1) step)
+SELECT seq, schedule_id, party, free_before, outcome FROM r WHERE n > 0
+UNION ALL
+SELECT seq, schedule_id, party, CAST(NULL AS BIGINT), 'unknown_schedule' FROM req
+WHERE schedule_id NOT IN (SELECT schedule_id FROM schedules)
+"""
