@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourspark.functions.columns import fold_text, norm_command
-from tourspark.operators.ranking import global_position, seq_rank
+from tourspark.operators.ranking import balanced_position, seq_rank
 
 # Lifecycle commands and the table each one changes.
 COMMAND_TABLES = {"pay_later": "Bookings", "submit_payment": "Payments", "approve": "Bookings",
@@ -38,11 +38,12 @@ def newest_first() -> list[Column]:
 def audit_trail(logs: DataFrame, employees: DataFrame) -> DataFrame:
     """Every log row with the actor's name and its position, newest log_date first (ties: higher id first).
 
-    Positions are numbered per hour of log_date and offset by the counts of later
-    hours, so no single task sorts the whole log.
+    Positions are numbered within balanced buckets of (log_date, log_id) drawn
+    from a sample, offset by the counts of newer buckets, so no single task sorts
+    the whole log, however busy one hour is.
     """
     named = with_actor_names(logs, employees)
-    ranked = global_position(named, newest_first(), F.date_trunc("hour", F.col("log_date")), bucket_desc=True)
+    ranked = balanced_position(named, ["log_date", "log_id"], descending=True)
     return ranked.select("log_id", "table_name", "action", "performed_by", "performed_by_name", "details",
                          "log_date", "position")
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tourspark.functions.columns import contains_any_ci, contains_ci, english_destination, english_name
-from tourspark.operators.ranking import global_position
+from tourspark.operators.ranking import balanced_position
 
 # Home-province rule: English destination terms that include a package.
 REGION_INCLUDE_EN = ["Songkhla", "Samila", "Hat Yai", "Koh Yor", "Sadao"]
@@ -147,7 +147,7 @@ def catalog_page(packages: DataFrame, schedules: DataFrame, bookings: DataFrame,
 def destination_facets(packages: DataFrame) -> DataFrame:
     """Distinct native destinations of the region-filtered catalog, ranked by code point order."""
     distinct = region_filter(packages).select("destination").distinct()
-    ranked = global_position(distinct, [F.col("destination").asc()], F.substring("destination", 1, 1), name="rank")
+    ranked = balanced_position(distinct, ["destination"], name="rank")
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 

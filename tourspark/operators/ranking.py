@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Width of an id or seq bucket: bounds the rows any one window task numbers.
 DEFAULT_WIDTH = 1 << 16
@@ -55,3 +56,43 @@ def position_within(df: DataFrame, partition: list[str], order_col: str, descend
 def seq_rank(df: DataFrame, seq: str = "seq", name: str = "rank", width: int = DEFAULT_WIDTH) -> DataFrame:
     """1-based rank of each row by a unique ``seq``, independent of file layout and partitioning."""
     return global_position(df, [F.col(seq).asc()], F.floor(F.col(seq) / F.lit(width)), name=name)
+
+
+def sampled_bounds(df: DataFrame, key: Column, buckets: int, seed: int = 17) -> list:
+    """About ``buckets - 1`` boundary values of ``key`` taken from a bounded random sample.
+
+    Only the sample (at most ~50 rows per bucket) reaches the driver.
+    """
+    total = df.count()
+    if total == 0 or buckets <= 1:
+        return []
+    target = 50 * buckets
+    fraction = min(1.0, target / total)
+    sample = sorted(r[0] for r in df.select(key.alias("_k")).sample(fraction=fraction, seed=seed).collect()
+                    if r[0] is not None)
+    if not sample:
+        return []
+    step = max(1, len(sample) // buckets)
+    return sample[step::step]
+
+
+def balanced_position(df: DataFrame, order_cols: list[str], descending: bool = False, name: str = "position",
+                      buckets: int | None = None) -> DataFrame:
+    """Number rows by ``order_cols`` (the last one unique) using sampled, balanced buckets.
+
+    The bucket of a row is the number of sampled boundaries below its key, so it
+    is monotone in the order and every bucket holds a similar share of rows, even
+    when one leading value (a common name prefix, a busy hour) is very frequent.
+    """
+    key = F.struct(*[F.col(c) for c in order_cols])
+    n = buckets or 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = sampled_bounds(df, key, n)
+    if bounds:
+        key_type = df.select(key.alias("_k")).schema["_k"].dataType
+        lit_bounds = F.array(*[F.struct(*[F.lit(v).cast(f.dataType) for v, f in zip(b, key_type.fields)])
+                               for b in bounds]).cast(T.ArrayType(key_type))
+        bucket = F.size(F.filter(lit_bounds, lambda b: b < key))
+    else:
+        bucket = F.lit(0)
+    order = [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
+    return global_position(df, order, bucket, bucket_desc=descending, name=name)
