@@ -35,3 +35,20 @@ def test_revenue_check_figure(spark):
     kpi = jobs.dashboard_kpis_admin(spark, folder).collect()[0]
     rev = jobs.package_revenue(spark, folder).collect()
     assert kpi.revenue == sum(int(x.revenue) for x in rev)
+
+
+def test_availability_variants(spark):
+    from tourspark.sources.tables import Tables
+    t = Tables(spark, sf_dir("odd"))
+    rows = {}
+    for v in r.AVAILABILITY_VARIANTS:
+        rows[v] = {x.schedule_id: x for x in r.schedule_availability(t.schedules, t.packages, t.guides, t.bookings, v).collect()}
+    assert rows["bilingual"].keys() == rows["base"].keys() == rows["image"].keys()
+    for sid, b in rows["bilingual"].items():
+        assert rows["base"][sid].available == b.available == rows["image"][sid].available
+        assert rows["image"][sid].image_url is not None
+        assert rows["base"][sid].tour_name == b.tour_name_en
+        if b.guide_name == "-":
+            assert rows["image"][sid].guide_name == "TBA"
+    with pytest.raises(ValueError):
+        r.schedule_availability(t.schedules, t.packages, t.guides, t.bookings, "other")

@@ -148,20 +148,47 @@ def schedule_dim(schedules: DataFrame, packages: DataFrame, guides: DataFrame |
     return dim
 
 
+AVAILABILITY_VARIANTS = ("bilingual", "base", "image")
+
+
 def schedule_availability(schedules: DataFrame, packages: DataFrame, guides: DataFrame,
-                          bookings: DataFrame) -> DataFrame:
-    """Per schedule: tour, destination, dates, capacity, free seats, price and guide (bilingual view)."""
+                          bookings: DataFrame, variant: str = "bilingual") -> DataFrame:
+    """Per schedule: tour, destination, dates, capacity, free seats, price and guide.
+
+    Three layouts of the availability view exist:
+
+    * ``bilingual`` (the default): native tour and destination, English columns
+      falling back to native text on NULL, guide '-' without a guide;
+    * ``base``: English-first tour and destination, the raw English columns, guide '-';
+    * ``image``: English-first throughout, guide 'TBA', plus the image URL ('' when NULL).
+
+    Free seats = capacity minus non-cancelled seats (0 when none); it may be negative.
+    """
+    if variant not in AVAILABILITY_VARIANTS:
+        raise ValueError(f"unknown availability variant {variant!r}; expected one of {AVAILABILITY_VARIANTS}")
     seats = seats_booked(bookings)
-    dim = schedule_dim(schedules, packages, guides)
-    return (dim.join(seats, "schedule_id", "left")
-            .select("schedule_id", "package_id", F.col("package_name").alias("tour_name"), "destination",
-                    "departure_date", "return_date", F.col("total_seats").alias("capacity"),
-                    (F.col("total_seats") - F.coalesce(F.col("seats"), F.lit(0))).cast("long").alias("available"),
-                    F.col("price_per_person").alias("price"),
-                    F.when(F.col("guide_id").isNull(), F.lit("-")).otherwise(F.col("guide_full_name"))
-                    .alias("guide_name"),
-                    english_name().alias("tour_name_en"),
-                    F.coalesce(F.col("destination_en"), F.col("destination")).alias("destination_en")))
+    dim = schedule_dim(schedules, packages, guides, package_cols=(
+        "package_name", "tour_name_en", "destination", "destination_en", "price_per_person", "image_url"))
+    en_name, en_dest = english_name(), F.coalesce(F.col("destination_en"), F.col("destination"))
+    if variant == "bilingual":
+        names = [F.col("package_name").alias("tour_name"), F.col("destination"), en_name.alias("tour_name_en"),
+                 en_dest.alias("destination_en")]
+        guide = F.when(F.col("guide_id").isNull(), F.lit("-")).otherwise(F.col("guide_full_name"))
+    elif variant == "base":
+        names = [en_name.alias("tour_name"), en_dest.alias("destination"), F.col("tour_name_en"),
+                 F.col("destination_en")]
+        guide = F.coalesce(F.col("guide_full_name"), F.lit("-"))
+    else:
+        names = [en_name.alias("tour_name"), en_dest.alias("destination"), en_name.alias("tour_name_en"),
+                 en_dest.alias("destination_en")]
+        guide = F.coalesce(F.col("guide_full_name"), F.lit("TBA"))
+    extra = [F.coalesce(F.col("image_url"), F.lit("")).alias("image_url")] if variant == "image" else []
+    out = (dim.join(seats, "schedule_id", "left")
+           .select("schedule_id", "package_id", names[0], names[1], "departure_date", "return_date",
+                   F.col("total_seats").alias("capacity"),
+                   (F.col("total_seats") - F.coalesce(F.col("seats"), F.lit(0))).cast("long").alias("available"),
+                   F.col("price_per_person").alias("price"), guide.alias("guide_name"), names[2], names[3], *extra))
+    return out
 
 
 SCHEDULE_AVAILABILITY_SQL = """
