@@ -88,3 +88,27 @@ def test_query_views_runs_parameterised_sql(spark):
                            {"k": 1})
     assert out.collect()[0].n > 0
     assert jobs.query_views(spark, sf_dir("sf0.001")).count() >= 0
+
+
+def test_insert_rows_types_defaults_and_keys(spark):
+    from datetime import datetime
+    t = Tables(spark, sf_dir("sf0.001"))
+    # Made-up admin form posts: every value arrives as text, blanks for empty fields.
+    posts = spark.createDataFrame([(2, "7", "3", " 2 ", "", "", "PendingReview"), (1, "8", "4", "", "x", None, "")],
+                                  "seq long, customer_id string, schedule_id string, num_adults string, "
+                                  "num_children string, booking_date string, status string")
+    now = datetime(2026, 5, 1)
+    got = {r.seq: r for r in mt.insert_rows(t.bookings, "bookings", posts, now).collect()}
+    top = t.bookings.agg(F.max("booking_id")).collect()[0][0]
+    assert got[1].booking_id == top + 1 and got[2].booking_id == top + 2
+    assert (got[2].num_adults, got[2].num_children, got[2].status) == (2, 0, "PendingReview")
+    assert (got[1].num_adults, got[1].num_children, got[1].booking_date) == (1, 0, now)
+    assert got[1].status == ""
+
+
+def test_generic_preview(spark):
+    df = spark.createDataFrame([(2, "", 0, False, "x" * 70), (1, None, 5, True, "ก" * 61)],
+                               "id long, a string, n int, f boolean, long_text string")
+    got = {r.id: r for r in mt.preview(df, "id").collect()}
+    assert (got[2].a, got[2].n, got[2].f, len(got[2].long_text)) == ("—", "—", "—", 60)
+    assert (got[1].a, got[1].n, got[1].f, got[1].long_text) == ("—", "5", "true", "ก" * 60)

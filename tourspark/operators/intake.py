@@ -90,12 +90,9 @@ def new_bookings_from(admitted: DataFrame, requests: DataFrame, last_booking_id:
 
 def insert_bookings(requests: DataFrame, bookings: DataFrame, now: datetime) -> DataFrame:
     """Admin insert of every request as a booking: generated ids and defaults, no seat or party checks."""
-    last = bookings.select(F.coalesce(F.max("booking_id"), F.lit(0))).scalar()
-    ranked = seq_rank(requests.select("seq", "customer_id", "schedule_id", "num_adults", "num_children"))
-    return ranked.select("seq", (last + F.col("rank")).alias("booking_id"), "customer_id", "schedule_id",
-                         F.coalesce(F.col("num_adults"), F.lit(1)).alias("num_adults"),
-                         F.coalesce(F.col("num_children"), F.lit(0)).alias("num_children"),
-                         F.lit(now).cast("timestamp_ntz").alias("booking_date"), F.lit("Pending").alias("status"))
+    from tourspark.operators.maintenance import insert_rows
+    return insert_rows(bookings, "bookings",
+                       requests.select("seq", "customer_id", "schedule_id", "num_adults", "num_children"), now)
 
 
 def dangling_references(rows: DataFrame, customers: DataFrame, schedules: DataFrame) -> DataFrame:

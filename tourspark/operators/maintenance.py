@@ -13,6 +13,73 @@ from tourspark.functions.columns import contains_ci
 from tourspark.sources.schemas import SPECS
 
 
+def insert_rows(table: DataFrame, name: str, rows: DataFrame, now, order: str = "seq") -> DataFrame:
+    """Insert ``rows`` into domain table ``name``: typed values, defaults filled, keys generated.
+
+    Text input for a non-text column is trimmed and converted with ``try_cast``;
+    blank text counts as NULL, so the column's default applies (a form sends ''
+    for an empty field whatever the column type).  New keys follow the table's
+    current maximum in ``order``.  Returns the new rows (with ``order`` kept).
+    """
+    from datetime import datetime
+
+    from pyspark.sql import types as T
+
+    from tourspark.functions.columns import strip_ws
+    from tourspark.operators.ranking import seq_rank
+    from tourspark.sources.schemas import NOW_DEFAULT
+
+    spec = SPECS[name]
+    last = table.select(F.coalesce(F.max(spec.key), F.lit(0))).scalar()
+    given = dict(rows.dtypes)
+    cols = []
+    for f in spec.schema.fields:
+        if f.name == spec.key:
+            continue
+        if f.name in given:
+            src = F.col(f.name)
+            if given[f.name] == "string" and not isinstance(f.dataType, T.StringType):
+                text = strip_ws(src)
+                src = F.when(text != "", text).try_cast(f.dataType)
+            else:
+                src = src.cast(f.dataType)
+        else:
+            src = F.lit(None).cast(f.dataType)
+        default = spec.defaults.get(f.name)
+        if default is NOW_DEFAULT or default == NOW_DEFAULT:
+            default_col = F.lit(now if isinstance(now, datetime) else None).cast(f.dataType)
+        elif default is not None:
+            default_col = F.lit(default).cast(f.dataType)
+        else:
+            default_col = None
+        cols.append((F.coalesce(src, default_col) if default_col is not None else src).alias(f.name))
+    ranked = seq_rank(rows, seq=order)
+    return ranked.select(order, (last + F.col("rank")).alias(spec.key), *cols).select(
+        order, *spec.columns)
+
+
+def preview(df: DataFrame, key: str, n: int = 100, text_chars: int = 60) -> DataFrame:
+    """The first ``n`` rows by ``key`` as display text: NULL, '', zero and false show as a dash,
+    text is cut to ``text_chars`` characters (Unicode code points)."""
+    from pyspark.sql import types as T
+    top = df.orderBy(key).limit(n)
+    cols = [F.col(key)]
+    for f in df.schema.fields:
+        if f.name == key:
+            continue
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.StringType):
+            blank, shown = c.isNull() | (c == ""), F.substring(c, 1, text_chars)
+        elif isinstance(f.dataType, T.BooleanType):
+            blank, shown = c.isNull() | ~c, c.cast("string")
+        elif isinstance(f.dataType, T.NumericType):
+            blank, shown = c.isNull() | (c == 0), c.cast("string")
+        else:
+            blank, shown = c.isNull(), c.cast("string")
+        cols.append(F.when(blank, F.lit("—")).otherwise(shown).alias(f.name))
+    return top.select(*cols)
+
+
 def update_rows(df: DataFrame, changes: DataFrame, key: str, order: str) -> DataFrame:
     """Replace the columns a change set carries, by key; the change with the highest ``order`` wins.
 

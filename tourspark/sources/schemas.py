@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 BOOKING_STATUSES = ["Pending", "PendingReview", "Approved", "Confirmed", "Cancelled", "PayLater"]
 # Payment statuses, in their canonical spelling.
 PAYMENT_STATUSES = ["Pending", "Completed", "Failed", "Refunded"]
+# Default meaning "the time of the insert" (the caller's ``now``).
+NOW_DEFAULT = "<now>"
 # Audit actions offered by the admin form.
 AUDIT_ACTIONS = ["INSERT", "UPDATE", "DELETE", "LOGIN", "LOGOUT"]
 
@@ -50,14 +52,15 @@ SPECS: dict[str, TableSpec] = {
         _schema(("customer_id", L), ("full_name", S), ("email", S), ("phone", S), ("passport", S),
                 ("date_of_birth", D), ("nationality", S), ("address", S), ("created_date", TS)),
         key="customer_id", not_null=("customer_id", "full_name", "email", "created_date"), unique=("email",),
-        max_length={"full_name": 100, "email": 255, "phone": 20, "passport": 50, "nationality": 50}),
+        max_length={"full_name": 100, "email": 255, "phone": 20, "passport": 50, "nationality": 50},
+        defaults={"created_date": NOW_DEFAULT}),
     "employees": TableSpec(
         "employees",
         _schema(("employee_id", L), ("full_name", S), ("email", S), ("role", S), ("is_active", B),
                 ("created_date", TS)),
         key="employee_id", not_null=("employee_id", "full_name", "email", "role", "is_active", "created_date"),
         unique=("email",), max_length={"full_name": 100, "email": 255, "role": 50},
-        defaults={"role": "Sales", "is_active": True}),
+        defaults={"role": "Sales", "is_active": True, "created_date": NOW_DEFAULT}),
     "guides": TableSpec(
         "guides",
         _schema(("guide_id", L), ("full_name", S), ("phone", S), ("email", S), ("languages", S),
@@ -72,7 +75,8 @@ SPECS: dict[str, TableSpec] = {
                 ("image_url", S), ("duration_days", I), ("created_date", TS)),
         key="package_id", not_null=("package_id", "package_name", "destination", "price_per_person", "created_date"),
         max_length={"package_name": 255, "tour_name_en": 255, "destination": 255, "destination_en": 255,
-                    "image_url": 500}),
+                    "image_url": 500},
+        defaults={"price_per_person": 0, "created_date": NOW_DEFAULT}),
     "schedules": TableSpec(
         "schedules",
         _schema(("schedule_id", L), ("package_id", L), ("departure_date", D), ("return_date", D),
@@ -88,7 +92,7 @@ SPECS: dict[str, TableSpec] = {
         not_null=("booking_id", "customer_id", "schedule_id", "num_adults", "num_children", "booking_date", "status"),
         foreign_keys=(("customer_id", "customers", "customer_id"), ("schedule_id", "schedules", "schedule_id")),
         statuses=tuple(BOOKING_STATUSES), status_column="status", max_length={"status": 20},
-        defaults={"num_adults": 1, "num_children": 0, "status": "Pending"}),
+        defaults={"num_adults": 1, "num_children": 0, "status": "Pending", "booking_date": NOW_DEFAULT}),
     "payments": TableSpec(
         "payments",
         _schema(("payment_id", L), ("booking_id", L), ("amount", T.DecimalType(12, 2)), ("payment_date", TS),
@@ -96,13 +100,13 @@ SPECS: dict[str, TableSpec] = {
         key="payment_id", not_null=("payment_id", "booking_id", "amount", "payment_date", "status"),
         foreign_keys=(("booking_id", "bookings", "booking_id"),),
         statuses=tuple(PAYMENT_STATUSES), status_column="status",
-        max_length={"payment_method": 50, "status": 20}, defaults={"status": "Pending"}),
+        max_length={"payment_method": 50, "status": 20}, defaults={"status": "Pending", "payment_date": NOW_DEFAULT}),
     "audit_logs": TableSpec(
         "audit_logs",
         _schema(("log_id", L), ("table_name", S), ("action", S), ("performed_by", L), ("details", S),
                 ("log_date", TS), ("actor_type", S)),
         key="log_id", not_null=("log_id", "table_name", "action", "log_date"),
-        max_length={"table_name": 100, "action": 50}),
+        max_length={"table_name": 100, "action": 50}, defaults={"log_date": NOW_DEFAULT}),
     # Request tables: form posts and lifecycle commands, ordered by seq.
     "commands": TableSpec(
         "commands",
