@@ -103,3 +103,17 @@ def test_registration_stream_equals_batch(spark, split_source):
     got = streams.stream_registration_intake(spark, split_source, max_files_per_trigger=1)
     want = intake.register_customers(t.registrations, t.customers)
     _same(got, want, ["seq", "email_norm", "outcome"])
+
+
+def test_admission_stream_appends_bookings_with_consecutive_ids(spark, split_source):
+    run = tempfile.mkdtemp(prefix="stream-run-", dir="/tmp")
+    t = Tables(spark, split_source)
+    out = streams.stream_booking_admission(spark, split_source, run=run, max_files_per_trigger=1)
+    booked = spark.read.parquet(f"{run}/sink/bookings")
+    accepted = out.where("outcome = 'accepted'").select("seq")
+    top = t.bookings.agg(F.max("booking_id")).collect()[0][0]
+    ids = sorted(r.booking_id for r in booked.collect())
+    assert ids == list(range(top + 1, top + 1 + accepted.count()))
+    written = spark.read.parquet(f"{run}/sink/outcomes")
+    by_seq = [r.booking_id for r in written.where("outcome = 'accepted'").orderBy("seq").collect()]
+    assert by_seq == ids

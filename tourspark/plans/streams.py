@@ -16,10 +16,13 @@ from tourspark.functions.columns import english_name, is_cancelled, norm_command
 from tourspark.operators.access import is_guest, is_owner, is_staff
 from tourspark.operators.audit import with_actor_names
 from tourspark.operators.lifecycle import status_code, status_name
+from tourspark.operators.intake import assign_ids, normalize_registrations, registered_customers
+from tourspark.plans import NOW
 from tourspark.session import run_dir
 from tourspark.sources.tables import Tables
 from tourspark.streaming import stateful as st
-from tourspark.streaming.runner import latest_rows, run_append, run_updates, stream_table
+from tourspark.streaming.runner import (latest_rows, record_total, run_append, run_batches, run_updates,
+                                        running_total, stream_table)
 
 
 def _static(spark: SparkSession, df: DataFrame, run: str, name: str) -> DataFrame:
@@ -124,9 +127,32 @@ def stream_booking_lifecycle(spark: SparkSession, source: str, run: str | None =
             .select("booking_id", status_name("_code", "stored_status").alias("status"), "last_seq", "applied"))
 
 
+def _append_with_ids(spark: SparkSession, run: str, batch: DataFrame, batch_id: int, accepted, base: int,
+                     id_col: str, rows_name: str, build) -> None:
+    """Write a micro-batch's outcomes and its accepted rows with ids continuing the previous batches'."""
+    batch = batch.persist()
+    try:
+        before = running_total(spark, f"{run}/sink/progress", batch_id)
+        taken = batch.where(accepted)
+        ranked = assign_ids(taken, F.lit(base + before), name=id_col).persist()
+        (batch.join(ranked.select("seq", id_col), "seq", "left")
+         .write.mode("overwrite").parquet(f"{run}/sink/outcomes/batch={batch_id}"))
+        build(ranked).write.mode("overwrite").parquet(f"{run}/sink/{rows_name}/batch={batch_id}")
+        record_total(spark, f"{run}/sink/progress", batch_id, before + ranked.count())
+        ranked.unpersist()
+    finally:
+        batch.unpersist()
+
+
 def stream_booking_admission(spark: SparkSession, source: str, run: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Admit member requests as they arrive, keeping each schedule's free seats in state."""
+                             max_files_per_trigger: int | None = None, now=NOW) -> DataFrame:
+    """Admit member requests as they arrive, keeping each schedule's free seats in state.
+
+    Each micro-batch writes its outcomes and appends its accepted requests as
+    Pending bookings whose ids continue after the current maximum booking id,
+    increasing with seq across batches.  A restart resumes from the checkpoint
+    without admitting a handled request again.
+    """
     run = run or run_dir(spark, "stream_booking_admission")
     t = Tables(spark, source)
     booked = (t.bookings.where(~is_cancelled("status")).groupBy("schedule_id")
@@ -135,28 +161,55 @@ def stream_booking_admission(spark: SparkSession, source: str, run: str | None =
                     .select("schedule_id", (F.col("total_seats") - F.coalesce(F.col("_booked"), F.lit(0)))
                             .cast("long").alias("state0")), run, "free_seats")
     customers = _static(spark, t.customers.select("customer_id").distinct(), run, "customers")
+    base = t.bookings.select(F.coalesce(F.max("booking_id"), F.lit(0))).collect()[0][0]
     req = stream_table(spark, source, "booking_requests", max_files_per_trigger)
     events = (req.join(sched, "schedule_id", "left")
               .join(customers.withColumn("known_customer", F.lit(True)), "customer_id", "left")
-              .select("seq", "schedule_id", "customer_id", party_size().cast("int").alias("party"), "state0",
+              .select("seq", "schedule_id", "customer_id", "num_adults", "num_children",
+                      party_size().cast("int").alias("party"), "state0",
                       F.coalesce(F.col("known_customer"), F.lit(False)).alias("known_customer")))
     outcomes = events.groupBy("schedule_id").applyInPandasWithState(
         st.admission_state, st.ADMISSION_OUT, st.ADMISSION_STATE, "append", "NoTimeout")
-    run_append(outcomes, f"{run}/sink", f"{run}/checkpoint", f"admission_{abs(hash(run))}")
-    return spark.read.schema(outcomes.schema).parquet(f"{run}/sink").select("seq", "schedule_id", "party", "outcome")
+
+    def build(ranked: DataFrame) -> DataFrame:
+        return ranked.select("booking_id", "customer_id", "schedule_id", "num_adults",
+                             F.coalesce(F.col("num_children"), F.lit(0)).alias("num_children"),
+                             F.lit(now).cast("timestamp_ntz").alias("booking_date"), F.lit("Pending").alias("status"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _append_with_ids(spark, run, batch, batch_id, F.col("outcome") == "accepted", base, "booking_id",
+                         "bookings", build)
+
+    run_batches(outcomes, f"{run}/checkpoint", f"admission_{abs(hash(run))}", handle)
+    return spark.read.parquet(f"{run}/sink/outcomes").select("seq", "schedule_id", "party", "outcome")
 
 
 def stream_registration_intake(spark: SparkSession, source: str, run: str | None = None,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Register sign-ups as they arrive; emails seen in earlier micro-batches stay in state."""
+                               max_files_per_trigger: int | None = None, now=NOW) -> DataFrame:
+    """Register sign-ups as they arrive; emails seen in earlier micro-batches stay in state.
+
+    Registered sign-ups are appended as customers with ids after the current
+    maximum customer id, increasing with seq across micro-batches.
+    """
     run = run or run_dir(spark, "stream_registration_intake")
-    held = _static(spark, Tables(spark, source).customers.select(norm_email("email").alias("email_norm")).distinct(),
-                   run, "held_emails")
+    t = Tables(spark, source)
+    held = _static(spark, t.customers.select(norm_email("email").alias("email_norm")).distinct(), run, "held_emails")
+    base = t.customers.select(F.coalesce(F.max("customer_id"), F.lit(0))).collect()[0][0]
     regs = stream_table(spark, source, "registrations", max_files_per_trigger)
-    events = (regs.select("seq", norm_email("email").alias("email_norm"))
+    normalized = normalize_registrations(regs)
+    events = (normalized.select("seq", "email_norm")
               .join(held.withColumn("held", F.lit(True)), "email_norm", "left")
               .withColumn("held", F.coalesce(F.col("held"), F.lit(False))))
     outcomes = events.groupBy("email_norm").applyInPandasWithState(
         st.registration_state, st.REGISTRATION_OUT, st.REGISTRATION_STATE, "append", "NoTimeout")
-    run_append(outcomes, f"{run}/sink", f"{run}/checkpoint", f"registration_{abs(hash(run))}")
-    return spark.read.schema(outcomes.schema).parquet(f"{run}/sink")
+    forms = _static(spark, normalize_registrations(t.registrations).drop("ts", "email_norm"), run, "forms")
+
+    def build(ranked: DataFrame) -> DataFrame:
+        return registered_customers(ranked.join(forms, "seq", "left").withColumn("outcome", F.lit("registered")), now)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _append_with_ids(spark, run, batch, batch_id, F.col("outcome") == "registered", base, "customer_id",
+                         "customers", build)
+
+    run_batches(outcomes, f"{run}/checkpoint", f"registration_{abs(hash(run))}", handle)
+    return spark.read.parquet(f"{run}/sink/outcomes").select("seq", "email_norm", "outcome")

@@ -65,3 +65,33 @@ def latest_rows(spark: SparkSession, sink: str, key: list[str], schema) -> DataF
     cols = [c for c in rows.columns if c not in key and c != "batch"]
     latest = rows.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_row"))
     return latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in cols])
+
+
+def run_batches(df: DataFrame, checkpoint: str, name: str, handle) -> None:
+    """Run a stream whose micro-batches are handled by ``handle(batch_df, batch_id)``.
+
+    ``handle`` must be idempotent per batch id (overwrite ``.../batch=<id>`` folders),
+    since a batch is replayed after a failure.
+    """
+    q = (df.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+         .queryName(name).trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
+def running_total(spark: SparkSession, folder: str, batch_id: int) -> int:
+    """The running total recorded by the previous micro-batch (0 before the first)."""
+    if batch_id == 0:
+        return 0
+    prev = f"{folder}/batch={batch_id - 1}"
+    try:
+        row = spark.read.parquet(prev).collect()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return running_total(spark, folder, batch_id - 1)
+        raise
+    return int(row[0]["total"]) if row else 0
+
+
+def record_total(spark: SparkSession, folder: str, batch_id: int, total: int) -> None:
+    spark.createDataFrame([(batch_id, total)], "batch_id long, total long").coalesce(1).write.mode(
+        "overwrite").parquet(f"{folder}/batch={batch_id}")

@@ -62,7 +62,8 @@ def lifecycle_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
 
 
 ADMISSION_STATE = "free long"
-ADMISSION_OUT = "seq long, schedule_id long, customer_id long, party int, free_before long, outcome string"
+ADMISSION_OUT = ("seq long, schedule_id long, customer_id long, num_adults int, num_children int, party int, "
+                 "free_before long, outcome string")
 
 
 def admission_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -84,7 +85,10 @@ def admission_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
     if known_schedule:
         state.update((int(free),))
     yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "schedule_id": pdf["schedule_id"].to_numpy(),
-                        "customer_id": pdf["customer_id"].to_numpy(), "party": pd.array(parties, dtype="Int32"),
+                        "customer_id": pdf["customer_id"].to_numpy(),
+                        "num_adults": pd.array(pdf["num_adults"].tolist(), dtype="Int32"),
+                        "num_children": pd.array(pdf["num_children"].tolist(), dtype="Int32"),
+                        "party": pd.array(parties, dtype="Int32"),
                         "free_before": pd.array(before, dtype="Int64"), "outcome": outcomes})
 
 
