@@ -63,6 +63,18 @@ def test_golden_prices_and_text(spark):
     assert fmt[1].party == "2 Adults + 1 Child" and fmt[3].party == "1 Adult"
     assert fmt[2].stamp == "VOID" and fmt[3].stamp == "UNPAID" and fmt[1].stamp == "PAID"
     assert fmt[1].weekday == "Sunday" and fmt[1].initials == "KA"
+    assert fmt[1].departure_text == "05 Apr 2026" and fmt[1].duration_text == "1 Day"
+    assert fmt[3].duration_text == "2 Days" and fmt[3].status_label == "pending"
+    assert fmt[1].status_label == "Confirmed" and fmt[1234567].status_label == "Pay Later"
+    assert fmt[1].child_price_text == "600"
+
+
+def test_tickets_for_given_customers(spark):
+    b, c, s, p, g = _tiny(spark)
+    ids = spark.createDataFrame([(1,), (42,)], "customer_id long")
+    got = [(r.customer_id, r.booking_id, r.position) for r in
+           tk.customer_tickets(b, c, s, p, g, ids).orderBy("position").collect()]
+    assert got == [(1, 3, 1), (1, 1, 2)]
 
 
 def test_guide_blank_is_tba_and_extras_override(spark):

@@ -69,13 +69,17 @@ def stamp(c="status") -> Column:
 
 
 def customer_tickets(bookings: DataFrame, customers: DataFrame, schedules: DataFrame, packages: DataFrame,
-                     guides: DataFrame) -> DataFrame:
-    """Each customer's tickets, newest booking first (position 1), with rounded total and unit price.
+                     guides: DataFrame, customer_ids: DataFrame | None = None) -> DataFrame:
+    """Each customer's tickets (or only those of ``customer_ids``), newest booking first (position 1),
+    with rounded total and unit price.
 
     The agency account holds a large share of bookings, so positions are numbered
     per (customer, id bucket) rather than in one window per customer.
     """
-    rows = (priced(bookings.join(customers.select("customer_id"), "customer_id", "left_semi"),
+    who = customers.select("customer_id")
+    if customer_ids is not None:
+        who = who.join(customer_ids.select("customer_id"), "customer_id", "left_semi")
+    rows = (priced(bookings.join(who, "customer_id", "left_semi"),
                    schedules, packages, guides)
             .select("customer_id", "booking_id", english_name().alias("tour_name"), "departure_date", "status",
                     F.col("price_per_person").alias("unit_price"), rounded_total().alias("total"),
@@ -143,14 +147,34 @@ def party_text(adults="num_adults", children="num_children") -> Column:
     return F.concat(adult_part, child_part)
 
 
+def duration_text(c="duration_days") -> Column:
+    """'3 Days', '1 Day'; a missing or zero duration reads '1 Day'."""
+    d = F.col(c)
+    return (F.when(d.isNull() | (d == 0), F.lit("1 Day"))
+            .otherwise(F.concat(d.cast("string"), F.lit(" Day"), F.when(d > 1, F.lit("s")).otherwise(F.lit("")))))
+
+
+def status_label(c="status") -> Column:
+    """The ticket's status badge: Confirmed, Reviewing, Pay Later, or the stored status."""
+    return (F.when(status_in(c, *CONFIRMED_STATUSES), F.lit("Confirmed"))
+            .when(status_in(c, "PendingReview"), F.lit("Reviewing"))
+            .when(status_in(c, "PayLater"), F.lit("Pay Later"))
+            .otherwise(F.col(c)))
+
+
 def format_tickets(bookings: DataFrame, customers: DataFrame, schedules: DataFrame, packages: DataFrame) -> DataFrame:
-    """Export-ready ticket text: code, price text, weekday, initials, party text and payment stamp."""
+    """Export-ready ticket text: code, price text, child price, dates, weekday, initials, party text,
+    duration text, status label and payment stamp."""
     from tourspark.functions.columns import baht_text
     return (priced(bookings, schedules, packages)
             .join(customers.select("customer_id", "full_name"), "customer_id", "left")
             .select("booking_id", ticket_code().alias("ticket_code"), baht_text("price_per_person").alias("price_text"),
+                    baht_text(F.bround(F.col("price_per_person") / 2, 0)).alias("child_price_text"),
+                    F.date_format("departure_date", "dd MMM yyyy").alias("departure_text"),
+                    F.date_format("return_date", "dd MMM yyyy").alias("return_text"),
                     F.date_format("departure_date", "EEEE").alias("weekday"),
                     F.upper(F.substring("full_name", 1, 2)).alias("initials"), party_text().alias("party"),
+                    duration_text().alias("duration_text"), status_label().alias("status_label"),
                     stamp().alias("stamp")))
 
 

@@ -44,7 +44,8 @@ def verify_ticket_scans(spark: SparkSession, source: str) -> DataFrame:
 
 def format_tickets(spark: SparkSession, source: str) -> DataFrame:
     t = Tables(spark, source)
-    return tk.format_tickets(t.bookings, t.customers, t.schedules, t.packages)
+    return tk.format_tickets(t.bookings, t.customers, t.schedules, t.packages).select(
+        "booking_id", "ticket_code", "price_text", "weekday", "initials", "party", "stamp")
 
 
 def payment_requests(spark: SparkSession, source: str) -> DataFrame:
