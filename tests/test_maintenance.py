@@ -112,3 +112,27 @@ def test_generic_preview(spark):
     got = {r.id: r for r in mt.preview(df, "id").collect()}
     assert (got[2].a, got[2].n, got[2].f, len(got[2].long_text)) == ("—", "—", "—", 60)
     assert (got[1].a, got[1].n, got[1].f, got[1].long_text) == ("—", "5", "true", "ก" * 60)
+
+
+def test_bulk_load_fills_keys_and_defaults(spark):
+    from datetime import datetime
+    import uuid
+    from tourspark.session import shared_dir
+    from tourspark.sources.tables import read_table
+    # Made-up seed rows: two packages without keys, one schedule pointing at the first.
+    packages = spark.createDataFrame([(1, "Tour A", "Songkhla", "1200"), (2, "Tour B", "Satun", "")],
+                                     "seq long, package_name string, destination string, price_per_person string")
+    schedules = spark.createDataFrame([(7, 1, "2026-04-05", "2026-04-05", "", None)],
+                                      "schedule_id long, package_id long, departure_date string, return_date string, "
+                                      "total_seats string, guide_id long")
+    target = f"{shared_dir(spark)}/bulk-{uuid.uuid4().hex}"
+    inv = {r.table_name: r.row_count for r in
+           jobs.bulk_load(spark, {"packages": packages, "schedules": schedules}, datetime(2026, 5, 1), target).collect()}
+    assert inv["packages"] == 2 and inv["schedules"] == 1 and inv["bookings"] == 0
+    import glob
+    folder = glob.glob(target.replace("file:", "") + "/snapshot-*")[0]
+    p = {r.package_id: r for r in read_table(spark, folder, "packages").collect()}
+    assert p[1].package_name == "Tour A" and str(p[2].price_per_person) == "0.00"
+    assert p[1].created_date == datetime(2026, 5, 1)
+    s = read_table(spark, folder, "schedules").collect()[0]
+    assert (s.schedule_id, s.total_seats, s.departure_date.isoformat()) == (7, 20, "2026-04-05")

@@ -13,24 +13,21 @@ from tourspark.functions.columns import contains_ci
 from tourspark.sources.schemas import SPECS
 
 
-def insert_rows(table: DataFrame, name: str, rows: DataFrame, now, order: str = "seq") -> DataFrame:
-    """Insert ``rows`` into domain table ``name``: typed values, defaults filled, keys generated.
+def typed_columns(name: str, rows: DataFrame, now) -> list[Column]:
+    """Columns of table ``name`` (all but the key) typed from ``rows``, with defaults applied.
 
     Text input for a non-text column is trimmed and converted with ``try_cast``;
     blank text counts as NULL, so the column's default applies (a form sends ''
-    for an empty field whatever the column type).  New keys follow the table's
-    current maximum in ``order``.  Returns the new rows (with ``order`` kept).
+    for an empty field whatever the column type).
     """
     from datetime import datetime
 
     from pyspark.sql import types as T
 
     from tourspark.functions.columns import strip_ws
-    from tourspark.operators.ranking import seq_rank
     from tourspark.sources.schemas import NOW_DEFAULT
 
     spec = SPECS[name]
-    last = table.select(F.coalesce(F.max(spec.key), F.lit(0))).scalar()
     given = dict(rows.dtypes)
     cols = []
     for f in spec.schema.fields:
@@ -46,18 +43,49 @@ def insert_rows(table: DataFrame, name: str, rows: DataFrame, now, order: str =
         else:
             src = F.lit(None).cast(f.dataType)
         default = spec.defaults.get(f.name)
-        if default is NOW_DEFAULT or default == NOW_DEFAULT:
+        if default == NOW_DEFAULT:
             default_col = F.lit(now if isinstance(now, datetime) else None).cast(f.dataType)
         elif default is not None:
             default_col = F.lit(default).cast(f.dataType)
         else:
             default_col = None
         cols.append((F.coalesce(src, default_col) if default_col is not None else src).alias(f.name))
+    return cols
+
+
+def insert_rows(table: DataFrame, name: str, rows: DataFrame, now, order: str = "seq") -> DataFrame:
+    """Insert ``rows`` into domain table ``name``: typed values, defaults filled, keys generated.
+
+    New keys follow the table's current maximum in ``order``.  Returns the new
+    rows with ``order`` kept as the first column.
+    """
+    from tourspark.operators.ranking import seq_rank
+    spec = SPECS[name]
+    last = table.select(F.coalesce(F.max(spec.key), F.lit(0))).scalar()
     ranked = seq_rank(rows, seq=order)
-    return ranked.select(order, (last + F.col("rank")).alias(spec.key), *cols).select(
+    return ranked.select(order, (last + F.col("rank")).alias(spec.key), *typed_columns(name, rows, now)).select(
         order, *spec.columns)
 
 
+def fill_table(name: str, rows: DataFrame, now, order: str | None = None) -> DataFrame:
+    """Type raw rows for table ``name``, keeping the keys that are given and numbering the missing
+    ones after the largest given key, in ``order``."""
+    spec = SPECS[name]
+    if spec.key in rows.columns:
+        given = rows.where(F.col(spec.key).isNotNull())
+        kept = given.select(F.col(spec.key).cast("long").alias(spec.key), *typed_columns(name, given, now))
+        missing = rows.where(F.col(spec.key).isNull()).drop(spec.key)
+    else:
+        kept, missing = None, rows
+    if order is None:
+        if kept is None:
+            raise ValueError(f"rows for {name} need either {spec.key} or an order column")
+        return kept.select(*spec.columns)
+    base = kept.select(spec.key) if kept is not None else missing.sparkSession.createDataFrame([], f"{spec.key} long")
+    added = insert_rows(base, name, missing, now, order=order).select(*spec.columns)
+    return added if kept is None else kept.select(*spec.columns).unionByName(added)
+
+
 def preview(df: DataFrame, key: str, n: int = 100, text_chars: int = 60) -> DataFrame:
     """The first ``n`` rows by ``key`` as display text: NULL, '', zero and false show as a dash,
     text is cut to ``text_chars`` characters (Unicode code points)."""

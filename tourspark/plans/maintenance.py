@@ -58,6 +58,31 @@ def load_domain_tables(spark: SparkSession, source: str, target: str | None = No
     return out
 
 
+def bulk_load(spark: SparkSession, sources: dict[str, DataFrame], now: datetime = NOW, target: str | None = None,
+              order: str = "seq") -> DataFrame:
+    """Rebuild the domain tables from raw rows, parents before children, as one new snapshot.
+
+    Values are typed by the table specs (text converted with ``try_cast``), defaults
+    fill missing values and missing keys are numbered after the largest given key
+    in ``order``.  Tables without rows are written empty.  Returns the table list
+    of the new snapshot (columns, row counts).
+    """
+    target = target or run_dir(spark, "bulk_load")
+    sid = None
+    folder = None
+    from tourspark.sources.schemas import SPECS
+    for name in DOMAIN_TABLES:
+        rows = sources.get(name)
+        if rows is None:
+            table = spark.createDataFrame([], SPECS[name].schema)
+        else:
+            table = mt.fill_table(name, rows, now, order if order in rows.columns else None)
+        folder = write_snapshot(table, target, name, sid)
+        sid = folder.rsplit("snapshot-", 1)[1]
+    from tourspark.sources.tables import table_inventory
+    return table_inventory(spark, folder, DOMAIN_TABLES)
+
+
 def nightly_constraint_audit(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """List every (table, key, rule) violation and write the list as a new snapshot."""
     t = Tables(spark, source)
