@@ -14,10 +14,8 @@ CASES = [
     (jobs.recent_audit, aud.RECENT_AUDIT_SQL),
     (jobs.append_audit, aud.APPEND_AUDIT_SQL),
     (jobs.entity_labels, adm.ENTITY_LABELS_SQL),
-    (jobs.lookup_rows, adm.LOOKUP_ROWS_SQL),
     (jobs.preview_table, adm.PREVIEW_TABLE_SQL),
     (jobs.row_search, adm.ROW_SEARCH_SQL),
-    (jobs.resolve_accounts, adm.RESOLVE_ACCOUNTS_SQL),
     (jobs.authorize_commands, acc.AUTHORIZE_COMMANDS_SQL),
     (jobs.read_table, "SELECT * FROM schedules"),
 ]
@@ -49,3 +47,25 @@ def test_actor_names_never_borrow_an_employee_name_for_customers(spark):
     emps = spark.createDataFrame([(7, "Staff Seven")], "employee_id long, full_name string")
     got = {r.log_id: r.performed_by_name for r in aud.with_actor_names(logs, emps).collect()}
     assert got == {1: "7", 2: "Staff Seven", 3: "Staff Seven", 4: None, 5: "99"}
+
+
+def test_lookup_rows_ignores_unknown_and_repeated_keys(spark):
+    from tourspark.sources.tables import Tables
+    t = Tables(spark, sf_dir("odd"))
+    keys = spark.createDataFrame([(1,), (1,), (2,), (10 ** 12,)], "booking_id long")
+    got = sorted(r.booking_id for r in jobs.lookup_rows(spark, sf_dir("odd"), keys).collect())
+    want = sorted(r.booking_id for r in t.bookings.where("booking_id IN (1, 2)").collect())
+    assert got == want
+
+
+def test_resolve_accounts_prefers_active_staff(spark):
+    emps = spark.createDataFrame([(1, " Boss@Tour.example ", "Admin", True), (2, "gone@tour.example", "Sales", False)],
+                                 "employee_id long, email string, role string, is_active boolean")
+    custs = spark.createDataFrame([(10, "boss@tour.example"), (11, "gone@tour.example"), (12, "c@x.example")],
+                                  "customer_id long, email string")
+    # Made-up login attempts for the test.
+    logins = spark.createDataFrame([("BOSS@tour.example",), ("  gone@tour.example",), ("c@x.example",), ("nobody@x",)],
+                                   "email string")
+    got = {r.email: (r.kind, r.account_id, r.role) for r in adm.resolve_accounts(logins, emps, custs).collect()}
+    assert got == {"boss@tour.example": ("employee", 1, "Admin"), "gone@tour.example": ("customer", 11, "Customer"),
+                   "c@x.example": ("customer", 12, "Customer"), "nobody@x": ("none", None, None)}

@@ -89,7 +89,6 @@ def test_member_intake_resumes_without_readmitting(spark):
 CASES = [
     (jobs.admit_bookings, ik.ADMIT_BOOKINGS_SQL),
     (jobs.assign_ids, ik.ASSIGN_IDS_SQL),
-    (jobs.insert_rows, ik.INSERT_ROWS_SQL),
     (jobs.open_payments, ik.OPEN_PAYMENTS_SQL),
     (jobs.customer_registration_intake, ik.CUSTOMER_REGISTRATION_INTAKE_SQL),
 ]

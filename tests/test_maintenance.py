@@ -15,10 +15,6 @@ CASES = [
     (jobs.nightly_constraint_audit, q.NIGHTLY_CONSTRAINT_AUDIT_SQL),
     (jobs.status_list_check, q.STATUS_LIST_CHECK_SQL),
     (jobs.backfill_translations, mt.BACKFILL_TRANSLATIONS_SQL),
-    (jobs.backfill_images, mt.BACKFILL_IMAGES_SQL),
-    (jobs.delete_rows, mt.DELETE_ROWS_SQL),
-    (jobs.update_rows, mt.UPDATE_ROWS_SQL),
-    (jobs.evolve_table, mt.EVOLVE_TABLE_SQL),
     (jobs.write_table, "SELECT * FROM payments"),
 ]
 
@@ -136,3 +132,23 @@ def test_bulk_load_fills_keys_and_defaults(spark):
     assert p[1].created_date == datetime(2026, 5, 1)
     s = read_table(spark, folder, "schedules").collect()[0]
     assert (s.schedule_id, s.total_seats, s.departure_date.isoformat()) == (7, 20, "2026-04-05")
+
+
+def test_delete_keeps_referenced_rows(spark):
+    pk = spark.createDataFrame([(1,), (2,), (3,)], "package_id long")
+    sc = spark.createDataFrame([(10, 2)], "schedule_id long, package_id long")
+    keys = spark.createDataFrame([(2,), (3,), (3,), (9,)], "package_id long")
+    out = mt.delete_rows(pk, keys, "package_id", [(sc, "package_id")])
+    got = {r.package_id: (r.deleted, r.reason) for r in out.collect()}
+    assert got == {2: (False, "referenced"), 3: (True, None)}
+    assert sorted(r.package_id for r in mt.apply_deletes(pk, out, "package_id").collect()) == [1, 2]
+
+
+def test_images_by_exact_name(spark):
+    pk = spark.createDataFrame([(1, "Tour"), (2, "tour"), (3, "Tour"), (4, "Other ")],
+                               "package_id long, package_name string")
+    named = spark.createDataFrame([(3, "Tour", "/m/3.jpg"), (1, "Tour", "/m/1.jpg"), (4, "Other", "/m/4.jpg")],
+                                  "package_id long, package_name string, image_url string")
+    got = {r.package_id: (r.image_url, r.source) for r in
+           mt.backfill_images(pk, mt.image_mapping_by_name(named), "/fb.jpg").collect()}
+    assert got == {1: ("/m/1.jpg", "MAP"), 2: ("/fb.jpg", "FALLBACK"), 3: ("/m/1.jpg", "MAP"), 4: ("/fb.jpg", "FALLBACK")}

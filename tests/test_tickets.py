@@ -14,7 +14,6 @@ CASES = [
     (jobs.customer_tickets, tk.CUSTOMER_TICKETS_SQL, None),
     (jobs.booking_invoices, tk.BOOKING_INVOICES_SQL, None),
     (jobs.e_tickets, tk.E_TICKETS_SQL, None),
-    (jobs.verify_ticket_scans, tk.VERIFY_TICKET_SCANS_SQL, None),
     (jobs.format_tickets, tk.FORMAT_TICKETS_SQL, None),
     (jobs.payment_requests, tk.PAYMENT_REQUESTS_SQL, None),
     (jobs.confirmation_outbox, tk.CONFIRMATION_OUTBOX_SQL,
@@ -91,3 +90,11 @@ def test_search_ignores_spaces_on_both_sides(spark):
     b, c, s, p, g = _tiny(spark)
     assert sorted(r.booking_id for r in tk.booking_search(b, c, s, p, " Ka Ri ").collect()) == [1, 3]
     assert [r.booking_id for r in tk.booking_search(b, c, s, p, "tc-1234567").collect()] == [1234567]
+
+
+def test_scan_results(spark):
+    b, c, s, p, g = _tiny(spark)
+    scans = spark.createDataFrame([(1,), (1,), (3,), (404,)], "booking_id long")
+    got = {r.booking_id: (r.result, r.party, r.total) for r in tk.verify_ticket_scans(scans, b, s, p).collect()}
+    assert got == {1: ("confirmed", 3, Decimal("3000.00")), 3: ("unconfirmed", 1, Decimal("10.03")),
+                   404: ("not_found", None, None)}

@@ -257,12 +257,6 @@ SELECT seq, (SELECT coalesce(max(customer_id), 0) FROM customers) + row_number()
 FROM registrations
 """
 
-INSERT_ROWS_SQL = """
-SELECT seq, (SELECT coalesce(max(booking_id), 0) FROM bookings) + row_number() OVER (ORDER BY seq) AS booking_id,
-       customer_id, schedule_id, coalesce(num_adults, 1) AS num_adults, coalesce(num_children, 0) AS num_children,
-       TIMESTAMP '2026-05-01 00:00:00' AS booking_date, 'Pending' AS status
-FROM booking_requests
-"""
 
 OPEN_PAYMENTS_SQL = """
 SELECT (SELECT coalesce(max(payment_id), 0) FROM payments) + row_number() OVER (ORDER BY b.booking_id) AS payment_id,

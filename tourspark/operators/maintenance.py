@@ -265,28 +265,6 @@ FROM (SELECT *, CASE
   FROM packages)
 """
 
-BACKFILL_IMAGES_SQL = """
-WITH m AS (SELECT package_name, arg_min('/media/map/' || CAST(package_id AS VARCHAR) || '.jpg', package_id) AS url
-           FROM packages WHERE package_id % 3 = 0 GROUP BY package_name)
-SELECT p.package_id, coalesce(m.url, '/media/fallback.jpg') AS image_url,
-       CASE WHEN m.url IS NULL THEN 'FALLBACK' ELSE 'MAP' END AS source
-FROM packages p LEFT JOIN m ON p.package_name = m.package_name
-"""
 
-DELETE_ROWS_SQL = """
-SELECT package_id, package_id NOT IN (SELECT package_id FROM schedules WHERE package_id IS NOT NULL) AS deleted,
-       CASE WHEN package_id IN (SELECT package_id FROM schedules) THEN 'referenced' END AS reason
-FROM packages WHERE package_id % 5 = 0
-"""
 
-UPDATE_ROWS_SQL = """
-SELECT booking_id, CASE WHEN booking_id IN (SELECT booking_id FROM commands WHERE lower(trim(command)) = 'cancel')
-                        THEN 'Cancelled' ELSE status END AS status, booking_date,
-       booking_id IN (SELECT booking_id FROM commands WHERE lower(trim(command)) = 'cancel') AS changed
-FROM bookings
-"""
 
-EVOLVE_TABLE_SQL = """
-SELECT package_id, package_name, CAST(NULL AS VARCHAR) AS tour_name_en, destination, CAST(NULL AS VARCHAR) AS destination_en
-FROM packages
-"""

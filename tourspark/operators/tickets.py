@@ -278,14 +278,6 @@ SELECT b.booking_id, c.full_name AS customer_name, c.phone, p.duration_days,
 FROM {_PRICED} LEFT JOIN guides g ON s.guide_id = g.guide_id LEFT JOIN customers c ON b.customer_id = c.customer_id
 """
 
-VERIFY_TICKET_SCANS_SQL = f"""
-SELECT k.booking_id,
-       CASE WHEN b.booking_id IS NULL THEN 'not_found'
-            WHEN lower(rtrim(b.status)) IN ('approved', 'confirmed') THEN 'confirmed' ELSE 'unconfirmed' END AS result,
-       b.num_adults + b.num_children AS party, {_TOTAL} AS total
-FROM (SELECT DISTINCT booking_id FROM commands) k
-LEFT JOIN ({_PRICED}) ON k.booking_id = b.booking_id
-"""
 
 FORMAT_TICKETS_SQL = f"""
 SELECT b.booking_id, 'TC-' || printf('%06d', b.booking_id) AS ticket_code,

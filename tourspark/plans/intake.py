@@ -81,10 +81,12 @@ def member_booking_intake(spark: SparkSession, source: str, now: datetime = NOW,
     return read_snapshot(spark, folder, "intake_outcomes")
 
 
-def insert_rows(spark: SparkSession, source: str, now: datetime = NOW, target: str | None = None) -> DataFrame:
-    """Admin insert of every booking request as a booking (no seat check); reports broken references."""
+def insert_rows(spark: SparkSession, source: str, rows: DataFrame, now: datetime = NOW,
+                target: str | None = None) -> DataFrame:
+    """Admin insert of booking rows (seq, customer_id, schedule_id, num_adults, num_children), with no
+    seat or party check; writes the bookings, INSERT audit rows and a report of broken references."""
     t = Tables(spark, source)
-    rows = ik.insert_bookings(t.booking_requests, t.bookings, now)
+    rows = ik.insert_bookings(rows, t.bookings, now)
     audit = audit_rows(rows, _max_id(t.audit_logs, "log_id"), F.lit("Bookings"), F.lit("INSERT"),
                        F.concat(F.lit("BookingID="), F.col("booking_id").cast("string")), F.lit(None),
                        F.lit("employee"), F.lit(now).cast("timestamp_ntz"))

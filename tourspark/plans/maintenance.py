@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tourspark.functions.columns import norm_command
 from tourspark.operators import maintenance as mt
 from tourspark.operators import quality as q
 from tourspark.operators import reports as rep
@@ -132,29 +131,37 @@ def write_table(spark: SparkSession, source: str, target: str | None = None) ->
     return read_snapshot(spark, folder, "payments")
 
 
-def update_rows(spark: SparkSession, source: str, now: datetime = NOW) -> DataFrame:
-    """Admin edit: each cancel command in the log sets its booking's status to Cancelled (no transition rules)."""
+def update_rows(spark: SparkSession, source: str, changes: DataFrame, now: datetime = NOW,
+                target: str | None = None) -> DataFrame:
+    """Admin edit of bookings: ``changes`` (booking_id, seq and the columns to set) replace values by key,
+    the highest seq winning, with no transition rules; writes the bookings and one UPDATE audit row per
+    changed key, and returns booking_id, status, booking_date and changed."""
     t = Tables(spark, source)
-    changes = (t.commands.dropDuplicates(["seq"]).where(norm_command("command") == "cancel")
-               .select("booking_id", "seq", F.lit("Cancelled").alias("status")))
     updated = mt.update_rows(t.bookings, changes, "booking_id", "seq")
-    return updated.select("booking_id", "status", "booking_date", "changed")
+    target = target or run_dir(spark, "update_rows")
+    folder = write_snapshot(updated, target, "_updated")
+    sid = folder.rsplit("snapshot-", 1)[1]
+    done = spark.read.parquet(f"{folder}/_updated.parquet")
+    write_snapshot(done.drop("changed"), target, "bookings", sid)
+    write_snapshot(t.audit_logs.unionByName(update_audit(done, t.audit_logs, now)), target, "audit_logs", sid)
+    return done.select("booking_id", "status", "booking_date", "changed")
 
 
 def update_audit(updated: DataFrame, audit_logs: DataFrame, now: datetime = NOW) -> DataFrame:
     """One UPDATE audit row per changed booking key."""
     last = audit_logs.select(F.coalesce(F.max("log_id"), F.lit(0))).scalar()
-    changed = updated.where("changed").select(F.col("booking_id").alias("seq"), "booking_id")
+    changed = updated.where("changed").select(F.col("booking_id").alias("seq"), "booking_id", "status")
     return audit_rows(changed, last, F.lit("Bookings"), F.lit("UPDATE"),
-                      F.concat(F.lit("BookingID="), F.col("booking_id").cast("string"), F.lit(" status=Cancelled")),
+                      F.concat(F.lit("BookingID="), F.col("booking_id").cast("string"), F.lit(" status="),
+                               F.coalesce(F.col("status"), F.lit("NULL"))),
                       F.lit(None), F.lit("employee"), F.lit(now).cast("timestamp_ntz")).drop("seq")
 
 
-def delete_rows(spark: SparkSession, source: str, now: datetime = NOW, target: str | None = None) -> DataFrame:
-    """Delete packages whose id is a multiple of five unless schedules still reference them;
+def delete_rows(spark: SparkSession, source: str, keys: DataFrame, now: datetime = NOW,
+                target: str | None = None) -> DataFrame:
+    """Delete the packages named in ``keys`` (a package_id column) unless schedules still reference them;
     write the packages left and one DELETE audit row per deleted key."""
     t = Tables(spark, source)
-    keys = t.packages.where(F.col("package_id") % 5 == 0).select("package_id")
     outcome = mt.delete_rows(t.packages, keys, "package_id", [(t.schedules, "package_id")])
     target = target or run_dir(spark, "delete_rows")
     folder = write_snapshot(outcome, target, "delete_outcomes")
@@ -184,11 +191,9 @@ def replace_by_key(spark: SparkSession, source: str) -> DataFrame:
     return mt.replace_by_key(s, repeated, ["package_id", "departure_date"], "schedule_id")
 
 
-def evolve_table(spark: SparkSession, source: str) -> DataFrame:
-    """Bring an older packages layout (without the English columns) up to the current one."""
-    older = Tables(spark, source).packages.drop("tour_name_en", "destination_en")
-    return mt.evolve_table(older, "packages").select("package_id", "package_name", "tour_name_en", "destination",
-                                                     "destination_en")
+def evolve_table(spark: SparkSession, older: DataFrame, name: str = "packages") -> DataFrame:
+    """Bring a table stored in an older layout up to the current one (missing columns added as NULL)."""
+    return mt.evolve_table(older, name)
 
 
 def backfill_translations(spark: SparkSession, source: str) -> DataFrame:
@@ -196,15 +201,11 @@ def backfill_translations(spark: SparkSession, source: str) -> DataFrame:
         "package_id", "tour_name_en", "destination_en", F.col("rule_no").cast("int").alias("rule_no"))
 
 
-def backfill_images(spark: SparkSession, source: str) -> DataFrame:
-    """Images by exact package name; the mapping is stood in for by '/media/map/<id>.jpg' for every
-    package whose id is a multiple of three (the smallest id wins for a shared name)."""
+def backfill_images(spark: SparkSession, source: str, named: DataFrame, fallback: str = FALLBACK_IMAGE) -> DataFrame:
+    """Set every package image by exact package name from ``named`` (package_id, package_name, image_url;
+    for a name listed more than once the smallest package_id's entry is used), else ``fallback``."""
     p = Tables(spark, source).packages
-    named = p.where(F.col("package_id") % 3 == 0).select(
-        "package_id", "package_name",
-        F.concat(F.lit("/media/map/"), F.col("package_id").cast("string"), F.lit(".jpg")).alias("image_url"))
-    return mt.backfill_images(p, mt.image_mapping_by_name(named), FALLBACK_IMAGE).select(
-        "package_id", "image_url", "source")
+    return mt.backfill_images(p, mt.image_mapping_by_name(named), fallback).select("package_id", "image_url", "source")
 
 
 def reconcile_assets(spark: SparkSession, source: str, files: DataFrame | None = None,

@@ -36,10 +36,10 @@ def e_tickets(spark: SparkSession, source: str) -> DataFrame:
     return tk.e_tickets(t.bookings, t.customers, t.schedules, t.packages, t.guides)
 
 
-def verify_ticket_scans(spark: SparkSession, source: str) -> DataFrame:
-    """Scans are stood in for by the booking ids named in the command log."""
+def verify_ticket_scans(spark: SparkSession, source: str, scans: DataFrame) -> DataFrame:
+    """Check scanned ticket ids (``scans`` has a booking_id column)."""
     t = Tables(spark, source)
-    return tk.verify_ticket_scans(t.commands, t.bookings, t.schedules, t.packages)
+    return tk.verify_ticket_scans(scans, t.bookings, t.schedules, t.packages)
 
 
 def format_tickets(spark: SparkSession, source: str) -> DataFrame:
