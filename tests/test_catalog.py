@@ -73,3 +73,9 @@ def test_next_departure_ties_and_itinerary_days(spark):
     for r in c.package_itineraries(pk).collect():
         days.setdefault(r.package_id, []).append(r.day_no)
     assert {k: len(v) for k, v in days.items()} == {1: 1, 2: 1, 3: 1, 4: 5, 5: 3}
+
+
+def test_gallery_puts_own_image_first(spark):
+    pk = spark.createDataFrame([(1, "/own.jpg"), (2, ""), (3, None)], "package_id long, image_url string")
+    got = {r.package_id: r.gallery for r in c.package_gallery(pk, ["/s1.jpg", "/s2.jpg"]).collect()}
+    assert got == {1: ["/own.jpg", "/s1.jpg", "/s2.jpg"], 2: ["/s1.jpg", "/s2.jpg"], 3: ["/s1.jpg", "/s2.jpg"]}

@@ -152,3 +152,12 @@ def test_images_by_exact_name(spark):
     got = {r.package_id: (r.image_url, r.source) for r in
            mt.backfill_images(pk, mt.image_mapping_by_name(named), "/fb.jpg").collect()}
     assert got == {1: ("/m/1.jpg", "MAP"), 2: ("/fb.jpg", "FALLBACK"), 3: ("/m/1.jpg", "MAP"), 4: ("/fb.jpg", "FALLBACK")}
+
+
+def test_insert_keeps_high_water_mark(spark):
+    from datetime import datetime
+    table = spark.createDataFrame([(1, 1, 1, 1, 0, None, "Pending")], Tables(spark, sf_dir("sf0.001")).bookings.schema)
+    rows = spark.createDataFrame([(5, 1, 1, 2, 0)], "seq long, customer_id long, schedule_id long, num_adults int, "
+                                                    "num_children int")
+    got = mt.insert_rows(table, "bookings", rows, datetime(2026, 5, 1), last_id=40).collect()
+    assert got[0].booking_id == 41

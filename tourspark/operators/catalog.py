@@ -155,6 +155,13 @@ def destination_facets(packages: DataFrame) -> DataFrame:
 MAX_ITINERARY_DAYS = 5
 
 
+def package_gallery(packages: DataFrame, stock_images: list[str]) -> DataFrame:
+    """Gallery per package: its own image (when not NULL or ''), then the stock images."""
+    own = F.array_compact(F.array(F.when(F.col("image_url") != "", F.col("image_url"))))
+    stock = F.array(*[F.lit(x) for x in stock_images]) if stock_images else F.array().cast("array<string>")
+    return packages.select("package_id", F.concat(own, stock).alias("gallery"))
+
+
 def package_itineraries(packages: DataFrame, max_days: int = MAX_ITINERARY_DAYS) -> DataFrame:
     """One row per (package, day) for days 1..min(duration, 5); NULL, zero or negative duration is one day."""
     days = F.when(F.col("duration_days").isNull() | (F.col("duration_days") <= 0), F.lit(1)) \

@@ -53,15 +53,18 @@ def typed_columns(name: str, rows: DataFrame, now) -> list[Column]:
     return cols
 
 
-def insert_rows(table: DataFrame, name: str, rows: DataFrame, now, order: str = "seq") -> DataFrame:
+def insert_rows(table: DataFrame, name: str, rows: DataFrame, now, order: str = "seq",
+                last_id: int | Column | None = None) -> DataFrame:
     """Insert ``rows`` into domain table ``name``: typed values, defaults filled, keys generated.
 
-    New keys follow the table's current maximum in ``order``.  Returns the new
-    rows with ``order`` kept as the first column.
+    New keys follow ``last_id`` (a kept high-water mark, so keys of deleted rows
+    are never handed out again) or, without one, the table's current maximum,
+    in ``order``.  Returns the new rows with ``order`` kept as the first column.
     """
     from tourspark.operators.ranking import seq_rank
     spec = SPECS[name]
-    last = table.select(F.coalesce(F.max(spec.key), F.lit(0))).scalar()
+    current = table.select(F.coalesce(F.max(spec.key), F.lit(0))).scalar()
+    last = current if last_id is None else F.greatest(current, F.lit(last_id) if isinstance(last_id, int) else last_id)
     ranked = seq_rank(rows, seq=order)
     return ranked.select(order, (last + F.col("rank")).alias(spec.key), *typed_columns(name, rows, now)).select(
         order, *spec.columns)
