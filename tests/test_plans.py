@@ -9,7 +9,7 @@ BATCH_JOBS = [reports.package_revenue, reports.schedule_availability, reports.bo
               reports.pending_approvals, reports.upcoming_schedules, reports.overbooked_schedules,
               catalog.catalog_listing, catalog.next_departure, catalog.destination_facets,
               tickets.customer_tickets, tickets.booking_invoices, tickets.e_tickets, tickets.format_tickets,
-              admin.audit_trail, admin.entity_labels, admin.resolve_accounts, admin.authorize_commands]
+              admin.audit_trail, admin.entity_labels, admin.authorize_commands]
 
 
 def _plan(df):
