@@ -117,3 +117,25 @@ def test_admission_stream_appends_bookings_with_consecutive_ids(spark, split_sou
     written = spark.read.parquet(f"{run}/sink/outcomes")
     by_seq = [r.booking_id for r in written.where("outcome = 'accepted'").orderBy("seq").collect()]
     assert by_seq == ids
+
+
+def test_revenue_stream_resumes_without_double_counting(spark, split_source):
+    t = Tables(spark, split_source)
+    run = tempfile.mkdtemp(prefix="stream-run-", dir="/tmp")
+    part_dir = os.path.join(split_source, "bookings.parquet")
+    files = sorted((f for f in os.listdir(part_dir) if f.endswith(".parquet")),
+                   key=lambda f: os.path.getmtime(os.path.join(part_dir, f)))
+    partial = tempfile.mkdtemp(prefix="stream-partial-", dir="/tmp")
+    for name in TABLES:
+        if name != "bookings":
+            os.symlink(os.path.join(split_source, f"{name}.parquet"), os.path.join(partial, f"{name}.parquet"))
+    os.makedirs(os.path.join(partial, "bookings.parquet"))
+    for f in files[:3]:
+        os.link(os.path.join(part_dir, f), os.path.join(partial, "bookings.parquet", f))
+    streams.stream_package_revenue(spark, partial, run=run, max_files_per_trigger=1).count()
+    # Restart on the same checkpoint: the first files are not counted again.
+    streams.stream_package_revenue(spark, partial, run=run, max_files_per_trigger=1).count()
+    for f in files[3:]:
+        os.link(os.path.join(part_dir, f), os.path.join(partial, "bookings.parquet", f))
+    got = streams.stream_package_revenue(spark, partial, run=run, max_files_per_trigger=1)
+    _same(got, reports.package_revenue(t.bookings, t.schedules, t.packages), got.columns)
