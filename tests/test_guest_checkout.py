@@ -106,3 +106,19 @@ def test_upsert_overwrites_name_and_keeps_phone_when_blank(spark):
     forms = forms.selectExpr("seq", "lower(email_norm) AS email_norm", "trim(name) AS name", "trim(phone_norm) AS phone_norm")
     got = {r.customer_id: (r.full_name, r.email, r.phone, r.nationality) for r in upsert_customers(forms, customers).collect()}
     assert got == {1: ("Newer", " A@X.com", "081", "Lao"), 2: ("B2", "b@y.com", "099", "Thai")}
+
+
+def test_guest_e_tickets_use_the_typed_extras(spark):
+    folder = sf_dir("sf0.001")
+    t = Tables(spark, folder)
+    target = f"{shared_dir(spark)}/guest-tickets-{uuid.uuid4().hex}"
+    got = jobs.guest_e_tickets(spark, folder, target=target).collect()
+    forms = {f["seq"]: f for f in _rows(t.guest_requests)}
+    accepted = [s for s, v in model(list(forms.values()), _rows(t.packages), _rows(t.schedules),
+                                    _rows(t.customers)).items() if v[0] == "accepted"]
+    assert len(got) == len(accepted)
+    slots = {"09:00 AM", "01:00 PM", "04:00 PM"}
+    assert all(r.time_slot in slots and r.guide and r.accommodation for r in got)
+    typed = [forms[s] for s in accepted]
+    assert sum(1 for r in got if r.time_slot == "04:00 PM") == sum(
+        1 for f in typed if (f["time_slot"] or "").strip().lower() == "sunset")

@@ -175,3 +175,30 @@ def customer_registration_intake(spark: SparkSession, source: str, now: datetime
 def assign_ids(spark: SparkSession, source: str) -> DataFrame:
     t = Tables(spark, source)
     return ik.assign_ids(t.registrations.select("seq"), _max_id(t.customers, "customer_id")).select("seq", "new_id")
+
+
+def guest_e_tickets(spark: SparkSession, source: str, now: datetime = NOW, target: str | None = None) -> DataFrame:
+    """E-tickets of the bookings guest checkout creates, using the time slot, accommodation and guide
+    the guests typed (stored as booking extras) over the schedule's guide and the duration rule."""
+    from tourspark.operators.tickets import e_tickets
+    target = target or run_dir(spark, "guest_e_tickets")
+    guest_checkout_intake(spark, source, now, target)
+    folder = _latest_snapshot(spark, target)
+    t = Tables(spark, source)
+    extras = read_snapshot(spark, folder, "booking_extras")
+    new = read_snapshot(spark, folder, "bookings").join(extras.select("booking_id"), "booking_id", "left_semi")
+    return e_tickets(new, read_snapshot(spark, folder, "customers"), read_snapshot(spark, folder, "schedules"),
+                     t.packages, t.guides, extras).select(
+        "booking_id", "customer_name", "phone", "duration_days", "is_confirmed", "total", "guide", "accommodation",
+        "time_slot")
+
+
+def _latest_snapshot(spark: SparkSession, target: str) -> str:
+    """The one snapshot folder a job wrote under ``target`` (jobs here write exactly one)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(target)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [st.getPath().toString() for st in fs.listStatus(root) if st.getPath().getName().startswith("snapshot-")]
+    if len(found) != 1:
+        raise RuntimeError(f"expected one snapshot under {target}, found {len(found)}")
+    return found[0]

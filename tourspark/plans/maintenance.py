@@ -13,7 +13,7 @@ from tourspark.operators import reports as rep
 from tourspark.operators.audit import audit_rows
 from tourspark.plans import AS_OF, NOW
 from tourspark.session import run_dir
-from tourspark.sources.schemas import DOMAIN_TABLES
+from tourspark.sources.schemas import DOMAIN_TABLES, SPECS
 from tourspark.sources.tables import Tables, read_snapshot, read_table, write_snapshot
 
 # Fallback image of packages without a mapped picture.
@@ -40,7 +40,8 @@ def load_domain_tables(spark: SparkSession, source: str, target: str | None = No
         sid = staged.rsplit("snapshot-", 1)[1]
         folder = staged
         rows = spark.read.parquet(f"{staged}/_staged_{name}.parquet")
-        write_snapshot(rows.where(F.size("_reasons") == 0).drop("_reasons"), target, name, sid)
+        write_snapshot(rows.where(F.size("_reasons") == 0).drop("_reasons"), target, name, sid,
+                       sort_by=[SPECS[name].key])
         write_snapshot(rows.where(F.size("_reasons") > 0), target, f"{name}_quarantine", sid)
     parts = []
     for name in DOMAIN_TABLES:
@@ -69,7 +70,6 @@ def bulk_load(spark: SparkSession, sources: dict[str, DataFrame], now: datetime
     target = target or run_dir(spark, "bulk_load")
     sid = None
     folder = None
-    from tourspark.sources.schemas import SPECS
     for name in DOMAIN_TABLES:
         rows = sources.get(name)
         if rows is None:

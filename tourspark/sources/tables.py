@@ -67,7 +67,8 @@ class Tables:
         return Tables(self.spark, self.source, **merged)
 
 
-def write_snapshot(df: DataFrame, target_root: str, name: str, snapshot_id: str | None = None) -> str:
+def write_snapshot(df: DataFrame, target_root: str, name: str, snapshot_id: str | None = None,
+                   sort_by: list[str] | None = None) -> str:
     """Write ``df`` as table ``name`` of a brand-new snapshot folder and return that folder.
 
     The data goes to ``<target_root>/snapshot-<id>/<name>.parquet``; a snapshot is
@@ -75,9 +76,14 @@ def write_snapshot(df: DataFrame, target_root: str, name: str, snapshot_id: str
     snapshot intact and readable.  Parquet's job commit only publishes the
     ``_SUCCESS`` marker when all tasks have finished, and readers of the snapshot
     go through :func:`read_snapshot`, which checks that marker.
+
+    ``sort_by`` sorts rows within each file (no shuffle), so Parquet min/max
+    statistics let key lookups skip most row groups.
     """
     snapshot_id = snapshot_id or uuid.uuid4().hex
     folder = f"{target_root.rstrip('/')}/snapshot-{snapshot_id}"
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
     df.write.mode("errorifexists").parquet(table_path(folder, name))
     return folder
 
