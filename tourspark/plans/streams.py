@@ -22,13 +22,12 @@ from tourspark.session import run_dir
 from tourspark.sources.tables import Tables
 from tourspark.streaming import stateful as st
 from tourspark.streaming.runner import (latest_rows, record_total, run_append, run_batches, run_updates,
-                                        running_total, stream_table)
+                                        running_total, stream_table, write_once)
 
 
 def _static(spark: SparkSession, df: DataFrame, run: str, name: str) -> DataFrame:
-    path = f"{run}/static/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """A static input, written once per run folder so that restarts see the same rows."""
+    return write_once(spark, df, f"{run}/static/{name}")
 
 
 def stream_package_revenue(spark: SparkSession, source: str, run: str | None = None,
@@ -136,8 +135,8 @@ def _append_with_ids(spark: SparkSession, run: str, batch: DataFrame, batch_id:
         taken = batch.where(accepted)
         ranked = assign_ids(taken, F.lit(base + before), name=id_col).persist()
         (batch.join(ranked.select("seq", id_col), "seq", "left")
-         .write.mode("overwrite").parquet(f"{run}/sink/outcomes/batch={batch_id}"))
-        build(ranked).write.mode("overwrite").parquet(f"{run}/sink/{rows_name}/batch={batch_id}")
+         .write.mode("append").parquet(f"{run}/sink/outcomes/batch={batch_id}"))
+        build(ranked).write.mode("append").parquet(f"{run}/sink/{rows_name}/batch={batch_id}")
         record_total(spark, f"{run}/sink/progress", batch_id, before + ranked.count())
         ranked.unpersist()
     finally:
@@ -181,7 +180,8 @@ def stream_booking_admission(spark: SparkSession, source: str, run: str | None =
                          "bookings", build)
 
     run_batches(outcomes, f"{run}/checkpoint", f"admission_{abs(hash(run))}", handle)
-    return spark.read.parquet(f"{run}/sink/outcomes").select("seq", "schedule_id", "party", "outcome")
+    return (spark.read.parquet(f"{run}/sink/outcomes").select("seq", "schedule_id", "party", "outcome")
+            .dropDuplicates(["seq"]))
 
 
 def stream_registration_intake(spark: SparkSession, source: str, run: str | None = None,
@@ -212,4 +212,5 @@ def stream_registration_intake(spark: SparkSession, source: str, run: str | None
                          "customers", build)
 
     run_batches(outcomes, f"{run}/checkpoint", f"registration_{abs(hash(run))}", handle)
-    return spark.read.parquet(f"{run}/sink/outcomes").select("seq", "email_norm", "outcome")
+    return (spark.read.parquet(f"{run}/sink/outcomes").select("seq", "email_norm", "outcome")
+            .dropDuplicates(["seq"]))

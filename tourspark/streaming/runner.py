@@ -1,10 +1,11 @@
 """Stream sources, sinks and running a stream to completion.
 
 Streams read a table's folder as an append-only file source, so every new
-Parquet file is a new batch of rows.  Sinks are exactly-once: append streams use
-the checkpointed file sink; aggregate streams write each micro-batch's updated
-rows under ``batch=<id>`` with overwrite, so replaying a batch after a failure
-rewrites the same folder instead of adding rows twice.
+Parquet file is a new batch of rows.  Sinks are exactly-once in effect: append streams use
+the checkpointed file sink; aggregate streams append each micro-batch's updated
+rows under ``batch=<id>``.  A micro-batch replayed after a failure recomputes
+exactly the same rows (from the same state version), so readers drop the
+repeated copies; nothing already written is ever deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def run_updates(df: DataFrame, sink: str, checkpoint: str, name: str, finish=Non
     """Run an aggregate stream in update mode; each micro-batch's changed rows go to ``sink/batch=<id>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        out.write.mode("append").parquet(f"{sink}/batch={batch_id}")
 
     q = (df.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
          .queryName(name).trigger(availableNow=True).start())
@@ -54,7 +55,7 @@ def run_updates(df: DataFrame, sink: str, checkpoint: str, name: str, finish=Non
 
 
 def latest_rows(spark: SparkSession, sink: str, key: list[str], schema) -> DataFrame:
-    """The newest version of each keyed row written by :func:`run_updates`."""
+    """The newest version of each keyed row written by :func:`run_updates` (replayed copies are identical)."""
     try:
         with_batch = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
         rows = spark.read.schema(with_batch).parquet(sink)
@@ -70,8 +71,8 @@ def latest_rows(spark: SparkSession, sink: str, key: list[str], schema) -> DataF
 def run_batches(df: DataFrame, checkpoint: str, name: str, handle) -> None:
     """Run a stream whose micro-batches are handled by ``handle(batch_df, batch_id)``.
 
-    ``handle`` must be idempotent per batch id (overwrite ``.../batch=<id>`` folders),
-    since a batch is replayed after a failure.
+    A batch is replayed after a failure, so ``handle`` appends under ``.../batch=<id>``
+    and readers drop the identical copies a replay adds.
     """
     q = (df.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
          .queryName(name).trigger(availableNow=True).start())
@@ -93,5 +94,24 @@ def running_total(spark: SparkSession, folder: str, batch_id: int) -> int:
 
 
 def record_total(spark: SparkSession, folder: str, batch_id: int, total: int) -> None:
+    """Record a micro-batch's running total (a replay appends an identical row)."""
     spark.createDataFrame([(batch_id, total)], "batch_id long, total long").coalesce(1).write.mode(
-        "overwrite").parquet(f"{folder}/batch={batch_id}")
+        "append").parquet(f"{folder}/batch={batch_id}")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def write_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` unless a completed copy is already there; return what is stored.
+
+    A restarted stream thus keeps the static inputs its state was built on.  An
+    interrupted earlier write leaves only uncommitted temporary files, which the
+    new write and all readers ignore.
+    """
+    if not exists(spark, f"{path}/_SUCCESS"):
+        df.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
