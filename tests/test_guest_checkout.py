@@ -122,3 +122,64 @@ def test_guest_e_tickets_use_the_typed_extras(spark):
     typed = [forms[s] for s in accepted]
     assert sum(1 for r in got if r.time_slot == "04:00 PM") == sum(
         1 for f in typed if (f["time_slot"] or "").strip().lower() == "sunset")
+
+
+def upsert_model(forms, customers):
+    """Customers after applying every form with a non-blank email, one form at a time in seq order."""
+    table = {c["customer_id"]: dict(c) for c in customers}
+    by_email = {}
+    for c in sorted(customers, key=lambda c: c["customer_id"]):
+        by_email.setdefault(_strip(c["email"] or "").lower(), c["customer_id"])
+    next_id = max(table)
+    for f in sorted(forms, key=lambda f: f["seq"]):
+        e = _strip(f["email"] or "").lower()
+        if not e:
+            continue
+        name, phone = _strip(f["full_name"] or ""), _strip(f["phone"] or "")
+        if e in by_email:
+            row = table[by_email[e]]
+            row["full_name"] = name
+            if phone:
+                row["phone"] = phone
+        else:
+            next_id += 1
+            by_email[e] = next_id
+            table[next_id] = {"customer_id": next_id, "full_name": name, "email": e, "phone": phone or None,
+                              "nationality": "Thai"}
+    return {k: (v["full_name"], v["email"], v["phone"], v["nationality"]) for k, v in table.items()}
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_upsert_customers_matches_model(spark, sf):
+    folder = sf_dir(sf)
+    t = Tables(spark, folder)
+    got = {r.customer_id: (r.full_name, r.email, r.phone, r.nationality)
+           for r in jobs.upsert_customers(spark, folder).collect()}
+    assert got == upsert_model(_rows(t.guest_requests), _rows(t.customers))
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_ensure_schedules_matches_model(spark, sf):
+    folder = sf_dir(sf)
+    t = Tables(spark, folder)
+    pk = {p["package_id"]: p for p in _rows(t.packages)}
+    first = {}
+    for s in _rows(t.schedules):
+        k = (s["package_id"], s["departure_date"])
+        if k not in first or s["schedule_id"] < first[k]["schedule_id"]:
+            first[k] = s
+    wanted = sorted({(f["package_id"], _date(f["travel_date"])) for f in _rows(t.guest_requests)
+                     if f["package_id"] in pk and _date(f["travel_date"]) is not None})
+    top = max(s["schedule_id"] for s in _rows(t.schedules))
+    want, n = {}, 0
+    for k in wanted:
+        if k in first:
+            s = first[k]
+            want[k] = (s["schedule_id"], False, s["return_date"], s["total_seats"])
+        else:
+            n += 1
+            days = max(0, (pk[k[0]]["duration_days"] if pk[k[0]]["duration_days"] is not None else 1) - 1)
+            want[k] = (top + n, True, k[1] + timedelta(days=days), 40)
+    got = {(r.package_id, r.departure_date): (r.schedule_id, r.created, r.return_date, r.total_seats)
+           for r in jobs.ensure_schedules(spark, folder).collect()}
+    assert got == want

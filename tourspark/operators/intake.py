@@ -151,8 +151,9 @@ def checkout_forms(guest_requests: DataFrame, packages: DataFrame) -> DataFrame:
 
 def ensure_schedules(forms: DataFrame, schedules: DataFrame) -> DataFrame:
     """Per distinct (package, date) of valid forms: the lowest existing schedule id, else a new schedule."""
-    wanted = forms.select("package_id", F.col("travel").alias("departure_date"), "duration_days").dropDuplicates(
-        ["package_id", "departure_date"])
+    wanted = (forms.where(F.col("travel").isNotNull())
+              .select("package_id", F.col("travel").alias("departure_date"), "duration_days")
+              .dropDuplicates(["package_id", "departure_date"]))
     existing = (schedules.groupBy("package_id", "departure_date")
                 .agg(F.min("schedule_id").alias("schedule_id"), F.min_by("return_date", "schedule_id").alias("ret"),
                      F.min_by("total_seats", "schedule_id").alias("seats")))

@@ -107,7 +107,9 @@ def open_payments(spark: SparkSession, source: str, now: datetime = NOW) -> Data
 def ensure_schedules(spark: SparkSession, source: str) -> DataFrame:
     t = Tables(spark, source)
     forms = ik.checkout_forms(t.guest_requests, t.packages)
-    usable = forms.where(F.col("reason").isNull() | F.col("reason").isin("missing_name", "missing_email"))
+    # Every form naming a known package and a real date counts, whatever else it lacks.
+    usable = forms.where((F.col("reason").isNull() | (F.col("reason") != "unknown_package"))
+                         & F.col("travel").isNotNull())
     return ik.ensure_schedules(usable, t.schedules)
 
 
