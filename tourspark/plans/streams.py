@@ -114,8 +114,8 @@ def stream_booking_lifecycle(spark: SparkSession, source: str, run: str | None =
     events = (cmds.withColumn("command", norm_command("command")).join(book, "booking_id", "left")
               .select("seq", "booking_id", "command", is_owner().alias("owner"), is_staff().alias("staff"),
                       is_guest().alias("guest"), "state0", F.col("customer_id").isNotNull().alias("known")))
-    outcomes = events.groupBy("booking_id").applyInPandasWithState(
-        st.lifecycle_state, st.LIFECYCLE_OUT, st.LIFECYCLE_STATE, "append", "NoTimeout")
+    outcomes = events.groupBy("booking_id").transformWithState(
+        st.LifecycleProcessor(), st.LIFECYCLE_OUT, "Append", "None")
     run_append(outcomes, f"{run}/sink", f"{run}/checkpoint", f"lifecycle_{abs(hash(run))}")
     out = spark.read.schema(outcomes.schema).parquet(f"{run}/sink")
     handled = out.where(~F.col("outcome").isin("stale", "unknown_booking"))
@@ -167,8 +167,8 @@ def stream_booking_admission(spark: SparkSession, source: str, run: str | None =
               .select("seq", "schedule_id", "customer_id", "num_adults", "num_children",
                       party_size().cast("int").alias("party"), "state0",
                       F.coalesce(F.col("known_customer"), F.lit(False)).alias("known_customer")))
-    outcomes = events.groupBy("schedule_id").applyInPandasWithState(
-        st.admission_state, st.ADMISSION_OUT, st.ADMISSION_STATE, "append", "NoTimeout")
+    outcomes = events.groupBy("schedule_id").transformWithState(
+        st.AdmissionProcessor(), st.ADMISSION_OUT, "Append", "None")
 
     def build(ranked: DataFrame) -> DataFrame:
         return ranked.select("booking_id", "customer_id", "schedule_id", "num_adults",
@@ -200,8 +200,8 @@ def stream_registration_intake(spark: SparkSession, source: str, run: str | None
     events = (normalized.select("seq", "email_norm")
               .join(held.withColumn("held", F.lit(True)), "email_norm", "left")
               .withColumn("held", F.coalesce(F.col("held"), F.lit(False))))
-    outcomes = events.groupBy("email_norm").applyInPandasWithState(
-        st.registration_state, st.REGISTRATION_OUT, st.REGISTRATION_STATE, "append", "NoTimeout")
+    outcomes = events.groupBy("email_norm").transformWithState(
+        st.RegistrationProcessor(), st.REGISTRATION_OUT, "Append", "None")
     forms = _static(spark, normalize_registrations(t.registrations).drop("ts", "email_norm"), run, "forms")
 
     def build(ranked: DataFrame) -> DataFrame:

@@ -1,108 +1,118 @@
-"""Per-key state kept across micro-batches with ``applyInPandasWithState``.
+"""Per-key state kept across micro-batches.
 
-Each function receives one key's new rows of a micro-batch and its stored
+Each processor receives one key's new rows of a micro-batch and its stored
 state, handles the rows in ``seq`` order with the same step functions as the
 batch jobs, stores the new state and emits one outcome row per input row.
 State per key is a handful of numbers, and a key's rows per micro-batch are
 bounded by the trigger size, so a hot key never gathers more than one batch.
+
+Processors run under the row-based ``transformWithState``: most keys (a
+booking, an email) bring one or two rows per micro-batch, and building a pandas
+frame per key would cost more than the step itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql.streaming.state import GroupState
+from pyspark.sql import Row
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tourspark.operators.intake import admission_step
 from tourspark.operators.lifecycle import lifecycle_step
 
-LIFECYCLE_STATE = "state long, last_seq long, applied long"
 # Outcome rows carry only what changes per command; the booking's stored status is joined back later.
 LIFECYCLE_OUT = "seq long, booking_id long, outcome string, status_code long"
 
 
-def _rows(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    """A key's rows of this micro-batch in seq order (most keys arrive as one small batch)."""
-    parts = list(batches)
-    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    if len(pdf) > 1:
-        pdf = pdf.sort_values("seq", kind="stable")
-    return pdf
-
-
-def lifecycle_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply a booking's commands; a seq at or below the last handled one is stale and changes nothing."""
-    pdf = _rows(batches)
-    seqs = pdf["seq"].tolist()
-    commands = pdf["command"].tolist()
-    owners, staffs, guests = pdf["owner"].tolist(), pdf["staff"].tolist(), pdf["guest"].tolist()
-    known = bool(pdf["known"].iat[0])
-    if state.exists:
-        code, last_seq, applied = state.get
-    else:
-        code, last_seq, applied = (int(pdf["state0"].iat[0]) if known else -1), -1, 0
-    outcomes, codes = [], []
-    for seq, command, owner, staff, guest in zip(seqs, commands, owners, staffs, guests):
-        if not known:
-            outcomes.append("unknown_booking")
-            codes.append(-1)
-        elif seq <= last_seq:
-            outcomes.append("stale")
-            codes.append(code)
+_LIFECYCLE_STATE_SCHEMA = StructType([StructField("state", LongType()), StructField("last_seq", LongType()),
+                                       StructField("applied", LongType())])
+
+
+class LifecycleProcessor(StatefulProcessor):
+    """Apply a booking's commands; a seq at or below the last handled one is stale and changes nothing.
+
+    State per booking: current status code, highest seq handled and number of
+    applied commands.  Unknown bookings keep no state.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.booking = handle.getValueState("booking", _LIFECYCLE_STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        events = sorted(rows, key=lambda r: r.seq)
+        booking_id = key[0]
+        if not events[0].known:
+            for e in events:
+                yield Row(seq=e.seq, booking_id=booking_id, outcome="unknown_booking", status_code=-1)
+            return
+        if self.booking.exists():
+            code, last_seq, applied = self.booking.get()
         else:
-            code, (outcome, _) = lifecycle_step(code, {"command": command, "owner": owner, "staff": staff,
-                                                       "guest": guest}, {})
-            last_seq = seq
+            code, last_seq, applied = int(events[0].state0), -1, 0
+        for e in events:
+            if e.seq <= last_seq:
+                yield Row(seq=e.seq, booking_id=booking_id, outcome="stale", status_code=code)
+                continue
+            code, (outcome, _) = lifecycle_step(code, {"command": e.command, "owner": e.owner, "staff": e.staff,
+                                                       "guest": e.guest}, {})
+            last_seq = e.seq
             applied += outcome == "applied"
-            outcomes.append(outcome)
-            codes.append(code)
-    state.update((int(code), int(last_seq), int(applied)))
-    yield pd.DataFrame({"seq": seqs, "booking_id": [key[0]] * len(seqs), "outcome": outcomes, "status_code": codes})
+            yield Row(seq=e.seq, booking_id=booking_id, outcome=outcome, status_code=code)
+        self.booking.update((code, last_seq, applied))
+
+    def close(self) -> None:
+        pass
 
 
-ADMISSION_STATE = "free long"
 ADMISSION_OUT = ("seq long, schedule_id long, customer_id long, num_adults int, num_children int, party int, "
                  "free_before long, outcome string")
 
 
-def admission_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+class AdmissionProcessor(StatefulProcessor):
     """Admit a schedule's requests against free seats kept in state; unknown schedules keep no state."""
-    pdf = _rows(batches)
-    x0 = pdf["state0"].iat[0]
-    known_schedule = not pd.isna(x0)
-    free = state.get[0] if state.exists else (int(x0) if known_schedule else None)
-    parties = [None if pd.isna(p) else int(p) for p in pdf["party"].tolist()]
-    outcomes, before = [], []
-    for party, known_customer in zip(parties, pdf["known_customer"].tolist()):
-        if not known_schedule:
-            outcomes.append("unknown_schedule")
-            before.append(None)
-            continue
-        free, (outcome, b) = admission_step(free, {"party": party, "known_customer": known_customer}, {})
-        outcomes.append(outcome)
-        before.append(b)
-    if known_schedule:
-        state.update((int(free),))
-    yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "schedule_id": pdf["schedule_id"].to_numpy(),
-                        "customer_id": pdf["customer_id"].to_numpy(),
-                        "num_adults": pd.array(pdf["num_adults"].tolist(), dtype="Int32"),
-                        "num_children": pd.array(pdf["num_children"].tolist(), dtype="Int32"),
-                        "party": pd.array(parties, dtype="Int32"),
-                        "free_before": pd.array(before, dtype="Int64"), "outcome": outcomes})
-
-
-REGISTRATION_STATE = "seen boolean"
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.free = handle.getValueState("free", StructType([StructField("free", LongType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        events = sorted(rows, key=lambda r: r.seq)
+        known_schedule = events[0].state0 is not None
+        free = None
+        if known_schedule:
+            free = self.free.get()[0] if self.free.exists() else int(events[0].state0)
+        for e in events:
+            if known_schedule:
+                free, (outcome, before) = admission_step(free, {"party": e.party,
+                                                                "known_customer": e.known_customer}, {})
+            else:
+                outcome, before = "unknown_schedule", None
+            yield Row(seq=e.seq, schedule_id=e.schedule_id, customer_id=e.customer_id, num_adults=e.num_adults,
+                      num_children=e.num_children, party=e.party, free_before=before, outcome=outcome)
+        if known_schedule:
+            self.free.update((free,))
+
+    def close(self) -> None:
+        pass
+
+
 REGISTRATION_OUT = "seq long, email_norm string, outcome string"
 
 
-def registration_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+class RegistrationProcessor(StatefulProcessor):
     """Register the first sign-up of an email not held by a customer; later ones are duplicates."""
-    pdf = _rows(batches)
-    seen = state.get[0] if state.exists else False
-    outcomes = []
-    for held in pdf["held"].tolist():
-        outcomes.append("duplicate_email" if seen or held else "registered")
-        seen = True
-    state.update((True,))
-    yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "email_norm": pdf["email_norm"].to_numpy(), "outcome": outcomes})
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", StructType([StructField("seen", BooleanType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        seen = self.seen.exists()
+        for e in sorted(rows, key=lambda r: r.seq):
+            yield Row(seq=e.seq, email_norm=e.email_norm,
+                      outcome="duplicate_email" if seen or e.held else "registered")
+            seen = True
+        self.seen.update((True,))
+
+    def close(self) -> None:
+        pass
