@@ -1,13 +1,21 @@
-"""Property tests: the ordered folds equal their sequential models on random inputs, for any chunking."""
+"""Property tests: the ordered folds equal their sequential models on random inputs, for any chunking;
+bucketed positions equal one global window."""
 
 import pandas as pd
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tests.conftest import sf_dir
 from tests.test_intake import admission_model
 from tests.test_lifecycle import model as lifecycle_model
 from tourspark.operators import intake as ik
 from tourspark.operators import lifecycle as lc
+from tourspark.operators import ranking as rk
+from tourspark.sources.tables import Tables
 
 SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -57,3 +65,29 @@ def test_lifecycle_equals_sequential_model(spark, cmds, statuses, width):
     want = lifecycle_model(pd.DataFrame(cmd_rows).astype(object).where(lambda x: x.notna(), None),
                            pd.DataFrame(book_rows))
     assert got == want
+
+
+names = st.text(alphabet="ab กข", max_size=3)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(names, st.integers(0, 5)), min_size=1, max_size=40, unique=True),
+       st.lists(st.tuples(names, st.integers(0, 5)), max_size=20))
+def test_bucket_of_counts_bounds_below_the_key(spark, bounds, keys):
+    bounds = sorted(bounds)
+    key_type = T.StructType([T.StructField("name", T.StringType()), T.StructField("id", T.LongType())])
+    df = spark.createDataFrame(keys or [("", 0)], key_type)
+    got = df.select("name", "id", rk.bucket_of(F.struct("name", "id"), bounds, key_type).alias("b")).collect()
+    for r in got:
+        assert r.b == sum(1 for b in bounds if b < (r.name, r.id))
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("buckets", [3, 64])
+def test_balanced_position_equals_one_window(spark, sf, buckets):
+    logs = Tables(spark, sf_dir(sf)).audit_logs.select("log_id", "log_date")
+    want = {r.log_id: r.p for r in logs.select("log_id", F.row_number().over(
+        Window.orderBy(F.col("log_date").desc(), F.col("log_id").desc())).alias("p")).collect()}
+    got = {r.log_id: r.position for r in
+           rk.balanced_position(logs, ["log_date", "log_id"], descending=True, buckets=buckets).collect()}
+    assert got == want
