@@ -22,7 +22,7 @@ from tourspark.session import run_dir
 from tourspark.sources.tables import Tables
 from tourspark.streaming import stateful as st
 from tourspark.streaming.runner import (latest_rows, record_total, run_append, run_batches, run_updates,
-                                        running_total, stream_table, write_once)
+                                        running_total, stream_table, use_rocksdb_state, write_once)
 
 
 def _static(spark: SparkSession, df: DataFrame, run: str, name: str) -> DataFrame:
@@ -107,6 +107,7 @@ def stream_booking_lifecycle(spark: SparkSession, source: str, run: str | None =
     out-of-order copies) and returns each commanded booking's final state.
     """
     run = run or run_dir(spark, "stream_booking_lifecycle")
+    use_rocksdb_state(spark)
     book = _static(spark, Tables(spark, source).bookings.select(
         "booking_id", "customer_id", F.col("status").alias("stored_status"), status_code("status").alias("state0")),
         run, "bookings")
@@ -153,6 +154,7 @@ def stream_booking_admission(spark: SparkSession, source: str, run: str | None =
     without admitting a handled request again.
     """
     run = run or run_dir(spark, "stream_booking_admission")
+    use_rocksdb_state(spark)
     t = Tables(spark, source)
     booked = (t.bookings.where(~is_cancelled("status")).groupBy("schedule_id")
               .agg(F.sum(F.col("num_adults") + F.col("num_children")).cast("long").alias("_booked")))
@@ -192,6 +194,7 @@ def stream_registration_intake(spark: SparkSession, source: str, run: str | None
     maximum customer id, increasing with seq across micro-batches.
     """
     run = run or run_dir(spark, "stream_registration_intake")
+    use_rocksdb_state(spark)
     t = Tables(spark, source)
     held = _static(spark, t.customers.select(norm_email("email").alias("email_norm")).distinct(), run, "held_emails")
     base = t.customers.select(F.coalesce(F.max("customer_id"), F.lit(0))).collect()[0][0]

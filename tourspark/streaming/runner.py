@@ -18,6 +18,22 @@ from tourspark.sources.schemas import SPECS
 from tourspark.sources.tables import table_path
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Make sure per-key processors can keep state: they need the RocksDB state store.
+
+    An unset provider is set to RocksDB; another provider named by the session is an error.
+    """
+    current = spark.conf.get(_PROVIDER_KEY, None)
+    if current is None:
+        spark.conf.set(_PROVIDER_KEY, ROCKSDB_PROVIDER)
+    elif current != ROCKSDB_PROVIDER:
+        raise ValueError(f"per-key streaming state needs {_PROVIDER_KEY}={ROCKSDB_PROVIDER}, not {current}")
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
