@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tourspark.operators import catalog as c
 from tourspark.plans import AS_OF
 from tourspark.session import run_dir
-from tourspark.sources.tables import Tables, write_snapshot
+from tourspark.sources.tables import Tables, write_snapshots
 
 # Search terms of the published example page: a destination picker value and a free-text query.
 EXAMPLE_DESTINATION_TERM = "  hat yai "
@@ -69,6 +69,5 @@ def catalog_refresh(spark: SparkSession, source: str, as_of=AS_OF, target: str |
         "package_id", "package_name", "destination", "category", "next_schedule_id", "next_departure",
         "seats_left", "featured")
     target = target or run_dir(spark, "catalog_refresh")
-    folder = write_snapshot(page, target, "catalog")
-    write_snapshot(c.destination_facets(t.packages), target, "destination_facets", folder.rsplit("snapshot-", 1)[1])
+    folder = write_snapshots({"catalog": page, "destination_facets": c.destination_facets(t.packages)}, target)
     return spark.read.parquet(f"{folder}/catalog.parquet")

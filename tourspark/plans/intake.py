@@ -18,7 +18,7 @@ from tourspark.operators.fold import DEFAULT_CHUNK_WIDTH
 from tourspark.plans import NOW
 from tourspark.session import run_dir
 from tourspark.sources.schemas import BOOKING_EXTRAS_SCHEMA
-from tourspark.sources.tables import Tables, read_snapshot, write_snapshot
+from tourspark.sources.tables import Tables, read_snapshot, write_snapshot, write_snapshots
 
 
 def _max_id(df: DataFrame, col: str):
@@ -75,9 +75,9 @@ def member_booking_intake(spark: SparkSession, source: str, now: datetime = NOW,
     audit = audit_rows(new, _max_id(audit_logs, "log_id"), F.lit("Bookings"), F.lit("INSERT"),
                        F.concat(F.lit("BookingID="), F.col("booking_id").cast("string")), F.col("customer_id"),
                        F.lit("customer"), F.lit(now).cast("timestamp_ntz"))
-    write_snapshot(bookings.unionByName(new.drop("seq")), target, "bookings", sid)
-    write_snapshot(audit_logs.unionByName(audit.drop("seq")), target, "audit_logs", sid)
-    write_snapshot(outcomes, target, "intake_outcomes", sid)
+    write_snapshots({"bookings": bookings.unionByName(new.drop("seq")),
+                     "audit_logs": audit_logs.unionByName(audit.drop("seq")),
+                     "intake_outcomes": outcomes}, target, sid)
     return read_snapshot(spark, folder, "intake_outcomes")
 
 

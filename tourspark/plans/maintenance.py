@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from tourspark.operators.audit import audit_rows
 from tourspark.plans import AS_OF, NOW
 from tourspark.session import run_dir
 from tourspark.sources.schemas import DOMAIN_TABLES, SPECS
-from tourspark.sources.tables import Tables, read_snapshot, read_table, write_snapshot
+from tourspark.sources.tables import Tables, concurrently, read_snapshot, read_table, write_snapshot
 
 # Fallback image of packages without a mapped picture.
 FALLBACK_IMAGE = "/media/fallback.jpg"
@@ -31,18 +32,20 @@ def load_domain_tables(spark: SparkSession, source: str, target: str | None = No
     """
     raw = {name: read_table(spark, source, name) for name in DOMAIN_TABLES}
     target = target or run_dir(spark, "load_domain_tables")
-    sid = None
-    folder = None
-    for name in DOMAIN_TABLES:
+    sid = uuid.uuid4().hex
+
+    def load(name: str) -> str:
         checked = q.load_with_quarantine(name, raw[name], raw)
         # The check is written once and both halves are read back, so the joins run once.
         staged = write_snapshot(checked, target, f"_staged_{name}", sid)
-        sid = staged.rsplit("snapshot-", 1)[1]
-        folder = staged
         rows = spark.read.parquet(f"{staged}/_staged_{name}.parquet")
         write_snapshot(rows.where(F.size("_reasons") == 0).drop("_reasons"), target, name, sid,
                        sort_by=[SPECS[name].key])
         write_snapshot(rows.where(F.size("_reasons") > 0), target, f"{name}_quarantine", sid)
+        return staged
+
+    # Each table's check reads only the raw tables, so the eight loads run side by side.
+    folder = concurrently([lambda name=name: load(name) for name in DOMAIN_TABLES])[0]
     parts = []
     for name in DOMAIN_TABLES:
         kept = spark.read.parquet(f"{folder}/{name}.parquet").select(F.lit(1).alias("k"), F.lit(0).alias("q"))

@@ -76,17 +76,17 @@ def dashboard_refresh(spark: SparkSession, source: str, target: str | None = Non
     """
     from tourspark.operators.audit import recent_audit
     from tourspark.session import run_dir
-    from tourspark.sources.tables import write_snapshot
+    from tourspark.sources.tables import write_snapshot, write_snapshots
     t = Tables(spark, source)
     target = target or run_dir(spark, "dashboard_refresh")
-    revenue = r.package_revenue(t.bookings, t.schedules, t.packages)
-    folder = write_snapshot(revenue, target, "package_revenue")
+    folder = write_snapshots({
+        "package_revenue": r.package_revenue(t.bookings, t.schedules, t.packages),
+        "recent_bookings": r.recent_bookings(t.bookings, t.customers, t.schedules, t.packages),
+        "recent_audit": recent_audit(t.audit_logs, t.employees),
+        "pending_approvals": r.pending_approvals(t.bookings, t.customers, t.schedules, t.packages),
+        "booking_summary": r.booking_summary(t.bookings),
+    }, target)
     sid = folder.rsplit("snapshot-", 1)[1]
-    write_snapshot(r.recent_bookings(t.bookings, t.customers, t.schedules, t.packages), target, "recent_bookings", sid)
-    write_snapshot(recent_audit(t.audit_logs, t.employees), target, "recent_audit", sid)
-    write_snapshot(r.pending_approvals(t.bookings, t.customers, t.schedules, t.packages), target, "pending_approvals",
-                   sid)
-    write_snapshot(r.booking_summary(t.bookings), target, "booking_summary", sid)
     kpis = r.dashboard_kpis(t.bookings, t.customers, t.schedules, t.payments, t.packages, role="Admin",
                             revenue=spark.read.parquet(f"{folder}/package_revenue.parquet"))
     write_snapshot(kpis, target, "kpis", sid)

@@ -9,6 +9,8 @@ drift fails loudly instead of changing a report.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -88,6 +90,36 @@ def write_snapshot(df: DataFrame, target_root: str, name: str, snapshot_id: str
     return folder
 
 
+# Spark jobs a multi-table write submits at once.
+PARALLEL_WRITES = 4
+
+
+def concurrently(calls: list[Callable[[], object]], parallel: int = PARALLEL_WRITES) -> list:
+    """Run independent calls that each submit Spark jobs from their own driver thread; return their results.
+
+    Spark schedules the jobs side by side, so small outputs use the cores a large
+    one leaves idle.  The first failure is raised after all calls have finished.
+    """
+    if len(calls) <= 1:
+        return [c() for c in calls]
+    with ThreadPoolExecutor(max_workers=min(parallel, len(calls))) as pool:
+        futures = [pool.submit(c) for c in calls]
+        return [f.result() for f in futures]
+
+
+def write_snapshots(tables: dict[str, DataFrame], target_root: str, snapshot_id: str | None = None,
+                    sort_by: dict[str, list[str]] | None = None) -> str:
+    """Write tables that do not read each other's output into one snapshot, as concurrent jobs.
+
+    Returns the snapshot folder, as :func:`write_snapshot` does.
+    """
+    snapshot_id = snapshot_id or uuid.uuid4().hex
+    order = sort_by or {}
+    concurrently([lambda df=df, name=name: write_snapshot(df, target_root, name, snapshot_id, order.get(name))
+                  for name, df in tables.items()])
+    return f"{target_root.rstrip('/')}/snapshot-{snapshot_id}"
+
+
 def read_snapshot(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table of a completed snapshot written by :func:`write_snapshot`."""
     path = table_path(folder, name)
