@@ -1,4 +1,5 @@
-"""Results do not depend on partitioning; the validated load quarantines planted bad rows."""
+"""Results do not depend on partitioning; the validated load quarantines planted bad rows;
+concurrent snapshot writes publish every table; streams pick a state store they can use."""
 
 import os
 import tempfile
@@ -11,7 +12,8 @@ from tests.conftest import rows_of_spark, sf_dir
 from tourspark.operators import admin, audit, intake, lifecycle
 from tourspark.plans import maintenance
 from tourspark.session import shared_dir
-from tourspark.sources.tables import Tables
+from tourspark.sources.tables import Tables, concurrently, read_snapshot, write_snapshots
+from tourspark.streaming.runner import ROCKSDB_PROVIDER, use_rocksdb_state
 
 
 @pytest.mark.parametrize("build", [
@@ -62,3 +64,44 @@ def test_load_quarantines_planted_rows(spark):
     assert kept.where(F.col("booking_id") == 10 ** 9 + 2).collect()[0].status == "Cancelled"
     assert set(r.status for r in kept.select("status").distinct().collect()) <= {
         "Pending", "PendingReview", "Approved", "Confirmed", "Cancelled", "PayLater"}
+
+
+def test_concurrent_snapshot_writes_publish_every_table(spark):
+    t = Tables(spark, sf_dir("sf0.001"))
+    target = os.path.join(shared_dir(spark), f"concurrent-{uuid.uuid4().hex}")
+    tables = {name: t[name] for name in ["customers", "packages", "schedules", "bookings", "payments"]}
+    folder = write_snapshots(tables, target, sort_by={"bookings": ["booking_id"]})
+    for name, df in tables.items():
+        assert rows_of_spark(read_snapshot(spark, folder, name)) == rows_of_spark(df)
+
+
+def test_concurrent_calls_raise_the_first_failure_after_all_finish():
+    done = []
+
+    def ok(i):
+        done.append(i)
+        return i
+
+    def fail():
+        raise ValueError("planted failure")
+    with pytest.raises(ValueError, match="planted failure"):
+        concurrently([lambda: ok(1), fail, lambda: ok(2), lambda: ok(3)], parallel=2)
+    assert sorted(done) == [1, 2, 3]
+    assert concurrently([lambda: ok(4), lambda: ok(5)]) == [4, 5]
+
+
+def test_state_store_choice(spark):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    try:
+        spark.conf.unset(key)
+        use_rocksdb_state(spark)
+        assert spark.conf.get(key) == ROCKSDB_PROVIDER
+        spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+        with pytest.raises(ValueError, match="RocksDB"):
+            use_rocksdb_state(spark)
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
