@@ -26,12 +26,7 @@ def _max_id(df: DataFrame, col: str):
 
 
 def _write_all(frames: dict[str, DataFrame], target: str) -> str:
-    folder = None
-    snapshot_id = None
-    for name, df in frames.items():
-        folder = write_snapshot(df, target, name, snapshot_id)
-        snapshot_id = folder.rsplit("snapshot-", 1)[1]
-    return folder
+    return write_snapshots(frames, target)
 
 
 def admit_bookings(spark: SparkSession, source: str) -> DataFrame:
@@ -128,36 +123,35 @@ def guest_checkout_intake(spark: SparkSession, source: str, now: datetime = NOW,
     accepted = forms.where(F.col("outcome") == "accepted")
     sched = ik.ensure_schedules(accepted, t.schedules)
     customers = ik.upsert_customers(accepted, t.customers)
-    # Customers and schedules after the upsert are written first; the bookings,
-    # payments and outcomes are then resolved against the written copies.
-    folder = write_snapshot(customers.drop("is_new"), target, "customers")
+    # Three waves of writes; tables within a wave are independent and written side by side.
+    # 1. Customers and schedule choices after the upsert.
+    folder = write_snapshots({"customers": customers.drop("is_new"), "_schedule_choices": sched}, target)
     sid = folder.rsplit("snapshot-", 1)[1]
-    write_snapshot(sched, target, "_schedule_choices", sid)
     sched = spark.read.parquet(f"{folder}/_schedule_choices.parquet")
+    # 2. The schedules table, and the accepted forms resolved against the written copies.
     all_schedules = t.schedules.unionByName(
         sched.where("created").select("schedule_id", "package_id", "departure_date", "return_date", "total_seats",
                                       F.lit(None).cast("long").alias("guide_id")))
-    write_snapshot(all_schedules, target, "schedules", sid)
     emails = (read_snapshot(spark, folder, "customers").withColumn("email_norm", norm_email("email"))
               .groupBy("email_norm").agg(F.min("customer_id").alias("customer_id")))
     resolved = (accepted.join(emails, "email_norm", "left")
                 .join(sched.select("package_id", F.col("departure_date").alias("travel"), "schedule_id"),
                       ["package_id", "travel"], "left"))
     staged = ik.assign_ids(resolved, _max_id(t.bookings, "booking_id"), name="booking_id")
-    write_snapshot(staged, target, "_accepted", sid)
+    write_snapshots({"schedules": all_schedules, "_accepted": staged}, target, sid)
+    # 3. Bookings, payments, extras and outcomes, all derived from the written accepted forms.
     done = spark.read.parquet(f"{folder}/_accepted.parquet")
     new_bookings = done.select("booking_id", "customer_id", "schedule_id", "num_adults", "num_children",
                                F.lit(now).cast("timestamp_ntz").alias("booking_date"), F.lit("Pending").alias("status"))
-    write_snapshot(t.bookings.unionByName(new_bookings), target, "bookings", sid)
     payments = ik.open_payments(new_bookings, t.payments.limit(0), read_snapshot(spark, folder, "schedules"),
                                 t.packages, now)
     payments = payments.withColumn("payment_id", F.col("payment_id") + F.lit(_max_id(t.payments, "payment_id")))
-    write_snapshot(t.payments.unionByName(payments), target, "payments", sid)
-    extras = done.select(*[f.name for f in BOOKING_EXTRAS_SCHEMA.fields])
-    write_snapshot(extras, target, "booking_extras", sid)
     outcomes = (forms.join(done.select("seq", "customer_id", "schedule_id"), "seq", "left")
                 .select("seq", "outcome", "reason", "customer_id", "schedule_id", "num_adults", "num_children"))
-    write_snapshot(outcomes, target, "checkout_outcomes", sid)
+    write_snapshots({"bookings": t.bookings.unionByName(new_bookings),
+                     "payments": t.payments.unionByName(payments),
+                     "booking_extras": done.select(*[f.name for f in BOOKING_EXTRAS_SCHEMA.fields]),
+                     "checkout_outcomes": outcomes}, target, sid)
     return read_snapshot(spark, folder, "checkout_outcomes")
 
 

@@ -15,7 +15,8 @@ from tourspark.operators.audit import audit_rows
 from tourspark.plans import AS_OF, NOW
 from tourspark.session import run_dir
 from tourspark.sources.schemas import DOMAIN_TABLES, SPECS
-from tourspark.sources.tables import Tables, concurrently, read_snapshot, read_table, write_snapshot
+from tourspark.sources.tables import (Tables, concurrently, read_snapshot, read_table, write_snapshot,
+                                      write_snapshots)
 
 # Fallback image of packages without a mapped picture.
 FALLBACK_IMAGE = "/media/fallback.jpg"
@@ -145,8 +146,8 @@ def update_rows(spark: SparkSession, source: str, changes: DataFrame, now: datet
     folder = write_snapshot(updated, target, "_updated")
     sid = folder.rsplit("snapshot-", 1)[1]
     done = spark.read.parquet(f"{folder}/_updated.parquet")
-    write_snapshot(done.drop("changed"), target, "bookings", sid)
-    write_snapshot(t.audit_logs.unionByName(update_audit(done, t.audit_logs, now)), target, "audit_logs", sid)
+    write_snapshots({"bookings": done.drop("changed"),
+                     "audit_logs": t.audit_logs.unionByName(update_audit(done, t.audit_logs, now))}, target, sid)
     return done.select("booking_id", "status", "booking_date", "changed")
 
 
@@ -170,13 +171,13 @@ def delete_rows(spark: SparkSession, source: str, keys: DataFrame, now: datetime
     folder = write_snapshot(outcome, target, "delete_outcomes")
     sid = folder.rsplit("snapshot-", 1)[1]
     done = spark.read.parquet(f"{folder}/delete_outcomes.parquet")
-    write_snapshot(mt.apply_deletes(t.packages, done, "package_id"), target, "packages", sid)
     last = t.audit_logs.select(F.coalesce(F.max("log_id"), F.lit(0))).scalar()
     deleted = done.where("deleted").select(F.col("package_id").alias("seq"), "package_id")
     audit = audit_rows(deleted, last, F.lit("TourPackages"), F.lit("DELETE"),
                        F.concat(F.lit("PackageID="), F.col("package_id").cast("string")), F.lit(None),
                        F.lit("employee"), F.lit(now).cast("timestamp_ntz")).drop("seq")
-    write_snapshot(t.audit_logs.unionByName(audit), target, "audit_logs", sid)
+    write_snapshots({"packages": mt.apply_deletes(t.packages, done, "package_id"),
+                     "audit_logs": t.audit_logs.unionByName(audit)}, target, sid)
     return done
 
 
