@@ -91,3 +91,15 @@ def test_balanced_position_equals_one_window(spark, sf, buckets):
     got = {r.log_id: r.position for r in
            rk.balanced_position(logs, ["log_date", "log_id"], descending=True, buckets=buckets).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_balanced_position_places_null_keys(spark, descending):
+    rows = [(i, None if i % 7 == 0 else f"n{i % 13:02d}") for i in range(1, 300)]
+    df = spark.createDataFrame(rows, "id long, name string")
+    name = F.col("name").desc_nulls_last() if descending else F.col("name").asc_nulls_first()
+    ident = F.col("id").desc() if descending else F.col("id").asc()
+    want = {r.id: r.p for r in df.select("id", F.row_number().over(Window.orderBy(name, ident)).alias("p")).collect()}
+    got = {r.id: r.position for r in rk.balanced_position(df, ["name", "id"], descending=descending,
+                                                            buckets=8).collect()}
+    assert got == want

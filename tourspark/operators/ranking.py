@@ -73,8 +73,10 @@ def sampled_bounds(df: DataFrame, key: Column, buckets: int, seed: int = 17) ->
         return []
     target = 50 * buckets
     fraction = min(1.0, target / total)
+    # Keys with a null field are left out: boundaries only balance the buckets, and Spark orders
+    # such keys consistently against any boundary.
     sample = sorted(r[0] for r in df.select(key.alias("_k")).sample(fraction=fraction, seed=seed).collect()
-                    if r[0] is not None)
+                    if r[0] is not None and all(v is not None for v in r[0]))
     if not sample:
         return []
     step = max(1, len(sample) // buckets)
