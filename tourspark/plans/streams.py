@@ -8,6 +8,8 @@ with the same ``run`` folder resumes from its checkpoint.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +23,7 @@ from tourspark.plans import NOW
 from tourspark.session import run_dir
 from tourspark.sources.tables import Tables
 from tourspark.streaming import stateful as st
-from tourspark.streaming.runner import (latest_rows, record_total, run_append, run_batches, run_updates,
+from tourspark.streaming.runner import (exists, latest_rows, record_total, run_append, run_batches, run_updates,
                                         running_total, stream_table, use_rocksdb_state, write_once)
 
 
@@ -30,6 +32,24 @@ def _static(spark: SparkSession, df: DataFrame, run: str, name: str) -> DataFram
     return write_once(spark, df, f"{run}/static/{name}")
 
 
+def _static_bucketed(spark: SparkSession, df: DataFrame, run: str, name: str, key: str) -> DataFrame:
+    """A static input written once per run folder as a table bucketed and sorted on ``key``.
+
+    The bucket count equals the shuffle partitions, which a new stream also takes as its
+    state partition count, so a micro-batch joined to this table on ``key`` is the only
+    side shuffled: the stored rows are read in place, bucket by bucket.
+    """
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = f"{run}/static/{name}_buckets{n}"
+    table = f"{name}_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet "
+              f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {n} BUCKETS LOCATION '{path}'")
+    if not exists(spark, f"{path}/_SUCCESS"):
+        df.write.insertInto(table)
+    return spark.table(table)
+
+
 def stream_package_revenue(spark: SparkSession, source: str, run: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-package booked revenue and counts kept current as bookings arrive."""
@@ -108,9 +128,9 @@ def stream_booking_lifecycle(spark: SparkSession, source: str, run: str | None =
     """
     run = run or run_dir(spark, "stream_booking_lifecycle")
     use_rocksdb_state(spark)
-    book = _static(spark, Tables(spark, source).bookings.select(
+    book = _static_bucketed(spark, Tables(spark, source).bookings.select(
         "booking_id", "customer_id", F.col("status").alias("stored_status"), status_code("status").alias("state0")),
-        run, "bookings")
+        run, "bookings", "booking_id")
     cmds = stream_table(spark, source, "commands", max_files_per_trigger)
     events = (cmds.withColumn("command", norm_command("command")).join(book, "booking_id", "left")
               .select("seq", "booking_id", "command", is_owner().alias("owner"), is_staff().alias("staff"),
