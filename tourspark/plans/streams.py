@@ -178,10 +178,10 @@ def stream_booking_admission(spark: SparkSession, source: str, run: str | None =
     t = Tables(spark, source)
     booked = (t.bookings.where(~is_cancelled("status")).groupBy("schedule_id")
               .agg(F.sum(F.col("num_adults") + F.col("num_children")).cast("long").alias("_booked")))
-    sched = _static(spark, t.schedules.select("schedule_id", "total_seats").join(booked, "schedule_id", "left")
-                    .select("schedule_id", (F.col("total_seats") - F.coalesce(F.col("_booked"), F.lit(0)))
-                            .cast("long").alias("state0")), run, "free_seats")
-    customers = _static(spark, t.customers.select("customer_id").distinct(), run, "customers")
+    sched = _static_bucketed(spark, t.schedules.select("schedule_id", "total_seats").join(booked, "schedule_id", "left")
+                             .select("schedule_id", (F.col("total_seats") - F.coalesce(F.col("_booked"), F.lit(0)))
+                                     .cast("long").alias("state0")), run, "free_seats", "schedule_id")
+    customers = _static_bucketed(spark, t.customers.select("customer_id").distinct(), run, "customers", "customer_id")
     base = t.bookings.select(F.coalesce(F.max("booking_id"), F.lit(0))).collect()[0][0]
     req = stream_table(spark, source, "booking_requests", max_files_per_trigger)
     events = (req.join(sched, "schedule_id", "left")
@@ -216,7 +216,8 @@ def stream_registration_intake(spark: SparkSession, source: str, run: str | None
     run = run or run_dir(spark, "stream_registration_intake")
     use_rocksdb_state(spark)
     t = Tables(spark, source)
-    held = _static(spark, t.customers.select(norm_email("email").alias("email_norm")).distinct(), run, "held_emails")
+    held = _static_bucketed(spark, t.customers.select(norm_email("email").alias("email_norm")).distinct(), run,
+                            "held_emails", "email_norm")
     base = t.customers.select(F.coalesce(F.max("customer_id"), F.lit(0))).collect()[0][0]
     regs = stream_table(spark, source, "registrations", max_files_per_trigger)
     normalized = normalize_registrations(regs)
