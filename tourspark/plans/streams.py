@@ -1,9 +1,10 @@
 """Streaming jobs: each runs its stream over all available input, then returns the sink's final result.
 
 Static inputs a stream joins against are computed once and written to the
-run folder first, so micro-batches read a small materialised table instead of
-re-running its plan.  Checkpoints live in the run folder; running a job again
-with the same ``run`` folder resumes from its checkpoint.
+run folder first, so micro-batches read a materialised table instead of
+re-running its plan; large ones are bucketed on the join key like the stream's
+state, so a micro-batch shuffles only its own rows.  Checkpoints live in the run
+folder; running a job again with the same ``run`` folder resumes from its checkpoint.
 """
 
 from __future__ import annotations
