@@ -1,4 +1,5 @@
-"""Streams equal their batch twins across several micro-batches and a restart from the checkpoint."""
+"""Streams equal their batch twins across several micro-batches and a restart from the checkpoint;
+stored stream inputs are read in place, bucketed on the join key."""
 
 import os
 import tempfile
@@ -139,3 +140,26 @@ def test_revenue_stream_resumes_without_double_counting(spark, split_source):
         os.link(os.path.join(part_dir, f), os.path.join(partial, "bookings.parquet", f))
     got = streams.stream_package_revenue(spark, partial, run=run, max_files_per_trigger=1)
     _same(got, reports.package_revenue(t.bookings, t.schedules, t.packages), got.columns)
+
+
+def test_bucketed_static_input_is_read_in_place(spark):
+    """A join on the bucket key shuffles only the other side; the same run folder gives the same table."""
+    run = tempfile.mkdtemp(prefix="bucketed-", dir="/tmp")
+    book = Tables(spark, sf_dir("sf0.001")).bookings.select("booking_id", "customer_id")
+    stored = streams._static_bucketed(spark, book, run, "bookings", "booking_id")
+    probe = Tables(spark, sf_dir("sf0.001")).commands.select("seq", "booking_id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        joined = probe.join(stored, "booking_id", "left")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+        assert "Bucketed: true" in plan
+        assert joined.count() == probe.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    again = streams._static_bucketed(spark, book.limit(0), run, "bookings", "booking_id")
+    assert rows_of_spark(again) == rows_of_spark(book)
