@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tourspark.llm import divergence, mixing, sharding
+from tourspark.llm import disclosure, divergence, mixing, sharding
 
 
 def documents(spark: SparkSession, source: str) -> DataFrame:
@@ -28,3 +28,13 @@ def even_shards(spark: SparkSession, source: str) -> DataFrame:
     return sharding.shard_by_bytes(documents(spark, source)).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def personal_data(spark: SparkSession, source: str) -> DataFrame:
+    """Personal data and the words that reveal it, per document, with a digest of the pattern matches."""
+    kinds = ("email", "ip", "card", "phone")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return disclosure.find_personal_data(documents(spark, source)).select(
+        "doc_id", *[count(k) for k in kinds], F.sha2(joined(base), 256).alias("base_sha256"), joined("spans").alias("spans"))
