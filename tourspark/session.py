@@ -7,6 +7,8 @@ so that a lost executor or a restarted driver can still read them.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,10 +50,15 @@ class NoSharedDirError(RuntimeError):
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
+
+    A session that runs in this process alone may leave it unset and gets a scratch folder.
+    """
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not path and re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tourspark-"))
+        path = context.getCheckpointDir()
     if not path:
         raise NoSharedDirError(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder on shared storage")
