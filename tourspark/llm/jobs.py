@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tourspark.llm import disclosure, divergence, mixing, sharding
+from tourspark.llm import disclosure, divergence, mixing, nearest, sharding, tokens
 
 
 def documents(spark: SparkSession, source: str) -> DataFrame:
@@ -38,3 +40,20 @@ def personal_data(spark: SparkSession, source: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return disclosure.find_personal_data(documents(spark, source)).select(
         "doc_id", *[count(k) for k in kinds], F.sha2(joined(base), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest inner product in 64ths."""
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
+    vectors = spark.read.parquet(f"{source}/embeddings.parquet").where(F.forall("embedding", finite)).select(
+        "vec_id", scaled.alias("vector"))
+    return nearest.nearest_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def document_tokens(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    encoded = tokens.encode_texts(documents(spark, source), os.path.join(folder, "word_bpe_49k.json"))
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
