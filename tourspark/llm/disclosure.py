@@ -103,36 +103,64 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, reach: int, least_contex
         "entity", "term", "disclosure")
 
 
+def disclosed_words(docs: DataFrame, found: DataFrame, reach: int, least_contexts: int, hint_at: float,
+                    remove_at: float) -> DataFrame:
+    """Revealing words per text: (doc_id, text_key, hints, telltales), only for texts that have any."""
+    terms = keep(disclosing_terms(found, docs, reach, least_contexts, hint_at), "disclosing-terms")
+    entities = found.where(F.size("spans") > 0).select("doc_id", "text_key", F.explode("spans.value").alias("entity")).distinct()
+    return keep(entities.join(terms, "entity").groupBy("doc_id", "text_key").agg(
+        F.collect_set(F.when(F.col("disclosure") < remove_at, F.col("term"))).alias("hints"),
+        F.collect_set(F.when(F.col("disclosure") >= remove_at, F.col("term"))).alias("telltales")), "disclosed-documents")
+
+
+def word_spans(text: Column, kind: str, words: Column) -> Column:
+    """Places of given words in a text."""
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(words, "|"), F.lit(r")(?!\p{L})"))
+    return F.when(F.size(words) > 0, find_spans(text, kind, pattern)).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+
+def _found(docs: DataFrame) -> DataFrame:
+    """Pattern matches of every text; only texts with a match are kept along."""
+    found = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"), personal_spans(F.col("text")).alias("spans"))
+    return keep(found.withColumn("text", F.when(F.size("spans") > 0, F.col("text"))), "personal-spans")
+
+
 def find_personal_data(docs: DataFrame, reach: int = 80, least_contexts: int = 3, hint_at: float = 0.8,
                        remove_at: float = 0.95) -> DataFrame:
-    """Personal data of every document: (doc_id, text_key, spans), one row per distinct input row.
+    """Personal data of every document: (doc_id, spans), one row per input row.
 
     Takes doc_id and text. ``spans`` holds kind, start, end (code points, end exclusive) and
     value: emails, ips, cards and phones, then the words that reveal one of the document's
     entities as ``hint`` (to be generalised) or ``telltale`` (to be removed). Words count within
     ``reach`` characters of an entity, in at least ``least_contexts`` unlike contexts. Null and
-    empty texts have no spans, equal rows give one row each, and an empty table gives an empty
-    result. Other columns are ignored. ``text_key`` tells texts under one doc_id apart.
+    empty texts have no spans, repeated rows give repeated rows, and an empty table gives an
+    empty result. Other columns are ignored.
     """
     content = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = content.withColumn("spans", personal_spans(F.col("text"))).withColumn("text_key", F.xxhash64("text"))
-    # Only the few texts with an entity are needed again.
-    found = keep(found.withColumn("text", F.when(F.size("spans") > 0, F.col("text"))), "personal-spans")
-    terms = keep(disclosing_terms(found, content, reach, least_contexts, hint_at), "disclosing-terms")
-    entities = found.where(F.size("spans") > 0).select("doc_id", "text_key", F.explode("spans.value").alias("entity")).distinct()
-    by_doc = (entities.join(terms, "entity").groupBy("doc_id", "text_key")
-              .agg(F.collect_set(F.when(F.col("disclosure") < remove_at, F.col("term"))).alias("hints"),
-                   F.collect_set(F.when(F.col("disclosure") >= remove_at, F.col("term"))).alias("telltales")))
-    by_doc = keep(by_doc, "disclosed-documents")
-
-    def words(kind: str, column: str) -> Column:
-        pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(column, "|"), F.lit(r")(?!\p{L})"))
-        return F.when(F.size(column) > 0, find_spans(F.col("text"), kind, pattern)).otherwise(F.array().cast(f"array<{SPAN}>"))
-
-    extra = F.when(F.col("hints").isNotNull() & F.col("text").isNotNull(),
-                   F.concat("spans", words("hint", "hints"), words("telltale", "telltales"))).otherwise(F.col("spans"))
-    same = ["doc_id", "text_key"]
-    return found.join(by_doc, same, "left").select(*same, extra.alias("spans"))
+    found = _found(content)
+    words = disclosed_words(content, found, reach, least_contexts, hint_at, remove_at)
+    spans = F.when(F.col("hints").isNotNull(), F.concat("spans", word_spans(F.col("text"), "hint", F.col("hints")),
+                                                        word_spans(F.col("text"), "telltale", F.col("telltales"))))
+    return found.join(words, ["doc_id", "text_key"], "left").select("doc_id", F.coalesce(spans, "spans").alias("spans"))
+
+
+def remove_personal_data(docs: DataFrame, reach: int = 80, least_contexts: int = 3, hint_at: float = 0.8,
+                         remove_at: float = 0.95) -> DataFrame:
+    """The same rows and columns with personal data and revealing words taken out of the texts.
+
+    Finds what :func:`find_personal_data` finds. Null texts stay null.
+    """
+    content = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    words = disclosed_words(content, _found(content), reach, least_contexts, hint_at, remove_at).toDF(
+        "disclosed_in", "disclosed_text", "disclosed_hints", "disclosed_telltales")
+    text = docs["text"]
+    here = docs["doc_id"].eqNullSafe(words["disclosed_in"]) & (F.xxhash64(text) == words["disclosed_text"])
+    none = F.array().cast("array<string>")
+    spans = F.concat(personal_spans(text), word_spans(text, "hint", F.coalesce(words["disclosed_hints"], none)),
+                     word_spans(text, "telltale", F.coalesce(words["disclosed_telltales"], none)))
+    clean = let(spans, lambda s: redact(text, s))
+    return docs.join(words, here, "left").select(*[
+        F.when(text.isNotNull(), clean).alias("text") if c == "text" else docs[c] for c in docs.columns])
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tourspark.llm import disclosure, divergence, mixing, nearest, sharding, tokens
+from tourspark.llm import disclosure, divergence, mixing, nearest, overlap, positives, sharding, tokens, toxicity
 
 
 def documents(spark: SparkSession, source: str) -> DataFrame:
@@ -42,6 +42,11 @@ def personal_data(spark: SparkSession, source: str) -> DataFrame:
         "doc_id", *[count(k) for k in kinds], F.sha2(joined(base), 256).alias("base_sha256"), joined("spans").alias("spans"))
 
 
+def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """The group of near-duplicates of every document: 85 % of 4-word shingles in common."""
+    return overlap.similar_texts(documents(spark, source), width=4, percent=85)
+
+
 def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest inner product in 64ths."""
     scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
@@ -57,3 +62,32 @@ def document_tokens(spark: SparkSession, source: str, tokenizer_dir: str | None
     encoded = tokens.encode_texts(documents(spark, source), os.path.join(folder, "word_bpe_49k.json"))
     return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """Every fifth document by the checksum of its id is kept from training."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def _judged(scores: DataFrame, cut: float) -> DataFrame:
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= cut).cast("int").alias("predicted"))
+
+
+def toxicity_weights(docs: DataFrame, source: str) -> dict[str, float]:
+    """The toxicity classifier fitted to the stored labels, held-out documents aside."""
+    labels = docs.sparkSession.read.parquet(f"{source}/labels.parquet").where(~held_out(F.col("doc_id")))
+    return toxicity.fit_toxicity(toxicity.labelled_sample(docs, labels, "toxic", most_rows=5000))
+
+
+def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
+    """Toxicity score of every document."""
+    docs = documents(spark, source)
+    return _judged(toxicity.score_toxicity(docs, toxicity_weights(docs, source)), 0.5)
+
+
+def document_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Quality score of every document, learned from documents marked as good and unmarked ones."""
+    labels = spark.read.parquet(f"{source}/labels.parquet")
+    good = labels.where(~held_out(F.col("doc_id")) & (F.col("quality") == 1))
+    return _judged(positives.score_quality(documents(spark, source), good), 0.3)

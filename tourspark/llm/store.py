@@ -25,6 +25,18 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Rows of a narrow table that may be sent to every task.
+SMALL_ROWS = 1_000_000
+
+
+def beside(table: DataFrame) -> DataFrame:
+    """A narrow table as the other side of a join with whole texts: sent to every task if it is small.
+
+    Texts then stay where they are; beyond the limit Spark shuffles both sides.
+    """
+    return F.broadcast(table) if table.count() <= SMALL_ROWS else table
+
+
 def words_of(text: Column) -> Column:
     """All words of a text, in order; none for a null text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
