@@ -103,8 +103,9 @@ def test_upsert_overwrites_name_and_keeps_phone_when_blank(spark):
                                    (3, "A@X.COM", "Newer", "   ", 1), (4, "b@y.com", "B2", "", 1)],
                                   "seq long, email_norm string, name string, phone_norm string, k int")
     from tourspark.operators.intake import upsert_customers
+    from tourspark.plans import NOW
     forms = forms.selectExpr("seq", "lower(email_norm) AS email_norm", "trim(name) AS name", "trim(phone_norm) AS phone_norm")
-    got = {r.customer_id: (r.full_name, r.email, r.phone, r.nationality) for r in upsert_customers(forms, customers).collect()}
+    got = {r.customer_id: (r.full_name, r.email, r.phone, r.nationality) for r in upsert_customers(forms, customers, NOW).collect()}
     assert got == {1: ("Newer", " A@X.com", "081", "Lao"), 2: ("B2", "b@y.com", "099", "Thai")}
 
 

@@ -110,3 +110,43 @@ def test_matches_reference_sql(spark, sf, name, sql):
     from tourspark.plans import lifecycle as jobs
     folder = sf_dir(sf)
     assert_same(getattr(jobs, name)(spark, folder), duck_views(folder), sql)
+
+
+def test_single_command_jobs_write_what_they_change(spark, tmp_path):
+    """Every command job leaves bookings, payments and the audit log as one-command-at-a-time replay would."""
+    from tourspark.operators import lifecycle as lc
+    from tourspark.plans import admin, lifecycle
+    from tourspark.sources.tables import Tables
+
+    source = sf_dir("sf0.001")
+    t = Tables(spark, source)
+    stored = {r.booking_id: r.status for r in t.bookings.collect()}
+    logs = t.audit_logs.count()
+    for job, payments, messages in ((lifecycle.pay_later, False, False), (lifecycle.cancel_bookings, False, False),
+                                    (lifecycle.submit_payments, True, False), (lifecycle.approve_bookings, True, True),
+                                    (lifecycle.verify_payments, True, True), (lifecycle.replay_commands, True, True)):
+        target = str(tmp_path / job.__name__)
+        outcomes = job(spark, source, target=target).toPandas().sort_values("seq")
+        written = lambda name: spark.read.parquet(f"{target}/snapshot-*/{name}.parquet")
+        last = {**stored, **{b: s for b, s in zip(outcomes["booking_id"], outcomes["status_after"]) if s is not None and s == s}}
+        assert {r.booking_id: r.status for r in written("bookings").collect()} == last
+        applied = outcomes[outcomes["outcome"] == "applied"]
+        assert written("audit_logs").count() == logs + len(applied)
+        if payments:
+            assert written("payments").count() == t.payments.count()
+        if job is lifecycle.approve_bookings:
+            allowed = set(outcomes[outcomes["outcome"].isin(["applied", "rejected"])]["booking_id"])
+            assert all(r.status == "Completed" for r in written("payments").collect() if r.booking_id in allowed)
+            assert written("confirmation_outbox").count() == applied["booking_id"].nunique()
+    added = admin.append_audit(spark, source, target=str(tmp_path / "audit"))
+    assert spark.read.parquet(f"{tmp_path}/audit/snapshot-*/audit_logs.parquet").count() == logs + added.count()
+
+
+def test_reload_keeps_schedules_that_bookings_use(spark):
+    from tourspark.plans.maintenance import replace_by_key
+    from tourspark.sources.tables import Tables
+
+    source = sf_dir("sf0.01")
+    after = replace_by_key(spark, source)
+    assert Tables(spark, source).bookings.join(after, "schedule_id", "left_anti").count() == 0
+    assert after.where("replaced AND in_use").count() == 0 and after.where("in_use").count() > 0

@@ -178,10 +178,10 @@ def _rank_by_pair(df: DataFrame) -> DataFrame:
                            F.floor(F.col("package_id") / F.lit(DEFAULT_WIDTH)), name="rank")
 
 
-def upsert_customers(forms: DataFrame, customers: DataFrame) -> DataFrame:
+def upsert_customers(forms: DataFrame, customers: DataFrame, now: datetime) -> DataFrame:
     """Customers after applying forms by email: name from the latest form, phone from the latest non-blank one.
 
-    New emails get ids after the current maximum in order of their first form.
+    New emails get ids after the current maximum in order of their first form, and ``now`` as their created_date.
     Returns every customer (columns of ``customers``) plus ``is_new``.
     """
     f = forms.where(F.col("email_norm") != "")
@@ -204,10 +204,10 @@ def upsert_customers(forms: DataFrame, customers: DataFrame) -> DataFrame:
     fresh = seq_rank(matched.where(F.col("customer_id").isNull()), seq="_first")
     new_rows = fresh.select((last + F.col("rank")).alias("customer_id"), F.col("_name").alias("full_name"),
                             F.col("email_norm").alias("email"), F.col("_phone").alias("phone"))
+    known = {"nationality": NEW_CUSTOMER_NATIONALITY, "created_date": now}
     for c in customers.columns:
         if c not in new_rows.columns:
-            value = F.lit(NEW_CUSTOMER_NATIONALITY) if c == "nationality" else F.lit(None)
-            new_rows = new_rows.withColumn(c, value.cast(customers.schema[c].dataType))
+            new_rows = new_rows.withColumn(c, F.lit(known.get(c)).cast(customers.schema[c].dataType))
     new_rows = new_rows.withColumn("is_new", F.lit(True)).select(*customers.columns, "is_new")
     return updated.unionByName(new_rows)
 

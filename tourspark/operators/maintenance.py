@@ -146,9 +146,12 @@ def apply_deletes(df: DataFrame, outcome: DataFrame, key: str) -> DataFrame:
     return df.join(outcome.where("deleted").select(key), key, "left_anti")
 
 
-def replace_by_key(df: DataFrame, incoming: DataFrame, natural_key: list[str], id_col: str) -> DataFrame:
+def replace_by_key(df: DataFrame, incoming: DataFrame, natural_key: list[str], id_col: str,
+                   in_use: DataFrame | None = None) -> DataFrame:
     """Delete rows sharing a natural key with ``incoming``, then insert ``incoming`` with new ids.
 
+    Rows whose id is in ``in_use`` (one column, named ``id_col``) stay, and no row is inserted beside them.
+
     New ids follow the current maximum in natural-key order, so running the
     reload again with the same input gives the same rows (with fresh ids).
     Adds ``replaced`` (true for the inserted rows).
@@ -156,6 +159,10 @@ def replace_by_key(df: DataFrame, incoming: DataFrame, natural_key: list[str], i
     from tourspark.operators.ranking import DEFAULT_WIDTH, global_position
     last = df.select(F.coalesce(F.max(id_col), F.lit(0))).scalar()
     kept = df.join(incoming.select(*natural_key).distinct(), natural_key, "left_anti")
+    if in_use is not None:
+        held = df.join(incoming.select(*natural_key).distinct(), natural_key, "left_semi").join(in_use, id_col, "left_semi")
+        kept = kept.unionByName(held)
+        incoming = incoming.join(held.select(*natural_key).distinct(), natural_key, "left_anti")
     first = natural_key[0]
     bucket = F.floor(F.col(first) / F.lit(DEFAULT_WIDTH)) if dict(incoming.dtypes)[first] in ("bigint", "int") \
         else F.col(first)

@@ -111,7 +111,7 @@ def ensure_schedules(spark: SparkSession, source: str) -> DataFrame:
 def upsert_customers(spark: SparkSession, source: str) -> DataFrame:
     t = Tables(spark, source)
     forms = ik.checkout_forms(t.guest_requests, t.packages)
-    return ik.upsert_customers(forms, t.customers).select("customer_id", "full_name", "email", "phone", "nationality")
+    return ik.upsert_customers(forms, t.customers, NOW).select("customer_id", "full_name", "email", "phone", "nationality")
 
 
 def guest_checkout_intake(spark: SparkSession, source: str, now: datetime = NOW,
@@ -122,7 +122,7 @@ def guest_checkout_intake(spark: SparkSession, source: str, now: datetime = NOW,
     forms = ik.checkout_forms(t.guest_requests, t.packages)
     accepted = forms.where(F.col("outcome") == "accepted")
     sched = ik.ensure_schedules(accepted, t.schedules)
-    customers = ik.upsert_customers(accepted, t.customers)
+    customers = ik.upsert_customers(accepted, t.customers, now)
     # Three waves of writes; tables within a wave are independent and written side by side.
     # 1. Customers and schedule choices after the upsert.
     folder = write_snapshots({"customers": customers.drop("is_new"), "_schedule_choices": sched}, target)

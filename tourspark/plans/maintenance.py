@@ -184,15 +184,22 @@ def delete_rows(spark: SparkSession, source: str, keys: DataFrame, now: datetime
 def replace_by_key(spark: SparkSession, source: str) -> DataFrame:
     """Repeatable reload of departures: every (package, departure date) that is stored more than once
     is replaced by one freshly keyed schedule carrying the largest capacity and the lowest-id guide.
+    Schedules that bookings refer to stay as they are, so no booking loses its departure.
 
-    Returns the schedules table after the reload, with ``replaced`` marking the new rows.
+    Returns the schedules table after the reload: ``replaced`` marks the new rows, ``in_use`` the
+    repeated ones that had to stay.
     """
-    s = Tables(spark, source).schedules
+    t = Tables(spark, source)
+    s = t.schedules
     repeated = (s.groupBy("package_id", "departure_date")
                 .agg(F.count(F.lit(1)).alias("_n"), F.max("return_date").alias("return_date"),
                      F.max("total_seats").alias("total_seats"), F.min_by("guide_id", "schedule_id").alias("guide_id"))
                 .where("_n > 1").drop("_n").withColumn("schedule_id", F.lit(None).cast("long")))
-    return mt.replace_by_key(s, repeated, ["package_id", "departure_date"], "schedule_id")
+    key = ["package_id", "departure_date"]
+    after = mt.replace_by_key(s, repeated, key, "schedule_id", t.bookings.select("schedule_id").distinct())
+    stayed = repeated.select(*key, F.lit(True).alias("in_use"))
+    return after.join(stayed, key, "left").select(
+        *s.columns, "replaced", (F.coalesce("in_use", F.lit(False)) & ~F.col("replaced")).alias("in_use"))
 
 
 def evolve_table(spark: SparkSession, older: DataFrame, name: str = "packages") -> DataFrame:
