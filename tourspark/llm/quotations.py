@@ -83,16 +83,20 @@ def link_quotations(messages: DataFrame) -> DataFrame:
 def first_messages(links: DataFrame) -> DataFrame:
     """Follow parents to the first message: (message_id, conversation_id, depth).
 
-    Each round doubles the distance that every message looks back, so a thread of n replies takes log n rounds.
+    Each round doubles the distance that a message looks back, so a thread of n replies takes log n
+    rounds, and only messages that have not arrived take part in the next one.
     """
-    reached = links.select("message_id", F.coalesce("parent_id", "message_id").alias("conversation_id"),
-                           F.col("parent_id").isNotNull().cast("long").alias("depth"))
+    state = ["message_id", "conversation_id", "depth"]
+    first = links.where(F.col("parent_id").isNull()).select("message_id", F.col("message_id").alias("conversation_id"), F.lit(0).cast("long").alias("depth"))
+    looking = keep(links.where(F.col("parent_id").isNotNull()).select(
+        "message_id", F.col("parent_id").alias("conversation_id"), F.lit(1).cast("long").alias("depth")), "first-messages")
+    arrived = looking.limit(0)
     while True:
-        reached = keep(reached, "first-messages")
-        ahead = reached.where(F.col("depth") > 0).select(
+        ahead = looking.unionByName(arrived).select(
             F.col("message_id").alias("conversation_id"), F.col("conversation_id").alias("further"), F.col("depth").alias("more"))
-        if reached.join(ahead, "conversation_id", "left_semi").isEmpty():
-            return reached
-        reached = reached.join(ahead, "conversation_id", "left").select(
-            "message_id", F.coalesce("further", "conversation_id").alias("conversation_id"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
+        seen = keep(looking.join(ahead, "conversation_id", "left"), "first-messages")
+        arrived = arrived.unionByName(seen.where(F.col("further").isNull()).select(*state))
+        looking = seen.where(F.col("further").isNotNull()).select(
+            "message_id", F.col("further").alias("conversation_id"), (F.col("depth") + F.col("more")).alias("depth"))
+        if looking.isEmpty():
+            return first.unionByName(arrived)
