@@ -74,18 +74,18 @@ def test_resolve_accounts_prefers_active_staff(spark):
 def test_access_matrix_beyond_commands(spark):
     bookings = spark.createDataFrame([(1, 7, "Pending"), (2, 7, "confirmed ")],
                                      "booking_id long, customer_id long, status string")
-    # Made-up requests for the test: (seq, action, booking, actor id, actor type, role).
+    # Made-up requests for the test: (request, action, booking, actor id, actor type, role).
     reqs = spark.createDataFrame([
         (1, "view_ticket", 1, 3, "employee", "Accounting"), (2, "view_ticket", 2, None, "guest", None),
         (3, "download_ticket", 1, 7, "customer", "Customer"), (4, "download_ticket", 2, 7, None, None),
         (5, "view_invoice", 1, 99, "customer", "Customer"), (6, "view_invoice", 2, 99, "customer", "Customer"),
-        (7, "dashboard", None, 3, "employee", "Sales"), (8, "dashboard_revenue", None, 3, "employee", "Sales"),
+        (7, "dashboard", None, 3, "employee", "Sales"), (8, "revenue", None, 3, "employee", "Sales"),
         (9, "audit_log", None, 1, "employee", "Admin"), (10, "table_maintenance", None, 2, "employee", "Manager"),
         (11, "view_ticket", 404, 7, "customer", None), (12, "export", None, 1, "employee", "Admin"),
         (13, " Approve", 1, 3, "employee", "Manager")],
-        "seq long, action string, booking_id long, actor_id long, actor_type string, actor_role string")
-    got = {r.seq: (r.allowed, r.reason) for r in acc.authorize_requests(reqs, bookings).collect()}
-    assert got == {1: (True, "role"), 2: (True, "open_access"), 3: (False, "not_permitted"), 4: (True, "owner"),
-                   5: (True, "open_access"), 6: (False, "not_permitted"), 7: (True, "role"),
-                   8: (False, "not_permitted"), 9: (True, "role"), 10: (False, "not_permitted"),
+        "request_id long, action string, booking_id long, actor_id long, actor_type string, actor_role string")
+    got = {r.request_id: (r.allowed, r.reason) for r in acc.authorize_requests(reqs, bookings).collect()}
+    assert got == {1: (True, "staff"), 2: (True, "open_access"), 3: (False, "not_permitted"), 4: (True, "owner"),
+                   5: (True, "open_access"), 6: (False, "not_permitted"), 7: (True, "staff"),
+                   8: (False, "not_permitted"), 9: (True, "staff"), 10: (False, "not_permitted"),
                    11: (False, "unknown_booking"), 12: (False, "unknown_action"), 13: (True, "staff")}

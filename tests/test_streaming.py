@@ -163,3 +163,25 @@ def test_bucketed_static_input_is_read_in_place(spark):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     again = streams._static_bucketed(spark, book.limit(0), run, "bookings", "booking_id")
     assert rows_of_spark(again) == rows_of_spark(book)
+
+
+def test_sign_ups_do_not_depend_on_arrival_order_or_restarts(spark, split_source):
+    """The later half of the sign-ups arrives first, the rest after a restart: outcomes equal the batch job's
+    and every customer row is complete."""
+    t = Tables(spark, split_source)
+    source, run = (tempfile.mkdtemp(prefix="stream-late-", dir="/tmp") for _ in range(2))
+    for name in TABLES:
+        if name != "registrations":
+            os.symlink(os.path.join(split_source, f"{name}.parquet"), os.path.join(source, f"{name}.parquet"))
+    # Made-up sign-ups: every form once more under a higher seq, so that the late half holds emails of the early one.
+    top = t.registrations.agg(F.max("seq")).collect()[0][0]
+    late = t.registrations.withColumn("seq", F.col("seq") + top)
+    folder = os.path.join(source, "registrations.parquet")
+    late.coalesce(1).write.parquet(folder)
+    streams.stream_registration_intake(spark, source, run=run).count()
+    t.registrations.coalesce(1).write.mode("append").parquet(folder)
+    got = streams.stream_registration_intake(spark, source, run=run)
+    want = intake.register_customers(t.registrations.unionByName(late), t.customers)
+    _same(got, want, ["seq", "email_norm", "outcome"])
+    customers = streams.signed_up_customers(spark, run)
+    _same(customers, intake.registered_customers(want, streams.NOW), ["email", "full_name", "passport", "created_date"])

@@ -236,22 +236,24 @@ def image_mapping_by_name(named: DataFrame) -> DataFrame:
             .agg(F.min_by("image_url", "package_id").alias("image_url")))
 
 
-def reconcile_assets(packages: DataFrame, mapping: DataFrame, files: DataFrame, min_bytes: int = 0) -> DataFrame:
+def reconcile_assets(packages: DataFrame, mapping: DataFrame, files: DataFrame, min_bytes: int = 0,
+                     base_url: str = "") -> DataFrame:
     """Point packages at their mapped files when the file exists (and exceeds ``min_bytes``).
 
     ``mapping``: package_name -> file_name.  ``files``: a listing with file_name and length
     (for instance from ``spark.read.format('binaryFile')``).  Each package gets
     ``asset_status``: updated (file present), missing (mapped, file absent or too
-    small) or unmapped (no mapping); ``image_url`` changes only when updated.
+    small) or unmapped (no mapping); ``image_url`` changes only when updated, to the file's
+    address under ``base_url``.  Of several files mapped to one name the first by name counts.
     """
     present = (files.where(F.col("length") > F.lit(min_bytes)).select("file_name").distinct()
                .withColumn("_present", F.lit(True)))
-    m = mapping.select("package_name", "file_name").dropDuplicates(["package_name"])
+    m = mapping.groupBy("package_name").agg(F.min("file_name").alias("file_name"))
     joined = packages.join(m, "package_name", "left").join(present, "file_name", "left")
     status = (F.when(F.col("file_name").isNull(), F.lit("unmapped"))
               .when(F.col("_present").isNull(), F.lit("missing")).otherwise(F.lit("updated")))
     return (joined.withColumn("asset_status", status)
-            .withColumn("image_url", F.when(status == "updated", F.col("file_name")).otherwise(F.col("image_url")))
+            .withColumn("image_url", F.when(status == "updated", F.concat(F.lit(base_url.rstrip("/") + "/"), "file_name")).otherwise(F.col("image_url")))
             .drop("_present"))
 
 

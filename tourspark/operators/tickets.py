@@ -7,6 +7,8 @@ decimals, rounded half up to satang where a ticket or invoice prints them.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -125,6 +127,74 @@ def e_tickets(bookings: DataFrame, customers: DataFrame, schedules: DataFrame, p
                        g.alias("guide"), a.alias("accommodation"), s.alias("time_slot"))
 
 
+def tickets_with_choices(bookings: DataFrame, extras: DataFrame, customers: DataFrame, schedules: DataFrame,
+                         packages: DataFrame, guides: DataFrame) -> DataFrame:
+    """One ticket per booking, showing the time slot, accommodation and guide stored at checkout.
+
+    Stored slots are codes and match exactly; blank choices fall back to the defaults of :func:`e_tickets`.
+    """
+    slots = F.create_map(*[F.lit(x) for pair in TIME_SLOTS.items() for x in pair])
+    chosen = extras.select("booking_id", F.try_element_at(slots, F.col("time_slot")).alias("_slot"),
+                           strip_ws("accommodation").alias("_stay"), strip_ws("guide_name").alias("_guide"))
+    people = customers.select("customer_id", F.col("full_name").alias("customer_name"), "phone")
+    return (priced(bookings, schedules, packages, guides).join(chosen, "booking_id", "left")
+            .join(people, "customer_id", "left")
+            .select("booking_id", ticket_code().alias("ticket_code"), "customer_name", "phone",
+                    english_name().alias("tour_name"), "departure_date", "return_date", rounded_total().alias("total"),
+                    status_in("status", *CONFIRMED_STATUSES).alias("is_confirmed"),
+                    guide_or("TBA", F.col("_guide")).alias("guide"),
+                    accommodation(F.col("_stay")).alias("accommodation"),
+                    F.coalesce("_slot", F.lit(DEFAULT_TIME_SLOT)).alias("time_slot"), stamp().alias("stamp")))
+
+
+def departure_manifests(schedules: DataFrame, bookings: DataFrame, customers: DataFrame, packages: DataFrame,
+                        guides: DataFrame, extras: DataFrame, from_date: date) -> DataFrame:
+    """The passenger list of each departure from ``from_date`` on: one row per schedule, also an empty one.
+
+    Passengers are the Approved and Confirmed bookings, by booking id.  Bookings of other
+    departures drop out before anything is joined to them.
+    """
+    coming = schedules.where(F.col("departure_date") >= F.lit(from_date))
+    slots = F.create_map(*[F.lit(x) for pair in TIME_SLOTS.items() for x in pair])
+    travelling = (bookings.where(status_in("status", *CONFIRMED_STATUSES))
+                  .join(coming.select("schedule_id"), "schedule_id", "left_semi")
+                  .join(customers.select("customer_id", F.col("full_name").alias("customer_name"), "phone"),
+                        "customer_id", "left")
+                  .join(extras.select("booking_id", F.try_element_at(slots, F.col("time_slot")).alias("_slot")),
+                        "booking_id", "left")
+                  .withColumn("time_slot", F.coalesce("_slot", F.lit(DEFAULT_TIME_SLOT))))
+    passenger = F.struct("booking_id", "customer_name", "phone", "num_adults", "num_children", "time_slot")
+    lists = travelling.groupBy("schedule_id").agg(
+        F.sort_array(F.collect_list(passenger)).alias("_passengers"),
+        F.sum(F.col("num_adults").cast("long") + F.col("num_children")).alias("_headcount"))
+    nobody = F.array().cast(lists.schema["_passengers"].dataType)
+    return (schedule_dim(coming, packages, guides).join(lists, "schedule_id", "left")
+            .select("schedule_id", "departure_date", english_name().alias("tour_name"), guide_or("TBA").alias("guide"),
+                    F.coalesce("_headcount", F.lit(0).cast("long")).alias("headcount"),
+                    F.coalesce("_passengers", nobody).alias("passengers")))
+
+
+def payment_reconciliation(bookings: DataFrame, payments: DataFrame, schedules: DataFrame,
+                           packages: DataFrame) -> DataFrame:
+    """What each booking costs against the completed payments it received, and what follows from the difference.
+
+    A cancelled booking costs nothing.  Payments are summed per booking before they are joined.
+    """
+    received = (payments.where(status_in("status", "Completed")).groupBy("booking_id")
+                .agg(F.sum("amount").cast("decimal(22,2)").alias("_paid")))
+    cancelled = status_in("status", "Cancelled")
+    due = F.when(cancelled, F.lit(0)).otherwise(rounded_total()).cast("decimal(12,2)")
+    paid, owed = F.col("paid"), F.col("due")
+    finding = (F.when(cancelled & (paid > 0), F.lit("refund_due"))
+               .when(status_in("status", *CONFIRMED_STATUSES) & (paid < owed), F.lit("ticket_unpaid"))
+               .when(paid < owed, F.lit("underpaid")).when(paid > owed, F.lit("overpaid")).otherwise(F.lit("settled")))
+    return (priced(bookings, schedules, packages).join(received, "booking_id", "left")
+            .select("booking_id", "status", due.alias("due"),
+                    F.coalesce("_paid", F.lit(0)).cast("decimal(22,2)").alias("paid"))
+            .select("booking_id", "due", "paid", (paid - owed).cast("decimal(23,2)").alias("balance"),
+                    finding.alias("finding")))
+
+
 def verify_ticket_scans(scans: DataFrame, bookings: DataFrame, schedules: DataFrame, packages: DataFrame) -> DataFrame:
     """Each scanned booking id: not_found, unconfirmed or confirmed, with party and total."""
     ids = scans.select("booking_id").distinct()
@@ -326,3 +396,50 @@ SELECT b.booking_id, 'TC-' || printf('%06d', b.booking_id) AS ticket_code,
 FROM {_PRICED} LEFT JOIN guides g ON s.guide_id = g.guide_id LEFT JOIN customers c ON b.customer_id = c.customer_id
 WHERE lower(rtrim(b.status)) IN ('approved', 'confirmed')
 """
+
+_TICKET_BASE_SQL = """FROM bookings b LEFT JOIN schedules s ON b.schedule_id = s.schedule_id
+  LEFT JOIN packages p ON s.package_id = p.package_id LEFT JOIN guides g ON s.guide_id = g.guide_id
+  LEFT JOIN customers c ON b.customer_id = c.customer_id LEFT JOIN booking_extras x ON b.booking_id = x.booking_id"""
+_SLOT_SQL = "CASE x.time_slot WHEN 'afternoon' THEN '01:00 PM' WHEN 'sunset' THEN '04:00 PM' ELSE '09:00 AM' END"
+_DUE_SQL = "CAST(b.num_adults * p.price_per_person + b.num_children * p.price_per_person * 0.5 AS DECIMAL(12,2))"
+
+TICKETS_WITH_CHOICES_SQL = f"""
+SELECT b.booking_id, 'TC-' || CASE WHEN b.booking_id > 999999 THEN CAST(b.booking_id AS VARCHAR)
+                                   ELSE lpad(CAST(b.booking_id AS VARCHAR), 6, '0') END AS ticket_code,
+       c.full_name AS customer_name, c.phone, coalesce(p.tour_name_en, p.package_name) AS tour_name,
+       s.departure_date, s.return_date, {_DUE_SQL} AS total,
+       lower(rtrim(b.status)) IN ('approved', 'confirmed') AS is_confirmed,
+       coalesce(nullif(trim(x.guide_name), ''), nullif(g.full_name, ''), 'TBA') AS guide,
+       coalesce(nullif(trim(x.accommodation), ''), CASE WHEN p.duration_days > 1 THEN 'Included' ELSE 'Day Trip' END) AS accommodation,
+       {_SLOT_SQL} AS time_slot,
+       CASE lower(rtrim(b.status)) WHEN 'approved' THEN 'PAID' WHEN 'confirmed' THEN 'PAID' WHEN 'cancelled' THEN 'VOID'
+            WHEN 'pendingreview' THEN 'UNVERIFIED' ELSE 'UNPAID' END AS stamp
+{_TICKET_BASE_SQL}
+"""
+
+DEPARTURE_MANIFESTS_SQL = f"""
+WITH a AS (
+  SELECT b.schedule_id, sum(b.num_adults + b.num_children) AS headcount,
+         list({{'booking_id': b.booking_id, 'customer_name': c.full_name, 'phone': c.phone, 'num_adults': b.num_adults,
+               'num_children': b.num_children, 'time_slot': {_SLOT_SQL}}} ORDER BY b.booking_id) AS passengers
+  {_TICKET_BASE_SQL}
+  WHERE lower(rtrim(b.status)) IN ('approved', 'confirmed') GROUP BY b.schedule_id)
+SELECT s.schedule_id, s.departure_date, coalesce(p.tour_name_en, p.package_name) AS tour_name,
+       coalesce(nullif(g.full_name, ''), 'TBA') AS guide, CAST(coalesce(a.headcount, 0) AS BIGINT) AS headcount,
+       coalesce(a.passengers, []) AS passengers
+FROM schedules s LEFT JOIN packages p ON s.package_id = p.package_id LEFT JOIN guides g ON s.guide_id = g.guide_id
+LEFT JOIN a ON a.schedule_id = s.schedule_id WHERE s.departure_date >= DATE '2026-05-01'
+"""
+
+PAYMENT_RECONCILIATION_SQL = f"""
+WITH r AS (
+  SELECT b.booking_id, lower(rtrim(b.status)) AS st,
+         CASE WHEN lower(rtrim(b.status)) = 'cancelled' THEN 0 ELSE {_DUE_SQL} END AS due, coalesce(m.paid, 0) AS paid
+  FROM bookings b LEFT JOIN schedules s ON b.schedule_id = s.schedule_id LEFT JOIN packages p ON s.package_id = p.package_id
+  LEFT JOIN (SELECT booking_id, sum(amount) AS paid FROM payments WHERE lower(rtrim(status)) = 'completed' GROUP BY booking_id) m
+    ON m.booking_id = b.booking_id)
+SELECT booking_id, due, paid, paid - due AS balance,
+       CASE WHEN st = 'cancelled' AND paid > 0 THEN 'refund_due' WHEN st IN ('approved', 'confirmed') AND paid < due THEN 'ticket_unpaid'
+            WHEN paid < due THEN 'underpaid' WHEN paid > due THEN 'overpaid' ELSE 'settled' END AS finding
+FROM r
+"""

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import functools
 import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tourspark.operators import edits as ed
 from tourspark.operators import maintenance as mt
 from tourspark.operators import quality as q
+from tourspark.operators import rekey
 from tourspark.operators import reports as rep
 from tourspark.operators.audit import audit_rows
 from tourspark.plans import AS_OF, NOW
@@ -20,6 +23,8 @@ from tourspark.sources.tables import (Tables, concurrently, read_snapshot, read_
 
 # Fallback image of packages without a mapped picture.
 FALLBACK_IMAGE = "/media/fallback.jpg"
+# Where the site serves package pictures.
+IMAGE_URL = "/media/tours"
 # Proposed booking status constraint to test before adopting it.
 PROPOSED_STATUSES = ["Pending", "Confirmed", "Cancelled"]
 
@@ -86,6 +91,46 @@ def bulk_load(spark: SparkSession, sources: dict[str, DataFrame], now: datetime
     return table_inventory(spark, folder, DOMAIN_TABLES)
 
 
+def rebuild_with_new_keys(spark: SparkSession, source: str, now: datetime = NOW, target: str | None = None) -> DataFrame:
+    """Load all eight tables into an empty database under fresh keys, parents before children.
+
+    Returns each source row's old and new key; rows that could not be loaded have no new one.
+    """
+    t = Tables(spark, source)
+    target = target or run_dir(spark, "rebuild_with_new_keys")
+    sid = uuid.uuid4().hex
+    keys: dict[str, DataFrame] = {}
+
+    def number(name: str) -> None:
+        folder = write_snapshot(rekey.new_keys(name, t[name], keys), target, f"{name}_keys", sid)
+        keys[name] = read_snapshot(spark, folder, f"{name}_keys")
+
+    # Tables of one wave refer only to those of earlier waves.
+    for wave in (["employees", "guides", "customers", "packages", "audit_logs"], ["schedules"], ["bookings"], ["payments"]):
+        concurrently([lambda name=name: number(name) for name in wave])
+    write_snapshots({name: rekey.rekeyed(name, t[name], keys[name], now) for name in DOMAIN_TABLES}, target, sid)
+    reports = [rekey.load_report(name, t[name], keys[name]) for name in DOMAIN_TABLES]
+    return functools.reduce(DataFrame.unionByName, reports)
+
+
+def booking_edit_replay(spark: SparkSession, source: str, now: datetime = NOW, target: str | None = None) -> DataFrame:
+    """Apply the back office's log of booking edits in order; refused edits change nothing.
+
+    Writes each edit's outcome, the bookings that result and one audit row per successful edit;
+    returns the bookings.
+    """
+    t = Tables(spark, source)
+    target = target or run_dir(spark, "booking_edit_replay")
+    folder = write_snapshot(ed.checked_edits(t.admin_changes, t.bookings, t.customers, t.schedules), target, "checked_edits")
+    sid = folder.rsplit("snapshot-", 1)[1]
+    edits = read_snapshot(spark, folder, "checked_edits")
+    write_snapshot(ed.edit_outcomes(edits, t.bookings, t.payments), target, "edit_outcomes", sid)
+    outcomes = read_snapshot(spark, folder, "edit_outcomes")
+    write_snapshots({"bookings": ed.edited_bookings(t.bookings, outcomes, now),
+                     "audit_logs": t.audit_logs.unionByName(ed.edit_audit(outcomes, t.audit_logs))}, target, sid)
+    return read_snapshot(spark, folder, "bookings")
+
+
 def nightly_constraint_audit(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """List every (table, key, rule) violation and write the list as a new snapshot."""
     t = Tables(spark, source)
@@ -219,18 +264,16 @@ def backfill_images(spark: SparkSession, source: str, named: DataFrame, fallback
     return mt.backfill_images(p, mt.image_mapping_by_name(named), fallback).select("package_id", "image_url", "source")
 
 
-def reconcile_assets(spark: SparkSession, source: str, files: DataFrame | None = None,
-                     asset_dir: str | None = None, min_bytes: int = 1000) -> DataFrame:
+def reconcile_assets(spark: SparkSession, source: str, mapping: DataFrame, files: DataFrame | None = None,
+                     asset_dir: str | None = None, min_bytes: int = 1000, base_url: str = IMAGE_URL) -> DataFrame:
     """Point packages at their mapped image files when the files exist and exceed ``min_bytes``.
 
-    Files come from ``files`` (file_name, length) or from listing ``asset_dir``
-    with Spark's binaryFile source.  Packages map to ``tour_<id>.jpg`` (id at
-    least two digits wide), the naming the image downloader uses.
+    ``mapping`` names a file per package name (package_name, file_name).  Files come from
+    ``files`` (file_name, length) or from listing ``asset_dir`` with Spark's binaryFile source.
     """
     p = Tables(spark, source).packages
     if files is None:
         listing = spark.read.format("binaryFile").load(asset_dir).select("path", "length")
         files = listing.select(F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"), "length")
-    mapping = p.select("package_name", F.format_string("tour_%02d.jpg", F.col("package_id")).alias("file_name"))
-    return mt.reconcile_assets(p, mapping, files, min_bytes).select("package_id", "package_name", "image_url",
-                                                                    "asset_status")
+    return mt.reconcile_assets(p, mapping, files, min_bytes, base_url).select("package_id", "package_name", "image_url",
+                                                                              "asset_status")

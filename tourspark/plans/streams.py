@@ -22,6 +22,7 @@ from tourspark.operators.lifecycle import status_code, status_name
 from tourspark.operators.intake import assign_ids, normalize_registrations, registered_customers
 from tourspark.plans import NOW
 from tourspark.session import run_dir
+from tourspark.sources.schemas import SPECS
 from tourspark.sources.tables import Tables
 from tourspark.streaming import stateful as st
 from tourspark.streaming.runner import (exists, latest_rows, record_total, run_append, run_batches, run_updates,
@@ -211,8 +212,10 @@ def stream_registration_intake(spark: SparkSession, source: str, run: str | None
                                max_files_per_trigger: int | None = None, now=NOW) -> DataFrame:
     """Register sign-ups as they arrive; emails seen in earlier micro-batches stay in state.
 
-    Registered sign-ups are appended as customers with ids after the current
-    maximum customer id, increasing with seq across micro-batches.
+    Registered sign-ups are appended as customers with ids after the current maximum
+    customer id.  The result doesn't depend on arrival order: a sign-up with a lower seq that
+    arrives later replaces the one registered before, and readers take the newest row per
+    sign-up here and per email in :func:`signed_up_customers`.
     """
     run = run or run_dir(spark, "stream_registration_intake")
     use_rocksdb_state(spark)
@@ -221,21 +224,22 @@ def stream_registration_intake(spark: SparkSession, source: str, run: str | None
                             "held_emails", "email_norm")
     base = t.customers.select(F.coalesce(F.max("customer_id"), F.lit(0))).collect()[0][0]
     regs = stream_table(spark, source, "registrations", max_files_per_trigger)
-    normalized = normalize_registrations(regs)
-    events = (normalized.select("seq", "email_norm")
+    events = (normalize_registrations(regs).drop("ts")
               .join(held.withColumn("held", F.lit(True)), "email_norm", "left")
               .withColumn("held", F.coalesce(F.col("held"), F.lit(False))))
     outcomes = events.groupBy("email_norm").transformWithState(
         st.RegistrationProcessor(), st.REGISTRATION_OUT, "Append", "None")
-    forms = _static(spark, normalize_registrations(t.registrations).drop("ts", "email_norm"), run, "forms")
-
-    def build(ranked: DataFrame) -> DataFrame:
-        return registered_customers(ranked.join(forms, "seq", "left").withColumn("outcome", F.lit("registered")), now)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _append_with_ids(spark, run, batch, batch_id, F.col("outcome") == "registered", base, "customer_id",
-                         "customers", build)
+                         "customers", lambda ranked: registered_customers(ranked, now))
 
     run_batches(outcomes, f"{run}/checkpoint", f"registration_{abs(hash(run))}", handle)
-    return (spark.read.parquet(f"{run}/sink/outcomes").select("seq", "email_norm", "outcome")
-            .dropDuplicates(["seq"]))
+    return latest_rows(spark, f"{run}/sink/outcomes", ["seq"], T.StructType([
+        T.StructField("seq", T.LongType()), T.StructField("email_norm", T.StringType()),
+        T.StructField("outcome", T.StringType())]))
+
+
+def signed_up_customers(spark: SparkSession, run: str) -> DataFrame:
+    """The customers that the sign-up stream of folder ``run`` has registered, one per email."""
+    return latest_rows(spark, f"{run}/sink/customers", ["email"], SPECS["customers"].schema)

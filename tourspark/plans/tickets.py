@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tourspark.operators import tickets as tk
+from tourspark.plans import AS_OF
 from tourspark.session import run_dir
 from tourspark.sources.tables import Tables, read_snapshot, write_snapshot
 
@@ -69,3 +70,27 @@ def ticket_issuance(spark: SparkSession, source: str, target: str | None = None)
     table = tk.ticket_table(t.bookings, t.customers, t.schedules, t.packages, t.guides)
     folder = write_snapshot(table, target or run_dir(spark, "ticket_issuance"), "tickets")
     return read_snapshot(spark, folder, "tickets")
+
+
+def tickets_with_choices(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Every booking's ticket with the guest's stored choices; the Approved and Confirmed ones are also
+    written as the printable ticket table."""
+    t = Tables(spark, source)
+    target = target or run_dir(spark, "tickets_with_choices")
+    found = tk.tickets_with_choices(t.bookings, t.booking_extras, t.customers, t.schedules, t.packages, t.guides)
+    folder = write_snapshot(found, target, "e_tickets")
+    written = read_snapshot(spark, folder, "e_tickets")
+    write_snapshot(written.where("is_confirmed"), target, "tickets", folder.rsplit("snapshot-", 1)[1])
+    return written
+
+
+def departure_manifests(spark: SparkSession, source: str) -> DataFrame:
+    """Passenger lists of the coming departures, for their guides."""
+    t = Tables(spark, source)
+    return tk.departure_manifests(t.schedules, t.bookings, t.customers, t.packages, t.guides, t.booking_extras, AS_OF)
+
+
+def payment_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Money received against what each booking costs: unpaid tickets and refunds owed."""
+    t = Tables(spark, source)
+    return tk.payment_reconciliation(t.bookings, t.payments, t.schedules, t.packages)

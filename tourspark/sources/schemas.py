@@ -129,6 +129,20 @@ SPECS: dict[str, TableSpec] = {
         _schema(("seq", L), ("ts", TS), ("first_name", S), ("last_name", S), ("email", S), ("phone", S),
                 ("doc_type", S), ("passport", S), ("dob", S), ("nationality", S), ("address", S)),
         key="seq", not_null=("seq", "ts")),
+    "access_requests": TableSpec(
+        "access_requests",
+        _schema(("request_id", L), ("ts", TS), ("action", S), ("booking_id", L), ("actor_id", L), ("actor_type", S),
+                ("actor_role", S)),
+        key="request_id", not_null=("request_id", "ts", "action")),
+    "admin_changes": TableSpec(
+        "admin_changes",
+        _schema(("seq", L), ("ts", TS), ("employee_id", L), ("operation", S), ("booking_id", L), ("customer_id", L),
+                ("schedule_id", L), ("num_adults", S), ("num_children", S), ("status", S)),
+        key="seq", not_null=("seq", "ts", "employee_id", "operation")),
+    "booking_extras": TableSpec(
+        "booking_extras",
+        _schema(("booking_id", L), ("time_slot", S), ("accommodation", S), ("guide_name", S)),
+        key="booking_id", not_null=("booking_id",)),
 }
 
 # The eight tables that make up a domain snapshot, parents before children.

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import Row
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tourspark.operators.intake import admission_step
 from tourspark.operators.lifecycle import lifecycle_step
@@ -97,22 +97,40 @@ class AdmissionProcessor(StatefulProcessor):
         pass
 
 
-REGISTRATION_OUT = "seq long, email_norm string, outcome string"
+FORM_FIELDS = ["full_name", "document", "phone", "dob", "nationality", "address"]
+REGISTRATION_OUT = "seq long, email_norm string, outcome string, " + ", ".join(f"{c} string" for c in FORM_FIELDS)
 
 
 class RegistrationProcessor(StatefulProcessor):
-    """Register the first sign-up of an email not held by a customer; later ones are duplicates."""
+    """Register the sign-up with the lowest seq of an email that no customer holds; the others are duplicates.
+
+    State per email: the seq registered so far.  When a lower one arrives later, it takes over
+    and the earlier registration is reported once more, now as a duplicate.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("seen", StructType([StructField("seen", BooleanType())]))
+        self.first = handle.getValueState("first", StructType([StructField("seq", LongType())]))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        seen = self.seen.exists()
-        for e in sorted(rows, key=lambda r: r.seq):
-            yield Row(seq=e.seq, email_norm=e.email_norm,
-                      outcome="duplicate_email" if seen or e.held else "registered")
-            seen = True
-        self.seen.update((True,))
+        before = self.first.get()[0] if self.first.exists() else None
+        first = before
+        nothing = dict.fromkeys(FORM_FIELDS)
+        waiting = None
+        for e in rows:
+            form = {c: e[c] for c in FORM_FIELDS}
+            if e.held or (first is not None and e.seq >= first):
+                yield Row(seq=e.seq, email_norm=e.email_norm, outcome="duplicate_email", **form)
+                continue
+            if waiting is not None:
+                yield Row(**{**waiting, "outcome": "duplicate_email"})
+            first = e.seq
+            waiting = {"seq": e.seq, "email_norm": e.email_norm, "outcome": "registered", **form}
+        if waiting is None:
+            return
+        yield Row(**waiting)
+        if before is not None:
+            yield Row(seq=before, email_norm=waiting["email_norm"], outcome="duplicate_email", **nothing)
+        self.first.update((first,))
 
     def close(self) -> None:
         pass
