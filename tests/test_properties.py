@@ -70,26 +70,14 @@ def test_lifecycle_equals_sequential_model(spark, cmds, statuses, width):
 names = st.text(alphabet="ab กข", max_size=3)
 
 
-@SETTINGS
-@given(st.lists(st.tuples(names, st.integers(0, 5)), min_size=1, max_size=40, unique=True),
-       st.lists(st.tuples(names, st.integers(0, 5)), max_size=20))
-def test_bucket_of_counts_bounds_below_the_key(spark, bounds, keys):
-    bounds = sorted(bounds)
-    key_type = T.StructType([T.StructField("name", T.StringType()), T.StructField("id", T.LongType())])
-    df = spark.createDataFrame(keys or [("", 0)], key_type)
-    got = df.select("name", "id", rk.bucket_of(F.struct("name", "id"), bounds, key_type).alias("b")).collect()
-    for r in got:
-        assert r.b == sum(1 for b in bounds if b < (r.name, r.id))
-
-
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-@pytest.mark.parametrize("buckets", [3, 64])
-def test_balanced_position_equals_one_window(spark, sf, buckets):
+@pytest.mark.parametrize("partitions", [3, 64])
+def test_balanced_position_equals_one_window(spark, sf, partitions):
     logs = Tables(spark, sf_dir(sf)).audit_logs.select("log_id", "log_date")
     want = {r.log_id: r.p for r in logs.select("log_id", F.row_number().over(
         Window.orderBy(F.col("log_date").desc(), F.col("log_id").desc())).alias("p")).collect()}
     got = {r.log_id: r.position for r in
-           rk.balanced_position(logs, ["log_date", "log_id"], descending=True, buckets=buckets).collect()}
+           rk.balanced_position(logs, ["log_date", "log_id"], descending=True, partitions=partitions).collect()}
     assert got == want
 
 
@@ -101,5 +89,5 @@ def test_balanced_position_places_null_keys(spark, descending):
     ident = F.col("id").desc() if descending else F.col("id").asc()
     want = {r.id: r.p for r in df.select("id", F.row_number().over(Window.orderBy(name, ident)).alias("p")).collect()}
     got = {r.id: r.position for r in rk.balanced_position(df, ["name", "id"], descending=descending,
-                                                            buckets=8).collect()}
+                                                            partitions=8).collect()}
     assert got == want

@@ -38,8 +38,7 @@ def newest_first() -> list[Column]:
 def audit_trail(logs: DataFrame, employees: DataFrame) -> DataFrame:
     """Every log row with the actor's name and its position, newest log_date first (ties: higher id first).
 
-    Positions are numbered within balanced buckets of (log_date, log_id) drawn
-    from a sample, offset by the counts of newer buckets, so no single task sorts
+    Positions come from range partitions of (log_date, log_id), so no single task sorts
     the whole log, however busy one hour is.
     """
     named = with_actor_names(logs, employees)

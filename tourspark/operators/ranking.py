@@ -9,17 +9,13 @@ within each bucket.  Position = rows in earlier buckets + row number in bucket.
 
 from __future__ import annotations
 
-import json
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from tourspark.session import run_dir
 
 # Width of an id or seq bucket: bounds the rows any one window task numbers.
 DEFAULT_WIDTH = 1 << 16
-# Most sampled buckets a name- or time-ordered position uses (at most ~50 sampled rows each).
-MAX_BUCKETS = 8192
 
 
 def global_position(df: DataFrame, order: list[Column], bucket: Column, bucket_desc: bool = False,
@@ -63,84 +59,26 @@ def seq_rank(df: DataFrame, seq: str = "seq", name: str = "rank", width: int = D
     return global_position(df, [F.col(seq).asc()], F.floor(F.col(seq) / F.lit(width)), name=name)
 
 
-def sampled_bounds(df: DataFrame, key: Column, buckets: int, seed: int = 17) -> list:
-    """About ``buckets - 1`` boundary values of ``key`` taken from a bounded random sample.
-
-    Only the sample (at most ~50 rows per bucket) reaches the driver.
-    """
-    total = df.count()
-    if total == 0 or buckets <= 1:
-        return []
-    target = 50 * buckets
-    fraction = min(1.0, target / total)
-    # Keys with a null field are left out: boundaries only balance the buckets, and Spark orders
-    # such keys consistently against any boundary.
-    sample = sorted(r[0] for r in df.select(key.alias("_k")).sample(fraction=fraction, seed=seed).collect()
-                    if r[0] is not None and all(v is not None for v in r[0]))
-    if not sample:
-        return []
-    step = max(1, len(sample) // buckets)
-    return sample[step::step]
-
-
-def _text(v):
-    if v is None:
-        return None
-    if hasattr(v, "isoformat"):
-        return v.isoformat(sep=" ") if hasattr(v, "hour") else v.isoformat()
-    return str(v)
-
-
-def _constant(values: list, key_type: T.StructType, depth: int) -> Column:
-    """A constant array (``depth`` 1) or array of arrays (``depth`` 2) of ``key_type`` structs.
-
-    The values travel as one JSON text, parsed and cast once when the plan is
-    optimised, so the plan holds a single folded literal however many values there are.
-    """
-    text_type = T.StructType([T.StructField(f.name, T.StringType()) for f in key_type.fields])
-
-    def one(bound):
-        return {f.name: _text(v) for v, f in zip(bound, key_type.fields)}
-    payload = [one(b) for b in values] if depth == 1 else [[one(b) for b in block] for block in values]
-    typed = T.StructType([T.StructField(f.name, f.dataType, True) for f in key_type.fields])
-    text_schema, typed_schema = T.ArrayType(text_type), T.ArrayType(typed)
-    if depth == 2:
-        text_schema, typed_schema = T.ArrayType(text_schema), T.ArrayType(typed_schema)
-    return F.from_json(F.lit(json.dumps(payload)), text_schema).cast(typed_schema)
-
-
-def bucket_of(key: Column, bounds: list, key_type: T.StructType) -> Column:
-    """The number of sorted ``bounds`` (tuples of ``key_type``'s fields) below ``key``.
-
-    Two levels: every ``step``-th bound picks a block, then the bounds of that
-    block are counted, so a row is compared with about 2 * sqrt(len(bounds)) values.
-    """
-    step = max(1, math.isqrt(len(bounds)))
-    blocks = [bounds[i:i + step] for i in range(0, len(bounds), step)]
-    heads = _constant([blk[0] for blk in blocks], key_type, 1)
-    members = _constant(blocks, key_type, 2)
-    # Blocks whose first bound is below the key; all earlier blocks lie wholly below it.
-    block = F.size(F.filter(heads, lambda h: h < key))
-    inside = F.size(F.filter(F.element_at(members, F.greatest(block, F.lit(1))), lambda b: b < key))
-    return F.when(block == 0, F.lit(0)).otherwise((block - 1) * F.lit(step) + inside)
-
-
 def balanced_position(df: DataFrame, order_cols: list[str], descending: bool = False, name: str = "position",
-                      buckets: int | None = None) -> DataFrame:
-    """Number rows by ``order_cols`` (the last one unique) using sampled, balanced buckets.
+                      partitions: int | None = None) -> DataFrame:
+    """Number rows by ``order_cols`` (the last one unique), however often one leading value occurs.
 
-    The bucket of a row is the number of sampled boundaries below its key, so it
-    is monotone in the order and every bucket holds a similar share of rows, even
-    when one leading value (a common name prefix, a busy hour) is very frequent.
+    The rows are range-partitioned, sorted and written once to the shared folder, each with its
+    place within its partition; a position is that place plus the rows of earlier partitions.
+    Whatever computes ``df`` thus runs once, and only the row count of each partition is summed
+    in one task.  ``partitions`` defaults to the session's shuffle partitions.
     """
-    key = F.struct(*[F.col(c) for c in order_cols])
-    # About four buckets per shuffle partition, capped so the sample sent to the driver stays bounded.
-    n = buckets or min(MAX_BUCKETS, 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    bounds = sampled_bounds(df, key, n)
-    if bounds:
-        key_type = df.select(key.alias("_k")).schema["_k"].dataType
-        bucket = bucket_of(key, bounds, key_type)
-    else:
-        bucket = F.lit(0)
+    spark = df.sparkSession
     order = [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
-    return global_position(df, order, bucket, bucket_desc=descending, name=name)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The generated id holds the partition number above 33 bits and the row's place in it below them.
+    placed = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
+    path = f"{run_dir(spark, 'ordered_rows')}/rows"
+    placed.write.parquet(path)
+    rows = spark.read.schema(placed.schema).parquet(path).withColumn("_part", F.shiftright("_place", 33))
+    counts = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    place = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return (rows.join(offsets, "_part").withColumn(name, F.col("_offset") + place + 1)
+            .drop("_part", "_place", "_offset"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourspark.functions.columns import (half, english_name, is_cancelled, party_total, rounded_total, status_in)
-from tourspark.operators.ranking import DEFAULT_WIDTH, global_position
+from tourspark.operators.ranking import balanced_position
 
 
 def active_seats_by_schedule(bookings: DataFrame) -> DataFrame:
@@ -238,8 +238,7 @@ def pending_approvals(bookings: DataFrame, customers: DataFrame, schedules: Data
              .join(packages.select("package_id", "package_name", "price_per_person"), "package_id")
              .join(customers.select("customer_id", F.col("full_name").alias("customer_name")), "customer_id")
              .select("booking_id", "customer_name", "package_name", rounded_total().alias("total")))
-    return global_position(queue, [F.col("booking_id").desc()],
-                           F.floor(F.col("booking_id") / F.lit(DEFAULT_WIDTH)), bucket_desc=True)
+    return balanced_position(queue, ["booking_id"], descending=True)
 
 
 PENDING_APPROVALS_SQL = """

@@ -81,14 +81,12 @@ def customer_tickets(bookings: DataFrame, customers: DataFrame, schedules: DataF
     who = customers.select("customer_id")
     if customer_ids is not None:
         who = who.join(customer_ids.select("customer_id"), "customer_id", "left_semi")
-    rows = (priced(bookings.join(who, "customer_id", "left_semi"),
-                   schedules, packages, guides)
-            .select("customer_id", "booking_id", english_name().alias("tour_name"), "departure_date", "status",
-                    F.col("price_per_person").alias("unit_price"), rounded_total().alias("total"),
-                    F.coalesce(F.col("guide_full_name"), F.lit("-")).alias("guide_name")))
-    return position_within(rows, ["customer_id"], "booking_id", descending=True).select(
-        "customer_id", "booking_id", "position", "tour_name", "departure_date", "status", "unit_price", "total",
-        "guide_name")
+    # Numbered before they are joined, so that the joins to schedules and packages run once.
+    numbered = position_within(bookings.join(who, "customer_id", "left_semi"), ["customer_id"], "booking_id", descending=True)
+    return priced(numbered, schedules, packages, guides).select(
+        "customer_id", "booking_id", "position", english_name().alias("tour_name"), "departure_date", "status",
+        F.col("price_per_person").alias("unit_price"), rounded_total().alias("total"),
+        F.coalesce(F.col("guide_full_name"), F.lit("-")).alias("guide_name"))
 
 
 def submit_requests(commands: DataFrame) -> DataFrame:

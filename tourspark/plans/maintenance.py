@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import re
 import uuid
 from datetime import datetime
 
@@ -14,7 +15,7 @@ from tourspark.operators import maintenance as mt
 from tourspark.operators import quality as q
 from tourspark.operators import rekey
 from tourspark.operators import reports as rep
-from tourspark.operators.audit import audit_rows
+from tourspark.operators.audit import audit_rows, audit_trail
 from tourspark.plans import AS_OF, NOW
 from tourspark.session import run_dir
 from tourspark.sources.schemas import DOMAIN_TABLES, SPECS
@@ -143,18 +144,20 @@ def status_list_check(spark: SparkSession, source: str) -> DataFrame:
     return q.status_list_check(Tables(spark, source).bookings, PROPOSED_STATUSES)
 
 
-def register_views(spark: SparkSession, t: Tables) -> list[str]:
-    """Register the domain tables and the five named views as temporary views; returns their names."""
-    views = {name: t[name] for name in DOMAIN_TABLES}
-    views["availability"] = rep.schedule_availability(t.schedules, t.packages, t.guides, t.bookings)
-    views["tickets"] = rep.booking_details(t.bookings, t.customers, t.schedules, t.packages, t.guides)
-    views["summary"] = rep.booking_summary(t.bookings)
-    from tourspark.operators.audit import audit_trail
-    views["audit"] = audit_trail(t.audit_logs, t.employees)
-    views["revenue"] = rep.package_revenue(t.bookings, t.schedules, t.packages)
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return list(views)
+def register_views(t: Tables, sql: str) -> list[str]:
+    """Register the domain tables and the five named views that ``sql`` mentions as temporary views;
+    returns their names. Views that it doesn't mention are not built."""
+    views = {name: lambda name=name: t[name] for name in DOMAIN_TABLES} | {
+        "availability": lambda: rep.schedule_availability(t.schedules, t.packages, t.guides, t.bookings),
+        "tickets": lambda: rep.booking_details(t.bookings, t.customers, t.schedules, t.packages, t.guides),
+        "summary": lambda: rep.booking_summary(t.bookings),
+        "audit": lambda: audit_trail(t.audit_logs, t.employees),
+        "revenue": lambda: rep.package_revenue(t.bookings, t.schedules, t.packages),
+    }
+    used = [name for name in views if re.search(rf"\b{name}\b", sql, re.IGNORECASE)]
+    for name in used:
+        views[name]().createOrReplaceTempView(name)
+    return used
 
 
 # A parameterised question over the named views: departures from a date with at most a
@@ -169,7 +172,7 @@ WHERE a.departure_date >= :as_of AND a.available <= :max_free
 def query_views(spark: SparkSession, source: str, sql: str = LOW_AVAILABILITY_SQL,
                 args: dict | None = None) -> DataFrame:
     """Run parameterised SQL over the tables and the five named views."""
-    register_views(spark, Tables(spark, source))
+    register_views(Tables(spark, source), sql)
     return spark.sql(sql, args=args if args is not None else {"as_of": AS_OF, "max_free": 5})
 
 
