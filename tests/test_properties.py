@@ -7,7 +7,6 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tests.conftest import sf_dir
 from tests.test_intake import admission_model
@@ -67,9 +66,6 @@ def test_lifecycle_equals_sequential_model(spark, cmds, statuses, width):
     assert got == want
 
 
-names = st.text(alphabet="ab กข", max_size=3)
-
-
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("partitions", [3, 64])
 def test_balanced_position_equals_one_window(spark, sf, partitions):

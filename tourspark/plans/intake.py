@@ -51,20 +51,15 @@ def member_booking_intake(spark: SparkSession, source: str, now: datetime = NOW,
         handled = read_snapshot(spark, resume_from, "intake_outcomes")
         requests = requests.join(handled.select("seq"), "seq", "left_anti")
     admitted = ik.admit_bookings(requests, bookings, t.schedules, t.customers, width=width)
-    decided = ik.new_bookings_from(admitted, requests, _max_id(bookings, "booking_id"), now)
-    staged = admitted.join(decided.select("seq", "booking_id"), "seq", "left").join(
-        requests.select("seq", "num_adults", "num_children"), "seq", "left")
-    # The decisions are written once; every output below is derived from that copy,
-    # so the fold never runs twice and a lost executor does not re-run it.
+    # The decisions are written before anything reads them twice, so the fold runs once and a
+    # lost executor does not re-run it; numbering and every output start from that copy.
     target = target or run_dir(spark, "member_booking_intake")
-    folder = write_snapshot(staged, target, "_decisions")
+    folder = write_snapshot(admitted, target, "_decisions")
     sid = folder.rsplit("snapshot-", 1)[1]
     done = spark.read.parquet(f"{folder}/_decisions.parquet")
-    new = done.where(F.col("outcome") == "accepted").select(
-        "seq", "booking_id", "customer_id", "schedule_id", "num_adults",
-        F.coalesce(F.col("num_children"), F.lit(0)).alias("num_children"),
-        F.lit(now).cast("timestamp_ntz").alias("booking_date"), F.lit("Pending").alias("status"))
-    outcomes = done.select("seq", "outcome", "booking_id")
+    write_snapshot(ik.new_bookings_from(done, requests, _max_id(bookings, "booking_id"), now), target, "_accepted", sid)
+    new = spark.read.parquet(f"{folder}/_accepted.parquet")
+    outcomes = done.select("seq", "outcome").join(new.select("seq", "booking_id"), "seq", "left")
     if handled is not None:
         outcomes = handled.unionByName(outcomes)
     audit = audit_rows(new, _max_id(audit_logs, "log_id"), F.lit("Bookings"), F.lit("INSERT"),
