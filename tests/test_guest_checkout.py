@@ -54,7 +54,7 @@ def model(forms, packages, schedules, customers):
         if not reason:
             accepted.append((f, travel))
     next_c = max(c["customer_id"] for c in customers)
-    new_pairs = sorted({(f["package_id"], t) for f, t in accepted if (f["package_id"], t) not in first_sched})
+    new_pairs = dict.fromkeys((f["package_id"], t) for f, t in accepted if (f["package_id"], t) not in first_sched)
     next_s = max(s["schedule_id"] for s in schedules)
     for i, pair in enumerate(new_pairs, 1):
         first_sched[pair] = next_s + i

@@ -149,22 +149,29 @@ def checkout_forms(guest_requests: DataFrame, packages: DataFrame) -> DataFrame:
         "time_slot", "accommodation", "guide_name")
 
 
-def ensure_schedules(forms: DataFrame, schedules: DataFrame) -> DataFrame:
-    """Per distinct (package, date) of valid forms: the lowest existing schedule id, else a new schedule."""
+def return_date(departure: str) -> Column:
+    """The last day of a trip that leaves on ``departure`` and takes duration_days (one, if unknown)."""
+    return F.date_add(departure, F.greatest(F.lit(0), F.coalesce(F.col("duration_days"), F.lit(1)) - 1))
+
+
+def ensure_schedules(forms: DataFrame, schedules: DataFrame, by_first_form: bool = False) -> DataFrame:
+    """Per distinct (package, date) of valid forms: the lowest existing schedule id, else a new schedule.
+
+    New schedules are numbered by package and date, or in order of the first form that needs them.
+    """
     wanted = (forms.where(F.col("travel").isNotNull())
-              .select("package_id", F.col("travel").alias("departure_date"), "duration_days")
-              .dropDuplicates(["package_id", "departure_date"]))
+              .groupBy("package_id", F.col("travel").alias("departure_date"))
+              .agg(F.any_value("duration_days").alias("duration_days"), F.min("seq").alias("_first")))
     existing = (schedules.groupBy("package_id", "departure_date")
                 .agg(F.min("schedule_id").alias("schedule_id"), F.min_by("return_date", "schedule_id").alias("ret"),
                      F.min_by("total_seats", "schedule_id").alias("seats")))
     found = wanted.join(existing, ["package_id", "departure_date"], "left")
     last = schedules.select(F.coalesce(F.max("schedule_id"), F.lit(0))).scalar()
     new = found.where(F.col("schedule_id").isNull())
-    new_ranked = _rank_by_pair(new)
+    new_ranked = seq_rank(new, seq="_first") if by_first_form else _rank_by_pair(new)
     created = new_ranked.select(
         "package_id", "departure_date", (last + F.col("rank")).alias("schedule_id"), F.lit(True).alias("created"),
-        F.date_add("departure_date", F.greatest(F.lit(0), F.coalesce(F.col("duration_days"), F.lit(1)) - 1))
-        .alias("return_date"), F.lit(NEW_SCHEDULE_SEATS).alias("total_seats"))
+        return_date("departure_date").alias("return_date"), F.lit(NEW_SCHEDULE_SEATS).alias("total_seats"))
     kept = found.where(F.col("schedule_id").isNotNull()).select(
         "package_id", "departure_date", "schedule_id", F.lit(False).alias("created"), F.col("ret").alias("return_date"),
         F.col("seats").alias("total_seats"))
@@ -178,40 +185,46 @@ def _rank_by_pair(df: DataFrame) -> DataFrame:
                            F.floor(F.col("package_id") / F.lit(DEFAULT_WIDTH)), name="rank")
 
 
-def upsert_customers(forms: DataFrame, customers: DataFrame, now: datetime) -> DataFrame:
-    """Customers after applying forms by email: name from the latest form, phone from the latest non-blank one.
+def customer_changes(forms: DataFrame, customers: DataFrame) -> DataFrame:
+    """What guest forms say about each email: customer_id, is_new, the latest name and the latest non-blank phone.
 
-    New emails get ids after the current maximum in order of their first form, and ``now`` as their created_date.
-    Returns every customer (columns of ``customers``) plus ``is_new``.
+    An email that customers hold goes to the lowest such id; new emails get ids after the
+    current maximum in order of their first form.
     """
-    f = forms.where(F.col("email_norm") != "")
-    per_email = (f.groupBy("email_norm")
-                 .agg(F.max_by("name", "seq").alias("_name"),
-                      F.max_by(F.when(F.col("phone_norm") != "", F.col("phone_norm")),
-                               F.when(F.col("phone_norm") != "", F.col("seq"))).alias("_phone"),
+    phone_given = F.col("phone_norm") != ""
+    per_email = (forms.where(F.col("email_norm") != "").groupBy("email_norm")
+                 .agg(F.max_by("name", "seq").alias("name"),
+                      F.max_by(F.when(phone_given, F.col("phone_norm")), F.when(phone_given, F.col("seq"))).alias("phone"),
                       F.min("seq").alias("_first")))
-    cust = customers.withColumn("email_norm", norm_email("email"))
-    # One existing row per normalised email takes the update (the lowest id, should emails repeat).
-    owners = cust.groupBy("email_norm").agg(F.min("customer_id").alias("customer_id"))
+    owners = customers.groupBy(norm_email("email").alias("email_norm")).agg(F.min("customer_id").alias("customer_id"))
     matched = per_email.join(owners, "email_norm", "left")
-    updates = matched.where(F.col("customer_id").isNotNull()).select("customer_id", "_name", "_phone")
-    updated = (cust.join(updates, "customer_id", "left")
-               .withColumn("full_name", F.coalesce(F.col("_name"), F.col("full_name")))
-               .withColumn("phone", F.coalesce(F.col("_phone"), F.col("phone")))
-               .withColumn("is_new", F.lit(False))
-               .select(*customers.columns, "is_new"))
     last = customers.select(F.coalesce(F.max("customer_id"), F.lit(0))).scalar()
     fresh = seq_rank(matched.where(F.col("customer_id").isNull()), seq="_first")
-    new_rows = fresh.select((last + F.col("rank")).alias("customer_id"), F.col("_name").alias("full_name"),
-                            F.col("email_norm").alias("email"), F.col("_phone").alias("phone"))
-    known = {"nationality": NEW_CUSTOMER_NATIONALITY, "created_date": now}
-    for c in customers.columns:
-        if c not in new_rows.columns:
-            new_rows = new_rows.withColumn(c, F.lit(known.get(c)).cast(customers.schema[c].dataType))
-    new_rows = new_rows.withColumn("is_new", F.lit(True)).select(*customers.columns, "is_new")
+    columns = ["email_norm", "name", "phone"]
+    return (matched.where(F.col("customer_id").isNotNull()).select(*columns, "customer_id", F.lit(False).alias("is_new"))
+            .unionByName(fresh.select(*columns, (last + F.col("rank")).alias("customer_id"), F.lit(True).alias("is_new"))))
+
+
+def apply_customer_changes(customers: DataFrame, changes: DataFrame, now: datetime) -> DataFrame:
+    """Every customer after ``changes`` (columns of ``customers`` plus ``is_new``); new ones are created at ``now``."""
+    updates = changes.where(~F.col("is_new")).select("customer_id", F.col("name").alias("_name"), F.col("phone").alias("_phone"))
+    updated = (customers.join(updates, "customer_id", "left")
+               .withColumn("full_name", F.coalesce(F.col("_name"), F.col("full_name")))
+               .withColumn("phone", F.coalesce(F.col("_phone"), F.col("phone")))
+               .select(*customers.columns, F.lit(False).alias("is_new")))
+    known = {"customer_id": F.col("customer_id"), "full_name": F.col("name"), "email": F.col("email_norm"),
+             "phone": F.col("phone"), "nationality": F.lit(NEW_CUSTOMER_NATIONALITY), "created_date": F.lit(now)}
+    new_rows = changes.where("is_new").select(
+        *[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in customers.schema.fields],
+        F.lit(True).alias("is_new"))
     return updated.unionByName(new_rows)
 
 
+def upsert_customers(forms: DataFrame, customers: DataFrame, now: datetime) -> DataFrame:
+    """Customers after applying forms by email: name from the latest form, phone from the latest non-blank one."""
+    return apply_customer_changes(customers, customer_changes(forms, customers), now)
+
+
 def normalize_registrations(registrations: DataFrame) -> DataFrame:
     """Sign-up forms normalised: email, full name and a prefixed document number."""
     passport = strip_ws("passport")

@@ -6,25 +6,32 @@ outcomes, to one new snapshot folder; the source tables are never modified.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tourspark.functions.columns import norm_email
+from tourspark.functions.columns import canonical_status
 from tourspark.operators import intake as ik
+from tourspark.operators import lifecycle as lc
 from tourspark.operators.audit import audit_rows
 from tourspark.operators.fold import DEFAULT_CHUNK_WIDTH
 from tourspark.plans import NOW
 from tourspark.session import run_dir
 from tourspark.sources.schemas import BOOKING_EXTRAS_SCHEMA
-from tourspark.sources.tables import Tables, read_snapshot, write_snapshot, write_snapshots
+from tourspark.sources.tables import ResumableSnapshot, Tables, read_snapshot, write_snapshots
 
 
 def _max_id(df: DataFrame, col: str):
     return df.select(F.coalesce(F.max(col), F.lit(0))).scalar()
 
 
+def _first_id(df: DataFrame, col: str):
+    return df.select(F.coalesce(F.min(col), F.lit(2 ** 63 - 1))).scalar()
+
+
 def _write_all(frames: dict[str, DataFrame], target: str) -> str:
     return write_snapshots(frames, target)
 
@@ -35,40 +42,51 @@ def admit_bookings(spark: SparkSession, source: str) -> DataFrame:
         "seq", "schedule_id", "party", "free_before", "outcome")
 
 
+def _snapshot(spark: SparkSession, job: str, target: str | None, folder: str | None, on_written=None) -> ResumableSnapshot:
+    """The snapshot that a job writes: ``folder`` to go on in one, else a new one under ``target``."""
+    return ResumableSnapshot(spark, folder or f"{target or run_dir(spark, job)}/snapshot-{uuid.uuid4().hex}", on_written)
+
+
+def _member_requests(t: Tables, snap: ResumableSnapshot, now: datetime, width: int) -> dict[str, DataFrame]:
+    """Admit the member requests of ``t``: the changed tables and the outcome of each request.
+
+    The decisions are written before anything reads them twice, so the fold runs once and neither a
+    lost executor nor a restart decides again; numbering and every output start from that copy.
+    """
+    snap.write(_decisions=ik.admit_bookings(t.booking_requests, t.bookings, t.schedules, t.customers, width=width))
+    done = snap.read("_decisions")
+    snap.write(_accepted=ik.new_bookings_from(done, t.booking_requests, _max_id(t.bookings, "booking_id"), now))
+    new = snap.read("_accepted")
+    audit = audit_rows(new, _max_id(t.audit_logs, "log_id"), F.lit("Bookings"), F.lit("INSERT"),
+                       F.concat(F.lit("BookingID="), F.col("booking_id").cast("string")), F.col("customer_id"),
+                       F.lit("customer"), F.lit(now).cast("timestamp_ntz"))
+    return {"bookings": t.bookings.unionByName(new.drop("seq")),
+            "audit_logs": t.audit_logs.unionByName(audit.drop("seq")),
+            "intake_outcomes": done.select("seq", "outcome").join(new.select("seq", "booking_id"), "seq", "left")}
+
+
 def member_booking_intake(spark: SparkSession, source: str, now: datetime = NOW, target: str | None = None,
-                          resume_from: str | None = None, width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+                          resume_from: str | None = None, width: int = DEFAULT_CHUNK_WIDTH,
+                          folder: str | None = None) -> DataFrame:
     """Admit member requests in seq order; append Pending bookings and INSERT audit rows; report outcomes.
 
-    ``resume_from`` names the snapshot a stopped run left: its bookings (with the
-    accepted ones) are the starting state and its handled seqs are not admitted again.
+    ``resume_from`` names the snapshot of an earlier run: its bookings (with the accepted ones)
+    are the starting state and its handled seqs are not admitted again.  ``folder`` names the
+    snapshot to write; given that of a run that was stopped, the job finishes it.
     """
     t = Tables(spark, source)
-    bookings, audit_logs, requests = t.bookings, t.audit_logs, t.booking_requests
     handled = None
     if resume_from:
-        bookings = read_snapshot(spark, resume_from, "bookings")
-        audit_logs = read_snapshot(spark, resume_from, "audit_logs")
         handled = read_snapshot(spark, resume_from, "intake_outcomes")
-        requests = requests.join(handled.select("seq"), "seq", "left_anti")
-    admitted = ik.admit_bookings(requests, bookings, t.schedules, t.customers, width=width)
-    # The decisions are written before anything reads them twice, so the fold runs once and a
-    # lost executor does not re-run it; numbering and every output start from that copy.
-    target = target or run_dir(spark, "member_booking_intake")
-    folder = write_snapshot(admitted, target, "_decisions")
-    sid = folder.rsplit("snapshot-", 1)[1]
-    done = spark.read.parquet(f"{folder}/_decisions.parquet")
-    write_snapshot(ik.new_bookings_from(done, requests, _max_id(bookings, "booking_id"), now), target, "_accepted", sid)
-    new = spark.read.parquet(f"{folder}/_accepted.parquet")
-    outcomes = done.select("seq", "outcome").join(new.select("seq", "booking_id"), "seq", "left")
+        t = t.replace(bookings=read_snapshot(spark, resume_from, "bookings"),
+                      audit_logs=read_snapshot(spark, resume_from, "audit_logs"),
+                      booking_requests=t.booking_requests.join(handled.select("seq"), "seq", "left_anti"))
+    snap = _snapshot(spark, "member_booking_intake", target, folder)
+    changed = _member_requests(t, snap, now, width)
     if handled is not None:
-        outcomes = handled.unionByName(outcomes)
-    audit = audit_rows(new, _max_id(audit_logs, "log_id"), F.lit("Bookings"), F.lit("INSERT"),
-                       F.concat(F.lit("BookingID="), F.col("booking_id").cast("string")), F.col("customer_id"),
-                       F.lit("customer"), F.lit(now).cast("timestamp_ntz"))
-    write_snapshots({"bookings": bookings.unionByName(new.drop("seq")),
-                     "audit_logs": audit_logs.unionByName(audit.drop("seq")),
-                     "intake_outcomes": outcomes}, target, sid)
-    return read_snapshot(spark, folder, "intake_outcomes")
+        changed["intake_outcomes"] = handled.unionByName(changed["intake_outcomes"])
+    snap.write(**changed)
+    return snap.read("intake_outcomes")
 
 
 def insert_rows(spark: SparkSession, source: str, rows: DataFrame, now: datetime = NOW,
@@ -109,45 +127,94 @@ def upsert_customers(spark: SparkSession, source: str) -> DataFrame:
     return ik.upsert_customers(forms, t.customers, NOW).select("customer_id", "full_name", "email", "phone", "nationality")
 
 
-def guest_checkout_intake(spark: SparkSession, source: str, now: datetime = NOW,
-                          target: str | None = None) -> DataFrame:
-    """Guest forms to customers, schedules, Pending bookings, open payments and extras; one outcome per form."""
-    t = Tables(spark, source)
-    target = target or run_dir(spark, "guest_checkout_intake")
+def _guest_forms(t: Tables, snap: ResumableSnapshot, now: datetime) -> dict[str, DataFrame]:
+    """Turn the guest forms of ``t`` into bookings: the changed tables and the outcome of each form.
+
+    Ids are settled in two small written steps (customers and schedules, then bookings), so
+    a restart and every table derived from them see the same ones.
+    """
     forms = ik.checkout_forms(t.guest_requests, t.packages)
     accepted = forms.where(F.col("outcome") == "accepted")
-    sched = ik.ensure_schedules(accepted, t.schedules)
-    customers = ik.upsert_customers(accepted, t.customers, now)
-    # Three waves of writes; tables within a wave are independent and written side by side.
-    # 1. Customers and schedule choices after the upsert.
-    folder = write_snapshots({"customers": customers.drop("is_new"), "_schedule_choices": sched}, target)
-    sid = folder.rsplit("snapshot-", 1)[1]
-    sched = spark.read.parquet(f"{folder}/_schedule_choices.parquet")
-    # 2. The schedules table, and the accepted forms resolved against the written copies.
-    all_schedules = t.schedules.unionByName(
-        sched.where("created").select("schedule_id", "package_id", "departure_date", "return_date", "total_seats",
+    snap.write(_guest_customers=ik.customer_changes(accepted, t.customers),
+               _guest_schedules=ik.ensure_schedules(accepted, t.schedules, by_first_form=True))
+    guests, trips = snap.read("_guest_customers"), snap.read("_guest_schedules")
+    resolved = (accepted.join(guests.select("email_norm", "customer_id"), "email_norm")
+                .join(trips.select("package_id", F.col("departure_date").alias("travel"), "schedule_id"),
+                      ["package_id", "travel"]))
+    snap.write(_guest_bookings=ik.assign_ids(resolved, _max_id(t.bookings, "booking_id"), name="booking_id"))
+    done = snap.read("_guest_bookings")
+    schedules = t.schedules.unionByName(
+        trips.where("created").select("schedule_id", "package_id", "departure_date", "return_date", "total_seats",
                                       F.lit(None).cast("long").alias("guide_id")))
-    emails = (read_snapshot(spark, folder, "customers").withColumn("email_norm", norm_email("email"))
-              .groupBy("email_norm").agg(F.min("customer_id").alias("customer_id")))
-    resolved = (accepted.join(emails, "email_norm", "left")
-                .join(sched.select("package_id", F.col("departure_date").alias("travel"), "schedule_id"),
-                      ["package_id", "travel"], "left"))
-    staged = ik.assign_ids(resolved, _max_id(t.bookings, "booking_id"), name="booking_id")
-    write_snapshots({"schedules": all_schedules, "_accepted": staged}, target, sid)
-    # 3. Bookings, payments, extras and outcomes, all derived from the written accepted forms.
-    done = spark.read.parquet(f"{folder}/_accepted.parquet")
     new_bookings = done.select("booking_id", "customer_id", "schedule_id", "num_adults", "num_children",
                                F.lit(now).cast("timestamp_ntz").alias("booking_date"), F.lit("Pending").alias("status"))
-    payments = ik.open_payments(new_bookings, t.payments.limit(0), read_snapshot(spark, folder, "schedules"),
-                                t.packages, now)
+    payments = ik.open_payments(new_bookings, t.payments.limit(0), schedules, t.packages, now)
     payments = payments.withColumn("payment_id", F.col("payment_id") + F.lit(_max_id(t.payments, "payment_id")))
-    outcomes = (forms.join(done.select("seq", "customer_id", "schedule_id"), "seq", "left")
-                .select("seq", "outcome", "reason", "customer_id", "schedule_id", "num_adults", "num_children"))
-    write_snapshots({"bookings": t.bookings.unionByName(new_bookings),
-                     "payments": t.payments.unionByName(payments),
-                     "booking_extras": done.select(*[f.name for f in BOOKING_EXTRAS_SCHEMA.fields]),
-                     "checkout_outcomes": outcomes}, target, sid)
-    return read_snapshot(spark, folder, "checkout_outcomes")
+    outcomes = (forms.join(done.select("seq", "booking_id", "customer_id", "schedule_id"), "seq", "left")
+                .select("seq", "outcome", "reason", "booking_id", "customer_id", "schedule_id", "num_adults",
+                        "num_children"))
+    return {"customers": ik.apply_customer_changes(t.customers, guests, now).drop("is_new"),
+            "schedules": schedules,
+            "bookings": t.bookings.unionByName(new_bookings),
+            "payments": t.payments.unionByName(payments),
+            "booking_extras": done.select(*[f.name for f in BOOKING_EXTRAS_SCHEMA.fields]),
+            "checkout_outcomes": outcomes}
+
+
+def guest_checkout_bookings(spark: SparkSession, source: str, now: datetime = NOW, target: str | None = None,
+                            folder: str | None = None, on_written: Callable[[str], None] | None = None) -> DataFrame:
+    """Guest forms to customers, schedules, Pending bookings, open payments and extras; the ids each form got.
+
+    ``folder`` names the snapshot to write.  Given that of a run that was stopped at any point, the job
+    finishes it: nothing is created twice, and the tables equal those of a run that never stopped.
+    """
+    snap = _snapshot(spark, "guest_checkout_intake", target, folder, on_written)
+    snap.write(**_guest_forms(Tables(spark, source), snap, now))
+    return snap.read("checkout_outcomes").select("seq", "outcome", "reason", "booking_id", "customer_id", "schedule_id")
+
+
+def guest_checkout_intake(spark: SparkSession, source: str, now: datetime = NOW, target: str | None = None,
+                          folder: str | None = None) -> DataFrame:
+    """Guest checkout as in :func:`guest_checkout_bookings`; one outcome per form with the party it was read as."""
+    snap = _snapshot(spark, "guest_checkout_intake", target, folder)
+    guest_checkout_bookings(spark, source, now, folder=snap.folder)
+    return snap.read("checkout_outcomes").drop("booking_id")
+
+
+def daily_booking_run(spark: SparkSession, source: str, now: datetime = NOW, target: str | None = None,
+                      folder: str | None = None, width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+    """One booking day: sign-ups, guest checkouts, member requests, then lifecycle commands.
+
+    Each stage sees the tables as the one before left them, so a request or command may name a customer,
+    schedule or booking made earlier in the run.  Between the stages only decisions and
+    new rows are written; the resulting tables are written once, at the end, with a report of every
+    form, request and command.  ``folder`` names the snapshot to write; given that of a run that
+    was stopped, the job finishes it.  Returns the final bookings and where each came from.
+    """
+    before = Tables(spark, source)
+    snap = _snapshot(spark, "daily_booking_run", target, folder)
+    snap.write(registration_outcomes=ik.register_customers(before.registrations, before.customers))
+    signed_up = snap.read("registration_outcomes")
+    t = before.replace(customers=before.customers.unionByName(ik.registered_customers(signed_up, now)))
+
+    reports = {}
+    for stage in (lambda: _guest_forms(t, snap, now), lambda: _member_requests(t, snap, now, width)):
+        changed = stage()
+        reports |= {name: changed.pop(name) for name in ("checkout_outcomes", "intake_outcomes") if name in changed}
+        t = t.replace(**changed)
+
+    snap.write(command_outcomes=lc.replay(t.commands, t.bookings, width=width))
+    done = snap.read("command_outcomes")
+    bookings = lc.final_bookings(t.bookings, done)
+    snap.write(**reports, customers=t.customers, schedules=t.schedules, booking_extras=t.booking_extras,
+               bookings=bookings.withColumn("status", F.coalesce(canonical_status("status"), F.col("status"))),
+               payments=lc.final_payments(t.payments, done),
+               audit_logs=t.audit_logs.unionByName(lc.lifecycle_audit(done, t.commands, t.audit_logs).drop("seq")))
+    origin = (F.when(F.col("booking_id") <= _max_id(before.bookings, "booking_id"), F.lit("existing"))
+              .when(F.col("booking_id") < _first_id(snap.read("_accepted"), "booking_id"), F.lit("guest"))
+              .otherwise(F.lit("member")))
+    return snap.read("bookings").select("booking_id", origin.alias("source"), "customer_id", "schedule_id", "num_adults",
+                                        "num_children", "booking_date", "status")
 
 
 def customer_registration_intake(spark: SparkSession, source: str, now: datetime = NOW,
@@ -172,24 +239,12 @@ def guest_e_tickets(spark: SparkSession, source: str, now: datetime = NOW, targe
     """E-tickets of the bookings guest checkout creates, using the time slot, accommodation and guide
     the guests typed (stored as booking extras) over the schedule's guide and the duration rule."""
     from tourspark.operators.tickets import e_tickets
-    target = target or run_dir(spark, "guest_e_tickets")
-    guest_checkout_intake(spark, source, now, target)
-    folder = _latest_snapshot(spark, target)
+    snap = _snapshot(spark, "guest_e_tickets", target, None)
+    guest_checkout_bookings(spark, source, now, folder=snap.folder)
     t = Tables(spark, source)
-    extras = read_snapshot(spark, folder, "booking_extras")
-    new = read_snapshot(spark, folder, "bookings").join(extras.select("booking_id"), "booking_id", "left_semi")
-    return e_tickets(new, read_snapshot(spark, folder, "customers"), read_snapshot(spark, folder, "schedules"),
+    extras = snap.read("booking_extras")
+    new = snap.read("bookings").join(extras.select("booking_id"), "booking_id", "left_semi")
+    return e_tickets(new, snap.read("customers"), snap.read("schedules"),
                      t.packages, t.guides, extras).select(
         "booking_id", "customer_name", "phone", "duration_days", "is_confirmed", "total", "guide", "accommodation",
         "time_slot")
-
-
-def _latest_snapshot(spark: SparkSession, target: str) -> str:
-    """The one snapshot folder a job wrote under ``target`` (jobs here write exactly one)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(target)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = [st.getPath().toString() for st in fs.listStatus(root) if st.getPath().getName().startswith("snapshot-")]
-    if len(found) != 1:
-        raise RuntimeError(f"expected one snapshot under {target}, found {len(found)}")
-    return found[0]

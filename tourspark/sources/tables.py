@@ -120,19 +120,62 @@ def write_snapshots(tables: dict[str, DataFrame], target_root: str, snapshot_id:
     return f"{target_root.rstrip('/')}/snapshot-{snapshot_id}"
 
 
-def read_snapshot(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table of a completed snapshot written by :func:`write_snapshot`."""
-    path = table_path(folder, name)
+def _attempts(spark: SparkSession, folder: str, name: str) -> tuple[str | None, str]:
+    """Where the completed copy of a snapshot's table lies (None if there is none), and where the next attempt may write.
+
+    Spark leaves the ``_SUCCESS`` marker once all tasks have committed; what a stopped write left has none.
+    """
     jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
+    fs = jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    attempt = 0
+    while True:
+        path = table_path(folder, f"{name}.retry{attempt}" if attempt else name)
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")):
+            return path, path
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(path)):
+            return None, path
+        attempt += 1
+
+
+def read_snapshot(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a completely written table of a snapshot."""
+    path, _ = _attempts(spark, folder, name)
+    if path is None:
         raise MissingTableError(name, folder)
     spec = SPECS.get(name)
     reader = spark.read if spec is None else spark.read.schema(spec.schema)
     return reader.parquet(path)
 
 
+class ResumableSnapshot:
+    """One snapshot folder that a job writes in several steps, and in which a stopped run can go on.
+
+    A table is finished once its write has committed.  :meth:`write` skips finished tables, so a job
+    that is started again over the same folder does only what was missing.  What a stopped
+    write left is neither read nor removed: the next attempt writes beside it.  ``on_written``
+    is called with the name of each table written, for example to log progress.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, on_written: Callable[[str], None] | None = None):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.on_written = on_written
+
+    def write(self, **tables: DataFrame) -> None:
+        """Write those of ``tables`` that are not finished yet, side by side."""
+        def put(name: str, df: DataFrame, path: str) -> None:
+            df.write.mode("errorifexists").parquet(path)
+            if self.on_written:
+                self.on_written(name)
+
+        found = {name: _attempts(self.spark, self.folder, name) for name in tables}
+        concurrently([lambda name=name, path=path: put(name, tables[name], path)
+                      for name, (done, path) in found.items() if done is None])
+
+    def read(self, name: str) -> DataFrame:
+        return read_snapshot(self.spark, self.folder, name)
+
+
 def table_inventory(spark: SparkSession, source: str, names: list[str]) -> DataFrame:
     """Per table: stored column order, row count, empty flag and key column (the first column).
 
