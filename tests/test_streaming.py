@@ -13,7 +13,7 @@ from tourspark.plans import streams
 from tourspark.sources.tables import Tables
 
 TABLES = ["customers", "employees", "guides", "packages", "schedules", "bookings", "payments", "audit_logs",
-          "commands", "booking_requests", "registrations"]
+          "commands", "booking_requests", "guest_requests", "registrations"]
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +22,7 @@ def split_source(spark):
     folder = tempfile.mkdtemp(prefix="stream-src-", dir="/tmp")
     t = Tables(spark, sf_dir("sf0.001"))
     order = {"bookings": "booking_id", "audit_logs": "log_id", "commands": "seq", "booking_requests": "seq",
-             "registrations": "seq"}
+             "guest_requests": "seq", "registrations": "seq"}
     for name in TABLES:
         df = t[name]
         if name in order:
@@ -185,3 +185,69 @@ def test_sign_ups_do_not_depend_on_arrival_order_or_restarts(spark, split_source
     _same(got, want, ["seq", "email_norm", "outcome"])
     customers = streams.signed_up_customers(spark, run)
     _same(customers, intake.registered_customers(want, streams.NOW), ["email", "full_name", "passport", "created_date"])
+
+
+def _late_half_first(spark, source, name, run_stream):
+    """Run a stream over the later half of table ``name``, then again over all of it; return the second result."""
+    t = Tables(spark, source)
+    late = tempfile.mkdtemp(prefix="stream-late-", dir="/tmp")
+    for table in TABLES:
+        if table != name:
+            os.symlink(os.path.join(source, f"{table}.parquet"), os.path.join(late, f"{table}.parquet"))
+    middle = t[name].agg(F.percentile("seq", F.lit(0.5)).cast("long")).collect()[0][0]
+    folder = os.path.join(late, f"{name}.parquet")
+    t[name].where(F.col("seq") > middle).coalesce(1).write.parquet(folder)
+    run_stream(late).count()
+    t[name].where(F.col("seq") <= middle).repartition(2, "seq").write.mode("append").parquet(folder)
+    return run_stream(late)
+
+
+def test_admission_does_not_depend_on_arrival_order_or_restarts(spark, split_source):
+    t = Tables(spark, split_source)
+    # Made-up shortage of seats, so that late requests take seats from earlier arrivals.
+    few = tempfile.mkdtemp(prefix="stream-few-", dir="/tmp")
+    for table in TABLES:
+        if table not in ("schedules", "booking_requests"):
+            os.symlink(os.path.join(split_source, f"{table}.parquet"), os.path.join(few, f"{table}.parquet"))
+    t.schedules.withColumn("total_seats", F.col("total_seats") + 5).write.parquet(f"{few}/schedules.parquet")
+    t.booking_requests.withColumn("schedule_id", F.col("schedule_id") % 9 + 1).write.parquet(f"{few}/booking_requests.parquet")
+    t = Tables(spark, few)
+    run = tempfile.mkdtemp(prefix="stream-run-", dir="/tmp")
+    got = _late_half_first(spark, few, "booking_requests", lambda source: streams.stream_booking_admission(
+        spark, source, run=run, max_files_per_trigger=1))
+    want = intake.admit_bookings(t.booking_requests, t.bookings, t.schedules, t.customers)
+    assert want.where("outcome = 'no_seats'").count() > 0
+    _same(got, want, ["seq", "schedule_id", "party", "outcome"])
+    made = streams.admitted_bookings(spark, run)
+    assert made.where("status = 'Cancelled'").count() > 0
+    keys = ["customer_id", "schedule_id", "num_adults"]
+    _same(made.where("status = 'Pending'"), want.where("outcome = 'accepted'").join(
+        t.booking_requests.select("seq", "num_adults"), "seq"), keys)
+
+
+def test_guest_stream_recognises_guests_and_departures_in_any_order(spark, split_source):
+    t = Tables(spark, split_source)
+    run = tempfile.mkdtemp(prefix="stream-run-", dir="/tmp")
+    got = _late_half_first(spark, split_source, "guest_requests", lambda source: streams.stream_guest_checkout(
+        spark, source, run=run, max_files_per_trigger=1))
+    forms = intake.checkout_forms(t.guest_requests, t.packages)
+    accepted = forms.where("outcome = 'accepted'")
+    _same(got, forms, ["seq", "outcome", "reason"])
+    _same(got.where("outcome = 'accepted'"), accepted, ["seq", "num_adults", "num_children"])
+    assert got.where("outcome = 'rejected' AND coalesce(num_adults, customer_id, schedule_id) IS NOT NULL").count() == 0
+
+    people = intake.customer_changes(accepted, t.customers)
+    trips = intake.ensure_schedules(accepted, t.schedules).withColumnRenamed("departure_date", "travel")
+    want = accepted.join(people, "email_norm").join(trips, ["package_id", "travel"])
+    both = got.join(want.select("seq", F.col("customer_id").alias("c"), F.col("schedule_id").alias("s"), "is_new", "created"),
+                    "seq").collect()
+    assert len(both) == accepted.count() > 0
+    assert all((r.new_customer, r.new_schedule) == (r.is_new, r.created) for r in both)
+    assert all(r.is_new or r.customer_id == r.c for r in both) and all(r.created or r.schedule_id == r.s for r in both)
+    for ours, theirs in (("customer_id", "c"), ("schedule_id", "s")):  # one id of ours for each of the batch job's
+        pairs = {(r[ours], r[theirs]) for r in both}
+        assert len(pairs) == len({p[0] for p in pairs}) == len({p[1] for p in pairs})
+    _same(streams.guest_changes(spark, run), people, ["email_norm", "name", "phone", "is_new"])
+    for name in ("bookings", "payments", "booking_extras"):
+        rows = spark.read.parquet(f"{run}/sink/{name}")
+        assert rows.count() == rows.select("booking_id").distinct().count() == len(both)

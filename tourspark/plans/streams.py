@@ -15,18 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tourspark.functions.columns import english_name, is_cancelled, norm_command, norm_email, party_size, party_total, status_in
+from tourspark.functions.columns import (english_name, is_cancelled, norm_command, norm_email, party_total, rounded_total,
+                                         status_in)
 from tourspark.operators.access import is_guest, is_owner, is_staff
 from tourspark.operators.audit import with_actor_names
 from tourspark.operators.lifecycle import status_code, status_name
-from tourspark.operators.intake import assign_ids, normalize_registrations, registered_customers
+from tourspark.operators.intake import (NEW_SCHEDULE_SEATS, admit_bookings, assign_ids, checkout_forms,
+                                        normalize_registrations, registered_customers, return_date)
 from tourspark.plans import NOW
 from tourspark.session import run_dir
-from tourspark.sources.schemas import SPECS
+from tourspark.sources.schemas import BOOKING_EXTRAS_SCHEMA, SPECS
 from tourspark.sources.tables import Tables
 from tourspark.streaming import stateful as st
-from tourspark.streaming.runner import (exists, latest_rows, record_total, run_append, run_batches, run_updates,
-                                        running_total, stream_table, use_rocksdb_state, write_once)
+from tourspark.streaming.runner import (exists, latest_rows, newest, record_total, run_append, run_batches,
+                                        run_updates, running_total, stream_table, use_rocksdb_state, write_once,
+                                        written_before)
 
 
 def _static(spark: SparkSession, df: DataFrame, run: str, name: str) -> DataFrame:
@@ -166,46 +169,178 @@ def _append_with_ids(spark: SparkSession, run: str, batch: DataFrame, batch_id:
         batch.unpersist()
 
 
+ADMITTED = ("seq long, schedule_id long, customer_id long, num_adults int, num_children int, party int, "
+            "free_before long, outcome string, booking_id long")
+SEATS_LEFT = "schedule_id long, last_seq long, free long"
+
+
+def _entry_seats(batch: DataFrame, seats: DataFrame, left: DataFrame, redo: DataFrame | None) -> DataFrame:
+    """Free seats of each schedule in ``batch`` just before the first request to be decided."""
+    entry = (seats.join(batch.select("schedule_id").distinct(), "schedule_id", "left_semi")
+             .join(left.select("schedule_id", "free"), "schedule_id", "left")
+             .withColumn("free", F.coalesce("free", "state0")))
+    if redo is not None:
+        first = redo.groupBy("schedule_id").agg(F.min_by("free_before", "seq").alias("_then"))
+        entry = entry.join(first, "schedule_id", "left").withColumn("free", F.coalesce("_then", "free"))
+    return entry.select("schedule_id", F.col("free").alias("total_seats"))
+
+
 def stream_booking_admission(spark: SparkSession, source: str, run: str | None = None,
                              max_files_per_trigger: int | None = None, now=NOW) -> DataFrame:
-    """Admit member requests as they arrive, keeping each schedule's free seats in state.
-
-    Each micro-batch writes its outcomes and appends its accepted requests as
-    Pending bookings whose ids continue after the current maximum booking id,
-    increasing with seq across batches.  A restart resumes from the checkpoint
-    without admitting a handled request again.
+    """Admit member requests as they arrive, keeping each schedule's free seats between micro-batches.
+
+    Each micro-batch runs the batch admission from the seats left, so a flash-sale schedule is
+    split over tasks there too.  When a request arrives after later ones of its schedule, those are decided
+    again from that point, and the newest row per request counts: the result equals
+    handling all requests in seq order, however they arrive.  Accepted requests become Pending bookings with
+    ids after the current maximum; one that loses its seats to a late request is set to Cancelled.  A
+    restart resumes from the checkpoint without admitting a handled request again.
     """
     run = run or run_dir(spark, "stream_booking_admission")
-    use_rocksdb_state(spark)
     t = Tables(spark, source)
     booked = (t.bookings.where(~is_cancelled("status")).groupBy("schedule_id")
               .agg(F.sum(F.col("num_adults") + F.col("num_children")).cast("long").alias("_booked")))
-    sched = _static_bucketed(spark, t.schedules.select("schedule_id", "total_seats").join(booked, "schedule_id", "left")
-                             .select("schedule_id", (F.col("total_seats") - F.coalesce(F.col("_booked"), F.lit(0)))
-                                     .cast("long").alias("state0")), run, "free_seats", "schedule_id")
-    customers = _static_bucketed(spark, t.customers.select("customer_id").distinct(), run, "customers", "customer_id")
-    base = t.bookings.select(F.coalesce(F.max("booking_id"), F.lit(0))).collect()[0][0]
-    req = stream_table(spark, source, "booking_requests", max_files_per_trigger)
-    events = (req.join(sched, "schedule_id", "left")
-              .join(customers.withColumn("known_customer", F.lit(True)), "customer_id", "left")
-              .select("seq", "schedule_id", "customer_id", "num_adults", "num_children",
-                      party_size().cast("int").alias("party"), "state0",
-                      F.coalesce(F.col("known_customer"), F.lit(False)).alias("known_customer")))
-    outcomes = events.groupBy("schedule_id").transformWithState(
-        st.AdmissionProcessor(), st.ADMISSION_OUT, "Append", "None")
-
-    def build(ranked: DataFrame) -> DataFrame:
-        return ranked.select("booking_id", "customer_id", "schedule_id", "num_adults",
-                             F.coalesce(F.col("num_children"), F.lit(0)).alias("num_children"),
-                             F.lit(now).cast("timestamp_ntz").alias("booking_date"), F.lit("Pending").alias("status"))
+    seats = _static(spark, t.schedules.select("schedule_id", "total_seats").join(booked, "schedule_id", "left")
+                    .select("schedule_id", (F.col("total_seats") - F.coalesce(F.col("_booked"), F.lit(0)))
+                            .cast("long").alias("state0")), run, "free_seats")
+    customers = _static(spark, t.customers.select("customer_id").distinct(), run, "customers")
+    top = _static(spark, t.bookings.select(F.coalesce(F.max("booking_id"), F.lit(0)).alias("id")), run, "last_booking")
+    requests = stream_table(spark, source, "booking_requests", max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _append_with_ids(spark, run, batch, batch_id, F.col("outcome") == "accepted", base, "booking_id",
-                         "bookings", build)
+        new = batch.select("seq", "schedule_id", "customer_id", "num_adults", "num_children",
+                           F.lit(None).cast("string").alias("was"), F.lit(None).cast("long").alias("booking_id")).persist()
+        left = written_before(spark, f"{run}/sink/seats", batch_id, SEATS_LEFT).groupBy("schedule_id").agg(
+            F.max_by("free", "batch").alias("free"), F.max("last_seq").alias("last_seq"))
+        late = (new.groupBy("schedule_id").agg(F.min("seq").alias("_from")).join(left, "schedule_id")
+                .where(F.col("_from") < F.col("last_seq")).select("schedule_id", "_from"))
+        todo, redo = new, None
+        if not late.isEmpty():  # only then are handled requests read again
+            handled = written_before(spark, f"{run}/sink/outcomes", batch_id, ADMITTED).join(late, "schedule_id")
+            redo = newest(handled.where(F.col("seq") > F.col("_from")).drop("_from"), ["seq"])
+            todo = new.unionByName(redo.select(*[c for c in new.columns if c != "was"], F.col("outcome").alias("was")))
+        decided = admit_bookings(todo, t.bookings.limit(0), _entry_seats(new, seats, left, redo), customers)
+        accepted = F.col("outcome") == "accepted"
+        judged = decided.select("seq", "party", "free_before", "outcome").join(todo, "seq").persist()
+        count = f"{run}/sink/progress"
+        before = running_total(spark, count, batch_id)
+        fresh = judged.where(accepted & F.col("booking_id").isNull()).select("seq")
+        ids = assign_ids(fresh, top.select("id").scalar() + F.lit(before), name="_new_id").persist()
+        rows = judged.join(ids, "seq", "left").withColumn("booking_id", F.coalesce("booking_id", "_new_id"))
+        rows.select(*[f.name for f in T._parse_datatype_string(ADMITTED)]).write.mode("append").parquet(
+            f"{run}/sink/outcomes/batch={batch_id}")
+        changed = rows.where(accepted != F.coalesce(F.col("was") == "accepted", F.lit(False)))
+        changed.select("booking_id", "customer_id", "schedule_id", "num_adults",
+                       F.coalesce(F.col("num_children"), F.lit(0)).alias("num_children"),
+                       F.lit(now).cast("timestamp_ntz").alias("booking_date"),
+                       F.when(accepted, F.lit("Pending")).otherwise(F.lit("Cancelled")).alias("status")
+                       ).write.mode("append").parquet(f"{run}/sink/bookings/batch={batch_id}")
+        after = F.col("free_before") - F.when(accepted, F.col("party")).otherwise(F.lit(0))
+        (judged.where(F.col("free_before").isNotNull()).groupBy("schedule_id")
+         .agg(F.max("seq").alias("last_seq"), F.max_by(after, "seq").alias("free"))
+         .write.mode("append").parquet(f"{run}/sink/seats/batch={batch_id}"))
+        record_total(spark, count, batch_id, before + ids.count())
+        for df in (new, judged, ids):
+            df.unpersist()
+
+    run_batches(requests, f"{run}/checkpoint", f"admission_{abs(hash(run))}", handle)
+    return latest_rows(spark, f"{run}/sink/outcomes", ["seq"], T._parse_datatype_string(
+        "seq long, schedule_id long, party int, outcome string"))
+
+
+def admitted_bookings(spark: SparkSession, run: str) -> DataFrame:
+    """The bookings that the admission stream of folder ``run`` has made, each in its newest state."""
+    return latest_rows(spark, f"{run}/sink/bookings", ["booking_id"], SPECS["bookings"].schema)
+
+
+GUEST_CHANGES = ("email_norm string, customer_id long, is_new boolean, name string, name_seq long, phone string, "
+                 "phone_seq long")
+SCHEDULES_OPENED = "schedule_id long, package_id long, departure_date date, return_date date, total_seats int"
+GUEST_FORMS = ("seq long, outcome string, reason string, num_adults int, num_children int, new_customer boolean, "
+               "new_schedule boolean, customer_id long, schedule_id long")
+
+
+def stream_guest_checkout(spark: SparkSession, source: str, run: str | None = None,
+                          max_files_per_trigger: int | None = None, now=NOW) -> DataFrame:
+    """Handle guest forms as they arrive; guests and departures met in earlier micro-batches are recognised.
+
+    Each accepted form gives a Pending booking, an open payment and a row of extras.  A new id is the
+    highest one stored before plus the seq of the form that was first to need it: seqs are unique, so no counter is
+    shared between micro-batches and a replay gives the same ids.
+    """
+    run = run or run_dir(spark, "stream_guest_checkout")
+    t = Tables(spark, source)
+    guests = _static(spark, t.customers.groupBy(norm_email("email").alias("email_norm"))
+                     .agg(F.min("customer_id").alias("held_customer")), run, "guests")
+    trips = _static(spark, t.schedules.groupBy("package_id", F.col("departure_date").alias("travel"))
+                    .agg(F.min("schedule_id").alias("held_schedule")), run, "trips")
+    tops = {table: _static(spark, t[table].select(F.coalesce(F.max(key), F.lit(0)).alias("id")), run, f"last_{key}")
+            for table, key in (("customers", "customer_id"), ("schedules", "schedule_id"), ("bookings", "booking_id"),
+                               ("payments", "payment_id"))}
+    forms = stream_table(spark, source, "guest_requests", max_files_per_trigger)
+
+    def next_id(table: str, seq: str = "seq"):
+        return tops[table].select("id").scalar() + F.lit(1) + F.col(seq)
 
-    run_batches(outcomes, f"{run}/checkpoint", f"admission_{abs(hash(run))}", handle)
-    return (spark.read.parquet(f"{run}/sink/outcomes").select("seq", "schedule_id", "party", "outcome")
-            .dropDuplicates(["seq"]))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        def append(df: DataFrame, name: str) -> None:
+            df.write.mode("append").parquet(f"{run}/sink/{name}/batch={batch_id}")
+
+        checked = checkout_forms(batch, t.packages).persist()
+        accepted = checked.where(F.col("outcome") == "accepted")
+        met = (written_before(spark, f"{run}/sink/customers", batch_id, GUEST_CHANGES).where("is_new")
+               .groupBy("email_norm").agg(F.min("customer_id").alias("met_customer")))
+        phone_seq = F.when(F.col("phone_norm") != "", F.col("seq"))
+        people = (accepted.groupBy("email_norm")
+                  .agg(F.max_by("name", "seq").alias("name"), F.max("seq").alias("name_seq"),
+                       F.max_by("phone_norm", phone_seq).alias("phone"), F.max(phone_seq).alias("phone_seq"),
+                       F.min("seq").alias("_first"))
+                  .join(guests, "email_norm", "left").join(met, "email_norm", "left")
+                  .withColumn("customer_id", F.coalesce("held_customer", "met_customer", next_id("customers", "_first")))
+                  .withColumn("is_new", F.col("held_customer").isNull())
+                  .select(*[f.name for f in T._parse_datatype_string(GUEST_CHANGES)]).persist())
+        opened = (written_before(spark, f"{run}/sink/schedules", batch_id, SCHEDULES_OPENED)
+                  .groupBy("package_id", F.col("departure_date").alias("travel"))
+                  .agg(F.min("schedule_id").alias("met_schedule")))
+        departures = (accepted.groupBy("package_id", "travel")
+                      .agg(F.min("seq").alias("_first"), F.any_value("duration_days").alias("duration_days"))
+                      .join(trips, ["package_id", "travel"], "left").join(opened, ["package_id", "travel"], "left")
+                      .withColumn("schedule_id", F.coalesce("held_schedule", "met_schedule", next_id("schedules", "_first")))
+                      .persist())
+        done = (accepted.join(people.select("email_norm", "customer_id", F.col("is_new").alias("new_customer")), "email_norm")
+                .join(departures.select("package_id", "travel", "schedule_id",
+                                        F.col("held_schedule").isNull().alias("new_schedule")), ["package_id", "travel"])
+                .withColumn("booking_id", next_id("bookings")).persist())
+        append(people, "customers")
+        append(departures.where(F.coalesce("held_schedule", "met_schedule").isNull()).select(
+            "schedule_id", "package_id", F.col("travel").alias("departure_date"),
+            return_date("travel").alias("return_date"), F.lit(NEW_SCHEDULE_SEATS).alias("total_seats")), "schedules")
+        stamp = F.lit(now).cast("timestamp_ntz")
+        append(done.select("booking_id", "customer_id", "schedule_id", "num_adults", "num_children",
+                           stamp.alias("booking_date"), F.lit("Pending").alias("status")), "bookings")
+        append(done.join(t.packages.select("package_id", "price_per_person"), "package_id").select(
+            next_id("payments").alias("payment_id"), "booking_id", rounded_total().alias("amount"),
+            stamp.alias("payment_date"), F.lit(None).cast("string").alias("payment_method"),
+            F.lit("Pending").alias("status")), "payments")
+        append(done.select(*[f.name for f in BOOKING_EXTRAS_SCHEMA.fields]), "booking_extras")
+        party = ["num_adults", "num_children"]
+        append(checked.drop(*party).join(done.select("seq", *party, "new_customer", "new_schedule", "customer_id",
+                                                     "schedule_id"), "seq", "left")
+               .select(*[f.name for f in T._parse_datatype_string(GUEST_FORMS)]), "forms")
+        for df in (checked, people, departures, done):
+            df.unpersist()
+
+    run_batches(forms, f"{run}/checkpoint", f"guest_checkout_{abs(hash(run))}", handle)
+    return latest_rows(spark, f"{run}/sink/forms", ["seq"], T._parse_datatype_string(GUEST_FORMS))
+
+
+def guest_changes(spark: SparkSession, run: str) -> DataFrame:
+    """What the guest checkout stream of folder ``run`` learnt about each guest, whatever the order of arrival: the name
+    of their highest-seq form and the phone of the highest-seq form that gives one."""
+    rows = written_before(spark, f"{run}/sink/customers", 2 ** 62, GUEST_CHANGES)
+    return rows.groupBy("customer_id").agg(
+        F.any_value("email_norm").alias("email_norm"), F.max_by("name", "name_seq").alias("name"),
+        F.max_by("phone", "phone_seq").alias("phone"), F.any_value("is_new").alias("is_new"))
 
 
 def stream_registration_intake(spark: SparkSession, source: str, run: str | None = None,

@@ -79,6 +79,11 @@ def latest_rows(spark: SparkSession, sink: str, key: list[str], schema) -> DataF
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], schema)
         raise
+    return newest(rows, key)
+
+
+def newest(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Per key the row of the latest micro-batch, without its ``batch``."""
     cols = [c for c in rows.columns if c not in key and c != "batch"]
     latest = rows.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_row"))
     return latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in cols])
@@ -95,6 +100,14 @@ def run_batches(df: DataFrame, checkpoint: str, name: str, handle) -> None:
     q.awaitTermination()
 
 
+def written_before(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
+    """Rows that earlier micro-batches wrote under ``folder``, with their ``batch``; a replayed micro-batch
+    doesn't see its own earlier attempt."""
+    typed = T._parse_datatype_string(schema + ", batch long")
+    rows = spark.read.schema(typed).parquet(folder) if exists(spark, folder) else spark.createDataFrame([], typed)
+    return rows.where(F.col("batch") < batch_id)
+
+
 def running_total(spark: SparkSession, folder: str, batch_id: int) -> int:
     """The running total recorded by the previous micro-batch (0 before the first)."""
     if batch_id == 0:

@@ -19,7 +19,6 @@ from pyspark.sql import Row
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tourspark.operators.intake import admission_step
 from tourspark.operators.lifecycle import lifecycle_step
 
 # Outcome rows carry only what changes per command; the booking's stored status is joined back later.
@@ -66,37 +65,6 @@ class LifecycleProcessor(StatefulProcessor):
         pass
 
 
-ADMISSION_OUT = ("seq long, schedule_id long, customer_id long, num_adults int, num_children int, party int, "
-                 "free_before long, outcome string")
-
-
-class AdmissionProcessor(StatefulProcessor):
-    """Admit a schedule's requests against free seats kept in state; unknown schedules keep no state."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.free = handle.getValueState("free", StructType([StructField("free", LongType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        events = sorted(rows, key=lambda r: r.seq)
-        known_schedule = events[0].state0 is not None
-        free = None
-        if known_schedule:
-            free = self.free.get()[0] if self.free.exists() else int(events[0].state0)
-        for e in events:
-            if known_schedule:
-                free, (outcome, before) = admission_step(free, {"party": e.party,
-                                                                "known_customer": e.known_customer}, {})
-            else:
-                outcome, before = "unknown_schedule", None
-            yield Row(seq=e.seq, schedule_id=e.schedule_id, customer_id=e.customer_id, num_adults=e.num_adults,
-                      num_children=e.num_children, party=e.party, free_before=before, outcome=outcome)
-        if known_schedule:
-            self.free.update((free,))
-
-    def close(self) -> None:
-        pass
-
-
 FORM_FIELDS = ["full_name", "document", "phone", "dob", "nationality", "address"]
 REGISTRATION_OUT = "seq long, email_norm string, outcome string, " + ", ".join(f"{c} string" for c in FORM_FIELDS)
 
