@@ -114,3 +114,18 @@ def test_vector_step_agrees_with_scalar_step():
             states = ik.admission_step_many(states, e, {})
             assert (states == want).all()
     check()
+
+
+def test_chunks_tabulate_no_more_seats_than_they_ask_for(spark):
+    """A schedule with a billion free seats and large negative parties is summarised by its chunks' demand."""
+    assert list(ik.entry_seats({"lo": 0, "hi": 10 ** 9}, [{"party": 2}, {"party": -50}, {"party": None}])) == [0, 1, 2]
+    sched = spark.createDataFrame([(1, 10 ** 9)], "schedule_id long, total_seats int")
+    book = spark.createDataFrame([], "booking_id long, schedule_id long, num_adults int, num_children int, status string")
+    cust = spark.createDataFrame([(7,)], "customer_id long")
+    parties = [3, -900, 50, 4, 70, 2, -5, 6, 1]
+    req = spark.createDataFrame([(i, 7, 1, p, 0) for i, p in enumerate(parties)],
+                                "seq long, customer_id long, schedule_id long, num_adults int, num_children int")
+    want = [("accepted", 10 ** 9 - sum(parties[:i])) for i in range(len(parties))]
+    for width in (1 << 20, 2):
+        admitted = ik.admit_bookings(req, book, sched, cust, width=width)
+        assert [(r.outcome, r.free_before) for r in admitted.orderBy("seq").collect()] == want

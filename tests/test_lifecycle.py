@@ -150,3 +150,9 @@ def test_reload_keeps_schedules_that_bookings_use(spark):
     after = replace_by_key(spark, source)
     assert Tables(spark, source).bookings.join(after, "schedule_id", "left_anti").count() == 0
     assert after.where("replaced AND in_use").count() == 0 and after.where("in_use").count() > 0
+
+
+def test_replay_runs_without_python_steps(spark):
+    t = Tables(spark, sf_dir("sf0.001"))
+    plan = lc.replay(t.commands, t.bookings)._jdf.queryExecution().executedPlan().toString()
+    assert "InPandas" not in plan and "ArrowEvalPython" not in plan

@@ -41,6 +41,12 @@ def admission_step_many(free, e: dict, ctx: dict):
     return np.where(party <= free, free - party, free)
 
 
+def entry_seats(ctx: dict, events: list[dict]):
+    """Free-seat values to tabulate for a chunk: with as many seats as its requests ask for, all of them fit."""
+    demand = sum(max(e["party"] or 0, 0) for e in events)
+    return state_range(ctx["lo"], min(ctx["hi"], max(ctx["lo"], demand)))
+
+
 def admit_bookings(requests: DataFrame, bookings: DataFrame, schedules: DataFrame, customers: DataFrame,
                    width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
     """Admission outcome per request: seq, schedule_id, customer_id, party, free_before, outcome.
@@ -68,7 +74,7 @@ def admit_bookings(requests: DataFrame, bookings: DataFrame, schedules: DataFram
               .select("schedule_id", "seq", "customer_id", "party",
                       F.coalesce(F.col("known_customer"), F.lit(False)).alias("known_customer")))
     folded = chunked_fold(events, init, "schedule_id", "seq", ["customer_id", "party", "known_customer"],
-                          admission_step, lambda ctx: state_range(ctx["lo"], ctx["hi"]),
+                          admission_step, entry_seats,
                           [T.StructField("outcome", T.StringType()), T.StructField("free_before", T.LongType())],
                           init_cols=["lo", "hi"], width=width, step_many=admission_step_many)
     known = folded.select("seq", "schedule_id", "customer_id", "party", "free_before", "outcome")

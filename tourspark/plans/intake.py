@@ -203,7 +203,7 @@ def daily_booking_run(spark: SparkSession, source: str, now: datetime = NOW, tar
         reports |= {name: changed.pop(name) for name in ("checkout_outcomes", "intake_outcomes") if name in changed}
         t = t.replace(**changed)
 
-    snap.write(command_outcomes=lc.replay(t.commands, t.bookings, width=width))
+    snap.write(command_outcomes=lc.replay(t.commands, t.bookings))
     done = snap.read("command_outcomes")
     bookings = lc.final_bookings(t.bookings, done)
     snap.write(**reports, customers=t.customers, schedules=t.schedules, booking_extras=t.booking_extras,
