@@ -23,7 +23,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
-    # Per-key streaming state (lifecycle, admission, sign-ups) lives in RocksDB rather than on the
+    # Per-key streaming state (lifecycle, sign-ups) lives in RocksDB rather than on the
     # JVM heap, with changelog checkpoints so each micro-batch uploads only what changed.  The
     # row-based state processors require RocksDB; those streams select it when it is unset.
     "spark.sql.streaming.stateStore.providerClass":
