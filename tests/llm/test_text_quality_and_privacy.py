@@ -70,3 +70,20 @@ def test_revealing_words_are_found_and_removed(spark):
     assert all("Zanzibella" not in t and "zz@" not in t for t in got.values())
     assert "<EMAIL>" in got[0] and "report" in got[0]
     assert all(got[i] == t for i, t in enumerate(texts) if i >= len(others))
+
+
+def test_copied_documents_hide_no_revealing_word(spark):
+    others = ["rain", "snow", "wind", "fog", "hail", "heat"]
+    texts = [f"The {w} report. Ask Zanzibella at zz@mail.example for {w} news" for w in others] * 20
+    texts += [f"The report on {w} {i} is for all who ask at noon" for i, w in enumerate(others * 20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all("Zanzibella" not in r.text for r in remove_personal_data(docs).collect())
+
+
+def test_contexts_that_share_a_word_are_told_apart(spark):
+    others = ["rain", "snow", "wind", "fog", "hail", "heat"]
+    people = {"alpha": "Zanzibella", "beta": "Quorvin", "gamma": "Ysolfa", "delta": "Brimhild", "omega": "Tavrok", "sigma": "Ulmarine"}
+    texts = [f"- {shared} {w}: {name}, {name}@mail.example -" for shared, name in people.items() for w in others]
+    texts += [f"The {shared} report on {w} {i} is for all" for shared in people for i, w in enumerate(others * 20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert not [r.text for r in remove_personal_data(docs).collect() if any(name in r.text for name in people.values())]

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tourspark.llm.store import keep, let
+from tourspark.llm.store import beside, keep, let
 
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
@@ -77,26 +77,32 @@ def _terms(text: Column) -> Column:
 def disclosing_terms(found: DataFrame, docs: DataFrame, reach: int, least_contexts: int, hint_at: float) -> DataFrame:
     """Words that reveal an entity: one row (entity, term, disclosure) per pair at or above ``hint_at``.
 
-    Probabilities are shares of all documents. The contexts of an entity count once per
-    smallest word hash, so copies of one passage are one observation.
+    Probabilities are shares of all unlike texts, so copies of a text are one observation. The
+    pair needs ``least_contexts`` contexts with unlike words, so neither do copies of one passage
+    in several texts add up.
     """
     span = F.col("span")
     near = F.concat_ws(" ", F.substring(F.col("text"), F.greatest(span["start"] - reach + 1, F.lit(1)), F.least(span["start"], F.lit(reach))),
                        F.substring(F.col("text"), span["end"] + 1, F.lit(reach)))
     # The first and last piece may be cut words; they are dropped by taking only words between separators.
     inner = F.regexp_replace(near, r"^[\p{L}]+|[\p{L}]+$", "")
-    contexts = found.where(F.size("spans") > 0).select("text", F.explode("spans").alias("span")).select(
-        span["value"].alias("entity"), _terms(inner).alias("terms"))
-    contexts = contexts.withColumn("context", F.array_min(F.transform("terms", lambda t: F.xxhash64(t))))
-    entities = contexts.groupBy("entity").agg(F.countDistinct("context").alias("n_entity")).where(F.col("n_entity") >= least_contexts)
-    pairs = (contexts.join(entities, "entity").select("entity", "n_entity", "context", F.explode("terms").alias("term"))
-             .groupBy("entity", "n_entity", "term").agg(F.countDistinct("context").alias("n_both"))
-             .where(F.col("n_both") >= least_contexts))
+    contexts = found.where(F.size("spans") > 0).select("text_key", "text", F.explode("spans").alias("span")).select(
+        "text_key", span["value"].alias("entity"), _terms(inner).alias("terms"))
+    contexts = contexts.withColumn("context", F.xxhash64(F.sort_array("terms")))
+    n_texts, n_contexts = F.countDistinct("text_key"), F.countDistinct("context").alias("n_contexts")
+    entities = contexts.groupBy("entity").agg(n_texts.alias("n_entity"), n_contexts).where(F.col("n_contexts") >= least_contexts)
+    pairs = (contexts.join(entities.drop("n_contexts"), "entity").select("entity", "n_entity", "text_key", "context", F.explode("terms").alias("term"))
+             .groupBy("entity", "n_entity", "term").agg(n_texts.alias("n_both"), n_contexts)
+             .where(F.col("n_contexts") >= least_contexts))
     pairs = keep(pairs, "disclosure-pairs")
     wanted = keep(pairs.select("term").distinct(), "disclosure-terms")
-    counts = (docs.select(F.explode(_terms(F.col("text"))).alias("term")).join(wanted, "term", "left_semi")
-              .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
-    n_docs = F.lit(float(max(docs.count(), 2)))
+    copies = keep(found.groupBy("text_key").agg(F.count(F.lit(1)).alias("n_copies")), "text-copies")
+    # Each of n copies counts as one nth, so whole texts need not be brought together.
+    share = 1 / F.coalesce("n_copies", F.lit(1))
+    counts = (docs.select("text", F.xxhash64("text").alias("text_key")).join(beside(copies.where(F.col("n_copies") > 1)), "text_key", "left")
+              .select(share.alias("share"), F.explode(_terms(F.col("text"))).alias("term")).join(wanted, "term", "left_semi")
+              .groupBy("term").agg(F.round(F.sum("share")).alias("n_term")))
+    n_docs = F.lit(float(max(copies.count(), 2)))
     shared = F.log(F.col("n_both") * n_docs / (F.col("n_entity") * F.greatest("n_term", "n_both")))
     disclosure = shared / F.greatest(F.log(n_docs / F.col("n_entity")), F.lit(1e-9))
     return pairs.join(counts, "term").withColumn("disclosure", disclosure).where(F.col("disclosure") >= hint_at).select(
