@@ -87,3 +87,15 @@ def test_contexts_that_share_a_word_are_told_apart(spark):
     texts += [f"The {shared} report on {w} {i} is for all" for shared in people for i, w in enumerate(others * 20)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert not [r.text for r in remove_personal_data(docs).collect() if any(name in r.text for name in people.values())]
+
+
+def test_revealing_words_go_where_the_address_is_missing(spark):
+    others = ["rain", "snow", "wind", "fog", "hail", "heat"]
+    texts = [f"The {w} report. Ask Zanzibella at zz@mail.example for {w} news" for w in others]
+    texts += [f"The report on {w} {i} is for all who ask at noon" for i, w in enumerate(others * 20)]
+    alone = "Zanzibella wrote the report"
+    rows = [*enumerate(texts), (1000, alone), (None, alone)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert all("Zanzibella" not in r.text for r in remove_personal_data(docs).collect())
+    found = [[s.value for s in r.spans] for r in find_personal_data(docs).collect() if r.doc_id in (1000, None)]
+    assert found == [["Zanzibella"]] * 2

@@ -111,10 +111,15 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, reach: int, least_contex
 
 def disclosed_words(docs: DataFrame, found: DataFrame, reach: int, least_contexts: int, hint_at: float,
                     remove_at: float) -> DataFrame:
-    """Revealing words per text: (doc_id, text_key, hints, telltales), only for texts that have any."""
-    terms = keep(disclosing_terms(found, docs, reach, least_contexts, hint_at), "disclosing-terms")
-    entities = found.where(F.size("spans") > 0).select("doc_id", "text_key", F.explode("spans.value").alias("entity")).distinct()
-    return keep(entities.join(terms, "entity").groupBy("doc_id", "text_key").agg(
+    """Revealing words per text: (doc_id, text_key, hints, telltales), only for texts that have any.
+
+    A word gives its entity away in every text, also where the entity itself isn't written. One
+    that reveals several entities counts by the one it reveals most of.
+    """
+    terms = keep(disclosing_terms(found, docs, reach, least_contexts, hint_at).groupBy("term").agg(
+        F.max("disclosure").alias("disclosure")), "disclosing-terms")
+    used = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.explode(_terms(F.col("text"))).alias("term"))
+    return keep(used.join(beside(terms), "term").groupBy("doc_id", "text_key").agg(
         F.collect_set(F.when(F.col("disclosure") < remove_at, F.col("term"))).alias("hints"),
         F.collect_set(F.when(F.col("disclosure") >= remove_at, F.col("term"))).alias("telltales")), "disclosed-documents")
 
@@ -127,27 +132,36 @@ def word_spans(text: Column, kind: str, words: Column) -> Column:
 
 def _found(docs: DataFrame) -> DataFrame:
     """Pattern matches of every text; only texts with a match are kept along."""
-    found = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"), personal_spans(F.col("text")).alias("spans"))
+    found = docs.select("text", F.xxhash64("text").alias("text_key"), personal_spans(F.col("text")).alias("spans"))
     return keep(found.withColumn("text", F.when(F.size("spans") > 0, F.col("text"))), "personal-spans")
 
 
+def _with_spans(docs: DataFrame, reach: int, least_contexts: int, hint_at: float, remove_at: float) -> tuple[DataFrame, Column]:
+    """The rows with the revealing words of their texts beside them, and the places of all that is private."""
+    content = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    words = disclosed_words(content, _found(content), reach, least_contexts, hint_at, remove_at).toDF(
+        "disclosed_in", "disclosed_text", "disclosed_hints", "disclosed_telltales")
+    text = docs["text"]
+    here = docs["doc_id"].eqNullSafe(words["disclosed_in"]) & (F.xxhash64(text) == words["disclosed_text"])
+    none = F.array().cast("array<string>")
+    spans = F.concat(personal_spans(text), word_spans(text, "hint", F.coalesce(words["disclosed_hints"], none)),
+                     word_spans(text, "telltale", F.coalesce(words["disclosed_telltales"], none)))
+    return docs.join(words, here, "left"), spans
+
+
 def find_personal_data(docs: DataFrame, reach: int = 80, least_contexts: int = 3, hint_at: float = 0.8,
                        remove_at: float = 0.95) -> DataFrame:
     """Personal data of every document: (doc_id, spans), one row per input row.
 
     Takes doc_id and text. ``spans`` holds kind, start, end (code points, end exclusive) and
-    value: emails, ips, cards and phones, then the words that reveal one of the document's
-    entities as ``hint`` (to be generalised) or ``telltale`` (to be removed). Words count within
-    ``reach`` characters of an entity, in at least ``least_contexts`` unlike contexts. Null and
-    empty texts have no spans, repeated rows give repeated rows, and an empty table gives an
-    empty result. Other columns are ignored.
+    value: emails, ips, cards and phones, then the words that reveal an entity of any document
+    as ``hint`` (to be generalised) or ``telltale`` (to be removed). Words are learned within
+    ``reach`` characters of an entity, from at least ``least_contexts`` unlike contexts, and found
+    in all texts. Null and empty texts have no spans, repeated rows give repeated rows, and an
+    empty table gives an empty result. Other columns are ignored.
     """
-    content = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = _found(content)
-    words = disclosed_words(content, found, reach, least_contexts, hint_at, remove_at)
-    spans = F.when(F.col("hints").isNotNull(), F.concat("spans", word_spans(F.col("text"), "hint", F.col("hints")),
-                                                        word_spans(F.col("text"), "telltale", F.col("telltales"))))
-    return found.join(words, ["doc_id", "text_key"], "left").select("doc_id", F.coalesce(spans, "spans").alias("spans"))
+    found, spans = _with_spans(docs, reach, least_contexts, hint_at, remove_at)
+    return found.select(docs["doc_id"], spans.alias("spans"))
 
 
 def remove_personal_data(docs: DataFrame, reach: int = 80, least_contexts: int = 3, hint_at: float = 0.8,
@@ -156,17 +170,10 @@ def remove_personal_data(docs: DataFrame, reach: int = 80, least_contexts: int =
 
     Finds what :func:`find_personal_data` finds. Null texts stay null.
     """
-    content = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    words = disclosed_words(content, _found(content), reach, least_contexts, hint_at, remove_at).toDF(
-        "disclosed_in", "disclosed_text", "disclosed_hints", "disclosed_telltales")
+    found, spans = _with_spans(docs, reach, least_contexts, hint_at, remove_at)
     text = docs["text"]
-    here = docs["doc_id"].eqNullSafe(words["disclosed_in"]) & (F.xxhash64(text) == words["disclosed_text"])
-    none = F.array().cast("array<string>")
-    spans = F.concat(personal_spans(text), word_spans(text, "hint", F.coalesce(words["disclosed_hints"], none)),
-                     word_spans(text, "telltale", F.coalesce(words["disclosed_telltales"], none)))
     clean = let(spans, lambda s: redact(text, s))
-    return docs.join(words, here, "left").select(*[
-        F.when(text.isNotNull(), clean).alias("text") if c == "text" else docs[c] for c in docs.columns])
+    return found.select(*[F.when(text.isNotNull(), clean).alias("text") if c == "text" else docs[c] for c in docs.columns])
 
 
 def redact(text: Column, spans: Column) -> Column:
