@@ -107,3 +107,16 @@ def test_quotations_build_conversations(spark):
         5: (4, 1, 4, "Yes."), 6: (4, 2, 5, "Good."), 7: (4, 1, 4, "Late reply"), 8: (8, 0, None, ""), 9: (9, 0, None, ""),
         10: (10, 0, None, "Hi")}
     assert link_quotations(table.limit(0)).count() == 0
+
+
+def test_every_quoted_passage_can_name_the_parent(spark):
+    mails = [
+        (1, "Shall we meet?"), (2, "Yes.\n> Shall we meet?"), (3, "Other topic"), (4, "Yes.\n> Other topic"),
+        (5, "Second one counts\n> edited away\nand\n> Shall we meet?"),
+        (6, "Only the oldest is left\n> lost\n>> lost too\n>>> Other topic"),
+        (7, "Told apart by what it answers\n> lost\n>> lost too\nand\n> Yes.\n>> Other topic"),
+        (8, "Lowest level first\n>> Shall we meet?\n> Other topic"),
+    ]
+    table = spark.createDataFrame(mails, "message_id long, text string")
+    got = {r.message_id: (r.conversation_id, r.parent_id) for r in link_quotations(table).collect()}
+    assert got == {1: (1, None), 2: (1, 1), 3: (3, None), 4: (3, 3), 5: (1, 1), 6: (3, 3), 7: (3, 4), 8: (3, 3)}

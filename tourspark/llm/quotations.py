@@ -7,7 +7,7 @@ Following these links gives every message its conversation and its depth in it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tourspark.llm.store import keep, let
@@ -40,6 +40,21 @@ def passage_hash(body: Column) -> Column:
     return F.md5(F.trim(F.regexp_replace(F.lower(body), r"\s+", " ")))
 
 
+def with_quotations(passages: DataFrame) -> DataFrame:
+    """Each passage with the nearest ones a level deeper, before and after it in the message, as ``around``.
+
+    Takes and keeps message_id, level, place and hash.
+    """
+    # A passage is seen at its own level and looks for others at the next one.
+    sides = passages.withColumn("side", F.explode(F.array(F.struct(F.col("level").alias("at"), F.col("hash").alias("seen")),
+                                                          F.struct((F.col("level") + 1).alias("at"), F.lit(None).cast("string").alias("seen")))))
+    there = Window.partitionBy("message_id", "side.at")
+    nearest = lambda order: F.last("side.seen", ignorenulls=True).over(there.orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+    return (sides.withColumn("before", nearest(F.asc("place"))).withColumn("after", nearest(F.desc("place")))
+            .where(F.col("side.seen").isNull()).select(
+                "message_id", "level", "place", "hash", F.array_distinct(F.array_compact(F.array("before", "after"))).alias("around")))
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Conversations in reply order, without quotes.
 
@@ -48,31 +63,28 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     message_id, parent_id (null for a first message) and text, what the message itself
     says. Rows are sorted by conversation, depth and id.
 
-    A reply belongs to the earliest message that wrote the passage it quotes, above the same
-    quotation if it has one; where that message is missing, to the one quoted a level deeper.
-    Rows without an id are left out, repeated ids give one row, null and empty texts link
-    with nothing. An empty table gives an empty result. Other columns are ignored.
+    A reply belongs to the earliest message that wrote a passage it quotes, beside the same
+    quotation if it has one. Of several quoted passages with such a message the one of the lowest
+    level counts, and of these the first; so where nearer messages are missing, a reply belongs to
+    one quoted deeper. Rows without an id are left out, repeated ids give one row, null and empty
+    texts link with nothing. An empty table gives an empty result. Other columns are ignored.
     """
-    at = lambda n: F.get(F.filter("hashed", lambda p: p["level"] == n), F.lit(0))["hash"]
     parsed = (messages.where(F.col("message_id").isNotNull()).select("message_id", passages(F.col("text")).alias("passages"))
-              .withColumn("hashed", F.transform("passages", lambda p: F.struct(p["level"].alias("level"), passage_hash(p["body"]).alias("hash"))))
               .select("message_id", F.array_join(F.transform(F.filter("passages", lambda p: p["level"] == 0), lambda p: p["body"]), "\n").alias("text"),
-                      F.transform(F.filter("hashed", lambda p: p["level"] == 0), lambda p: p["hash"]).alias("own"),
-                      at(1).alias("quoted"), at(2).alias("quoted_below")))
-    first = F.min(F.struct("text", "own", "quoted", "quoted_below")).alias("m")
+                      F.transform("passages", lambda p: F.struct(p["level"].alias("level"), passage_hash(p["body"]).alias("hash"))).alias("hashed")))
+    first = F.min(F.struct("text", "hashed")).alias("m")
     parsed = keep(parsed.groupBy("message_id").agg(first).select("message_id", "m.*"), "quoted-passages")
 
-    written = parsed.select("message_id", "quoted", F.explode(F.array_distinct("own")).alias("hash"))
+    placed = parsed.select("message_id", F.posexplode("hashed").alias("place", "passage")).select("message_id", "place", "passage.*")
+    placed = keep(with_quotations(placed), "placed-passages")
+    written, quoted = placed.where(F.col("level") == 0), placed.where(F.col("level") > 0)
     # One row per passage, so a phrase that thousands wrote joins as a single row.
-    by_pair = written.where(F.col("quoted").isNotNull()).groupBy(F.col("hash").alias("quoted"), F.col("quoted").alias("quoted_below")).agg(
-        F.min("message_id").alias("exact"))
     writer = written.groupBy("hash").agg(F.min("message_id").alias("writer"))
-    earlier = lambda c: F.when(F.col(c) < F.col("message_id"), F.col(c))
-    parent = (parsed.select("message_id", "quoted", "quoted_below").where(F.col("quoted").isNotNull() | F.col("quoted_below").isNotNull())
-              .join(by_pair, ["quoted", "quoted_below"], "left")
-              .join(writer.select(F.col("hash").alias("quoted"), F.col("writer").alias("near")), "quoted", "left")
-              .join(writer.select(F.col("hash").alias("quoted_below"), F.col("writer").alias("far")), "quoted_below", "left")
-              .select("message_id", F.coalesce(earlier("exact"), earlier("near"), earlier("far")).alias("parent_id")))
+    beside_same = written.select("message_id", "hash", F.explode("around").alias("below")).groupBy("hash", "below").agg(F.min("message_id").alias("writer"))
+    found = (quoted.withColumn("below", F.explode("around")).join(beside_same, ["hash", "below"]).withColumn("alone", F.lit(0))
+             .unionByName(quoted.join(writer, "hash").withColumn("alone", F.lit(1)), allowMissingColumns=True))
+    parent = (found.where(F.col("writer") < F.col("message_id")).groupBy("message_id")
+              .agg(F.min(F.struct("level", "place", "alone", "writer")).alias("best")).select("message_id", F.col("best.writer").alias("parent_id")))
     links = keep(parsed.select("message_id").join(parent, "message_id", "left"), "quotation-links")
     placed = first_messages(links)
     return (parsed.select("message_id", "text").join(links, "message_id").join(placed, "message_id")
