@@ -3,8 +3,10 @@
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tourspark.llm.disclosure import find_personal_data, remove_personal_data
-from tourspark.llm.divergence import judge_quality
+from tourspark.llm.divergence import judge_quality, repeated_window_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PROSE = "The cat sat on the mat and looked at the rain in the garden, for it was the first of May. "
@@ -99,3 +101,9 @@ def test_revealing_words_go_where_the_address_is_missing(spark):
     assert all("Zanzibella" not in r.text for r in remove_personal_data(docs).collect())
     found = [[s.value for s in r.spans] for r in find_personal_data(docs).collect() if r.doc_id in (1000, None)]
     assert found == [["Zanzibella"]] * 2
+
+
+def test_a_million_unlike_windows_have_no_repeats(spark):
+    numbers = lambda n: F.transform(F.sequence(F.lit(1), F.lit(n)), lambda i: i.cast("string"))
+    words = spark.range(1).select(numbers(2 ** 20 + 2).alias("unlike"), F.concat(numbers(2 ** 20), F.array(F.lit("7"), F.lit("8"), F.lit("9"))).alias("repeated"))
+    assert words.select(repeated_window_words(F.col("unlike")), repeated_window_words(F.col("repeated"))).first() == (0, 6)

@@ -27,22 +27,20 @@ N_CLASSES = 4
 def repeated_window_words(words: Column) -> Column:
     """Words that lie in a 3-word window found at least twice in the text."""
 
-    def covered(w: Column, place_bits: int) -> Column:
-        # A window's hash and its place share one number, so equal windows sort side by side.
-        place = F.lit(2 ** place_bits - 1).cast("long")
-        windows = F.transform(F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.xxhash64(
-            F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)).bitwiseAND(~(2 ** place_bits - 1)).bitwiseOR(i.cast("long")))
-        same = lambda a, b: F.coalesce(a.bitwiseXOR(b).between(F.lit(0), place), F.lit(False))
+    def covered(w: Column) -> Column:
+        # Sorted by hash and then place, equal windows stand side by side.
+        windows = F.transform(F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.struct(
+            F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)).alias("hash"), i.cast("long").alias("place")))
+        same = lambda v, other: F.coalesce(v["hash"] == other["hash"], F.lit(False))
         starts = lambda s: F.sort_array(F.transform(
-            F.filter(s, lambda v, i: same(v, F.get(s, i + 1)) | same(v, F.get(s, i - 1))), lambda v: v.bitwiseAND(place)))
+            F.filter(s, lambda v, i: same(v, F.get(s, i + 1)) | same(v, F.get(s, i - 1))), lambda v: v["place"]))
         # Each window adds three words, or fewer if the one before it began less than three words earlier.
         added = lambda p: F.aggregate(
             F.transform(p, lambda v, i: F.least(F.lit(3).cast("long"), F.coalesce(v - F.get(p, i - 1), F.lit(3).cast("long")))),
             F.lit(0).cast("long"), lambda total, n: total + n)
         return let(let(F.sort_array(windows), starts), added)
 
-    return let(words, lambda w: F.when(F.size(w) < 4, F.lit(0).cast("long"))
-               .when(F.size(w) < 2 ** 20, covered(w, 20)).otherwise(covered(w, 31)))
+    return let(words, lambda w: F.when(F.size(w) < 4, F.lit(0).cast("long")).otherwise(covered(w)))
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
