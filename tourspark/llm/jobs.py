@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tourspark.llm import disclosure, divergence, mixing, nearest, overlap, positives, sharding, tokens, toxicity
+from tourspark.llm import (alignment, disclosure, divergence, mixing, nearest, overlap, positives, sharding, tokens,
+                           toxicity, whitening)
 
 
 def documents(spark: SparkSession, source: str) -> DataFrame:
@@ -56,6 +57,12 @@ def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
     return nearest.nearest_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
+def whitened_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """All embeddings, in 256ths, along the four directions in which they differ most."""
+    vectors = spark.read.parquet(f"{source}/embeddings.parquet")
+    return whitening.whiten(vectors.select("vec_id", whitening.scaled(F.col("embedding"), 256).alias("vector")), components=4)
+
+
 def document_tokens(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
@@ -64,6 +71,19 @@ def document_tokens(spark: SparkSession, source: str, tokenizer_dir: str | None
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def token_alignment(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how well the corpus backs each link."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align_tokens(documents(spark, source), os.path.join(folder, "byte_bpe_50k.json"),
+                                     os.path.join(folder, "piece_bpe_32k.model"))
+    groups = alignment.written(F.col("groups"))
+    digests = aligned.select("row", "doc_id", "n_a", "n_b", F.size("groups").cast("long").alias("n_groups"),
+                             F.when(F.col("n_a") > 0, F.sha2(groups, 256)).otherwise("").alias("groups_sha256"))
+    number = lambda c: F.coalesce(c, F.lit(0).cast("long")).alias(c)
+    return digests.join(alignment.link_counts(aligned), "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", *[number(c) for c in ("n_links", "n_best", "count_sum")], "groups_sha256")
+
+
 def held_out(doc_id: Column) -> Column:
     """Every fifth document by the checksum of its id is kept from training."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
