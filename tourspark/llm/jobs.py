@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tourspark.llm import (alignment, disclosure, divergence, mixing, nearest, overlap, positives, sharding, tokens,
                            toxicity, whitening)
+from tourspark.llm.store import keep
 
 
 def documents(spark: SparkSession, source: str) -> DataFrame:
@@ -76,11 +77,10 @@ def token_alignment(spark: SparkSession, source: str, tokenizer_dir: str | None
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     aligned = alignment.align_tokens(documents(spark, source), os.path.join(folder, "byte_bpe_50k.json"),
                                      os.path.join(folder, "piece_bpe_32k.model"))
-    groups = alignment.written(F.col("groups"))
-    digests = aligned.select("row", "doc_id", "n_a", "n_b", F.size("groups").cast("long").alias("n_groups"),
-                             F.when(F.col("n_a") > 0, F.sha2(groups, 256)).otherwise("").alias("groups_sha256"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = keep(aligned.select("row", "doc_id", "n_a", "n_b", "n_groups", digest, "links"), "aligned-documents")
     number = lambda c: F.coalesce(c, F.lit(0).cast("long")).alias(c)
-    return digests.join(alignment.link_counts(aligned), "row", "left").select(
+    return aligned.drop("links").join(alignment.link_counts(aligned), "row", "left").select(
         "doc_id", "n_a", "n_b", "n_groups", *[number(c) for c in ("n_links", "n_best", "count_sum")], "groups_sha256")
 
 
