@@ -55,6 +55,8 @@ def canon(v):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, dict):  # a struct: Spark gives these as tuples
+        return tuple(canon(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(canon(x) for x in v)
     if hasattr(v, "tolist"):

@@ -1,5 +1,6 @@
 """The booking day against a model that handles one row at a time, and runs that were stopped and finished."""
 
+import glob
 import os
 import shutil
 import tempfile
@@ -100,12 +101,14 @@ def test_a_stopped_run_is_finished_as_if_it_never_stopped(spark, job, finished):
     whole, stopped = (tempfile.mkdtemp(prefix="day-", dir="/tmp") for _ in range(2))
     want = rows_of_spark(job(spark, source, folder=whole))
     for name in finished:
-        shutil.copytree(f"{whole}/{name}.parquet", f"{stopped}/{name}.parquet")
+        # The table or its changes, and the note on what these build on.
+        for part in [*glob.glob(f"{whole}/{name}.*"), *glob.glob(f"{whole}/_{name}.layer")]:
+            (shutil.copytree if os.path.isdir(part) else shutil.copy)(part, part.replace(whole, stopped))
     # A made-up leftover of a write that was stopped while it committed: some rows, but no success marker.
-    partial = next(n for n in ("_guest_bookings", "_accepted", "booking_extras", "audit_logs")
+    partial = next(n for n in ("_guest_bookings", "_accepted", "booking_extras", "audit_logs.changes")
                    if n not in str(finished) and os.path.exists(f"{whole}/{n}.parquet"))
     shutil.copytree(f"{whole}/{partial}.parquet", f"{stopped}/{partial}.parquet", ignore=shutil.ignore_patterns("*_SUCCESS*"))
     for _ in range(2):  # a further restart changes nothing
         assert rows_of_spark(job(spark, source, folder=stopped)) == want
-    for name in (n[:-8] for n in os.listdir(whole)):
+    for name in {n.split(".")[0] for n in os.listdir(whole) if n.endswith(".parquet")}:
         assert rows_of_spark(read_snapshot(spark, stopped, name)) == rows_of_spark(read_snapshot(spark, whole, name)), name

@@ -1,11 +1,13 @@
 """Lifecycle replay against a one-command-at-a-time Python model, and chunking invariance."""
 
+import glob
+
 import pandas as pd
 import pytest
 
 from tests.conftest import sf_dir
 from tourspark.operators import lifecycle as lc
-from tourspark.sources.tables import Tables
+from tourspark.sources.tables import Tables, read_snapshot
 
 STATUSES = ["Pending", "PendingReview", "Approved", "Confirmed", "Cancelled", "PayLater"]
 
@@ -116,7 +118,6 @@ def test_single_command_jobs_write_what_they_change(spark, tmp_path):
     """Every command job leaves bookings, payments and the audit log as one-command-at-a-time replay would."""
     from tourspark.operators import lifecycle as lc
     from tourspark.plans import admin, lifecycle
-    from tourspark.sources.tables import Tables
 
     source = sf_dir("sf0.001")
     t = Tables(spark, source)
@@ -127,7 +128,7 @@ def test_single_command_jobs_write_what_they_change(spark, tmp_path):
                                     (lifecycle.verify_payments, True, True), (lifecycle.replay_commands, True, True)):
         target = str(tmp_path / job.__name__)
         outcomes = job(spark, source, target=target).toPandas().sort_values("seq")
-        written = lambda name: spark.read.parquet(f"{target}/snapshot-*/{name}.parquet")
+        written = lambda name: read_snapshot(spark, glob.glob(f"{target}/snapshot-*")[0], name)
         last = {**stored, **{b: s for b, s in zip(outcomes["booking_id"], outcomes["status_after"]) if s is not None and s == s}}
         assert {r.booking_id: r.status for r in written("bookings").collect()} == last
         applied = outcomes[outcomes["outcome"] == "applied"]
@@ -139,7 +140,8 @@ def test_single_command_jobs_write_what_they_change(spark, tmp_path):
             assert all(r.status == "Completed" for r in written("payments").collect() if r.booking_id in allowed)
             assert written("confirmation_outbox").count() == applied["booking_id"].nunique()
     added = admin.append_audit(spark, source, target=str(tmp_path / "audit"))
-    assert spark.read.parquet(f"{tmp_path}/audit/snapshot-*/audit_logs.parquet").count() == logs + added.count()
+    folder = glob.glob(f"{tmp_path}/audit/snapshot-*")[0]
+    assert read_snapshot(spark, folder, "audit_logs").count() == logs + added.count()
 
 
 def test_reload_keeps_schedules_that_bookings_use(spark):

@@ -9,6 +9,7 @@ from tests.conftest import assert_same, duck_views, sf_dir
 from tourspark.operators import maintenance as mt
 from tourspark.operators import quality as q
 from tourspark.plans import maintenance as jobs
+from tourspark.sources.layers import Changes
 from tourspark.sources.tables import Tables
 
 CASES = [
@@ -141,7 +142,8 @@ def test_delete_keeps_referenced_rows(spark):
     out = mt.delete_rows(pk, keys, "package_id", [(sc, "package_id")])
     got = {r.package_id: (r.deleted, r.reason) for r in out.collect()}
     assert got == {2: (False, "referenced"), 3: (True, None)}
-    assert sorted(r.package_id for r in mt.apply_deletes(pk, out, "package_id").collect()) == [1, 2]
+    left = Changes(pk.limit(0), gone=out.where("deleted")).on(pk, "package_id")
+    assert sorted(r.package_id for r in left.collect()) == [1, 2]
 
 
 def test_images_by_exact_name(spark):

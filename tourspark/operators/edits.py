@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tourspark.functions.columns import canonical_status, strip_ws
 from tourspark.operators.audit import audit_rows
 from tourspark.operators.ranking import seq_rank
+from tourspark.sources.layers import Changes
 
 OPERATIONS = ["insert", "update", "delete"]
 EDITED = ["customer_id", "schedule_id", "num_adults", "num_children", "status"]
@@ -72,18 +73,18 @@ def edit_outcomes(edits: DataFrame, bookings: DataFrame, payments: DataFrame) ->
         "outcome", F.when(F.col("reason").isNull(), F.lit("applied")).otherwise(F.lit("failed")))
 
 
-def edited_bookings(bookings: DataFrame, outcomes: DataFrame, now: datetime) -> DataFrame:
-    """The bookings left after all edits; those without a successful edit stay as stored."""
+def edited_bookings(bookings: DataFrame, outcomes: DataFrame, now: datetime) -> Changes:
+    """What successful edits change in the bookings."""
     done = outcomes.where("outcome = 'applied'")
     last = done.groupBy("booking_id").agg(
         F.max_by(F.struct("operation", *EDITED), "seq").alias("_last"),
         F.max(F.col("operation") == "insert").alias("_new"))
-    kept = bookings.join(last, "booking_id", "left").where("_last IS NULL OR _last.operation <> 'delete'")
-    changed = kept.select("booking_id", "booking_date", *[
-        F.when(F.col("_last").isNull(), F.col(c)).otherwise(F.col(f"_last.{c}")).alias(c) for c in EDITED])
-    added = last.where("_new AND _last.operation <> 'delete'").select(
-        "booking_id", F.lit(now).cast("timestamp_ntz").alias("booking_date"), *[F.col(f"_last.{c}").alias(c) for c in EDITED])
-    return changed.unionByName(added).select(*bookings.columns)
+    last = last.where("NOT _new OR _last.operation <> 'delete'")
+    edited = [F.col(f"_last.{c}").alias(c) for c in EDITED]
+    changed = bookings.select("booking_id", "booking_date").join(last.where("_last.operation <> 'delete'"), "booking_id").select(
+        "booking_id", "booking_date", *edited)
+    added = last.where("_new").select("booking_id", F.lit(now).cast("timestamp_ntz").alias("booking_date"), *edited)
+    return Changes(changed.unionByName(added).select(*bookings.columns), gone=last.where("_last.operation = 'delete'"))
 
 
 def edit_audit(outcomes: DataFrame, audit_logs: DataFrame) -> DataFrame:

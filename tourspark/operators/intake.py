@@ -211,10 +211,11 @@ def customer_changes(forms: DataFrame, customers: DataFrame) -> DataFrame:
             .unionByName(fresh.select(*columns, (last + F.col("rank")).alias("customer_id"), F.lit(True).alias("is_new"))))
 
 
-def apply_customer_changes(customers: DataFrame, changes: DataFrame, now: datetime) -> DataFrame:
-    """Every customer after ``changes`` (columns of ``customers`` plus ``is_new``); new ones are created at ``now``."""
+def changed_customers(customers: DataFrame, changes: DataFrame, now: datetime, how: str = "inner") -> DataFrame:
+    """The customers that ``changes`` update or create (columns of ``customers`` plus ``is_new``); new ones are created
+    at ``now``.  A left join keeps all others too."""
     updates = changes.where(~F.col("is_new")).select("customer_id", F.col("name").alias("_name"), F.col("phone").alias("_phone"))
-    updated = (customers.join(updates, "customer_id", "left")
+    updated = (customers.join(updates, "customer_id", how)
                .withColumn("full_name", F.coalesce(F.col("_name"), F.col("full_name")))
                .withColumn("phone", F.coalesce(F.col("_phone"), F.col("phone")))
                .select(*customers.columns, F.lit(False).alias("is_new")))
@@ -228,7 +229,7 @@ def apply_customer_changes(customers: DataFrame, changes: DataFrame, now: dateti
 
 def upsert_customers(forms: DataFrame, customers: DataFrame, now: datetime) -> DataFrame:
     """Customers after applying forms by email: name from the latest form, phone from the latest non-blank one."""
-    return apply_customer_changes(customers, customer_changes(forms, customers), now)
+    return changed_customers(customers, customer_changes(forms, customers), now, "left")
 
 
 def normalize_registrations(registrations: DataFrame) -> DataFrame:

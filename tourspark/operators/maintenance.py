@@ -142,10 +142,6 @@ def delete_rows(df: DataFrame, keys: DataFrame, key: str, children: list[tuple[D
                     F.when(F.col("_ref").isNotNull(), F.lit("referenced")).alias("reason")))
 
 
-def apply_deletes(df: DataFrame, outcome: DataFrame, key: str) -> DataFrame:
-    return df.join(outcome.where("deleted").select(key), key, "left_anti")
-
-
 def replace_by_key(df: DataFrame, incoming: DataFrame, natural_key: list[str], id_col: str,
                    in_use: DataFrame | None = None) -> DataFrame:
     """Delete rows sharing a natural key with ``incoming``, then insert ``incoming`` with new ids.

@@ -1,7 +1,7 @@
 """Intake jobs: member bookings, guest checkout, sign-ups, admin inserts and generated keys.
 
-Jobs that change tables write every changed table, and the per-request
-outcomes, to one new snapshot folder; the source tables are never modified.
+Jobs that change tables write the new and changed rows of each, and the per-request
+outcomes, to one new snapshot folder over the source, which is never modified.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from tourspark.operators.audit import audit_rows
 from tourspark.operators.fold import DEFAULT_CHUNK_WIDTH
 from tourspark.plans import NOW
 from tourspark.session import run_dir
-from tourspark.sources.schemas import BOOKING_EXTRAS_SCHEMA
-from tourspark.sources.tables import ResumableSnapshot, Tables, read_snapshot, write_snapshots
+from tourspark.sources.layers import Changes
+from tourspark.sources.schemas import BOOKING_EXTRAS_SCHEMA, SPECS
+from tourspark.sources.tables import ResumableSnapshot, Tables, read_snapshot
 
 
 def _max_id(df: DataFrame, col: str):
@@ -32,23 +33,20 @@ def _first_id(df: DataFrame, col: str):
     return df.select(F.coalesce(F.min(col), F.lit(2 ** 63 - 1))).scalar()
 
 
-def _write_all(frames: dict[str, DataFrame], target: str) -> str:
-    return write_snapshots(frames, target)
-
-
 def admit_bookings(spark: SparkSession, source: str) -> DataFrame:
     t = Tables(spark, source)
     return ik.admit_bookings(t.booking_requests, t.bookings, t.schedules, t.customers).select(
         "seq", "schedule_id", "party", "free_before", "outcome")
 
 
-def _snapshot(spark: SparkSession, job: str, target: str | None, folder: str | None, on_written=None) -> ResumableSnapshot:
-    """The snapshot that a job writes: ``folder`` to go on in one, else a new one under ``target``."""
-    return ResumableSnapshot(spark, folder or f"{target or run_dir(spark, job)}/snapshot-{uuid.uuid4().hex}", on_written)
+def _snapshot(spark: SparkSession, job: str, target: str | None, folder: str | None, base: str,
+              on_written=None) -> ResumableSnapshot:
+    """The snapshot over ``base`` that a job writes: ``folder`` to go on in one, else a new one under ``target``."""
+    return ResumableSnapshot(spark, folder or f"{target or run_dir(spark, job)}/snapshot-{uuid.uuid4().hex}", on_written, base)
 
 
-def _member_requests(t: Tables, snap: ResumableSnapshot, now: datetime, width: int) -> dict[str, DataFrame]:
-    """Admit the member requests of ``t``: the changed tables and the outcome of each request.
+def _member_requests(t: Tables, snap: ResumableSnapshot, now: datetime, width: int) -> dict[str, DataFrame | Changes]:
+    """Admit the member requests of ``t``: what changes in its tables and the outcome of each request.
 
     The decisions are written before anything reads them twice, so the fold runs once and neither a
     lost executor nor a restart decides again; numbering and every output start from that copy.
@@ -60,15 +58,15 @@ def _member_requests(t: Tables, snap: ResumableSnapshot, now: datetime, width: i
     audit = audit_rows(new, _max_id(t.audit_logs, "log_id"), F.lit("Bookings"), F.lit("INSERT"),
                        F.concat(F.lit("BookingID="), F.col("booking_id").cast("string")), F.col("customer_id"),
                        F.lit("customer"), F.lit(now).cast("timestamp_ntz"))
-    return {"bookings": t.bookings.unionByName(new.drop("seq")),
-            "audit_logs": t.audit_logs.unionByName(audit.drop("seq")),
+    return {"bookings": Changes(new.drop("seq"), only_new=True),
+            "audit_logs": Changes(audit.drop("seq"), only_new=True),
             "intake_outcomes": done.select("seq", "outcome").join(new.select("seq", "booking_id"), "seq", "left")}
 
 
 def member_booking_intake(spark: SparkSession, source: str, now: datetime = NOW, target: str | None = None,
                           resume_from: str | None = None, width: int = DEFAULT_CHUNK_WIDTH,
                           folder: str | None = None) -> DataFrame:
-    """Admit member requests in seq order; append Pending bookings and INSERT audit rows; report outcomes.
+    """Admit member requests in seq order; add Pending bookings and INSERT audit rows; report outcomes.
 
     ``resume_from`` names the snapshot of an earlier run: its bookings (with the accepted ones)
     are the starting state and its handled seqs are not admitted again.  ``folder`` names the
@@ -81,7 +79,7 @@ def member_booking_intake(spark: SparkSession, source: str, now: datetime = NOW,
         t = t.replace(bookings=read_snapshot(spark, resume_from, "bookings"),
                       audit_logs=read_snapshot(spark, resume_from, "audit_logs"),
                       booking_requests=t.booking_requests.join(handled.select("seq"), "seq", "left_anti"))
-    snap = _snapshot(spark, "member_booking_intake", target, folder)
+    snap = _snapshot(spark, "member_booking_intake", target, folder, resume_from or source)
     changed = _member_requests(t, snap, now, width)
     if handled is not None:
         changed["intake_outcomes"] = handled.unionByName(changed["intake_outcomes"])
@@ -94,17 +92,15 @@ def insert_rows(spark: SparkSession, source: str, rows: DataFrame, now: datetime
     """Admin insert of booking rows (seq, customer_id, schedule_id, num_adults, num_children), with no
     seat or party check; writes the bookings, INSERT audit rows and a report of broken references."""
     t = Tables(spark, source)
-    rows = ik.insert_bookings(rows, t.bookings, now)
+    snap = _snapshot(spark, "insert_rows", target, None, source)
+    snap.write(inserted=ik.insert_bookings(rows, t.bookings, now))
+    rows = snap.read("inserted")
     audit = audit_rows(rows, _max_id(t.audit_logs, "log_id"), F.lit("Bookings"), F.lit("INSERT"),
                        F.concat(F.lit("BookingID="), F.col("booking_id").cast("string")), F.lit(None),
                        F.lit("employee"), F.lit(now).cast("timestamp_ntz"))
-    folder = _write_all({
-        "inserted": rows,
-        "bookings": t.bookings.unionByName(rows.drop("seq")),
-        "audit_logs": t.audit_logs.unionByName(audit.drop("seq")),
-        "dangling_references": ik.dangling_references(rows, t.customers, t.schedules),
-    }, target or run_dir(spark, "insert_rows"))
-    return read_snapshot(spark, folder, "inserted")
+    snap.write(bookings=Changes(rows.drop("seq"), only_new=True), audit_logs=Changes(audit.drop("seq"), only_new=True),
+               dangling_references=ik.dangling_references(rows, t.customers, t.schedules))
+    return rows
 
 
 def open_payments(spark: SparkSession, source: str, now: datetime = NOW) -> DataFrame:
@@ -127,8 +123,8 @@ def upsert_customers(spark: SparkSession, source: str) -> DataFrame:
     return ik.upsert_customers(forms, t.customers, NOW).select("customer_id", "full_name", "email", "phone", "nationality")
 
 
-def _guest_forms(t: Tables, snap: ResumableSnapshot, now: datetime) -> dict[str, DataFrame]:
-    """Turn the guest forms of ``t`` into bookings: the changed tables and the outcome of each form.
+def _guest_forms(t: Tables, snap: ResumableSnapshot, now: datetime) -> dict[str, DataFrame | Changes]:
+    """Turn the guest forms of ``t`` into bookings: what changes in its tables and the outcome of each form.
 
     Ids are settled in two small written steps (customers and schedules, then bookings), so
     a restart and every table derived from them see the same ones.
@@ -143,20 +139,19 @@ def _guest_forms(t: Tables, snap: ResumableSnapshot, now: datetime) -> dict[str,
                       ["package_id", "travel"]))
     snap.write(_guest_bookings=ik.assign_ids(resolved, _max_id(t.bookings, "booking_id"), name="booking_id"))
     done = snap.read("_guest_bookings")
-    schedules = t.schedules.unionByName(
-        trips.where("created").select("schedule_id", "package_id", "departure_date", "return_date", "total_seats",
-                                      F.lit(None).cast("long").alias("guide_id")))
+    opened = trips.where("created").select("schedule_id", "package_id", "departure_date", "return_date", "total_seats",
+                                           F.lit(None).cast("long").alias("guide_id"))
     new_bookings = done.select("booking_id", "customer_id", "schedule_id", "num_adults", "num_children",
                                F.lit(now).cast("timestamp_ntz").alias("booking_date"), F.lit("Pending").alias("status"))
-    payments = ik.open_payments(new_bookings, t.payments.limit(0), schedules, t.packages, now)
+    payments = ik.open_payments(new_bookings, t.payments.limit(0), t.schedules.unionByName(opened), t.packages, now)
     payments = payments.withColumn("payment_id", F.col("payment_id") + F.lit(_max_id(t.payments, "payment_id")))
     outcomes = (forms.join(done.select("seq", "booking_id", "customer_id", "schedule_id"), "seq", "left")
                 .select("seq", "outcome", "reason", "booking_id", "customer_id", "schedule_id", "num_adults",
                         "num_children"))
-    return {"customers": ik.apply_customer_changes(t.customers, guests, now).drop("is_new"),
-            "schedules": schedules,
-            "bookings": t.bookings.unionByName(new_bookings),
-            "payments": t.payments.unionByName(payments),
+    return {"customers": Changes(ik.changed_customers(t.customers, guests, now).drop("is_new")),
+            "schedules": Changes(opened, only_new=True),
+            "bookings": Changes(new_bookings, only_new=True),
+            "payments": Changes(payments, only_new=True),
             "booking_extras": done.select(*[f.name for f in BOOKING_EXTRAS_SCHEMA.fields]),
             "checkout_outcomes": outcomes}
 
@@ -168,7 +163,7 @@ def guest_checkout_bookings(spark: SparkSession, source: str, now: datetime = NO
     ``folder`` names the snapshot to write.  Given that of a run that was stopped at any point, the job
     finishes it: nothing is created twice, and the tables equal those of a run that never stopped.
     """
-    snap = _snapshot(spark, "guest_checkout_intake", target, folder, on_written)
+    snap = _snapshot(spark, "guest_checkout_intake", target, folder, source, on_written)
     snap.write(**_guest_forms(Tables(spark, source), snap, now))
     return snap.read("checkout_outcomes").select("seq", "outcome", "reason", "booking_id", "customer_id", "schedule_id")
 
@@ -176,7 +171,7 @@ def guest_checkout_bookings(spark: SparkSession, source: str, now: datetime = NO
 def guest_checkout_intake(spark: SparkSession, source: str, now: datetime = NOW, target: str | None = None,
                           folder: str | None = None) -> DataFrame:
     """Guest checkout as in :func:`guest_checkout_bookings`; one outcome per form with the party it was read as."""
-    snap = _snapshot(spark, "guest_checkout_intake", target, folder)
+    snap = _snapshot(spark, "guest_checkout_intake", target, folder, source)
     guest_checkout_bookings(spark, source, now, folder=snap.folder)
     return snap.read("checkout_outcomes").drop("booking_id")
 
@@ -186,30 +181,38 @@ def daily_booking_run(spark: SparkSession, source: str, now: datetime = NOW, tar
     """One booking day: sign-ups, guest checkouts, member requests, then lifecycle commands.
 
     Each stage sees the tables as the one before left them, so a request or command may name a customer,
-    schedule or booking made earlier in the run.  Between the stages only decisions and
-    new rows are written; the resulting tables are written once, at the end, with a report of every
+    schedule or booking made earlier in the run.  Between the stages only decisions and new rows are
+    written; what the day changes in each table is written once, at the end, with a report of every
     form, request and command.  ``folder`` names the snapshot to write; given that of a run that
     was stopped, the job finishes it.  Returns the final bookings and where each came from.
     """
     before = Tables(spark, source)
-    snap = _snapshot(spark, "daily_booking_run", target, folder)
+    snap = _snapshot(spark, "daily_booking_run", target, folder, source)
     snap.write(registration_outcomes=ik.register_customers(before.registrations, before.customers))
     signed_up = snap.read("registration_outcomes")
-    t = before.replace(customers=before.customers.unionByName(ik.registered_customers(signed_up, now)))
+    spelled = before.bookings.withColumn("_plain", canonical_status("status")).where(F.col("_plain") != F.col("status"))
+    day = {"bookings": Changes(spelled.withColumn("status", F.col("_plain")).drop("_plain"))}
+    t = before
+
+    def change(found: dict[str, Changes]) -> None:
+        nonlocal t
+        t = t.replace(**found)
+        for name, more in found.items():
+            day[name] = day[name].then(more, SPECS[name].key) if name in day else more
 
+    change({"customers": Changes(ik.registered_customers(signed_up, now), only_new=True)})
     reports = {}
     for stage in (lambda: _guest_forms(t, snap, now), lambda: _member_requests(t, snap, now, width)):
-        changed = stage()
-        reports |= {name: changed.pop(name) for name in ("checkout_outcomes", "intake_outcomes") if name in changed}
-        t = t.replace(**changed)
+        found = stage()
+        reports |= {name: df for name, df in found.items() if not isinstance(df, Changes)}
+        change({name: df for name, df in found.items() if isinstance(df, Changes)})
 
     snap.write(command_outcomes=lc.replay(t.commands, t.bookings))
     done = snap.read("command_outcomes")
-    bookings = lc.final_bookings(t.bookings, done)
-    snap.write(**reports, customers=t.customers, schedules=t.schedules, booking_extras=t.booking_extras,
-               bookings=bookings.withColumn("status", F.coalesce(canonical_status("status"), F.col("status"))),
-               payments=lc.final_payments(t.payments, done),
-               audit_logs=t.audit_logs.unionByName(lc.lifecycle_audit(done, t.commands, t.audit_logs).drop("seq")))
+    change({"bookings": Changes(lc.commanded_bookings(t.bookings, done)),
+            "payments": Changes(lc.touched_payments(t.payments, done)),
+            "audit_logs": Changes(lc.lifecycle_audit(done, t.commands, t.audit_logs).drop("seq"), only_new=True)})
+    snap.write(**reports, **day)
     origin = (F.when(F.col("booking_id") <= _max_id(before.bookings, "booking_id"), F.lit("existing"))
               .when(F.col("booking_id") < _first_id(snap.read("_accepted"), "booking_id"), F.lit("guest"))
               .otherwise(F.lit("member")))
@@ -219,15 +222,13 @@ def daily_booking_run(spark: SparkSession, source: str, now: datetime = NOW, tar
 
 def customer_registration_intake(spark: SparkSession, source: str, now: datetime = NOW,
                                  target: str | None = None) -> DataFrame:
-    """Register new customers from sign-up forms, rejecting emails already held; write the customers snapshot."""
+    """Register new customers from sign-up forms, rejecting emails already held; write the new customers."""
     t = Tables(spark, source)
-    outcomes = ik.register_customers(t.registrations, t.customers)
-    folder = _write_all({
-        "registration_outcomes": outcomes.select("seq", "email_norm", "full_name", "document", "outcome",
-                                                 "customer_id"),
-        "customers": t.customers.unionByName(ik.registered_customers(outcomes, now)),
-    }, target or run_dir(spark, "customer_registration_intake"))
-    return read_snapshot(spark, folder, "registration_outcomes")
+    snap = _snapshot(spark, "customer_registration_intake", target, None, source)
+    snap.write(registration_outcomes=ik.register_customers(t.registrations, t.customers))
+    outcomes = snap.read("registration_outcomes")
+    snap.write(customers=Changes(ik.registered_customers(outcomes, now), only_new=True))
+    return outcomes.select("seq", "email_norm", "full_name", "document", "outcome", "customer_id")
 
 
 def assign_ids(spark: SparkSession, source: str) -> DataFrame:
@@ -239,7 +240,7 @@ def guest_e_tickets(spark: SparkSession, source: str, now: datetime = NOW, targe
     """E-tickets of the bookings guest checkout creates, using the time slot, accommodation and guide
     the guests typed (stored as booking extras) over the schedule's guide and the duration rule."""
     from tourspark.operators.tickets import e_tickets
-    snap = _snapshot(spark, "guest_e_tickets", target, None)
+    snap = _snapshot(spark, "guest_e_tickets", target, None, source)
     guest_checkout_bookings(spark, source, now, folder=snap.folder)
     t = Tables(spark, source)
     extras = snap.read("booking_extras")

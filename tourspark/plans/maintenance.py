@@ -18,6 +18,7 @@ from tourspark.operators import reports as rep
 from tourspark.operators.audit import audit_rows, audit_trail
 from tourspark.plans import AS_OF, NOW
 from tourspark.session import run_dir
+from tourspark.sources.layers import Changes
 from tourspark.sources.schemas import DOMAIN_TABLES, SPECS
 from tourspark.sources.tables import (Tables, concurrently, read_snapshot, read_table, write_snapshot,
                                       write_snapshots)
@@ -122,13 +123,13 @@ def booking_edit_replay(spark: SparkSession, source: str, now: datetime = NOW, t
     """
     t = Tables(spark, source)
     target = target or run_dir(spark, "booking_edit_replay")
-    folder = write_snapshot(ed.checked_edits(t.admin_changes, t.bookings, t.customers, t.schedules), target, "checked_edits")
+    folder = write_snapshot(ed.checked_edits(t.admin_changes, t.bookings, t.customers, t.schedules), target, "checked_edits", base=source)
     sid = folder.rsplit("snapshot-", 1)[1]
     edits = read_snapshot(spark, folder, "checked_edits")
-    write_snapshot(ed.edit_outcomes(edits, t.bookings, t.payments), target, "edit_outcomes", sid)
+    write_snapshot(ed.edit_outcomes(edits, t.bookings, t.payments), target, "edit_outcomes", sid, base=source)
     outcomes = read_snapshot(spark, folder, "edit_outcomes")
     write_snapshots({"bookings": ed.edited_bookings(t.bookings, outcomes, now),
-                     "audit_logs": t.audit_logs.unionByName(ed.edit_audit(outcomes, t.audit_logs))}, target, sid)
+                     "audit_logs": Changes(ed.edit_audit(outcomes, t.audit_logs), only_new=True)}, target, sid, base=source)
     return read_snapshot(spark, folder, "bookings")
 
 
@@ -186,16 +187,17 @@ def write_table(spark: SparkSession, source: str, target: str | None = None) ->
 def update_rows(spark: SparkSession, source: str, changes: DataFrame, now: datetime = NOW,
                 target: str | None = None) -> DataFrame:
     """Admin edit of bookings: ``changes`` (booking_id, seq and the columns to set) replace values by key,
-    the highest seq winning, with no transition rules; writes the bookings and one UPDATE audit row per
-    changed key, and returns booking_id, status, booking_date and changed."""
+    the highest seq winning, with no transition rules; writes the changed bookings and one UPDATE audit row per
+    changed key, and returns booking_id, status, booking_date and changed of all bookings."""
     t = Tables(spark, source)
-    updated = mt.update_rows(t.bookings, changes, "booking_id", "seq")
     target = target or run_dir(spark, "update_rows")
-    folder = write_snapshot(updated, target, "_updated")
-    sid = folder.rsplit("snapshot-", 1)[1]
-    done = spark.read.parquet(f"{folder}/_updated.parquet")
-    write_snapshots({"bookings": done.drop("changed"),
-                     "audit_logs": t.audit_logs.unionByName(update_audit(done, t.audit_logs, now))}, target, sid)
+    updated = mt.update_rows(t.bookings, changes, "booking_id", "seq").where("changed").drop("changed")
+    folder = write_snapshot(Changes(updated), target, "bookings", base=source)
+    after, edited = read_snapshot(spark, folder, "bookings"), changes.select("booking_id").distinct()
+    done = after.join(edited.withColumn("changed", F.lit(True)), "booking_id", "left").withColumn(
+        "changed", F.coalesce("changed", F.lit(False)))
+    write_snapshot(Changes(update_audit(done, t.audit_logs, now), only_new=True), target, "audit_logs",
+                   folder.rsplit("snapshot-", 1)[1], base=source)
     return done.select("booking_id", "status", "booking_date", "changed")
 
 
@@ -212,11 +214,11 @@ def update_audit(updated: DataFrame, audit_logs: DataFrame, now: datetime = NOW)
 def delete_rows(spark: SparkSession, source: str, keys: DataFrame, now: datetime = NOW,
                 target: str | None = None) -> DataFrame:
     """Delete the packages named in ``keys`` (a package_id column) unless schedules still reference them;
-    write the packages left and one DELETE audit row per deleted key."""
+    write which packages are gone and one DELETE audit row per deleted key."""
     t = Tables(spark, source)
     outcome = mt.delete_rows(t.packages, keys, "package_id", [(t.schedules, "package_id")])
     target = target or run_dir(spark, "delete_rows")
-    folder = write_snapshot(outcome, target, "delete_outcomes")
+    folder = write_snapshot(outcome, target, "delete_outcomes", base=source)
     sid = folder.rsplit("snapshot-", 1)[1]
     done = spark.read.parquet(f"{folder}/delete_outcomes.parquet")
     last = t.audit_logs.select(F.coalesce(F.max("log_id"), F.lit(0))).scalar()
@@ -224,8 +226,8 @@ def delete_rows(spark: SparkSession, source: str, keys: DataFrame, now: datetime
     audit = audit_rows(deleted, last, F.lit("TourPackages"), F.lit("DELETE"),
                        F.concat(F.lit("PackageID="), F.col("package_id").cast("string")), F.lit(None),
                        F.lit("employee"), F.lit(now).cast("timestamp_ntz")).drop("seq")
-    write_snapshots({"packages": mt.apply_deletes(t.packages, done, "package_id"),
-                     "audit_logs": t.audit_logs.unionByName(audit)}, target, sid)
+    write_snapshots({"packages": Changes(t.packages.limit(0), gone=done.where("deleted")),
+                     "audit_logs": Changes(audit, only_new=True)}, target, sid, base=source)
     return done
 
 

@@ -4,6 +4,10 @@ A *source* is a folder holding one Parquet dataset per table, named
 ``<table>.parquet`` (a file or a folder of part files).  Scans always use the
 declared schema, so no footer is read to infer types and a file whose types
 drift fails loudly instead of changing a report.
+
+Jobs write to new *snapshot* folders. A snapshot that names an earlier source as its base
+holds only the tables that differ from it, and of these only the changed rows where the job
+gives :class:`Changes`; it is read like any other source.
 """
 
 from __future__ import annotations
@@ -11,10 +15,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tourspark.sources.layers import GONE, Changes, Layer, newest, present, taken_over
 from tourspark.sources.schemas import SPECS
 
 
@@ -31,16 +39,102 @@ def table_path(source: str, name: str) -> str:
     return f"{source.rstrip('/')}/{name}.parquet"
 
 
+@dataclass(frozen=True)
+class StoredLayer:
+    """A change set on storage: the commit that wrote it and the folder of the state it builds on."""
+
+    path: str
+    folder: str
+    commit: int
+    base: str
+    only_new: bool
+
+
+def _file(spark: SparkSession, path: str):
+    """The file system of a path and the path itself, as Hadoop objects."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def _read_note(spark: SparkSession, path: str) -> list[str] | None:
+    fs, file = _file(spark, path)
+    if not fs.exists(file):
+        return None
+    stream = fs.open(file)
+    try:
+        return stream.readUTF().split("\n")
+    finally:
+        stream.close()
+
+
+def _write_note(spark: SparkSession, path: str, *lines: object) -> None:
+    """A small file of lines; one that is there already says the same and stays."""
+    fs, file = _file(spark, path)
+    if not fs.exists(file):
+        stream = fs.create(file, False)
+        stream.writeUTF("\n".join(map(str, lines)))
+        stream.close()
+
+
+def _stored(spark: SparkSession, source: str, name: str) -> tuple[list[StoredLayer], str]:
+    """The change sets of a table, newest first, and the folder of the full copy below them.
+
+    A snapshot without the table takes it from its base. One that a stopped job left without
+    a complete copy has none, rather than the older one of its base.
+    """
+    layers, folder = [], source.rstrip("/")
+    while True:
+        note = _read_note(spark, f"{folder}/_{name}.layer")
+        if note:
+            path, _ = _attempts(spark, folder, f"{name}.changes")
+            if path is None:
+                raise MissingTableError(name, folder)
+            layers.append(StoredLayer(path, folder, int(note[0]), note[1], note[2] == "only_new"))
+            folder = note[1]
+            continue
+        base = _read_note(spark, f"{folder}/_base")
+        if base is None or _file_exists(spark, table_path(folder, name)):
+            return layers, folder
+        folder = base[0]
+
+
+def _file_exists(spark: SparkSession, path: str) -> bool:
+    fs, file = _file(spark, path)
+    return fs.exists(file)
+
+
+def _layer_rows(spark: SparkSession, layer: StoredLayer, schema: T.StructType) -> Layer:
+    marked = T.StructType([f for f in schema.fields if f.name != GONE] + [T.StructField(GONE, T.BooleanType())])
+    return Layer(spark.read.schema(marked).parquet(layer.path), layer.commit, layer.only_new)
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Scan one table with its declared schema; unknown names and missing files raise MissingTableError."""
+    layers, folder = _stored(spark, source, name)
     spec = SPECS.get(name)
     reader = spark.read if spec is None else spark.read.schema(spec.schema)
+    path = (_attempts(spark, folder, name)[0] if folder != source.rstrip("/") else None) or table_path(folder, name)
     try:
-        return reader.parquet(table_path(source, name))
+        full = reader.parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             raise MissingTableError(name, source) from None
         raise
+    return _on_top(spark, full, layers, name) if layers else full
+
+
+def _on_top(spark: SparkSession, full: DataFrame, layers: list[StoredLayer], name: str) -> DataFrame:
+    stored = [_layer_rows(spark, layer, full.schema) for layer in layers]
+    return present([*stored, Layer(full.withColumn(GONE, F.lit(False)), 0)], SPECS[name].key)
+
+
+def changed_rows(spark: SparkSession, source: str, name: str, schema: T.StructType) -> DataFrame | None:
+    """The newest row of every key that any commit changed or removed, marked by ``_gone``; None before the first commit.
+
+    ``schema`` may name columns that the jobs wrote beside those of the table. The full copy isn't read.
+    """
+    layers, _ = _stored(spark, source, name)
+    return newest([_layer_rows(spark, layer, schema) for layer in layers], SPECS[name].key) if layers else None
 
 
 class Tables:
@@ -62,15 +156,53 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    def replace(self, **frames: DataFrame) -> "Tables":
-        """A view of the same source with some tables replaced by new states."""
+    def replace(self, **frames: DataFrame | Changes) -> "Tables":
+        """A view of the same source with some tables replaced by new states, or changed."""
         merged = dict(self._frames)
-        merged.update(frames)
+        merged.update({name: new.on(self[name], SPECS[name].key) if isinstance(new, Changes) else new
+                       for name, new in frames.items()})
         return Tables(self.spark, self.source, **merged)
 
 
-def write_snapshot(df: DataFrame, target_root: str, name: str, snapshot_id: str | None = None,
-                   sort_by: list[str] | None = None) -> str:
+def _changes_to_write(spark: SparkSession, folder: str, base: str, name: str, changes: Changes) -> DataFrame:
+    """The rows of a new change set of a table over ``base``, after noting in ``folder`` what they build on."""
+    key, (layers, full) = SPECS[name].key, _stored(spark, base, name)
+    commit = layers[0].commit + 1 if layers else 1
+    joined = [layer for layer in layers if layer.commit > taken_over(commit)]
+    rows, only_new = changes.marked(key), changes.only_new and all(layer.only_new for layer in joined)
+    if joined:
+        rows = newest([Layer(rows, commit, changes.only_new), *[_layer_rows(spark, layer, rows.schema) for layer in joined]], key)
+    below = layers[len(joined)].folder if len(joined) < len(layers) else full
+    _write_note(spark, f"{folder}/_{name}.layer", commit, _qualified(spark, below), "only_new" if only_new else "changed")
+    # A few changed rows of a large table would else leave a file per task.
+    return rows.hint("rebalance")
+
+
+def _qualified(spark: SparkSession, folder: str) -> str:
+    fs, path = _file(spark, folder)
+    return fs.makeQualified(path).toString()
+
+
+def _continue(spark: SparkSession, folder: str, base: str | None) -> None:
+    """Note the source that a snapshot continues."""
+    if base is not None:
+        _write_note(spark, f"{folder}/_base", _qualified(spark, base))
+
+
+def _write(spark: SparkSession, folder: str, name: str, content: DataFrame | Changes, base: str | None,
+           sort_by: list[str] | None = None, path: str | None = None) -> None:
+    """Write a table, or what changes in it over ``base``, into a snapshot folder."""
+    _continue(spark, folder, base)
+    if isinstance(content, Changes):
+        content, sort_by = _changes_to_write(spark, folder, base, name, content), [SPECS[name].key]
+        path = path or table_path(folder, f"{name}.changes")
+    if sort_by:
+        content = content.sortWithinPartitions(*sort_by)
+    content.write.mode("errorifexists").parquet(path or table_path(folder, name))
+
+
+def write_snapshot(df: DataFrame | Changes, target_root: str, name: str, snapshot_id: str | None = None,
+                   sort_by: list[str] | None = None, base: str | None = None) -> str:
     """Write ``df`` as table ``name`` of a brand-new snapshot folder and return that folder.
 
     The data goes to ``<target_root>/snapshot-<id>/<name>.parquet``; a snapshot is
@@ -81,12 +213,14 @@ def write_snapshot(df: DataFrame, target_root: str, name: str, snapshot_id: str
 
     ``sort_by`` sorts rows within each file (no shuffle), so Parquet min/max
     statistics let key lookups skip most row groups.
+
+    ``base`` is the source that the snapshot continues: tables that aren't written are read from
+    there, and of a table given as :class:`Changes` only these are written.
     """
     snapshot_id = snapshot_id or uuid.uuid4().hex
     folder = f"{target_root.rstrip('/')}/snapshot-{snapshot_id}"
-    if sort_by:
-        df = df.sortWithinPartitions(*sort_by)
-    df.write.mode("errorifexists").parquet(table_path(folder, name))
+    spark = (df.rows if isinstance(df, Changes) else df).sparkSession
+    _write(spark, folder, name, df, base, sort_by)
     return folder
 
 
@@ -107,17 +241,19 @@ def concurrently(calls: list[Callable[[], object]], parallel: int = PARALLEL_WRI
         return [f.result() for f in futures]
 
 
-def write_snapshots(tables: dict[str, DataFrame], target_root: str, snapshot_id: str | None = None,
-                    sort_by: dict[str, list[str]] | None = None) -> str:
+def write_snapshots(tables: dict[str, DataFrame | Changes], target_root: str, snapshot_id: str | None = None,
+                    sort_by: dict[str, list[str]] | None = None, base: str | None = None) -> str:
     """Write tables that do not read each other's output into one snapshot, as concurrent jobs.
 
     Returns the snapshot folder, as :func:`write_snapshot` does.
     """
     snapshot_id = snapshot_id or uuid.uuid4().hex
-    order = sort_by or {}
-    concurrently([lambda df=df, name=name: write_snapshot(df, target_root, name, snapshot_id, order.get(name))
+    folder, order = f"{target_root.rstrip('/')}/snapshot-{snapshot_id}", sort_by or {}
+    for content in list(tables.values())[:1]:
+        _continue((content.rows if isinstance(content, Changes) else content).sparkSession, folder, base)
+    concurrently([lambda df=df, name=name: write_snapshot(df, target_root, name, snapshot_id, order.get(name), base)
                   for name, df in tables.items()])
-    return f"{target_root.rstrip('/')}/snapshot-{snapshot_id}"
+    return folder
 
 
 def _attempts(spark: SparkSession, folder: str, name: str) -> tuple[str | None, str]:
@@ -125,20 +261,21 @@ def _attempts(spark: SparkSession, folder: str, name: str) -> tuple[str | None,
 
     Spark leaves the ``_SUCCESS`` marker once all tasks have committed; what a stopped write left has none.
     """
-    jvm = spark.sparkContext._jvm
-    fs = jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     attempt = 0
     while True:
         path = table_path(folder, f"{name}.retry{attempt}" if attempt else name)
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")):
+        if _file_exists(spark, f"{path}/_SUCCESS"):
             return path, path
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(path)):
+        if not _file_exists(spark, path):
             return None, path
         attempt += 1
 
 
 def read_snapshot(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a completely written table of a snapshot."""
+    """Read a completely written table of a snapshot, or one that it takes from its base."""
+    layers, below = _stored(spark, folder, name)
+    if below != folder.rstrip("/"):
+        return read_table(spark, folder, name)
     path, _ = _attempts(spark, folder, name)
     if path is None:
         raise MissingTableError(name, folder)
@@ -153,22 +290,27 @@ class ResumableSnapshot:
     A table is finished once its write has committed.  :meth:`write` skips finished tables, so a job
     that is started again over the same folder does only what was missing.  What a stopped
     write left is neither read nor removed: the next attempt writes beside it.  ``on_written``
-    is called with the name of each table written, for example to log progress.
+    is called with the name of each table written, for example to log progress.  ``base`` is the source
+    that the snapshot continues, as in :func:`write_snapshot`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, on_written: Callable[[str], None] | None = None):
+    def __init__(self, spark: SparkSession, folder: str, on_written: Callable[[str], None] | None = None,
+                 base: str | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.on_written = on_written
+        self.base = base
 
-    def write(self, **tables: DataFrame) -> None:
+    def write(self, **tables: DataFrame | Changes) -> None:
         """Write those of ``tables`` that are not finished yet, side by side."""
-        def put(name: str, df: DataFrame, path: str) -> None:
-            df.write.mode("errorifexists").parquet(path)
+        def put(name: str, content: DataFrame | Changes, path: str) -> None:
+            _write(self.spark, self.folder, name, content, self.base, path=path)
             if self.on_written:
                 self.on_written(name)
 
-        found = {name: _attempts(self.spark, self.folder, name) for name in tables}
+        _continue(self.spark, self.folder, self.base)
+        found = {name: _attempts(self.spark, self.folder, f"{name}.changes" if isinstance(content, Changes) else name)
+                 for name, content in tables.items()}
         concurrently([lambda name=name, path=path: put(name, tables[name], path)
                       for name, (done, path) in found.items() if done is None])
 
@@ -181,7 +323,6 @@ def table_inventory(spark: SparkSession, source: str, names: list[str]) -> DataF
 
     Row counts come from Parquet footers; each table contributes one aggregate row.
     """
-    from pyspark.sql import functions as F
     parts = []
     for name in names:
         stored = spark.read.parquet(table_path(source, name))
