@@ -1,11 +1,13 @@
 """Intake jobs: admission against a sequential model, chunking invariance, resume, and reference SQL."""
 
+import random
 import uuid
 
 import pytest
 
 from tests.conftest import assert_same, duck_views, sf_dir
 from tourspark.operators import intake as ik
+from tourspark.operators.fold import stock_fold
 from tourspark.plans import intake as jobs
 from tourspark.session import shared_dir
 from tourspark.sources.tables import Tables
@@ -101,24 +103,28 @@ def test_matches_reference_sql(spark, sf, job, sql):
     assert_same(job(spark, folder), duck_views(folder), sql)
 
 
-def test_vector_step_agrees_with_scalar_step():
-    import numpy as np
-    from hypothesis import given, strategies as st
+def test_admission_runs_without_python_steps(spark):
+    t = Tables(spark, sf_dir("sf0.001"))
+    admitted = ik.admit_bookings(t.booking_requests, t.bookings, t.schedules, t.customers)
+    plan = admitted._jdf.queryExecution().executedPlan().toString()
+    assert "InPandas" not in plan and "ArrowEvalPython" not in plan
 
-    @given(st.lists(st.tuples(st.integers(-3, 12), st.booleans()), max_size=30), st.integers(-5, 20))
-    def check(events, x0):
-        states = np.arange(min(x0, 0), max(x0, 0) + 40, dtype=np.int64)
-        for party, known in events:
-            e = {"party": party, "known_customer": known}
-            want = np.array([ik.admission_step(int(s), e, {})[0] for s in states])
-            states = ik.admission_step_many(states, e, {})
-            assert (states == want).all()
-    check()
 
+def test_stock_is_shared_out_in_order_across_chunks(spark):
+    r = random.Random(8)
+    asked = [(key, seq, r.choice([None, -3, 0, 1, 2, 3, 5, 8])) for seq in range(240) for key in [r.choice([1, 1, 2, 3])]]
+    stocks = {1: 60, 2: -4, 3: 0}
+    want, left = {}, dict(stocks)
+    for key, seq, amount in asked:
+        want[seq] = left[key]
+        left[key] -= amount if amount is not None and amount <= left[key] else 0
+    events = spark.createDataFrame(asked, "k long, seq long, amount int")
+    init = spark.createDataFrame(list(stocks.items()), "k long, state0 long")
+    for width in (7, 1000):
+        assert {x.seq: x.state_before for x in stock_fold(events, init, "k", "seq", "amount", width).collect()} == want
 
-def test_chunks_tabulate_no_more_seats_than_they_ask_for(spark):
-    """A schedule with a billion free seats and large negative parties is summarised by its chunks' demand."""
-    assert list(ik.entry_seats({"lo": 0, "hi": 10 ** 9}, [{"party": 2}, {"party": -50}, {"party": None}])) == [0, 1, 2]
+
+def test_a_very_large_stock_is_no_more_work(spark):
     sched = spark.createDataFrame([(1, 10 ** 9)], "schedule_id long, total_seats int")
     book = spark.createDataFrame([], "booking_id long, schedule_id long, num_adults int, num_children int, status string")
     cust = spark.createDataFrame([(7,)], "customer_id long")

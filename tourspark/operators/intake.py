@@ -9,14 +9,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tourspark.functions.columns import (is_blank, is_cancelled, norm_email, party_size, rounded_total,
                                          strip_ws)
-from tourspark.operators.fold import DEFAULT_CHUNK_WIDTH, chunked_fold, state_range
+from tourspark.operators.fold import CHUNK_WIDTH, stock_fold
 from tourspark.operators.ranking import seq_rank
 
 # Seats of a schedule created for a guest's travel date.
@@ -24,31 +22,8 @@ NEW_SCHEDULE_SEATS = 40
 NEW_CUSTOMER_NATIONALITY = "Thai"
 
 
-def admission_step(free: int, e: dict, ctx: dict):
-    party = e["party"]
-    if party is None or party > free:
-        return free, ("no_seats", free)
-    if not e["known_customer"]:
-        return free, ("unknown_customer", free)
-    return free - party, ("accepted", free)
-
-
-def admission_step_many(free, e: dict, ctx: dict):
-    """``admission_step`` over an array of candidate free-seat values at once."""
-    party = e["party"]
-    if party is None or not e["known_customer"]:
-        return free
-    return np.where(party <= free, free - party, free)
-
-
-def entry_seats(ctx: dict, events: list[dict]):
-    """Free-seat values to tabulate for a chunk: with as many seats as its requests ask for, all of them fit."""
-    demand = sum(max(e["party"] or 0, 0) for e in events)
-    return state_range(ctx["lo"], min(ctx["hi"], max(ctx["lo"], demand)))
-
-
 def admit_bookings(requests: DataFrame, bookings: DataFrame, schedules: DataFrame, customers: DataFrame,
-                   width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+                   width: int = CHUNK_WIDTH) -> DataFrame:
     """Admission outcome per request: seq, schedule_id, customer_id, party, free_before, outcome.
 
     free seats = total_seats - seats of non-cancelled bookings - parties accepted
@@ -61,23 +36,17 @@ def admit_bookings(requests: DataFrame, bookings: DataFrame, schedules: DataFram
              .join(req.select("schedule_id").distinct(), "schedule_id", "left_semi")
              .join(booked, "schedule_id", "left")
              .withColumn("state0", (F.col("total_seats") - F.coalesce(F.col("_booked"), F.lit(0))).cast("long")))
-    # Reachable free-seat values: accepted positive parties never go below zero, accepted
-    # negative parties add seats, so states lie in [min(x0, 0), max(x0, 0) + negative total].
-    negatives = (req.where(F.col("party") < 0).groupBy("schedule_id")
-                 .agg(F.sum(-F.col("party")).cast("long").alias("_neg")))
-    init = (sched.join(negatives, "schedule_id", "left")
-            .select("schedule_id", "state0", F.least(F.col("state0"), F.lit(0)).alias("lo"),
-                    (F.greatest(F.col("state0"), F.lit(0)) + F.coalesce(F.col("_neg"), F.lit(0))).alias("hi")))
     known_customers = customers.select("customer_id", F.lit(True).alias("known_customer")).dropDuplicates(["customer_id"])
     events = (req.join(sched.select("schedule_id"), "schedule_id", "left_semi")
               .join(known_customers, "customer_id", "left")
               .select("schedule_id", "seq", "customer_id", "party",
                       F.coalesce(F.col("known_customer"), F.lit(False)).alias("known_customer")))
-    folded = chunked_fold(events, init, "schedule_id", "seq", ["customer_id", "party", "known_customer"],
-                          admission_step, entry_seats,
-                          [T.StructField("outcome", T.StringType()), T.StructField("free_before", T.LongType())],
-                          init_cols=["lo", "hi"], width=width, step_many=admission_step_many)
-    known = folded.select("seq", "schedule_id", "customer_id", "party", "free_before", "outcome")
+    # Unknown customers take no seats, whatever is free.
+    asked = events.withColumn("_seats", F.when(F.col("known_customer"), F.col("party").cast("long")))
+    outcome = (F.when(F.col("party").isNull() | (F.col("party") > F.col("state_before")), F.lit("no_seats"))
+               .when(~F.col("known_customer"), F.lit("unknown_customer")).otherwise(F.lit("accepted")))
+    known = stock_fold(asked, sched.select("schedule_id", "state0"), "schedule_id", "seq", "_seats", width).select(
+        "seq", "schedule_id", "customer_id", "party", F.col("state_before").alias("free_before"), outcome.alias("outcome"))
     unknown = (req.join(sched.select("schedule_id"), "schedule_id", "left_anti")
                .select("seq", "schedule_id", "customer_id", "party", F.lit(None).cast("long").alias("free_before"),
                        F.lit("unknown_schedule").alias("outcome")))

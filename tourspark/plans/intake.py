@@ -17,7 +17,7 @@ from tourspark.functions.columns import canonical_status
 from tourspark.operators import intake as ik
 from tourspark.operators import lifecycle as lc
 from tourspark.operators.audit import audit_rows
-from tourspark.operators.fold import DEFAULT_CHUNK_WIDTH
+from tourspark.operators.fold import CHUNK_WIDTH
 from tourspark.plans import NOW
 from tourspark.session import run_dir
 from tourspark.sources.layers import Changes
@@ -64,7 +64,7 @@ def _member_requests(t: Tables, snap: ResumableSnapshot, now: datetime, width: i
 
 
 def member_booking_intake(spark: SparkSession, source: str, now: datetime = NOW, target: str | None = None,
-                          resume_from: str | None = None, width: int = DEFAULT_CHUNK_WIDTH,
+                          resume_from: str | None = None, width: int = CHUNK_WIDTH,
                           folder: str | None = None) -> DataFrame:
     """Admit member requests in seq order; add Pending bookings and INSERT audit rows; report outcomes.
 
@@ -177,7 +177,7 @@ def guest_checkout_intake(spark: SparkSession, source: str, now: datetime = NOW,
 
 
 def daily_booking_run(spark: SparkSession, source: str, now: datetime = NOW, target: str | None = None,
-                      folder: str | None = None, width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+                      folder: str | None = None, width: int = CHUNK_WIDTH) -> DataFrame:
     """One booking day: sign-ups, guest checkouts, member requests, then lifecycle commands.
 
     Each stage sees the tables as the one before left them, so a request or command may name a customer,
