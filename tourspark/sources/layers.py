@@ -34,7 +34,8 @@ class Layer:
 class Changes:
     """What a job changes in a table.
 
-    ``rows`` take the place of all stored rows with their keys; ``gone`` holds the keys of rows to remove.
+    ``rows`` take the place of all stored rows with their keys; ``gone`` holds the keys of rows to remove.  A
+    column ``_gone`` in ``rows`` may mark keys to remove as well.
     With ``only_new`` no row has a key that is stored already, so readers need not look for older ones.
     """
 
@@ -43,7 +44,7 @@ class Changes:
     only_new: bool = False
 
     def marked(self, key: str) -> DataFrame:
-        rows = self.rows.withColumn(GONE, F.lit(False))
+        rows = self.rows if GONE in self.rows.columns else self.rows.withColumn(GONE, F.lit(False))
         if self.gone is None:
             return rows
         return rows.unionByName(self.gone.select(key).distinct().withColumn(GONE, F.lit(True)), allowMissingColumns=True)

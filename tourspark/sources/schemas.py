@@ -139,6 +139,12 @@ SPECS: dict[str, TableSpec] = {
         _schema(("seq", L), ("ts", TS), ("employee_id", L), ("operation", S), ("booking_id", L), ("customer_id", L),
                 ("schedule_id", L), ("num_adults", S), ("num_children", S), ("status", S)),
         key="seq", not_null=("seq", "ts", "employee_id", "operation")),
+    # The change feed of bookings: each row holds a booking as it is after the change.
+    "booking_changes": TableSpec(
+        "booking_changes",
+        _schema(("change_id", L), ("ts", TS), ("deleted", B), ("booking_id", L), ("customer_id", L), ("schedule_id", L),
+                ("num_adults", I), ("num_children", I), ("booking_date", TS), ("status", S)),
+        key="change_id", not_null=("change_id", "ts", "deleted", "booking_id")),
     "booking_extras": TableSpec(
         "booking_extras",
         _schema(("booking_id", L), ("time_slot", S), ("accommodation", S), ("guide_name", S)),

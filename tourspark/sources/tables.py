@@ -86,7 +86,8 @@ def _stored(spark: SparkSession, source: str, name: str) -> tuple[list[StoredLay
     while True:
         note = _read_note(spark, f"{folder}/_{name}.layer")
         if note:
-            path, _ = _attempts(spark, folder, f"{name}.changes")
+            # A note that names the rows was written after them.
+            path = note[3] if len(note) > 3 else _attempts(spark, folder, f"{name}.changes")[0]
             if path is None:
                 raise MissingTableError(name, folder)
             layers.append(StoredLayer(path, folder, int(note[0]), note[1], note[2] == "only_new"))
@@ -256,6 +257,42 @@ def write_snapshots(tables: dict[str, DataFrame | Changes], target_root: str, sn
     return folder
 
 
+def write_commits(rows: DataFrame, target_root: str, name: str, commits: list[str], base: str) -> list[str]:
+    """Write many commits of a table in one pass, as if each had been written on its own; returns their snapshot folders.
+
+    ``rows`` holds one row per key and commit that changes it: the columns of the table, ``_gone``, and
+    ``_commit``, the place in ``commits`` from 1.  A commit is there once its note is, which comes after all rows.
+    """
+    spark, key = rows.sparkSession, SPECS[name].key
+    layers, full = _stored(spark, base, name)
+    first = layers[0].commit if layers else 0
+    last = first + len(commits)
+    lowest = min((taken_over(c) for c in range(first + 1, last + 1)), default=first)
+    schema = T.StructType([f for f in rows.schema.fields if f.name != "_commit"])
+    all_rows = rows.withColumn("_commit", F.col("_commit") + first)
+    for layer in layers:
+        if layer.commit > lowest:
+            all_rows = all_rows.unionByName(_layer_rows(spark, layer, schema).rows.withColumn("_commit", F.lit(layer.commit)))
+    # Every later commit whose change set takes this one over gets a copy.
+    sets = F.filter(F.sequence(F.greatest(F.col("_commit"), F.lit(first + 1)), F.lit(last)),
+                    lambda c: c.bitwiseAND(c - 1) < F.col("_commit"))
+    cols = [f.name for f in schema.fields if f.name != key]
+    written = (all_rows.withColumn("_set", F.explode(sets)).groupBy("_set", key)
+               .agg(F.max_by(F.struct(*cols), "_commit").alias("_row")).select("_set", key, *[F.col(f"_row.{c}").alias(c) for c in cols]))
+    path = f"{target_root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    written.hint("rebalance", "_set").sortWithinPartitions("_set", key).write.partitionBy("_set").parquet(path)
+    folders = {0: full, **{layer.commit: layer.folder for layer in layers}}
+    for number, commit in enumerate(commits, first + 1):
+        folder = folders[number] = f"{target_root.rstrip('/')}/snapshot-{commit}"
+        below = folders[max(c for c in folders if c <= taken_over(number))]
+        if _file_exists(spark, f"{path}/_set={number}"):
+            _continue(spark, folder, base)
+            _write_note(spark, f"{folder}/_{name}.layer", number, _qualified(spark, below), "changed", _qualified(spark, f"{path}/_set={number}"))
+        else:  # nothing changed
+            _continue(spark, folder, folders[number - 1] if number > first + 1 else base)
+    return [folders[number] for number in range(first + 1, last + 1)]
+
+
 def _attempts(spark: SparkSession, folder: str, name: str) -> tuple[str | None, str]:
     """Where the completed copy of a snapshot's table lies (None if there is none), and where the next attempt may write.
 
