@@ -30,3 +30,9 @@ def test_changes_of_later_runs_build_on_earlier_ones(spark, tmp_path):
             read_table(spark, whole[max(commits)], "bookings"))
     one = read_table(spark, source, "bookings").where("booking_id = 7")
     assert "EqualTo(booking_id,7)" in one._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_violation_changes_match_reference_sql(spark, sf):
+    folder = sf_dir(sf)
+    assert_same(jobs.violation_changes(spark, folder), duck_views(folder), jobs.VIOLATION_CHANGES_SQL)

@@ -7,9 +7,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import rows_of_spark, sf_dir
+from tests.conftest import assert_same, duck_views, rows_of_spark, sf_dir
 from tourspark.operators import audit, intake, lifecycle, reports
-from tourspark.plans import streams
+from tourspark.plans import live, streams
 from tourspark.sources.tables import Tables
 
 TABLES = ["customers", "employees", "guides", "packages", "schedules", "bookings", "payments", "audit_logs",
@@ -81,10 +81,10 @@ def test_lifecycle_stream_equals_replay_and_survives_restart(spark, split_source
     os.makedirs(os.path.join(partial, "commands.parquet"))
     for f in files[:2]:
         os.link(os.path.join(part_dir, f), os.path.join(partial, "commands.parquet", f))
-    streams.stream_booking_lifecycle(spark, partial, run=run, max_files_per_trigger=1).count()
+    live.stream_booking_lifecycle(spark, partial, run=run, max_files_per_trigger=1).count()
     for f in files[2:]:
         os.link(os.path.join(part_dir, f), os.path.join(partial, "commands.parquet", f))
-    got = streams.stream_booking_lifecycle(spark, partial, run=run, max_files_per_trigger=1)
+    got = live.stream_booking_lifecycle(spark, partial, run=run, max_files_per_trigger=1)
     replay = lifecycle.replay(t.commands, t.bookings).where(F.col("status_after").isNotNull())
     want = (replay.groupBy("booking_id")
             .agg(F.max_by("status_after", "seq").alias("status"), F.max("seq").alias("last_seq"),
@@ -92,6 +92,20 @@ def test_lifecycle_stream_equals_replay_and_survives_restart(spark, split_source
     _same(got, want, ["booking_id", "status", "last_seq", "applied"])
 
 
+def test_live_revenue_follows_edits_cancellations_and_restarts(spark, tmp_path):
+    folder = sf_dir("sf0.001")
+    source, run = str(tmp_path / "source"), str(tmp_path / "run")
+    os.makedirs(source)
+    for name in ("bookings", "schedules", "packages"):
+        os.symlink(f"{folder}/{name}.parquet", f"{source}/{name}.parquet")
+    feed = Tables(spark, folder).booking_changes
+    # Later changes first, so that some arrive after newer ones of their booking; then the rest after a restart.
+    for part in (feed.where("change_id % 3 = 2").repartition(2), feed.where("change_id % 3 < 2").repartition(2)):
+        part.write.mode("append").parquet(f"{source}/booking_changes.parquet")
+        got = live.live_package_revenue(spark, source, run=run, max_files_per_trigger=1)
+    assert_same(got, duck_views(folder), live.LIVE_PACKAGE_REVENUE_SQL)
+
+
 def test_admission_stream_equals_batch(spark, split_source):
     t = Tables(spark, split_source)
     got = streams.stream_booking_admission(spark, split_source, max_files_per_trigger=1)

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tourspark.functions.columns import status_in
 from tourspark.session import run_dir
 from tourspark.sources.layers import GONE
-from tourspark.sources.schemas import SPECS
-from tourspark.sources.tables import changed_rows, read_table, write_commits
+from tourspark.sources.schemas import BOOKING_STATUSES, SPECS
+from tourspark.sources.tables import Tables, changed_rows, read_table, write_commits
 
 BOOKING = SPECS["bookings"].schema
 BOOKING_VALUES = [f.name for f in BOOKING.fields if f.name != "booking_id"]
@@ -67,3 +68,60 @@ UNION ALL
 SELECT state, b.* FROM bookings b, (VALUES ('march'), ('latest')) s(state)
 WHERE NOT EXISTS (SELECT 1 FROM merged m WHERE m.state = s.state AND m.c.booking_id = b.booking_id)
 """
+
+
+def violation_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Rule violations that the change feed of bookings brings in (``new``) or ends: table_name, key_value, rule, change.
+
+    Only changed bookings are checked, as stored and as they end up, and the payments of those that appear or go.
+    """
+    t = Tables(spark, source)
+    last = t.booking_changes.groupBy("booking_id").agg(
+        F.max_by(F.struct("customer_id", "schedule_id", "num_adults", "status", "deleted"), "change_id").alias("now")).select("booking_id", "now.*")
+    stored = t.bookings.join(last.select("booking_id"), "booking_id", "left_semi")
+    checked = [c for c in last.columns if c != "deleted"]
+    both = stored.select(*checked, F.lit(False).alias("after")).unionByName(
+        last.where(~F.col("deleted")).select(*checked, F.lit(True).alias("after")))
+    for table, key in (("customers", "customer_id"), ("schedules", "schedule_id")):
+        known = t[table].select(key).distinct().withColumn(f"_{key}", F.lit(True))
+        both = both.join(known, key, "left")
+    missing = lambda key: F.col(key).isNotNull() & F.col(f"_{key}").isNull()
+    rules = F.array(F.when(missing("customer_id") | missing("schedule_id"), "fk"),
+                    F.when(~status_in("status", *BOOKING_STATUSES), "status_check"), F.when(F.col("num_adults") < 1, "party_warning"))
+    broken = (both.select("booking_id", "after", F.explode(F.array_compact(rules)).alias("rule")).groupBy("booking_id", "rule")
+              .agg(F.min("after").alias("only_after"), F.max("after").alias("also_after"))
+              .where(F.col("only_after") == F.col("also_after")))
+    appeared = (last.join(stored.select("booking_id").distinct().withColumn("_stored", F.lit(True)), "booking_id", "left")
+                .where(F.col("_stored").isNull() != F.col("deleted")).select("booking_id", (~F.col("deleted")).alias("there")))
+    payments = t.payments.join(appeared, "booking_id").select(
+        F.lit("payments").alias("table_name"), F.col("payment_id").cast("string").alias("key_value"), F.lit("fk").alias("rule"),
+        F.when(F.col("there"), "ended").otherwise("new").alias("change"))
+    return broken.select(F.lit("bookings").alias("table_name"), F.col("booking_id").cast("string").alias("key_value"), "rule",
+                         F.when(F.col("only_after"), "new").otherwise("ended").alias("change")).unionByName(payments).distinct()
+
+
+VIOLATION_CHANGES_SQL = """
+WITH last AS (SELECT arg_max(c, c.change_id) AS c FROM booking_changes c GROUP BY c.booking_id),
+after AS (
+  SELECT c.booking_id, c.customer_id, c.schedule_id, c.num_adults, c.status FROM last WHERE NOT c.deleted
+  UNION ALL
+  SELECT booking_id, customer_id, schedule_id, num_adults, status FROM bookings
+  WHERE booking_id NOT IN (SELECT c.booking_id FROM last)),
+states AS (
+  SELECT false AS changed, booking_id, customer_id, schedule_id, num_adults, status FROM bookings
+  UNION ALL SELECT true, * FROM after),
+broken AS (
+  SELECT changed, 'bookings' AS table_name, CAST(booking_id AS VARCHAR) AS key_value, 'fk' AS rule FROM states
+  WHERE customer_id NOT IN (SELECT customer_id FROM customers) OR schedule_id NOT IN (SELECT schedule_id FROM schedules)
+  UNION
+  SELECT changed, 'bookings', CAST(booking_id AS VARCHAR), 'status_check' FROM states
+  WHERE lower(rtrim(status)) NOT IN ('pending', 'pendingreview', 'approved', 'confirmed', 'cancelled', 'paylater')
+  UNION
+  SELECT changed, 'bookings', CAST(booking_id AS VARCHAR), 'party_warning' FROM states WHERE num_adults < 1
+  UNION
+  SELECT false, 'payments', CAST(payment_id AS VARCHAR), 'fk' FROM payments WHERE booking_id NOT IN (SELECT booking_id FROM bookings)
+  UNION
+  SELECT true, 'payments', CAST(payment_id AS VARCHAR), 'fk' FROM payments WHERE booking_id NOT IN (SELECT booking_id FROM after))
+SELECT table_name, key_value, rule, CASE WHEN bool_and(changed) THEN 'new' ELSE 'ended' END AS change
+FROM broken GROUP BY table_name, key_value, rule HAVING count(DISTINCT changed) = 1
+"""

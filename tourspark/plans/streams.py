@@ -15,11 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tourspark.functions.columns import (english_name, is_cancelled, norm_command, norm_email, party_total, rounded_total,
+from tourspark.functions.columns import (english_name, is_cancelled, norm_email, party_total, rounded_total,
                                          status_in)
-from tourspark.operators.access import is_guest, is_owner, is_staff
 from tourspark.operators.audit import with_actor_names
-from tourspark.operators.lifecycle import status_code, status_name
 from tourspark.operators.intake import (NEW_SCHEDULE_SEATS, admit_bookings, assign_ids, checkout_forms,
                                         normalize_registrations, registered_customers, return_date)
 from tourspark.plans import NOW
@@ -124,34 +122,6 @@ def stream_audit_trail(spark: SparkSession, source: str, run: str | None = None,
     return spark.read.schema(named.schema).parquet(f"{run}/sink")
 
 
-def stream_booking_lifecycle(spark: SparkSession, source: str, run: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Apply commands as they arrive, per booking, keeping status, last seq and applied count in state.
-
-    Writes one outcome row per command (including ``stale`` for redelivered or
-    out-of-order copies) and returns each commanded booking's final state.
-    """
-    run = run or run_dir(spark, "stream_booking_lifecycle")
-    use_rocksdb_state(spark)
-    book = _static_bucketed(spark, Tables(spark, source).bookings.select(
-        "booking_id", "customer_id", F.col("status").alias("stored_status"), status_code("status").alias("state0")),
-        run, "bookings", "booking_id")
-    cmds = stream_table(spark, source, "commands", max_files_per_trigger)
-    events = (cmds.withColumn("command", norm_command("command")).join(book, "booking_id", "left")
-              .select("seq", "booking_id", "command", is_owner().alias("owner"), is_staff().alias("staff"),
-                      is_guest().alias("guest"), "state0", F.col("customer_id").isNotNull().alias("known")))
-    outcomes = events.groupBy("booking_id").transformWithState(
-        st.LifecycleProcessor(), st.LIFECYCLE_OUT, "Append", "None")
-    run_append(outcomes, f"{run}/sink", f"{run}/checkpoint", f"lifecycle_{abs(hash(run))}")
-    out = spark.read.schema(outcomes.schema).parquet(f"{run}/sink")
-    handled = out.where(~F.col("outcome").isin("stale", "unknown_booking"))
-    return (handled.groupBy("booking_id")
-            .agg(F.max_by("status_code", "seq").alias("_code"), F.max("seq").alias("last_seq"),
-                 F.sum(F.when(F.col("outcome") == "applied", 1).otherwise(0)).cast("long").alias("applied"))
-            .join(book.select("booking_id", "stored_status"), "booking_id")
-            .select("booking_id", status_name("_code", "stored_status").alias("status"), "last_seq", "applied"))
-
-
 def _append_with_ids(spark: SparkSession, run: str, batch: DataFrame, batch_id: int, accepted, base: int,
                      id_col: str, rows_name: str, build) -> None:
     """Write a micro-batch's outcomes and its accepted rows with ids continuing the previous batches'."""

@@ -139,6 +139,16 @@ SPECS: dict[str, TableSpec] = {
         _schema(("seq", L), ("ts", TS), ("employee_id", L), ("operation", S), ("booking_id", L), ("customer_id", L),
                 ("schedule_id", L), ("num_adults", S), ("num_children", S), ("status", S)),
         key="seq", not_null=("seq", "ts", "employee_id", "operation")),
+    # What streams keep between micro-batches: the state of each commanded booking (``stored_status`` as it was
+    # written before any command), and the figures of each package.
+    "booking_states": TableSpec(
+        "booking_states",
+        _schema(("booking_id", L), ("customer_id", L), ("stored_status", S), ("state", I), ("last_seq", L), ("applied", L)),
+        key="booking_id"),
+    "package_figures": TableSpec(
+        "package_figures",
+        _schema(("package_id", L), ("tour_name", S), ("revenue", T.DecimalType(34, 3)), ("booking_count", L)),
+        key="package_id"),
     # The change feed of bookings: each row holds a booking as it is after the change.
     "booking_changes": TableSpec(
         "booking_changes",

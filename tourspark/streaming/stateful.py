@@ -7,7 +7,7 @@ State per key is a handful of numbers, and a key's rows per micro-batch are
 bounded by the trigger size, so a hot key never gathers more than one batch.
 
 Processors run under the row-based ``transformWithState``: most keys (a
-booking, an email) bring one or two rows per micro-batch, and building a pandas
+sign-up's email) bring one or two rows per micro-batch, and building a pandas
 frame per key would cost more than the step itself.
 """
 
@@ -19,52 +19,6 @@ from pyspark.sql import Row
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tourspark.operators.lifecycle import lifecycle_step
-
-# Outcome rows carry only what changes per command; the booking's stored status is joined back later.
-LIFECYCLE_OUT = "seq long, booking_id long, outcome string, status_code long"
-
-
-_LIFECYCLE_STATE_SCHEMA = StructType([StructField("state", LongType()), StructField("last_seq", LongType()),
-                                       StructField("applied", LongType())])
-
-
-class LifecycleProcessor(StatefulProcessor):
-    """Apply a booking's commands; a seq at or below the last handled one is stale and changes nothing.
-
-    State per booking: current status code, highest seq handled and number of
-    applied commands.  Unknown bookings keep no state.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.booking = handle.getValueState("booking", _LIFECYCLE_STATE_SCHEMA)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        events = sorted(rows, key=lambda r: r.seq)
-        booking_id = key[0]
-        if not events[0].known:
-            for e in events:
-                yield Row(seq=e.seq, booking_id=booking_id, outcome="unknown_booking", status_code=-1)
-            return
-        if self.booking.exists():
-            code, last_seq, applied = self.booking.get()
-        else:
-            code, last_seq, applied = int(events[0].state0), -1, 0
-        for e in events:
-            if e.seq <= last_seq:
-                yield Row(seq=e.seq, booking_id=booking_id, outcome="stale", status_code=code)
-                continue
-            code, (outcome, _) = lifecycle_step(code, {"command": e.command, "owner": e.owner, "staff": e.staff,
-                                                       "guest": e.guest}, {})
-            last_seq = e.seq
-            applied += outcome == "applied"
-            yield Row(seq=e.seq, booking_id=booking_id, outcome=outcome, status_code=code)
-        self.booking.update((code, last_seq, applied))
-
-    def close(self) -> None:
-        pass
-
-
 FORM_FIELDS = ["full_name", "document", "phone", "dob", "nationality", "address"]
 REGISTRATION_OUT = "seq long, email_norm string, outcome string, " + ", ".join(f"{c} string" for c in FORM_FIELDS)
 
