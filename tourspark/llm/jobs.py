@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tourspark.llm import (alignment, disclosure, divergence, mixing, nearest, overlap, positives, sharding, tokens,
+from tourspark.llm import (alignment, disclosure, divergence, language_model, mixing, nearest, overlap, positives, sharding, tokens,
                            toxicity, whitening)
 from tourspark.llm.store import keep
 
@@ -84,9 +84,17 @@ def token_alignment(spark: SparkSession, source: str, tokenizer_dir: str | None
         "doc_id", "n_a", "n_b", "n_groups", *[number(c) for c in ("n_links", "n_best", "count_sum")], "groups_sha256")
 
 
-def held_out(doc_id: Column) -> Column:
-    """Every fifth document by the checksum of its id is kept from training."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+def held_out(doc_id: Column, one_in: int = 5) -> Column:
+    """One document in so many, by the checksum of its id, is kept from training."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % one_in == 0
+
+
+def language_scores(spark: SparkSession, source: str) -> DataFrame:
+    """How likely every document is under a language model of the corpus, and under its word counts alone."""
+    docs = documents(spark, source).select("doc_id", "text", held_out(F.col("doc_id"), 10).alias("held_out"))
+    scored = language_model.score_texts(docs.withColumn("train", ~F.col("held_out")))
+    return scored.select("doc_id", held_out(F.col("doc_id"), 10).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
 
 
 def _judged(scores: DataFrame, cut: float) -> DataFrame:
