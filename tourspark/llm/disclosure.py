@@ -74,12 +74,18 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.array_remove(F.split(F.lower(text), r"[^\p{L}]+"), ""))
 
 
+def same_entity(kind: Column, value: Column) -> Column:
+    """One spelling for an address or number, however it is written."""
+    return F.when(kind.isin("card", "phone"), _digits(value)).otherwise(F.lower(value))
+
+
 def disclosing_terms(found: DataFrame, docs: DataFrame, reach: int, least_contexts: int, hint_at: float) -> DataFrame:
     """Words that reveal an entity: one row (entity, term, disclosure) per pair at or above ``hint_at``.
 
     Probabilities are shares of all unlike texts, so copies of a text are one observation. The
     pair needs ``least_contexts`` contexts with unlike words, so neither do copies of one passage
-    in several texts add up.
+    in several texts add up. As a safe bound for small numbers, each word counts as if one more text
+    had it without the entity.
     """
     span = F.col("span")
     near = F.concat_ws(" ", F.substring(F.col("text"), F.greatest(span["start"] - reach + 1, F.lit(1)), F.least(span["start"], F.lit(reach))),
@@ -87,7 +93,7 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, reach: int, least_contex
     # The first and last piece may be cut words; they are dropped by taking only words between separators.
     inner = F.regexp_replace(near, r"^[\p{L}]+|[\p{L}]+$", "")
     contexts = found.where(F.size("spans") > 0).select("text_key", "text", F.explode("spans").alias("span")).select(
-        "text_key", span["value"].alias("entity"), _terms(inner).alias("terms"))
+        "text_key", same_entity(span["kind"], span["value"]).alias("entity"), _terms(inner).alias("terms"))
     contexts = contexts.withColumn("context", F.xxhash64(F.sort_array("terms")))
     n_texts, n_contexts = F.countDistinct("text_key"), F.countDistinct("context").alias("n_contexts")
     entities = contexts.groupBy("entity").agg(n_texts.alias("n_entity"), n_contexts).where(F.col("n_contexts") >= least_contexts)
@@ -100,10 +106,10 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, reach: int, least_contex
     # Each of n copies counts as one nth, so whole texts need not be brought together.
     share = 1 / F.coalesce("n_copies", F.lit(1))
     counts = (docs.select("text", F.xxhash64("text").alias("text_key")).join(beside(copies.where(F.col("n_copies") > 1)), "text_key", "left")
-              .select(share.alias("share"), F.explode(_terms(F.col("text"))).alias("term")).join(wanted, "term", "left_semi")
-              .groupBy("term").agg(F.round(F.sum("share")).alias("n_term")))
+              .select(share.alias("share"), F.explode(_terms(F.col("text"))).alias("term"))
+              .groupBy("term").agg(F.round(F.sum("share")).alias("n_term")).join(wanted, "term", "left_semi"))
     n_docs = F.lit(float(max(copies.count(), 2)))
-    shared = F.log(F.col("n_both") * n_docs / (F.col("n_entity") * F.greatest("n_term", "n_both")))
+    shared = F.log(F.col("n_both") * n_docs / (F.col("n_entity") * (F.greatest("n_term", "n_both") + 1)))
     disclosure = shared / F.greatest(F.log(n_docs / F.col("n_entity")), F.lit(1e-9))
     return pairs.join(counts, "term").withColumn("disclosure", disclosure).where(F.col("disclosure") >= hint_at).select(
         "entity", "term", "disclosure")
@@ -149,7 +155,7 @@ def _with_spans(docs: DataFrame, reach: int, least_contexts: int, hint_at: float
     return docs.join(words, here, "left"), spans
 
 
-def find_personal_data(docs: DataFrame, reach: int = 80, least_contexts: int = 3, hint_at: float = 0.8,
+def find_personal_data(docs: DataFrame, reach: int = 80, least_contexts: int = 2, hint_at: float = 0.8,
                        remove_at: float = 0.95) -> DataFrame:
     """Personal data of every document: (doc_id, spans), one row per input row.
 
@@ -164,7 +170,7 @@ def find_personal_data(docs: DataFrame, reach: int = 80, least_contexts: int = 3
     return found.select(docs["doc_id"], spans.alias("spans"))
 
 
-def remove_personal_data(docs: DataFrame, reach: int = 80, least_contexts: int = 3, hint_at: float = 0.8,
+def remove_personal_data(docs: DataFrame, reach: int = 80, least_contexts: int = 2, hint_at: float = 0.8,
                          remove_at: float = 0.95) -> DataFrame:
     """The same rows and columns with personal data and revealing words taken out of the texts.
 
