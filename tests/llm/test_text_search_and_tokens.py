@@ -120,3 +120,21 @@ def test_every_quoted_passage_can_name_the_parent(spark):
     table = spark.createDataFrame(mails, "message_id long, text string")
     got = {r.message_id: (r.conversation_id, r.parent_id) for r in link_quotations(table).collect()}
     assert got == {1: (1, None), 2: (1, 1), 3: (3, None), 4: (3, 3), 5: (1, 1), 6: (3, 3), 7: (3, 4), 8: (3, 3)}
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the tokenizer file")
+def test_words_of_any_length_equal_the_library():
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_file(TOKENIZER)
+    with open(TOKENIZER, encoding="utf-8") as file:
+        encoder = WordEncoder(json.load(file))
+    r = random.Random(9)
+    texts = ["".join(r.choices("etaonrish", k=20_000)), "a" * 20_000, "".join(chr(r.randrange(0x4E00, 0x9FA5)) for _ in range(5000))]
+    for text, (ids, _) in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_empty_vectors_meet_only_each_other(spark):
+    table = spark.createDataFrame([(1, []), (2, []), (20, []), (40, [3, 4]), (3, [1, 1])], "vec_id long, vector array<long>")
+    got = nearest_vectors(table, table.where("vec_id % 20 == 0"), k=7)
+    assert sorted(map(tuple, got.collect())) == [(20, 1, 1, 0), (20, 2, 2, 0), (40, 1, 3, 7)]

@@ -91,9 +91,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, cell: i
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for b in batch.itertuples():
-                read = lambda data: np.frombuffer(data, "<i8")
-                found = top_scores(read(b.queries).reshape(-1, b.width), read(b.query_ids),
-                                   read(b.vectors).reshape(-1, b.width), read(b.ids), k, cell)
+                ids, query_ids = np.frombuffer(b.ids, "<i8"), np.frombuffer(b.query_ids, "<i8")
+                rows = lambda data, n: np.frombuffer(data, "<i8").reshape(n, b.width) if b.width else np.zeros((n, 0), np.int64)
+                found = top_scores(rows(b.queries, len(query_ids)), query_ids, rows(b.vectors, len(ids)), ids, k, cell)
                 yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
     pairs = stored.join(asked, "width")

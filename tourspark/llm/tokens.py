@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 SPACE = regex.compile(r"\s+")
 # Distinct pieces between white space that a Python worker remembers before it starts anew.
 REMEMBERED_CHUNKS = 600_000
+# Pairs of tokens of which it remembers whether they merge.
+REMEMBERED_PAIRS = 1_000_000
 BATCH_ROWS = 1000
 
 
@@ -71,29 +73,41 @@ class WordEncoder:
             else:
                 undone, right = (right_rule[0], 1), right_rule[1]
 
-    def last_token(self, word: str, suffix: str, states: list[tuple[int, ...] | None]) -> tuple[int, ...]:
-        """The tokens of a prefix, from those of shorter prefixes, which are worked out when first needed."""
+    def resolve(self, word: str, end: int, suffix: str, states: list[tuple[int, int] | None]) -> tuple[int, int]:
+        """The last token of a prefix and where it starts, from those of shorter prefixes, worked out when first needed."""
         ids, apart = self.ids, self.apart
-        for start in range(max(0, len(word) - self.longest), len(word)):
-            token = ids.get(word[start:] + suffix)
-            if token is None:
-                continue
-            if not start:
-                return (token,)
-            before = states[start]
-            if before is None:
-                before = states[start] = self.last_token(word[:start], "", states)
-            pair = before[-1], token
-            if pair not in apart:
-                apart[pair] = self.stay_apart(*pair)
-            if apart[pair]:
-                return *before, token
-        raise ValueError(f"no token ends {word!r}")
-
-    def encode_words(self, words: list[str]) -> dict[str, tuple[int, ...]]:
+        waiting = [(end, suffix)]
+        while True:
+            end, suffix = waiting[-1]
+            for start in range(max(0, end - self.longest), end):
+                token = ids.get(word[start:end] + suffix)
+                if token is None:
+                    continue
+                if start:
+                    before = states[start]
+                    if before is None:
+                        waiting.append((start, ""))
+                        break
+                    pair = before[0], token
+                    if pair not in apart:
+                        apart[pair] = self.stay_apart(*pair)
+                    if not apart[pair]:
+                        continue
+                waiting.pop()
+                if not waiting:
+                    return token, start
+                states[end] = token, start
+                break
+            else:
+                raise ValueError(f"no token ends {word[:end]!r}")
+
+    def encode_words(self, words: list[str]) -> dict[str, list[int]]:
         """Token ids of distinct words, given in byte letters."""
+        if len(self.apart) > REMEMBERED_PAIRS:
+            self.apart.clear()
         found, before = {}, ""
-        states: list[tuple[int, ...] | None] = [()]  # tokens of the prefixes of the word at hand, by length
+        # The last token and its start for each prefix of the word at hand, by length.
+        states: list[tuple[int, int] | None] = [None]
         for word in sorted(words):
             shared = 0
             for a, b in zip(before, word):
@@ -102,8 +116,13 @@ class WordEncoder:
                 shared += 1
             del states[shared + 1:]
             states += [None] * (len(word) - len(states))
-            found[word] = self.last_token(word, self.end, states)
-            before = word
+            token, start = self.resolve(word, len(word), self.end, states)
+            tokens = [token]
+            while start:
+                token, start = states[start]
+                tokens.append(token)
+            tokens.reverse()
+            found[word], before = tokens, word
         return found
 
     def split(self, chunk: str) -> list[str]:
