@@ -74,3 +74,10 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert mix_sources(empty).count() == 0
     assert shard_by_bytes(empty).count() == 0
+
+
+def test_repeated_ids_get_no_more_than_two_copies_each(spark):
+    rows = [(i % 4, "word " * (1 + i % 7), f"s{i % 3}") for i in range(300)] + [(None, "word word", None)] * 5
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mix_sources(table).toPandas()
+    assert len(got) == len(rows) and got["copies"].between(0, 2).all()

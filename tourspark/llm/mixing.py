@@ -94,7 +94,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     its own; equal rows may differ in copies only if the slice they share parts them.
     An empty table gives an empty result. Other columns are ignored.
     """
-    sizes = keep(docs.select("doc_id", "source", F.size(words_of(F.col("text"))).cast("long").alias("size")), "mix-sizes")
+    # Ids may repeat, so every row gets a number of its own.
+    sizes = keep(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", F.size(words_of(F.col("text"))).cast("long").alias("size")), "mix-sizes")
     sources = keep(source_targets(sizes, weights, share, most).withColumn(
         "source_no", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())).cast("long")), "mix-sources")
     largest = sources.agg(F.max("n_docs")).first()[0] or 0
@@ -102,7 +103,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     draw = F.abs(F.xxhash64("doc_id", "size", F.lit(seed))) / F.lit(float(2 ** 63))
     rows = (sizes.withColumnRenamed("source", "of").join(sources, F.col("of").eqNullSafe(F.col("source")))
-            .select("doc_id", "size", "source_size", "target", "source_no", rate.alias("rate"), draw.alias("draw"),
+            .select("row", "doc_id", "size", "source_size", "target", "source_no", rate.alias("rate"), draw.alias("draw"),
                     F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id", "size"), F.ceil(F.col("n_docs") / slice_rows)).alias("slice"))
             .withColumn("whole", F.floor("rate")).withColumn("fraction", F.col("rate") - F.col("whole")).drop("rate"))
     is_open = (F.col("fraction") > 0) & (F.col("fraction") < 1)
@@ -138,9 +139,9 @@ def _close(rounded: DataFrame, most: int) -> DataFrame:
     can_move = F.when(F.col("over") > 0, F.col("copies") > 0).otherwise(F.col("copies") < most)
     chosen = (rounded.join(error, F.col("source_no") == F.col("error_of"))
               .where((F.col("size") > 0) & can_move & (rest < F.abs("over")))
-              .groupBy("source_no").agg(F.min(F.struct(rest.alias("rest"), F.col("doc_id").alias("id"),
+              .groupBy("source_no").agg(F.min(F.struct(rest.alias("rest"), F.col("doc_id").alias("id"), F.col("row").alias("row"),
                                                        F.signum("over").cast("long").alias("step"))).alias("best")))
-    moves = keep(chosen.select(F.col("source_no").alias("move_of"), F.col("best.id").alias("move_id"), "best.step"), "mix-moves")
-    return (rounded.join(moves, (F.col("source_no") == F.col("move_of")) & (F.col("doc_id") == F.col("move_id")), "left")
-            .select("doc_id", "size", "source_size", "target",
+    moves = keep(chosen.select(F.col("source_no").alias("move_of"), F.col("best.row").alias("move_row"), "best.step"), "mix-moves")
+    return (rounded.join(moves, (F.col("source_no") == F.col("move_of")) & (F.col("row") == F.col("move_row")), "left")
+            .select("row", "doc_id", "size", "source_size", "target",
                     (F.col("copies") - F.coalesce("step", F.lit(0))).alias("copies")))

@@ -23,7 +23,7 @@ from tourspark.llm.store import keep
 WORDS = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (4, 5, 6)
 VOTERS = 16  # of each kind
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 
 def terms_of(word: str) -> list[str]:
