@@ -63,3 +63,18 @@ def test_pipeline_stages_keep_columns_and_take_effect(spark):
     assert 0 < mixed["doc_id"].nunique() < before
     assert mixed["doc_id"].value_counts().max() == 2
     assert not mixed["text"].str.contains(r"@[a-z0-9]+\.example", regex=True).any()
+
+
+def test_pipeline_keeps_unlike_texts_whose_ids_repeat(spark):
+    r = random.Random(2)
+    word = lambda: "".join(r.choices("abcdefgh", k=5))
+    unlike = [" ".join(word() for _ in range(60)) for _ in range(6)]
+    rows = [(1, unlike[0]), (1, unlike[1]), (None, unlike[2]), (None, unlike[3]), (1, None), (2, ""), (3, unlike[4]),
+            (4, unlike[4] + " more"), (3, unlike[4]), (5, unlike[5])]
+    docs = spark.createDataFrame([(i, t, "s", 7) for i, t in rows], "doc_id long, text string, source string, key int")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    want = [(i, t) for at, (i, t) in enumerate(rows) if at not in (7, 8)]
+    assert sorted(((x.doc_id, x.text) for x in left.collect()), key=repr) == sorted(want, key=repr)
+    mixed = corpus_pipeline.mix(spark, docs, "").groupBy("doc_id", "text").count().toPandas()
+    assert mixed["count"].max() <= 4 and mixed["text"].str.len().min() > 0  # one row is there twice
