@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tourspark.functions.columns import english_name, is_cancelled, norm_command, party_total
+from tourspark.functions.columns import english_name, fold_text, is_cancelled, norm_command, party_total
 from tourspark.operators.lifecycle import event_kind, fold_commands, status_code, status_name
 from tourspark.operators.reports import package_revenue
 from tourspark.session import run_dir
@@ -114,6 +114,59 @@ def live_package_revenue(spark: SparkSession, source: str, run: str | None = Non
     return read_table(spark, last, "package_figures")
 
 
+def _with_actor(actions: DataFrame, history: DataFrame) -> DataFrame:
+    """Audit rows with the name and role that their employee had at that moment, else the id as text."""
+    then = F.array_max(F.filter("history", lambda h: h["starts"] <= F.col("log_date")))  # the latest: structs compare by start
+    known = actions.join(history.withColumnRenamed("employee_id", "staff_id"), "staff_id", "left").withColumn("_then", then)
+    return known.select("log_id", "log_date", "table_name", "action", "performed_by", "staff_id",
+                        F.coalesce("_then.name", F.col("performed_by").cast("string")).alias("actor_name"),
+                        F.col("_then.role").alias("actor_role"), F.col("_then.is_active").alias("was_active"))
+
+
+def stream_staff_actions(spark: SparkSession, source: str, changes: DataFrame, run: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Audit rows with the name and role of their employee at that moment, whatever arrives first.
+
+    ``changes`` is a stream of staff changes: employee_id, and the name, role and is_active that hold from
+    ``starts`` on. Audit rows go out with the micro-batch that brings them. A change that arrives later
+    rewrites only the rows that it alters.
+    """
+    run = run or run_dir(spark, "stream_staff_actions")
+    staff, actions = SPECS["staff_history"].schema, SPECS["staff_actions"].schema
+    state = F.struct("starts", "name", "role", "is_active")
+    not_staff = F.coalesce(fold_text(F.trim(F.col("actor_type"))).isin("customer", "guest"), F.lit(False))
+    logs = stream_table(spark, source, "audit_logs", max_files_per_trigger).select(
+        F.lit(None).cast("long").alias("employee_id"), F.lit(None).cast(staff["history"].dataType.elementType).alias("state"),
+        "log_id", "log_date", "table_name", "action", "performed_by", F.when(~not_staff, F.col("performed_by")).alias("staff_id"))
+    rows = logs.unionByName(changes.select("employee_id", state.alias("state")), allowMissingColumns=True)
+
+    def handle(batch: DataFrame, before: str, snap: ResumableSnapshot) -> None:
+        batch = batch.persist()
+        news = batch.where("employee_id IS NOT NULL").groupBy("employee_id").agg(
+            F.collect_set("state").alias("_new"), F.min("state.starts").alias("_from"))
+        sent = batch.where("log_id IS NOT NULL").drop("employee_id", "state")
+        if news.isEmpty():
+            snap.write(staff_actions=Changes(_with_actor(sent, read_table(spark, before, "staff_history"))))
+        else:
+            history = news.join(read_table(spark, before, "staff_history"), "employee_id", "left").select(
+                "employee_id", F.array_union("_new", F.coalesce("history", F.array().cast(staff["history"].dataType))).alias("history"))
+            snap.write(staff_history=Changes(history))
+            history = snap.read("staff_history")
+            # Only rows after the first new change can read differently now.
+            touched = news.select(F.col("employee_id").alias("staff_id"), "_from")
+            earlier = read_table(spark, before, "staff_actions").join(touched, "staff_id").where("log_date >= _from").drop("_from")
+            shown = ["actor_name", "actor_role", "was_active"]
+            was = earlier.select("log_id", F.struct(*shown).alias("_was"))
+            mended = _with_actor(earlier.drop(*shown), history).join(was, "log_id").where(
+                ~F.struct(*shown).eqNullSafe(F.col("_was"))).drop("_was")
+            snap.write(staff_actions=Changes(_with_actor(sent, history).unionByName(mended)))
+        batch.unpersist()
+
+    last = run_over_snapshots(spark, rows, run, "staff_actions", source, {
+        "staff_history": spark.createDataFrame([], staff), "staff_actions": spark.createDataFrame([], actions)}, handle)
+    return read_table(spark, last, "staff_actions").drop("staff_id")
+
+
 LIVE_PACKAGE_REVENUE_SQL = """
 WITH last AS (SELECT arg_max(c, c.change_id) AS c FROM booking_changes c GROUP BY c.booking_id),
 b AS (

@@ -149,6 +149,16 @@ SPECS: dict[str, TableSpec] = {
         "package_figures",
         _schema(("package_id", L), ("tour_name", S), ("revenue", T.DecimalType(34, 3)), ("booking_count", L)),
         key="package_id"),
+    # What each employee was called and did from a moment on, and audit rows with the actor as they were then.
+    "staff_history": TableSpec(
+        "staff_history",
+        _schema(("employee_id", L), ("history", T.ArrayType(_schema(("starts", TS), ("name", S), ("role", S), ("is_active", B))))),
+        key="employee_id"),
+    "staff_actions": TableSpec(
+        "staff_actions",
+        _schema(("log_id", L), ("log_date", TS), ("table_name", S), ("action", S), ("performed_by", L), ("staff_id", L),
+                ("actor_name", S), ("actor_role", S), ("was_active", B)),
+        key="log_id"),
     # The change feed of bookings: each row holds a booking as it is after the change.
     "booking_changes": TableSpec(
         "booking_changes",
