@@ -8,10 +8,10 @@ import numpy as np
 import pytest
 
 from tourspark.llm import overlap
-from tourspark.llm.components import connected
 from tourspark.llm.nearest import nearest_vectors
 from tourspark.llm.quotations import link_quotations
 from tourspark.llm.tokens import WordEncoder, encode_texts
+from tourspark.operators.graph import connected
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -58,7 +58,8 @@ def test_components_of_a_long_chain_and_a_hub(spark):
 def test_nearest_vectors_equal_brute_force(spark):
     r = np.random.default_rng(2)
     vectors = [(i, r.integers(-9, 9, 6).tolist(), "x") for i in range(300)]
-    vectors += [(300, vectors[0][1], "x"), (301, None, "x"), (302, [1, None, 1, 1, 1, 1], "x"), (303, [1, 2], "x"), (320, [0] * 6, "x")]
+    vectors += [(300, vectors[0][1], "x"), (301, None, "x"), (302, [1, None, 1, 1, 1, 1], "x"), (303, [1, 2], "x"), (320, [0] * 6, "x"),
+                (340, [], "x"), (341, [], "x"), (360, [10 ** 6, -10 ** 6, 0, 0, 0, 1], "x")]
     table = spark.createDataFrame(vectors, "vec_id long, vector array<long>, score string")
     got = nearest_vectors(table, table.where("vec_id % 20 == 0"), k=7).toPandas()
     usable = {i: v for i, v, _ in vectors if v and None not in v and len(v) == 6}
@@ -66,6 +67,7 @@ def test_nearest_vectors_equal_brute_force(spark):
         scores = sorted((-int(np.dot(usable[query], v)), i) for i, v in usable.items() if i != query)[:7]
         found = got[got["query_id"] == query].sort_values("rank")
         assert [(-s, i) for s, i in zip(found["score"], found["vec_id"])] == scores
+    assert got[got["query_id"] == 340][["rank", "vec_id", "score"]].to_numpy().tolist() == [[1, 341, 0]]
     assert nearest_vectors(table.limit(0), table).count() == 0
 
 
