@@ -4,12 +4,14 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.conftest import sf_dir
+from tests.conftest import rows_of_spark, sf_dir
+from tourspark.operators.lifecycle import replay
 from tourspark.plans import lifecycle
 from tourspark.sources.layers import Changes
 from tourspark.sources.schemas import SPECS
-from tourspark.sources.tables import MissingTableError, read_snapshot, read_table, write_snapshot
+from tourspark.sources.tables import MissingTableError, Tables, read_snapshot, read_table, write_snapshot
 
 GUIDES = SPECS["guides"].schema
 
@@ -75,3 +77,16 @@ def test_jobs_write_in_proportion_to_their_commands(spark, tmp_path):
     assert 0 < written.count() <= 60
     assert folder_bytes(folder) < folder_bytes(f"{source}/bookings.parquet") + os.path.getsize(f"{source}/bookings.parquet") / 10
     assert read_table(spark, folder, "bookings").count() == read_table(spark, source, "bookings").count()
+
+
+def test_changed_tables_join_when_too_large_to_broadcast(spark):
+    t = Tables(spark, sf_dir("sf0.001"))
+    new = F.col("booking_id") % 3 == 0
+    changed = t.replace(bookings=t.bookings.where(~new)).replace(bookings=Changes(t.bookings.where(new), only_new=True))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        assert rows_of_spark(replay(t.commands, changed.bookings)) == rows_of_spark(replay(t.commands, t.bookings))
+    finally:
+        spark.conf.set(limit, before)
