@@ -58,6 +58,18 @@ def test_searches_equal_a_scan_per_term(spark):
     assert len(got) == len(want)
 
 
+def test_pieces_of_texts_stay_in_their_tasks(spark, tmp_path):
+    spark.range(200).selectExpr("id", "repeat('abcdefgh', 30) || id AS text").write.parquet(f"{tmp_path}/texts")
+    texts = spark.read.parquet(f"{tmp_path}/texts")
+    terms = spark.range(300_000).selectExpr("cast(id AS string) AS term")
+    plan = search.terms_in(texts, terms, "id", {6: 300_000})._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    sent = [i for i, line in enumerate(lines) if "BroadcastExchange" in line]
+    below = [next((j for j in range(i + 1, len(lines)) if depth(lines[j]) <= depth(lines[i])), len(lines)) for i in sent]
+    assert sent and not any("explode" in line for i, end in zip(sent, below) for line in lines[i:end])
+
+
 def test_accounts_of_one_person_are_found_through_long_chains(spark):
     chain = [(i, f"a{i}@mail.example", None) for i in range(200)]
     odd = [(500, " X@Mail.example ", "ID: 12-34"), (501, "y@mail.example", "1234"), (502, "z@mail.example", " - "),

@@ -15,21 +15,28 @@ from tourspark.functions.columns import english_name, lower_no_ws, ticket_code
 PIECE = 8
 
 
-def pieces(text: Column) -> Column:
-    """All distinct stretches of up to ``PIECE`` characters of a text."""
-    at = lambda i: F.transform(F.sequence(F.lit(1), F.least(F.lit(PIECE), F.length(text) - i + 1)), lambda n: F.substr(text, i, n))
-    return F.when(F.length(text) > 0, F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.length(text)), at)))).otherwise(
-        F.array().cast("array<string>"))
+# Terms that may be sent to every task.
+MOST_SENT = 1_000_000
 
 
-def terms_in(texts: DataFrame, terms: DataFrame, key: str) -> DataFrame:
+def pieces(text: Column, lengths: list[int]) -> Column:
+    """All distinct stretches of a text that have one of some lengths."""
+    at = lambda n: F.when(F.length(text) >= n, F.transform(F.sequence(F.lit(1), F.length(text) - n + 1), lambda i: F.substr(text, i, F.lit(n))))
+    none = F.array().cast("array<string>")
+    return F.array_distinct(F.concat(none, *[F.coalesce(at(n), none) for n in lengths]))
+
+
+def terms_in(texts: DataFrame, terms: DataFrame, key: str, sizes: dict[int, int]) -> DataFrame:
     """For each ``key`` of ``texts``, the terms that occur in its text: (key, terms).
 
-    Takes (key, text) and distinct non-empty (term). A text holds fewer terms than it has stretches of
-    characters, so the lists stay short however many terms there are. Texts without any give no row.
+    Takes (key, text) and distinct non-empty (term), with their numbers by the length of their piece. A text holds
+    fewer terms than it has stretches of characters, so the lists stay short however many terms there are. Texts
+    without any give no row.
     """
     wanted = terms.select("term", F.substring("term", 1, PIECE).alias("piece"))
-    found = (texts.select(key, "text", F.explode(pieces(F.col("text"))).alias("piece")).join(wanted, "piece")
+    # Spark takes the pieces for as small as their texts and would send them all to every task by way of the driver.
+    wanted = F.broadcast(wanted) if sum(sizes.values()) <= MOST_SENT else wanted.hint("merge")
+    found = (texts.select(key, "text", F.explode(pieces(F.col("text"), sorted(sizes))).alias("piece")).join(wanted, "piece")
              .where((F.length("term") <= PIECE) | F.col("text").contains(F.col("term"))))
     return found.groupBy(key).agg(F.collect_set("term").alias("terms"))
 
@@ -44,7 +51,9 @@ def answer_searches(searches: DataFrame, bookings: DataFrame, customers: DataFra
     asked = searches.select(lower_no_ws("term").alias("term")).where("term IS NOT NULL").groupBy("term").agg(
         F.count(F.lit(1)).alias("searches"))
     terms = asked.where("term <> ''").select("term")
-    holds = lambda df, key, text: terms_in(df.select(key, lower_no_ws(text).alias("text")), terms, key)
+    length = F.least(F.length("term"), F.lit(PIECE)).alias("length")
+    sizes = {r["length"]: r["count"] for r in terms.groupBy(length).count().collect()}
+    holds = lambda df, key, text: terms_in(df.select(key, lower_no_ws(text).alias("text")), terms, key, sizes)
     by_code = holds(bookings, "booking_id", ticket_code()).withColumnRenamed("terms", "_code")
     by_name = holds(customers, "customer_id", F.col("full_name")).withColumnRenamed("terms", "_name")
     by_tour = holds(packages, "package_id", english_name()).withColumnRenamed("terms", "_tour")
