@@ -38,7 +38,9 @@ def test_attendance_tells_no_shows_refused_and_wrong_days_apart(spark):
     assert [r.booking_id for r in attendance.unknown_scans(scans, bookings).collect()] == [99]
 
 
-def test_searches_equal_a_scan_per_term(spark):
+@pytest.mark.parametrize("most_sent", [search.MOST_SENT, 0])
+def test_searches_equal_a_scan_per_term(spark, monkeypatch, most_sent):
+    monkeypatch.setattr(search, "MOST_SENT", most_sent)
     rng = random.Random(3)
     word = lambda n: "".join(rng.choice("abไท%_. ") for _ in range(n))
     names, tours = [word(rng.randint(0, 25)) for _ in range(40)], [word(rng.randint(0, 40)) for _ in range(8)]

@@ -13,9 +13,7 @@ from tourspark.functions.columns import english_name, lower_no_ws, ticket_code
 
 # Longest piece. Shorter terms are found by their exact piece; the rest of a longer term is compared afterwards.
 PIECE = 8
-
-
-# Terms that may be sent to every task.
+# Terms that may be sent to every task; more are met by a shuffle of the pieces.
 MOST_SENT = 1_000_000
 
 
