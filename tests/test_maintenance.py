@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same, duck_views, sf_dir
+from tourspark import session
 from tourspark.operators import maintenance as mt
 from tourspark.operators import quality as q
 from tourspark.plans import maintenance as jobs
@@ -163,3 +164,26 @@ def test_insert_keeps_high_water_mark(spark):
                                                     "num_children int")
     got = mt.insert_rows(table, "bookings", rows, datetime(2026, 5, 1), last_id=40).collect()
     assert got[0].booking_id == 41
+
+
+def test_small_tasks_hold_fewer_keys_and_leave_the_settings_alone(spark, monkeypatch):
+    monkeypatch.setattr(session, "KEY_TASK_BYTES", 100_000)
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key, None)
+
+    def most_keys():
+        keys = spark.range(2_000_000, numPartitions=4).selectExpr("hash(id) AS id").groupBy("id").count()
+        return keys.select(F.spark_partition_id().alias("task")).groupBy("task").count().agg(F.max("count")).first()[0]
+
+    usual = most_keys()
+    with session.small_tasks(spark):
+        assert most_keys() < usual / 2
+    assert spark.conf.get(key, None) == before
+
+
+def test_audit_runs_in_small_tasks(spark, monkeypatch):
+    sizes, write = [], jobs.write_snapshot
+    monkeypatch.setattr(jobs, "write_snapshot", lambda *a, **k: (
+        sizes.append(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")), write(*a, **k))[1])
+    jobs.nightly_constraint_audit(spark, sf_dir("sf0.001"))
+    assert sizes == [str(session.KEY_TASK_BYTES)]

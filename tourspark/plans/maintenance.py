@@ -17,7 +17,7 @@ from tourspark.operators import rekey
 from tourspark.operators import reports as rep
 from tourspark.operators.audit import audit_rows, audit_trail
 from tourspark.plans import AS_OF, NOW
-from tourspark.session import run_dir
+from tourspark.session import run_dir, small_tasks
 from tourspark.sources.layers import Changes
 from tourspark.sources.schemas import DOMAIN_TABLES, SPECS
 from tourspark.sources.tables import (Tables, concurrently, read_snapshot, read_table, write_snapshot,
@@ -137,7 +137,8 @@ def nightly_constraint_audit(spark: SparkSession, source: str, target: str | Non
     """List every (table, key, rule) violation and write the list as a new snapshot."""
     t = Tables(spark, source)
     found = q.violations({name: t[name] for name in DOMAIN_TABLES})
-    folder = write_snapshot(found, target or run_dir(spark, "nightly_constraint_audit"), "violations")
+    with small_tasks(spark):
+        folder = write_snapshot(found, target or run_dir(spark, "nightly_constraint_audit"), "violations")
     return spark.read.parquet(f"{folder}/violations.parquet")
 
 
