@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from tourspark.llm import language_model
 
@@ -18,7 +19,6 @@ def texts():
 
 def test_scores(spark, monkeypatch):
     monkeypatch.setattr(language_model, "SHARED_WORDS", 60)  # most words are counted by the join
-    monkeypatch.setattr(language_model, "EVERY", 1)
     rows = [(i, t, i % 10 != 4, 1.0) for i, t in enumerate(texts())]
     table = spark.createDataFrame(rows, "doc_id long, text string, train boolean, score double").repartition(5)
     got = language_model.score_texts(table).toPandas().set_index("doc_id")
@@ -45,3 +45,16 @@ def test_all_continuations_share_a_probability_of_one():
     part = lambda g: language_model.Slice(0, 1, [], np.array([5, 9, (int(g) << 32) | 7]), np.zeros(3, int))
     total = sum(math.exp(language_model.text_scores(weights, part(g))[2]) for g in range(groups))
     assert abs(total - 1) < 1e-4
+
+
+def test_every_word_of_training_texts_is_learned_from(spark):
+    rows = [(i, f"a{i} b{i} c{i}", True) for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, train boolean").repartition(1)
+    words = sorted({b"", *(w.encode() for _, t, _ in rows for w in t.split())})
+    groups = np.arange(len(words))
+    codes = spark.sparkContext.broadcast((words, groups))
+    before = language_model.first_weights(np.ones(language_model.CLASSES ** 2))
+    after = language_model.train(table, before.copy(), codes)
+    part = next(language_model.slices(pa.array([t for _, t, _ in rows]), language_model.Codes(words, groups)))
+    places = language_model.rows_for(language_model.features(part), 0)[:, 1:]
+    assert (after[places] != before[places]).any(axis=2).all()

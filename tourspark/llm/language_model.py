@@ -7,7 +7,7 @@ are. The word within its group follows its count in the corpus. Frequent words a
 their own; others share one with words of the same ending.
 
 All counts cover the whole corpus. The weights start from the groups' shares and learn from
-every training text: tasks update a copy each, and their updates are averaged.
+every word of every training text: tasks update a copy each, and their updates are averaged.
 """
 
 from __future__ import annotations
@@ -32,8 +32,6 @@ ENDING = 3  # bytes by which other words are grouped
 SHARED_WORDS = 200_000
 # Training texts are dealt into rounds; each starts from the weights averaged after the one before.
 ROUNDS = 2
-# One in this many places of every text is learned from.
-EVERY = 6
 # Places per gradient step: few at first, then a share of those learned so far.
 FIRST_PLACES, STEP_PLACES = 64, 2048
 SPEED = 0.1
@@ -120,14 +118,14 @@ def rows_for(hashes: np.ndarray, within: np.ndarray | int) -> np.ndarray:
     return rows
 
 
-def shares(weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sums of some weight rows, and for each place the total of their exponentials, which a softmax divides by."""
+def shares(weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sums of some weight rows, their exponentials, and for each place the total of these, which a softmax divides by."""
     sums = weights.take(rows[:, 0], axis=0)
     for column in rows.T[1:]:
         sums += weights.take(column, axis=0)
     np.clip(sums, -40, 40, out=sums)
     powers = np.exp(sums)
-    return sums, powers @ np.ones(CLASSES, np.float32)
+    return sums, powers, powers @ np.ones(CLASSES, np.float32)
 
 
 def first_weights(groups: np.ndarray) -> np.ndarray:
@@ -143,8 +141,8 @@ def learn(weights: np.ndarray, speed: np.ndarray, seen: np.ndarray, hashes: np.n
     """One gradient step on some places, for the choice of the class and of the group within it."""
     for within, chosen in ((np.zeros(len(groups), np.int64), groups // CLASSES), (groups // CLASSES + 1, groups % CLASSES)):
         rows = rows_for(hashes, within)
-        sums, total = shares(weights, rows)
-        error = np.exp(sums) / total[:, None]
+        _, error, total = shares(weights, rows)
+        error /= total[:, None]
         error[np.arange(len(chosen)), chosen] -= 1
         flat = rows.ravel()
         order = np.argsort(flat, kind="stable")
@@ -164,7 +162,7 @@ def text_scores(weights: np.ndarray, part: Slice) -> np.ndarray:
     for at in range(0, len(groups), STEP_PLACES):
         h, g = hashes[at:at + STEP_PLACES], groups[at:at + STEP_PLACES]
         for within, chosen in ((0, g // CLASSES), (g // CLASSES + 1, g % CLASSES)):
-            sums, total = shares(weights, rows_for(h, within))
+            sums, _, total = shares(weights, rows_for(h, within))
             found[at:at + STEP_PLACES] += sums[np.arange(len(g)), chosen] - np.log(total)
     return found
 
@@ -219,10 +217,7 @@ def train(texts: DataFrame, weights: np.ndarray, codes) -> np.ndarray:
             known, learned = Codes(*codes.value), 0
             for batch in batches:
                 for part in slices(batch.column("text"), known):
-                    hashes = features(part)
-                    # Places are chosen by what comes before them, so a rerun learns the same.
-                    chosen = (hashes[:, 2] >> np.uint64(40)) % np.uint64(EVERY) == 0
-                    hashes, groups, at = hashes[chosen], part.codes[chosen] >> 32 & (CLASSES * CLASSES - 1), 0
+                    hashes, groups, at = features(part), part.codes >> 32 & (CLASSES * CLASSES - 1), 0
                     while at < len(groups):
                         end = at + min(max(FIRST_PLACES, learned // 16), STEP_PLACES)
                         learn(own, speed, seen, hashes[at:end], groups[at:end])
