@@ -1,5 +1,6 @@
 """Near-duplicates, vector search, BPE and quotations against brute force. All rows are made up for the tests."""
 
+import gc
 import json
 import os
 import random
@@ -97,6 +98,17 @@ def test_encoder_forgets_without_changing_results(monkeypatch):
     assert encoder.encode(["six seven"]) and encoder.encode(["one two three", "four five"]) == first
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the tokenizer file")
+def test_workers_keep_no_encoder_after_their_task(spark):
+    assert encode_texts(spark.createDataFrame([(1, "one two")], "doc_id long, text string").repartition(4), TOKENIZER).count() == 1
+
+    def held(batches):
+        for batch in batches:
+            yield batch[["id"]].head(1) * 0 + sum(type(o).__name__ == "WordEncoder" for o in gc.get_objects())
+
+    assert {r.id for r in spark.range(0, 64, 1, 16).mapInPandas(held, "id long").collect()} == {0}
+
+
 def test_quotations_build_conversations(spark):
     mails = [
         (1, "Shall we meet?"), (2, "Yes.\nAnn wrote:\n> shall  we MEET?"), (3, "Fine.\n> Yes.\n>> Shall we meet?"),

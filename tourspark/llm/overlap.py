@@ -20,6 +20,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,17 +85,17 @@ def prefix_length(n: Column | int, percent: int) -> Column | int:
 
 def _sets(docs: DataFrame, width: int, percent: int | None) -> DataFrame:
     """Shingle sets: (doc_id, n, set_key, shingles); with ``percent``, only the prefix of the shingles."""
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                rows = batch.iloc[at:at + 500]
-                found = [shingles(t, width) for t in rows["text"]]
-                yield pd.DataFrame({
-                    "doc_id": rows["doc_id"], "n": [len(s) for s in found],
-                    "set_key": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in found],
-                    "shingles": [s[:prefix_length(len(s), percent)] if percent else s for s in found]})
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(read, "doc_id long, n long, set_key binary, shingles array<long>")
+            for at in range(0, batch.num_rows, 500):  # so that few texts are in memory twice
+                rows = batch.slice(at, 500)
+                found = [shingles(t, width) for t in rows.column("text").to_pylist()]
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": rows.column("doc_id"), "n": pa.array([len(s) for s in found], pa.int64()),
+                    "set_key": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in found], pa.binary()),
+                    "shingles": pa.array([s[:prefix_length(len(s), percent)] if percent else s for s in found], pa.list_(pa.int64()))})
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, "doc_id long, n long, set_key binary, shingles array<long>")
 
 
 def band(n: int, percent: int) -> int:

@@ -9,22 +9,22 @@ shares with the word before and works out only the rest.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import unicodedata
 from collections.abc import Iterator, Sequence
 from struct import pack
 
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
 SPACE = regex.compile(r"\s+")
-# Distinct pieces between white space that a Python worker remembers before it starts anew.
-REMEMBERED_CHUNKS = 600_000
+# Distinct pieces between white space that a task remembers before it forgets the rarer ones.
+REMEMBERED_CHUNKS = 150_000
 # Pairs of tokens of which it remembers whether they merge.
 REMEMBERED_PAIRS = 1_000_000
-BATCH_ROWS = 1000
+# Texts that are split and encoded together.
+BATCH_ROWS = 500
 
 
 def byte_letters() -> list[str]:
@@ -164,7 +164,8 @@ class WordEncoder:
         chunks = set().union(*split)
         new = chunks - self.known.keys()
         if len(self.known) + len(new) > REMEMBERED_CHUNKS:
-            self.known, new = {}, chunks
+            # What these texts share with earlier ones are mostly common words, which come again.
+            self.known = {c: self.known[c] for c in chunks - new}
         self.learn(new)
         out = []
         for own in split:
@@ -173,17 +174,6 @@ class WordEncoder:
         return out
 
 
-_ENCODERS: dict[str, WordEncoder] = {}
-
-
-def _encoder(spec: str) -> WordEncoder:
-    """One encoder per worker process and tokenizer, so tasks share what it has learned."""
-    key = hashlib.sha256(spec.encode()).hexdigest()
-    if key not in _ENCODERS:
-        _ENCODERS[key] = WordEncoder(json.loads(spec))
-    return _ENCODERS[key]
-
-
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Token ids of every text and the text decoded from them.
 
@@ -195,14 +185,16 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     with open(tokenizer_file, encoding="utf-8") as file:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(spec.value)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Python workers outlive their tasks, so what a task has learned goes with it: other steps need the memory.
+        encoder = WordEncoder(json.loads(spec.value))
         for batch in batches:
-            for at in range(0, len(batch), BATCH_ROWS):
-                rows = batch.iloc[at:at + BATCH_ROWS]
-                ids, decoded = zip(*encoder.encode([t or "" for t in rows["text"]]))
-                yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "n_tokens": [len(i) // 4 for i in ids],
-                                    "ids": ids, "decoded": decoded})
+            for at in range(0, batch.num_rows, BATCH_ROWS):
+                rows = batch.slice(at, BATCH_ROWS)
+                ids, decoded = zip(*encoder.encode([t or "" for t in rows.column("text").to_pylist()]))
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": rows.column("doc_id"), "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()),
+                    "ids": pa.array(ids, pa.binary()), "decoded": pa.array(decoded, pa.string())})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(encode, f"doc_id {id_type}, n_tokens long, ids binary, decoded string")
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_type}, n_tokens long, ids binary, decoded string")
