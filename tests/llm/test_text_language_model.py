@@ -58,3 +58,25 @@ def test_every_word_of_training_texts_is_learned_from(spark):
     part = next(language_model.slices(pa.array([t for _, t, _ in rows]), language_model.Codes(words, groups)))
     places = language_model.rows_for(language_model.features(part), 0)[:, 1:]
     assert (after[places] != before[places]).any(axis=2).all()
+
+
+def test_a_step_moves_each_row_by_the_sum_of_its_errors():
+    rng = np.random.default_rng(8)
+    n, rows = 300, language_model.ROWS
+    hashes = rng.integers(0, 1 << 63, 150).astype(np.uint64)[rng.integers(0, 150, (n, 3)) // rng.integers(1, 60, (n, 3))]
+    groups = rng.integers(0, language_model.CLASSES ** 2, n)
+    weights = rng.normal(size=(rows, language_model.CLASSES)).astype(np.float32)
+    want, speed, times = weights.astype(float), np.zeros(rows), np.zeros(rows)
+    for within, chosen in ((np.zeros(n, int), groups // language_model.CLASSES), (groups // language_model.CLASSES + 1, groups % language_model.CLASSES)):
+        slope = np.zeros(want.shape)
+        places = language_model.rows_for(hashes, within)
+        for own, right in zip(places, chosen):
+            powers = np.exp(want[own].sum(axis=0))
+            for row in own[1:]:
+                slope[row] += powers / powers.sum() - np.eye(language_model.CLASSES)[right]
+                times[row] += 1
+        speed += (slope ** 2).mean(axis=1)
+        want -= language_model.SPEED * slope / np.sqrt(speed + 1)[:, None]
+    own_speed, seen = np.zeros(rows, np.float32), np.zeros(rows, np.float32)
+    language_model.learn(weights, own_speed, seen, hashes, groups)
+    assert np.allclose(weights, want, atol=1e-4) and (seen == times).all() and times.max() > 2

@@ -137,6 +137,15 @@ def first_weights(groups: np.ndarray) -> np.ndarray:
     return weights
 
 
+def _sums(error: np.ndarray, places: np.ndarray, begins: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Sums of the errors at runs of places. Most runs have one or two, for which reduceat is slow."""
+    sums = error.take(places[begins], axis=0)
+    two, more = np.flatnonzero(times == 2), times > 2
+    sums[two] += error.take(places[begins[two] + 1], axis=0)
+    sums[more] = np.add.reduceat(error.take(places[np.repeat(more, times)], axis=0), np.cumsum(times[more]) - times[more], axis=0)
+    return sums
+
+
 def learn(weights: np.ndarray, speed: np.ndarray, seen: np.ndarray, hashes: np.ndarray, groups: np.ndarray) -> None:
     """One gradient step on some places, for the choice of the class and of the group within it."""
     for within, chosen in ((np.zeros(len(groups), np.int64), groups // CLASSES), (groups // CLASSES + 1, groups % CLASSES)):
@@ -144,14 +153,17 @@ def learn(weights: np.ndarray, speed: np.ndarray, seen: np.ndarray, hashes: np.n
         _, error, total = shares(weights, rows)
         error /= total[:, None]
         error[np.arange(len(chosen)), chosen] -= 1
-        flat = rows.ravel()
-        order = np.argsort(flat, kind="stable")
-        touched, begins, times = np.unique(flat[order], return_index=True, return_counts=True)
-        slope = np.add.reduceat(error[order // rows.shape[1]], begins, axis=0)
+        # The first rows hold the groups' shares, which are counted, not learned. Row numbers of 16 bits sort fastest.
+        hashed = rows[:, 1:].astype(np.uint16).ravel()
+        order = np.argsort(hashed, kind="stable")
+        ranked = hashed[order]
+        begins = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
+        touched, times = ranked[begins].astype(np.int64), np.diff(begins, append=len(ranked))
+        slope = _sums(error, order // hashes.shape[1], begins, times)
         speed[touched] += (slope ** 2).mean(axis=1)
-        # The first rows hold the groups' shares, which are counted, not learned.
-        slope[touched <= CLASSES] = 0
-        weights[touched] -= SPEED * slope / np.sqrt(speed[touched] + 1)[:, None]
+        slope *= SPEED
+        slope /= np.sqrt(speed[touched] + 1)[:, None]
+        weights[touched] -= slope
         seen[touched] += times
 
 
