@@ -95,6 +95,8 @@ def test_each_stage_builds_on_the_one_before(spark):
     (jobs.member_booking_intake, ["_decisions"]),
     (jobs.member_booking_intake, ["_decisions", "_accepted", "bookings"]),
     (jobs.daily_booking_run, ["registration_outcomes", "_guest_customers", "_guest_schedules", "_guest_bookings"]),
+    (jobs.daily_booking_run, ["registration_outcomes", "_guest_customers", "_guest_schedules", "_guest_bookings",
+                              "_customers_after_guests", "_payments_after_guests"]),
 ], ids=lambda v: v.__name__ if callable(v) else str(len(v)))
 def test_a_stopped_run_is_finished_as_if_it_never_stopped(spark, job, finished):
     source = sf_dir("sf0.001")

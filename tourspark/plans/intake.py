daily_booking_run: write rows that later steps read again

Symptom: The daily run spilled to disk when it put the day's changes of bookings and payments together.
Evidence: With 7.5 million bookings (0.6 GB of tables, 8 cores, 4 GB heap) it spilled 1025 MB. The bookings that commands change were found by a join that sorts the whole table, once for their rows and once more for their keys.
Fix: Rows of a stage that take joins or ranks to find are written once, and later steps read that copy. A stopped run finds them again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2125 -> 1871 s, shuffle 7.85 -> 7.26 GB, spill 0.07 -> 0.00 GB, read 3.46 -> 3.58 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 1728 -> 306 MB; at 6 GB of input CPU 8078 -> 7776 s, shuffle 50.44 -> 48.30 GB, spill 1.71 -> 0.00 GB, read 20.62 -> 21.59 GB, longest task 82 -> 62 s, peak JVM execution memory of a task 1780 -> 372 MB; with hot keys, at 1 GB of input CPU 2193 -> 2613 s, shuffle 7.76 -> 7.18 GB, spill 0.54 -> 0.00 GB, read 3.41 -> 3.55 GB, longest task 138 -> 210 s, peak JVM execution memory of a task 1728 -> 298 MB.

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -181,8 +182,8 @@ def daily_booking_run(spark: SparkSession, source: str, now: datetime = NOW, tar
     """One booking day: sign-ups, guest checkouts, member requests, then lifecycle commands.
 
     Each stage sees the tables as the one before left them, so a request or command may name a customer,
-    schedule or booking made earlier in the run.  Between the stages only decisions and new rows are
-    written; what the day changes in each table is written once, at the end, with a report of every
+    schedule or booking made earlier in the run.  Between the stages only decisions and changed rows are
+    written; what the day changes in each table is put together at the end, with a report of every
     form, request and command.  ``folder`` names the snapshot to write; given that of a run that
     was stopped, the job finishes it.  Returns the final bookings and where each came from.
     """
@@ -194,24 +195,32 @@ def daily_booking_run(spark: SparkSession, source: str, now: datetime = NOW, tar
     day = {"bookings": Changes(spelled.withColumn("status", F.col("_plain")).drop("_plain"))}
     t = before
 
-    def change(found: dict[str, Changes]) -> None:
+    def change(stage: str, found: dict[str, Changes], reread: tuple[str, ...] = ()) -> None:
+        """Apply what a stage changes.  Changes of the tables in ``reread`` take joins or ranks to find, and
+        several later steps read them, so these are written first."""
         nonlocal t
+        stored = {name: f"_{name}_after_{stage}" for name in reread}
+        snap.write(**{stored[name]: found[name].rows for name in reread})
+        found = found | {name: replace(found[name], rows=snap.read(stored[name])) for name in reread}
         t = t.replace(**found)
         for name, more in found.items():
             day[name] = day[name].then(more, SPECS[name].key) if name in day else more
 
-    change({"customers": Changes(ik.registered_customers(signed_up, now), only_new=True)})
+    change("sign_ups", {"customers": Changes(ik.registered_customers(signed_up, now), only_new=True)})
     reports = {}
-    for stage in (lambda: _guest_forms(t, snap, now), lambda: _member_requests(t, snap, now, width)):
-        found = stage()
+    for stage, run, reread in (("guests", lambda: _guest_forms(t, snap, now), ("customers", "payments")),
+                               ("members", lambda: _member_requests(t, snap, now, width), ("audit_logs",))):
+        found = run()
         reports |= {name: df for name, df in found.items() if not isinstance(df, Changes)}
-        change({name: df for name, df in found.items() if isinstance(df, Changes)})
+        change(stage, {name: df for name, df in found.items() if isinstance(df, Changes)}, reread)
 
     snap.write(command_outcomes=lc.replay(t.commands, t.bookings))
     done = snap.read("command_outcomes")
-    change({"bookings": Changes(lc.commanded_bookings(t.bookings, done)),
-            "payments": Changes(lc.touched_payments(t.payments, done)),
-            "audit_logs": Changes(lc.lifecycle_audit(done, t.commands, t.audit_logs).drop("seq"), only_new=True)})
+    change("commands", {
+        "bookings": Changes(lc.commanded_bookings(t.bookings, done)),
+        "payments": Changes(lc.touched_payments(t.payments, done)),
+        "audit_logs": Changes(lc.lifecycle_audit(done, t.commands, t.audit_logs).drop("seq"), only_new=True)},
+        ("bookings", "payments"))
     snap.write(**reports, **day)
     origin = (F.when(F.col("booking_id") <= _max_id(before.bookings, "booking_id"), F.lit("existing"))
               .when(F.col("booking_id") < _first_id(snap.read("_accepted"), "booking_id"), F.lit("guest"))
