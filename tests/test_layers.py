@@ -58,6 +58,16 @@ def test_repeated_and_null_keys(spark, tmp_path):
         (0, "d"), (0, "f"), (1, "e"), (2, "c")]
 
 
+def test_one_set_of_changes_is_matched_without_grouping_its_keys(spark):
+    stored = guides(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d"), (3, "e")])
+    changes = Changes(guides(spark, [(1, "f"), (1, "g"), (None, "h"), (4, "i")]), gone=spark.createDataFrame([(3,)], "guide_id long"))
+    table = changes.on(stored, "guide_id")
+    assert sorted((x.guide_id or 0, x.full_name) for x in table.collect()) == [
+        (0, "d"), (0, "h"), (1, "f"), (1, "g"), (2, "c"), (4, "i")]
+    plan = Changes(guides(spark, [(1, "f")])).on(stored, "guide_id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "Aggregate" not in plan
+
+
 def test_a_stopped_commit_leaves_the_table_as_it_was(spark, tmp_path):
     source = write_snapshot(guides(spark, [(1, "a")]), str(tmp_path), "guides")
     folder = write_snapshot(Changes(guides(spark, [(1, "b")])), str(tmp_path), "guides", base=source)

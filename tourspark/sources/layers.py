daily_booking_run: match one set of changes without grouping its keys

Symptom: Reading the bookings that the daily run leaves spilled to disk.
Evidence: Keys of the changes were grouped even when there was only one set of them. That hid from the optimizer that the changed rows themselves need no match, so they were shuffled and sorted too.
Fix: Keys are grouped only if several sets of changes lie above the full copy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2125 -> 1871 s, shuffle 7.85 -> 7.26 GB, spill 0.07 -> 0.00 GB, read 3.46 -> 3.58 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 1728 -> 306 MB; at 6 GB of input CPU 8078 -> 7776 s, shuffle 50.44 -> 48.30 GB, spill 1.71 -> 0.00 GB, read 20.62 -> 21.59 GB, longest task 82 -> 62 s, peak JVM execution memory of a task 1780 -> 372 MB; with hot keys, at 1 GB of input CPU 2193 -> 2613 s, shuffle 7.76 -> 7.18 GB, spill 0.54 -> 0.00 GB, read 3.41 -> 3.55 GB, longest task 138 -> 210 s, peak JVM execution memory of a task 1728 -> 298 MB.

@@ -71,7 +71,9 @@ def newest(layers: list[Layer], key: str) -> DataFrame:
     changed = [layer.rows.select(F.col(key).alias("_key"), F.lit(layer.depth).alias("_since"))
                for layer in layers if layer.depth > oldest and not layer.only_new]
     if changed:
-        since = functools.reduce(DataFrame.unionByName, changed).groupBy("_key").agg(F.max("_since").alias("_since"))
+        since = changed[0]
+        if len(changed) > 1:
+            since = functools.reduce(DataFrame.unionByName, changed).groupBy("_key").agg(F.max("_since").alias("_since"))
         rows = rows.join(since, (F.col(key) == F.col("_key")) & (F.col("_depth") < F.col("_since")), "left_anti")
     return rows.drop("_depth")
 
