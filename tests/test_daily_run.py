@@ -15,8 +15,8 @@ from tests.test_lifecycle import STATUSES, _pandas
 from tests.test_lifecycle import model as lifecycle_model
 from tourspark.plans import NOW
 from tourspark.plans import intake as jobs
-from tourspark.session import shared_dir
-from tourspark.sources.tables import Tables, read_snapshot
+from tourspark.session import KEY_TASK_BYTES, shared_dir
+from tourspark.sources.tables import ResumableSnapshot, Tables, read_snapshot
 
 def _folder(spark):
     return f"{shared_dir(spark)}/day-test-{uuid.uuid4().hex}/snapshot-1"
@@ -89,6 +89,22 @@ def test_each_stage_builds_on_the_one_before(spark):
     assert logs.select("log_id").distinct().count() == logs.count()
 
 
+def test_changes_are_put_together_from_written_rows_in_small_tasks(spark, monkeypatch):
+    source, sizes, written, write = sf_dir("sf0.001"), set(), {}, ResumableSnapshot.write
+    task_size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+    def watched(snap, **tables):
+        sizes.add(spark.conf.get(task_size))
+        written.update(tables)
+        write(snap, **tables)
+
+    monkeypatch.setattr(ResumableSnapshot, "write", watched)
+    before = spark.conf.get(task_size)
+    jobs.daily_booking_run(spark, source)
+    assert not [f for f in written["payments"].rows.inputFiles() if source in f]
+    assert sizes == {str(KEY_TASK_BYTES)} and spark.conf.get(task_size) == before
+
+
 @pytest.mark.parametrize("job,finished", [
     (jobs.guest_checkout_bookings, ["_guest_customers", "_guest_schedules"]),
     (jobs.guest_checkout_bookings, ["_guest_customers", "_guest_schedules", "_guest_bookings", "customers", "payments"]),

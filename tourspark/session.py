daily_booking_run: sort bookings, payments and commands in smaller tasks

Symptom: The daily run still spilled in joins of bookings with commands and payments.
Evidence: Spark sizes tasks by stored bytes. Rows of ids and counts are stored in about 20 bytes and take several times that in a sort, so a task held about a million of them.
Fix: The run's own steps use the smaller tasks that the nightly audit has, and the session's settings are given back afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2125 -> 1871 s, shuffle 7.85 -> 7.26 GB, spill 0.07 -> 0.00 GB, read 3.46 -> 3.58 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 1728 -> 306 MB; at 6 GB of input CPU 8078 -> 7776 s, shuffle 50.44 -> 48.30 GB, spill 1.71 -> 0.00 GB, read 20.62 -> 21.59 GB, longest task 82 -> 62 s, peak JVM execution memory of a task 1780 -> 372 MB; with hot keys, at 1 GB of input CPU 2193 -> 2613 s, shuffle 7.76 -> 7.18 GB, spill 0.54 -> 0.00 GB, read 3.41 -> 3.55 GB, longest task 138 -> 210 s, peak JVM execution memory of a task 1728 -> 298 MB.

@@ -57,7 +57,7 @@ def join_after_union(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.unionOutputPartitioning", "false")
 
 
-# Stored bytes that a task reads in jobs which look at keys only, and partitions that their shuffles start from.
+# Stored bytes that a task reads in jobs over keys and other short rows, and partitions that their shuffles start from.
 KEY_TASK_BYTES = 8 << 20
 KEY_PARTITIONS = 1000
 
@@ -66,8 +66,8 @@ KEY_PARTITIONS = 1000
 def small_tasks(spark: SparkSession) -> Iterator[None]:
     """Have jobs that start in this block spread their rows over more tasks.
 
-    Keys are stored in a few bytes each, and Spark sizes tasks by stored bytes. A usual task then holds
-    tens of millions of keys, which take many times their stored size in memory once they are grouped or sorted.
+    Keys and rows of ids and counts are stored in a few bytes each, and Spark sizes tasks by stored bytes. A usual task
+    then holds millions of them, which take many times their stored size in memory once they are grouped or sorted.
     """
     wanted = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": KEY_TASK_BYTES,
               "spark.sql.adaptive.coalescePartitions.initialPartitionNum": KEY_PARTITIONS,
