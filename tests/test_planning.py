@@ -72,6 +72,17 @@ def test_pieces_of_texts_stay_in_their_tasks(spark, tmp_path):
     assert sent and not any("explode" in line for i, end in zip(sent, below) for line in lines[i:end])
 
 
+def test_texts_are_cut_only_where_a_term_may_begin(spark):
+    texts = spark.createDataFrame([(1, "tc-000123"), (1, "tc-000123"), (2, "12x12"), (3, ""), (4, None), (None, "123")], "id long, text string")
+    terms = spark.createDataFrame([("123",), ("12",), ("2x",), ("ticketcode",)], "term string")
+    wanted = terms.selectExpr("term", f"left(term, {search.PIECE}) AS piece")
+    got = sorted((r.id or 0, r.piece) for r in search.pieces(texts, "id", wanted, {2: 2, 3: 1, 8: 1}).collect())
+    assert got == [(0, "12"), (0, "123"), (1, "12"), (1, "12"), (1, "123"), (1, "123"), (2, "12"), (2, "12"), (2, "12x"), (2, "2x")]
+    found = {r.id: sorted(r.terms) for r in search.terms_in(texts, terms, "id", {2: 2, 3: 1, 8: 1}).collect()}
+    assert found == {None: ["12", "123"], 1: ["12", "123"], 2: ["12", "2x"]}
+    assert search.terms_in(texts, terms.limit(0), "id", {}).collect() == []
+
+
 def test_accounts_of_one_person_are_found_through_long_chains(spark):
     chain = [(i, f"a{i}@mail.example", None) for i in range(200)]
     odd = [(500, " X@Mail.example ", "ID: 12-34"), (501, "y@mail.example", "1234"), (502, "z@mail.example", " - "),

@@ -6,22 +6,33 @@ one equi-join and no text is scanned once per term.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourspark.functions.columns import english_name, lower_no_ws, ticket_code
 
 # Longest piece. Shorter terms are found by their exact piece; the rest of a longer term is compared afterwards.
 PIECE = 8
+# First characters that tell where in a text a term may begin. There are few such pairs, however many terms there are.
+START = 2
 # Terms that may be sent to every task; more are met by a shuffle of the pieces.
 MOST_SENT = 1_000_000
 
 
-def pieces(text: Column, lengths: list[int]) -> Column:
-    """All distinct stretches of a text that have one of some lengths."""
-    at = lambda n: F.when(F.length(text) >= n, F.transform(F.sequence(F.lit(1), F.length(text) - n + 1), lambda i: F.substr(text, i, F.lit(n))))
-    none = F.array().cast("array<string>")
-    return F.array_distinct(F.concat(none, *[F.coalesce(at(n), none) for n in lengths]))
+def pieces(texts: DataFrame, key: str, wanted: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """The stretches of each text that may be the ``piece`` of a wanted term: (key, text, piece).
+
+    A stretch begins like some piece and is as long as one that begins so. Most places of a text are left out
+    by their first characters, before anything is cut there.
+    """
+    start = min([START, *sizes])
+    begins = wanted.groupBy(F.substring("piece", 1, start).alias("start")).agg(F.collect_set(F.length("piece")).alias("lengths"))
+    places = texts.where(F.length("text") >= start).select(
+        key, "text", F.explode(F.sequence(F.lit(1), F.length("text") - start + 1)).alias("at"))
+    return (places.join(F.broadcast(begins), F.substr("text", "at", F.lit(start)) == F.col("start"))
+            .select(key, "text", "at", F.explode("lengths").alias("length"))
+            .where(F.col("at") + F.col("length") <= F.length("text") + 1)
+            .select(key, "text", F.substr("text", "at", "length").alias("piece")))
 
 
 def terms_in(texts: DataFrame, terms: DataFrame, key: str, sizes: dict[int, int]) -> DataFrame:
@@ -33,8 +44,8 @@ def terms_in(texts: DataFrame, terms: DataFrame, key: str, sizes: dict[int, int]
     """
     wanted = terms.select("term", F.substring("term", 1, PIECE).alias("piece"))
     # Spark takes the pieces for as small as their texts and would send them all to every task by way of the driver.
-    wanted = F.broadcast(wanted) if sum(sizes.values()) <= MOST_SENT else wanted.hint("merge")
-    found = (texts.select(key, "text", F.explode(pieces(F.col("text"), sorted(sizes))).alias("piece")).join(wanted, "piece")
+    met = F.broadcast(wanted) if sum(sizes.values()) <= MOST_SENT else wanted.hint("merge")
+    found = (pieces(texts, key, wanted, sizes).join(met, "piece")
              .where((F.length("term") <= PIECE) | F.col("text").contains(F.col("term"))))
     return found.groupBy(key).agg(F.collect_set("term").alias("terms"))
 
