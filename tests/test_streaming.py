@@ -265,3 +265,19 @@ def test_guest_stream_recognises_guests_and_departures_in_any_order(spark, split
     for name in ("bookings", "payments", "booking_extras"):
         rows = spark.read.parquet(f"{run}/sink/{name}")
         assert rows.count() == rows.select("booking_id").distinct().count() == len(both)
+
+
+def test_a_batch_is_kept_whole_before_several_stages_read_it(spark, tmp_path, monkeypatch):
+    kept, assign_ids = [], streams.assign_ids
+
+    def watched(*args, **names):
+        kept.extend((r.numCachedPartitions(), r.numPartitions()) for r in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+        return assign_ids(*args, **names)
+
+    monkeypatch.setattr(streams, "assign_ids", watched)
+    spark.catalog.clearCache()
+    batch = spark.range(10, numPartitions=3).selectExpr("id AS seq", "if(id % 2 = 0, 'registered', 'duplicate_email') AS outcome")
+    streams._append_with_ids(spark, str(tmp_path), batch, 0, F.col("outcome") == "registered", 100, "customer_id", "customers", lambda x: x)
+    assert (3, 3) in kept
+    rows = spark.read.parquet(f"{tmp_path}/sink/outcomes").collect()
+    assert {r.seq: r.customer_id for r in rows} == {i: None if i % 2 else 101 + i // 2 for i in range(10)}

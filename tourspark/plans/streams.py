@@ -127,6 +127,8 @@ def _append_with_ids(spark: SparkSession, run: str, batch: DataFrame, batch_id:
     """Write a micro-batch's outcomes and its accepted rows with ids continuing the previous batches'."""
     batch = batch.persist()
     try:
+        # Several stages read the batch side by side. Those that find no copy yet would run the stream's state again.
+        batch.count()
         before = running_total(spark, f"{run}/sink/progress", batch_id)
         taken = batch.where(accepted)
         ranked = assign_ids(taken, F.lit(base + before), name=id_col).persist()
